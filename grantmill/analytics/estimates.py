@@ -74,7 +74,8 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
             F.count("*").alias("rows"),
         )
     )
-    merged = parts.agg(
+    # Spark cannot combine zero sketches, which an ungrouped aggregate attempts in an empty task.
+    merged = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("rows"),
     )

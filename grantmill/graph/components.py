@@ -3,73 +3,68 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.operators.cooccurrence import both_directions
-from grantmill.operators.joins import skew_join
+from grantmill.graph.contraction import follow_merges, name_groups, relabel_ends
 from grantmill.sources.staging import Scratch, stage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, batches_at_once: int = 100
+) -> DataFrame:
     """Each ``node`` with its ``component``, named by its lowest node, and ``component_size``.
 
     ``nodes`` has one column and lists every node once; ``edges`` has two and is undirected. In each
     pass every node merges into the first of itself and its neighbours in a fresh pseudo-random
     order. That removes a fixed share of the nodes whatever the graph's shape, so even a long chain
     takes a logarithmic number of passes, each over a smaller graph.
+
+    To save passes, each task first shortens the paths among the edges that it holds, looking at
+    no more than ``batches_at_once`` Arrow batches at a time.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
-        merges = []
-        links, remaining = scratch.stage_measured(_simple(edges), "links", F.count("*"))
-        while remaining:
-            merges.append(scratch.stage(_choose_leaders(links, len(merges)), "merges"))
-            contracted = _simple(relabel_ends(links, merges[-1]))
-            links, remaining = scratch.stage_measured(contracted, "links", F.count("*"))
+        links, merges = edges.toDF("a", "b"), []
+        while True:
+            stars = _local_stars(links, len(merges), batches_at_once)
+            stars, remaining = scratch.stage_measured(stars, "stars", F.count("*"))
+            if not remaining:
+                break
+            leaders = stars.groupBy("a").agg(F.min(F.struct("rank", "b"))["b"])
+            merges.append(scratch.stage(leaders.toDF("node", "label"), "merge"))
+            links = relabel_ends(stars.select("a", "b"), merges[-1])
 
         labelled = follow_merges(nodes.toDF("node"), merges)
         return stage(name_groups(labelled, "component"), "components")
 
 
-def relabel_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each link, ``a`` and ``b``, by the ``label`` of that ``node``."""
-    relabelled = links
-    for end in ("a", "b"):
-        joined = skew_join(relabelled, labels.select(F.col("node").alias(end), "label"), end)
-        relabelled = joined.withColumn(end, F.col("label")).drop("label")
-    return relabelled.select(*links.columns)
-
-
-def follow_merges(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
-    """Each node's ``label`` after successive merges, each of which maps ``node`` to ``label``.
-
-    The merges are composed from the last and smallest, so each is joined only once.
-    """
-    *earlier, labels = [nodes.withColumn("label", F.col("node")), *merges]
-    for merge in reversed(earlier):
-        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        joined = skew_join(merge, onward, "label", "left")
-        labels = joined.select("node", F.coalesce("final", "label").alias("label"))
-    return labels
-
-
-def name_groups(labelled: DataFrame, name: str) -> DataFrame:
-    """Replace each ``label`` by the lowest node that has it, and add the size of that group."""
-    groups = labelled.groupBy("label").agg(
-        F.min("node").alias(name), F.count("*").alias(f"{name}_size")
-    )
-    return skew_join(labelled, groups, "label").drop("label")
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranks = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    neighbourhoods = both_directions(links).groupBy(F.col("a").alias("node"))
-    return neighbourhoods.agg(F.min(F.least(*ranks))["node"].alias("label"))
+def _local_stars(links: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    """Link each node ``a`` straight to ``b``, the lowest-ranked node that its task can reach."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_at_once)):
+            table = pa.Table.from_batches(chunk)
+            ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
+            codes = ends.indices.to_numpy()
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[codes] = np.concatenate([table["rank_a"], table["rank_b"]])
+            by_rank = np.argsort(ranks)
+            a, b = np.split(np.argsort(by_rank)[codes], 2)
+
+            root = np.arange(len(ranks))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            names = ends.dictionary.take(by_rank)
+            yield pa.record_batch({"a": names, "b": names.take(root), "rank": ranks[by_rank][root]})
+
+    proper = links.where(F.col("a") != F.col("b"))
+    simple = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ranked = simple.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    return ranked.mapInArrow(to_stars, ranked.select("a", "b", F.col("rank_b").alias("rank")).schema)

@@ -1,0 +1,39 @@
+"""Merging the nodes of a graph into groups, and tracing each node to its final group.
+
+A merge is a table that gives each ``node`` the ``label`` of its group.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantmill.operators.joins import skew_join
+
+
+def relabel_ends(links: DataFrame, merge: DataFrame) -> DataFrame:
+    """Replace both ends of each link, ``a`` and ``b``, by their labels."""
+    relabelled = links
+    for end in ("a", "b"):
+        joined = skew_join(relabelled, merge.select(F.col("node").alias(end), "label"), end)
+        relabelled = joined.drop(end).withColumnRenamed("label", end)
+    return relabelled.select(*links.columns)
+
+
+def follow_merges(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Each node's ``label`` after successive merges; a node that a merge omits keeps its label.
+
+    The merges are composed from the last and smallest, so each is joined only once.
+    """
+    *earlier, labels = [nodes.withColumn("label", F.col("node")), *merges]
+    for merge in reversed(earlier):
+        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
+        joined = skew_join(merge, onward, "label", "left")
+        labels = joined.select("node", F.coalesce("final", "label").alias("label"))
+    return labels
+
+
+def name_groups(labelled: DataFrame, name: str) -> DataFrame:
+    """Replace each ``label`` by the lowest node that has it, and add the size of that group."""
+    groups = labelled.groupBy("label").agg(
+        F.min("node").alias(name), F.count("*").alias(f"{name}_size")
+    )
+    return skew_join(labelled, groups, "label").drop("label")

@@ -8,46 +8,55 @@ from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import stack
 from grantmill.sources.staging import Scratch, stage
 
+# Pushes that run as one query, in which they share a single shuffle of the edges.
+_PUSHES_PER_QUERY = 4
+
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` after ``iterations`` synchronous updates from equal scores.
 
-    ``edges`` has two columns, source and target, and no repeated rows. The score of nodes without
-    outgoing edges is shared out evenly, so the scores add up to 1.
+    ``edges`` has two columns, source and target, and no repeated rows or nulls. The score of nodes
+    without outgoing edges is shared out evenly, so the scores add up to 1.
 
     An update pushes scores along the edges and then adds one amount to every node. The result is
     therefore a weighted sum of waves: all ones, pushed 0, 1, 2, ... times. A wave holds only the
-    nodes at the end of that many steps, so in a citation graph it shrinks quickly, and the weights
+    nodes at the end of that many steps, so in a citation graph it keeps shrinking, and the weights
     follow from the waves' totals alone.
     """
     edges = edges.toDF("node", "target")
     with Scratch(edges.sparkSession, "pagerank") as scratch:
         degrees = group_count(edges, ["node"], "degree")
-        links = scratch.stage(skew_join(edges, degrees, "node"), "links")
+        # With the null filter stated here, all pushes get the same plan and can share shuffles.
+        links = scratch.stage(skew_join(edges, degrees, "node"), "links").where(
+            F.col("node").isNotNull() & F.col("target").isNotNull()
+        )
         nodes = links.select(F.explode(F.array("node", "target")).alias("node")).distinct()
+        ones = nodes.select("node", F.lit(1.0).alias("amount"), F.lit(0).alias("pushes"))
+        stored = [scratch.stage(ones, "waves")]
+        for done in range(0, iterations, _PUSHES_PER_QUERY):
+            chain = [stored[-1].where(F.col("pushes") == done)]
+            for pushes in range(done + 1, min(done + _PUSHES_PER_QUERY, iterations) + 1):
+                chain.append(_push(chain[-1], links).withColumn("pushes", F.lit(pushes)))
+            stored.append(scratch.stage(stack(chain[1:]), "waves"))
 
-        waves, totals = [], []
-        wave = nodes.withColumn("amount", F.lit(1.0))
-        while len(waves) <= iterations and all(totals):
-            wave, total = scratch.stage_measured(wave, "wave", F.sum("amount"))
-            waves.append(wave)
-            totals.append(total or 0.0)
-            arriving = skew_join(links, wave, "node").groupBy(F.col("target").alias("node"))
-            wave = arriving.agg(F.sum(F.col("amount") / F.col("degree")).alias("amount"))
-
-        parts = stack(
-            wave.select("node", (F.col("amount") * weight).alias("score"))
-            for wave, weight in zip(waves, _wave_weights(totals, iterations, damping))
-        )
-        return stage(parts.groupBy("node").agg(F.sum("score").alias("score")), "pagerank")
+        waves = stack(stored)
+        total_per_wave = dict(waves.groupBy("pushes").sum("amount").collect())
+        weights = F.lit(_wave_weights(total_per_wave, iterations, damping))
+        score = F.sum(F.col("amount") * weights[F.col("pushes")]).alias("score")
+        return stage(waves.groupBy("node").agg(score), "pagerank")
+
+
+def _push(wave: DataFrame, links: DataFrame) -> DataFrame:
+    arriving = skew_join(links, wave, "node").groupBy(F.col("target").alias("node"))
+    return arriving.agg(F.sum(F.col("amount") / F.col("degree")).alias("amount"))
 
 
-def _wave_weights(totals: list[float], iterations: int, damping: float) -> list[float]:
-    """Each wave's weight in the final scores. The first total is the number of nodes."""
-    nodes = totals[0] or 1.0
+def _wave_weights(totals: dict[int, float], iterations: int, damping: float) -> list[float]:
+    """Each wave's weight in the final scores. The first wave's total is the number of nodes."""
+    nodes = totals.get(0, 1.0)
     weights = [1 / nodes]
     for _ in range(iterations):
         pushed = [damping * weight for weight in weights]
-        arrived = sum(weight * total for weight, total in zip(pushed, totals[1:]))
+        arrived = sum(weight * totals.get(wave, 0.0) for wave, weight in enumerate(pushed, 1))
         weights = [(1 - arrived) / nodes, *pushed]
     return weights

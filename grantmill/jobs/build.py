@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.jobs.landing import land_release
-from grantmill.operators.rows import report
+from grantmill.operators.rows import small_frame
 from grantmill.plans.database import OUTPUTS, Database
 from grantmill.plans.exports import output_path
 from grantmill.session import run_side_by_side
@@ -51,7 +51,7 @@ def build_outputs(
             return name, ",".join(facts["columns"]), facts["rows"], reused
 
         lines = run_side_by_side(spark, build, dict.fromkeys(names))
-    return report(spark, lines, "output_name string, header string, row_count long, reused boolean")
+    return small_frame(spark, lines, "output_name string, header string, row_count long, reused boolean")
 
 
 def rebuild_release(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.operators.rows import report
+from grantmill.operators.rows import small_frame
 from grantmill.session import run_side_by_side
 from grantmill.sources.archives import read_records
 from grantmill.sources.files import exists, fingerprint
@@ -52,7 +52,7 @@ def land_release(
         ]
 
     lines = [line for lines in run_side_by_side(spark, land, SOURCE_TABLES) for line in lines]
-    return report(
+    return small_frame(
         spark, lines, "table_name string, column_name string, row_count long, null_count long"
     )
 

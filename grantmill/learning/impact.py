@@ -1,15 +1,15 @@
 """Predict at grant which patents will soon be highly cited."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.functions.numbers import as_count, patent_number
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.plans import facts
+from grantmill.plans.patents import by_patent
 from grantmill.sources.release import Release
 from grantmill.sources.staging import stage
 
@@ -18,10 +18,10 @@ MIN_CITING_PATENTS = 5
 HORIZON_YEARS = 5
 
 _SIZES = ("claims", "text_length", "cites", "inventors", "groups")
-_FEATURE_BUCKETS = 1 << 12
+_FEATURES = (*_SIZES, "claims_unknown", "class_rate")
 
-# Weight of the prior that pulls coefficients to zero, which keeps rare classes from overfitting.
-_PRIOR_PRECISION = 5.0
+# Average patents added to each class, so that the rate of a small class stays near the overall one.
+_SHRINKAGE = 20
 
 
 def predict_highly_cited(
@@ -36,39 +36,32 @@ def predict_highly_cited(
     the scored years began. ``highly_cited`` is the actual outcome, to judge ``score`` against.
     """
     examples = stage(_examples(Release(spark, tables_dir)), "examples")
-    training = examples.where(F.col("grant_year") <= train_until)
+    trains = F.col("grant_year") <= train_until
+    total, positives = examples.where(trains).agg(F.count("*"), F.count_if("highly_cited")).first()
+    base_rate = (positives + 1) / (total + 2)
+    examples = _with_class_rate(examples, trains, base_rate)
+    score = _fit_score(examples.where(trains)) if 0 < positives < total else F.lit(base_rate)
     scored = examples.where(F.col("grant_year").between(*score_years))
-    total, positives = training.agg(F.count("*"), F.count_if("highly_cited")).first()
-    if positives in (0, total):
-        base_rate = F.lit((positives + 1) / (total + 2))
-        return scored.select("patent_no", "highly_cited", base_rate.alias("score"))
-
-    inputs = [*_SIZES, "claims_unknown", "class"]
-    hasher = FeatureHasher(numFeatures=_FEATURE_BUCKETS, inputCols=inputs, outputCol="features")
-    learner = LogisticRegression(regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-4)
-    labelled = training.withColumn("label", F.col("highly_cited").cast("double"))
-    predictions = learner.fit(hasher.transform(labelled)).transform(hasher.transform(scored))
-    score = vector_to_array(F.col("probability"))[1]
-    return predictions.select("patent_no", "highly_cited", score.alias("score"))
+    return scored.select("patent_no", "highly_cited", score.alias("score"))
 
 
 def _examples(release: Release) -> DataFrame:
     """Each dated patent's outcome and inputs. No input uses the citations that it receives."""
     citations = (
-        release["uspatentcitation"]
-        .select(patent_number("patent_id").alias("patent_no"), patent_number("citation_id").alias("cited"))
+        by_patent(release["uspatentcitation"])
+        .select("patent_no", patent_number("citation_id").alias("cited"))
         .where(F.col("patent_no") != F.col("cited"))
         .distinct()
     )
-    patents = facts.dated_patents(release["patent"])
-    claims = F.when(F.col("num_claims").between(0, 1e6), F.col("num_claims"))
-    examples = patents.select(
+    claims = F.when(F.col("num_claims") >= 0, F.col("num_claims").try_cast("int"))
+    patents = facts.dated_patents(release["patent"]).select(
         "patent_no",
         "grant_year",
         claims.alias("claims"),
         claims.isNull().cast("double").alias("claims_unknown"),
         F.length(F.concat_ws(" ", "title", "abstract")).alias("text_length"),
     )
+    examples = patents
     for per_patent in (
         group_count(citations, ["patent_no"], "cites"),
         group_count(facts.authors(release["patent_inventor"]), ["patent_no"], "inventors"),
@@ -89,7 +82,29 @@ def _examples(release: Release) -> DataFrame:
 
 def _early_citations(citations: DataFrame, years: DataFrame) -> DataFrame:
     """Citing patents within the horizon; counting by year first shrinks the most cited patents."""
-    yearly = group_count(skew_join(citations, years, "patent_no"), ["cited", "grant_year"], "citers")
+    dated = skew_join(citations, years, "patent_no")
+    yearly = group_count(dated, ["cited", "grant_year"], "citers")
     received = yearly.toDF("patent_no", "citing_year", "citers").join(years, "patent_no")
     early = received.where((F.col("citing_year") - F.col("grant_year")).between(0, HORIZON_YEARS))
     return early.groupBy("patent_no").agg(F.sum("citers").alias("early"))
+
+
+def _with_class_rate(examples: DataFrame, trains: Column, base_rate: float) -> DataFrame:
+    """Add how often the other training patents of the main subsection were highly cited."""
+    per_class = examples.where(trains).groupBy("class")
+    tallies = per_class.agg(F.count("*").alias("peers"), F.count_if("highly_cited").alias("hits"))
+    peers = F.col("peers") - trains.cast("int")
+    hits = F.col("hits") - (trains & F.col("highly_cited")).cast("int")
+    rate = F.coalesce((hits + _SHRINKAGE * base_rate) / (peers + _SHRINKAGE), F.lit(base_rate))
+    return skew_join(examples, tallies, "class", "left").withColumn("class_rate", rate)
+
+
+def _fit_score(training: DataFrame) -> Column:
+    """Fit the model and return its probability as a plain expression over the features."""
+    labelled = training.select(
+        array_to_vector(F.array(*_FEATURES)).alias("features"),
+        F.col("highly_cited").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
+    terms = [F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,7 +1,7 @@
 """Learn a patent's main subsection from its wording."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +11,8 @@ from grantmill.plans import facts
 from grantmill.sources.release import Release
 from grantmill.sources.staging import new_folder, stage, write_measured
 
-# Bound on the model's weights (classes times word buckets), which every task receives.
-_MODEL_CELLS = 1 << 22
+# Bound on the model's weights (classes times words), which every task receives.
+_MODEL_CELLS = 1 << 24
 
 
 def classify_patent_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def classify_patent_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted.select("patent_no", F.col("class").alias("actual_class"), "predicted_class")
 
 
-def classify_words(training: DataFrame, documents: DataFrame, smoothing: float = 0.02) -> DataFrame:
-    """Add ``predicted_class`` to ``documents``, by naive Bayes over their hashed ``words``.
+def classify_words(training: DataFrame, documents: DataFrame, smoothing: float = 0.04) -> DataFrame:
+    """Add ``predicted_class`` to ``documents``, by naive Bayes over their ``words``.
 
     ``training`` has ``words`` and ``class``. If it is empty, the prediction is null.
     """
@@ -44,10 +44,12 @@ def classify_words(training: DataFrame, documents: DataFrame, smoothing: float =
     if class_count == 0:
         return documents.withColumn("predicted_class", F.lit(None).cast("string"))
 
-    buckets = max(_MODEL_CELLS // max(class_count, 16), 1)
-    hashing = HashingTF(numFeatures=buckets, inputCol="words", outputCol="features")
-    examples = hashing.transform(skew_join(training, classes, "class"))
+    most_words = _MODEL_CELLS // max(class_count, 64)
+    counter = CountVectorizer(vocabSize=most_words, inputCol="words", outputCol="features")
+    vocabulary = counter.fit(training)
+    examples = vocabulary.transform(skew_join(training, classes, "class"))
     model = NaiveBayes(smoothing=smoothing).fit(examples)
-    predicted = model.transform(hashing.transform(documents))
-    named = skew_join(predicted, classes.toDF("predicted_class", "prediction"), "prediction", "left")
+    predicted = model.transform(vocabulary.transform(documents))
+    names = classes.toDF("predicted_class", "prediction")
+    named = skew_join(predicted, names, "prediction", "left")
     return named.select(*documents.columns, "predicted_class")

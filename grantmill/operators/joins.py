@@ -20,7 +20,8 @@ def skew_join(
     ``left`` can be split, so it should be the side with many rows per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    # Hashed as text, integer keys of different widths still match.
+    key_hash = F.hash(*[F.col(key).cast("string") for key in keys])
     joined = left.withColumn("_key_hash", key_hash).join(
         right.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
     )

@@ -32,8 +32,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
-def report(spark: SparkSession, lines: Sequence[tuple], schema: str) -> DataFrame:
-    """A few summary lines as a frame. Going through Arrow spares them a Python job."""
+def small_frame(spark: SparkSession, lines: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a job's summary, as a frame. Going through Arrow spares them a Python job."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, line, strict=True)) for line in lines]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

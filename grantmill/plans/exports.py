@@ -2,15 +2,15 @@
 
 Each function reads the landed tables in ``tables_dir``, replaces ``<output_dir>/<output>.tsv`` and
 returns the typed rows, in which null and ``''`` are still distinct. Without an ``output_dir`` the
-text goes to ``outputs`` in the application's shared folder. To build all outputs with their common
-steps shared, use ``grantmill.jobs.build``.
+text goes to ``sources.staging.results_folder``. To build all outputs with their common steps
+shared, use ``jobs.build``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantmill.plans.database import Database
 from grantmill.sources.release import Release
-from grantmill.sources.staging import application_folder, stage
+from grantmill.sources.staging import results_folder, stage
 from grantmill.sources.tsv import write_tsv
 
 # Outputs that need no shuffle, so reading their source again is cheaper than staging them.
@@ -28,7 +28,7 @@ def export_output(
     rows = Database(Release(spark, tables_dir)).output(name)
     if name not in _PLAIN_SCANS:
         rows = stage(rows, name)
-    write_tsv(rows, output_path(output_dir or f"{application_folder(spark)}/outputs", name))
+    write_tsv(rows, output_path(output_dir or results_folder(spark, tables_dir), name))
     return rows
 
 

@@ -1,7 +1,7 @@
 """Validation of a landed release. Findings never stop a job.
 
 Each check returns a short summary and replaces a Parquet table of the details behind it. Without
-a path, that table goes to ``findings`` in the application's shared folder.
+a path, that table goes to ``sources.staging.results_folder``.
 """
 
 from collections.abc import Iterable
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from grantmill.functions.dates import date_status
 from grantmill.functions.numbers import patent_number
 from grantmill.functions.text import non_empty
-from grantmill.operators.rows import report, stack
+from grantmill.operators.rows import small_frame, stack
 from grantmill.sources.release import Release
-from grantmill.sources.staging import application_folder, stage, write_table
+from grantmill.sources.staging import results_folder, stage, write_table
 
 # The last day of the release; later dates are out of range.
 RELEASE_DATE = "2020-06-30"
@@ -59,7 +59,8 @@ def check_keys(spark: SparkSession, tables_dir: str, findings_path: str | None =
     counts = _value_counts(Release(spark, tables_dir), KEYS)
     judged = counts.withColumn("missing", ~non_empty("value"))
     tally = _tally(judged, F.col("rows") > 1)
-    _write_findings(tally, "key_name", findings_path or _default_path(spark, "repeated_keys"))
+    findings_path = findings_path or f"{results_folder(spark, tables_dir)}/repeated_keys"
+    _write_findings(tally, "key_name", findings_path)
     return _summary(tally, KEYS).select(
         F.col("column").alias("key_name"),
         "row_count",
@@ -83,7 +84,8 @@ def check_links(
     counts = _value_counts(release, LINKS).withColumn("target", target_of[F.col("column")])
     judged = counts.join(known, ["target", "value"], "left")
     tally = _tally(judged.withColumn("missing", F.isnull("value")), F.isnull("known"))
-    _write_findings(tally, "reference", findings_path or _default_path(spark, "orphan_links"))
+    findings_path = findings_path or f"{results_folder(spark, tables_dir)}/orphan_links"
+    _write_findings(tally, "reference", findings_path)
     return _summary(tally, LINKS).select(
         F.col("column").alias("reference"),
         "row_count",
@@ -111,7 +113,7 @@ def check_dates(
     )
     judged = grants.unionByName(filings, allowMissingColumns=True)
     invalid = judged.where(F.col("status") != "valid")
-    write_table(invalid, quarantine_path or _default_path(spark, "invalid_dates"))
+    write_table(invalid, quarantine_path or f"{results_folder(spark, tables_dir)}/invalid_dates")
     return judged.groupBy("table_name", "status").agg(F.count("*").alias("row_count"))
 
 
@@ -150,9 +152,5 @@ def _summary(tally: DataFrame, columns: Iterable[str]) -> DataFrame:
         F.sum(F.when(F.col("finding").isNotNull(), F.col("rows"))).alias("found_rows"),
         F.count("finding").alias("found_values"),
     )
-    checked = report(tally.sparkSession, [(name,) for name in columns], "column string")
+    checked = small_frame(tally.sparkSession, [(name,) for name in columns], "column string")
     return checked.join(totals, "column", "left").fillna(0)
-
-
-def _default_path(spark: SparkSession, name: str) -> str:
-    return f"{application_folder(spark)}/findings/{name}"

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import no_rows, stack
-from grantmill.sources.files import read_json, write_json
+from grantmill.sources.files import matching, read_json, write_json
 
 _MARKER = "_COMMIT.json"
 
@@ -84,6 +84,6 @@ class KeyedTable:
         return self._spark.read.schema(self._schema).parquet(self._slot(number))
 
     def _last_commit(self) -> _Commit | None:
-        slots = map(self._slot, range(2 * SNAPSHOT_EVERY))
-        markers = [read_json(self._spark, f"{slot}/{_MARKER}") for slot in slots]
+        paths = matching(self._spark, f"{self._folder}/slot-*/{_MARKER}")
+        markers = [read_json(self._spark, path) for path in paths]
         return max((_Commit(**marker) for marker in markers if marker), default=None)

@@ -4,6 +4,7 @@ A staged table outlives any executor, cuts the lineage of iterative jobs, and gi
 true sizes and column pruning for the steps that read it.
 """
 
+import hashlib
 import tempfile
 import uuid
 from typing import Any
@@ -30,6 +31,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{_unique(label)}"
 
 
+def results_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where this application writes the results for a release when the caller names no place."""
+    release = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    return f"{application_folder(spark)}/results-{release}"
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a table that stays in the shared folder."""
     return write_table(rows, new_folder(rows.sparkSession, label))

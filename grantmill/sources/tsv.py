@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from grantmill.operators.ordering import number_across_runs
 from grantmill.operators.rows import no_rows
 from grantmill.sources.blocks import header_names, naming_file, open_bytes, require_columns
-from grantmill.sources.files import list_data_files
+from grantmill.sources.files import list_data_files, literally
 from grantmill.sources.schemas import MISSING_WORDS
 from grantmill.sources.staging import stage
 
@@ -74,7 +74,8 @@ def read_tsv(
         with naming_file(uris[0]):
             require_columns(header, schema.names)
         fields = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))])
-        text = spark.read.schema(fields).options(**_DIALECT, **_READ_OPTIONS).csv(uris)
+        reader = spark.read.schema(fields).options(**_DIALECT, **_READ_OPTIONS)
+        text = reader.csv([literally(uri) for uri in uris])
         typed = [_typed(f"_{header.index(field.name)}", field, missing_words) for field in schema]
         if position is not None:
             typed.append(F.col("_metadata.file_path").alias("_file"))

@@ -1,8 +1,8 @@
 """The live tables.
 
-Each function takes a stream of one source table and a ``folder`` for the stored rows and the
-stream's checkpoint. Using the same folder again resumes. The other ``tables`` are static: what
-the stream needs of them is prepared once per start, not once per batch.
+Each function takes the source ``tables`` by name, one of which is a stream, and a ``folder`` for
+the stored rows and the stream's checkpoint. Using the same folder again resumes. The other tables
+are static: what the stream needs of them is prepared once, not for each batch.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
-from grantmill.plans import classes, locations, parties, patents
+from grantmill.plans import classes, locations, patents
 from grantmill.plans.classes import Level
 from grantmill.plans.database import Database
 from grantmill.sources.keyed_table import KeyedTable
@@ -21,17 +21,20 @@ from grantmill.streaming.live_table import LiveTable
 _CITATIONS = "patent_forward_citations"
 
 
-def live_citation_counts(uspatentcitation: DataFrame, folder: str) -> LiveTable:
-    """Forward citations per cited number. Spark's state store emits the totals that changed."""
-    totals = patents.citation_counts(uspatentcitation)
+def live_citation_counts(tables: Mapping[str, DataFrame], folder: str) -> LiveTable:
+    """Forward citations per cited number, from a stream of ``uspatentcitation``.
+
+    Spark's state store holds the totals and emits those that a batch changed.
+    """
+    totals = Database(tables).citation_counts()
     schema = "patent_no string, counts long"
     return _live_table(totals, folder, schema, ["patent_no"], lambda changed, _: changed)
 
 
 def live_newest_patents(
-    patent: DataFrame, tables: Mapping[str, DataFrame], folder: str, level: Level = Level.SUBSECTION
+    tables: Mapping[str, DataFrame], folder: str, level: Level = Level.SUBSECTION
 ) -> LiveTable:
-    """The five newest patents of each class. A late grant competes like any other."""
+    """The five newest patents of each class, from a stream of ``patent`` with late grants in it."""
     database = Database(tables)
     listed = stage(database.listed_classes(level), "classes")
 
@@ -42,21 +45,19 @@ def live_newest_patents(
         field = entrants.unionByName(table.read().drop("position"))
         return classes.class_leaders(field, "grant_date", ["pid", "app_date"], "position")
 
-    records = patents.utility_records(patent).select("pid", "patent_no", "grant_date", "title")
+    records = database.base_records()
     schema = """class_id long, position int, class string, pid long, patent_number string,
         grant_date string, app_date string"""
     return _live_table(records, folder, schema, ["class_id"], changes)
 
 
 def live_most_cited_patents(
-    uspatentcitation: DataFrame,
-    tables: Mapping[str, DataFrame],
-    folder: str,
-    level: Level = Level.SUBSECTION,
+    tables: Mapping[str, DataFrame], folder: str, level: Level = Level.SUBSECTION
 ) -> LiveTable:
-    """The five most cited patents of each class, starting from lists of uncited ones.
+    """The five most cited patents of each class, from a stream of ``uspatentcitation``.
 
-    Counts only grow, so only a patent that was just cited can enter a list.
+    The lists start out with uncited patents. Counts only grow, so only a patent that was just
+    cited can enter a list.
     """
     database = Database(tables)
     members = skew_join(database.filed_records(), database.listed_classes(level), "patent_no")
@@ -70,7 +71,7 @@ def live_most_cited_patents(
         holders = table.read().drop("position").join(totals, "patent_number", "left_anti")
         return lists(skew_join(members, totals, "patent_number").unionByName(holders))
 
-    totals = patents.citation_counts(uspatentcitation).toDF("patent_number", _CITATIONS)
+    totals = database.citation_counts().toDF("patent_number", _CITATIONS)
     schema = f"""class_id long, position int, class string, pid long, patent_number string,
         {_CITATIONS} long"""
     live = _live_table(totals, folder, schema, ["class_id"], changes)
@@ -80,12 +81,9 @@ def live_most_cited_patents(
 
 
 def live_owner_counts(
-    patent_assignee: DataFrame,
-    tables: Mapping[str, DataFrame],
-    folder: str,
-    level: Level = Level.SUBSECTION,
+    tables: Mapping[str, DataFrame], folder: str, level: Level = Level.SUBSECTION
 ) -> LiveTable:
-    """Patents per class and organization. A batch's counts are added to the stored ones."""
+    """Patents per class and organization, added up from a stream of ``patent_assignee``."""
     database = Database(tables)
     weighted = stage(database.weighted_classes(level), "classes")
 
@@ -96,22 +94,24 @@ def live_owner_counts(
         both = added.unionByName(table.read_keys_of(added))
         return both.groupBy("class_id", "class", *labels).agg(F.sum("cnts").alias("cnts"))
 
-    links = parties.owner_links(patent_assignee)
+    links = database.owner_links()
     schema = "class_id long, class string, asg_id long, assignee string, cnts long"
     return _live_table(links, folder, schema, ["class_id", "class", "asg_id"], changes)
 
 
-def live_inventor_locations(
-    patent_inventor: DataFrame, tables: Mapping[str, DataFrame], folder: str
-) -> LiveTable:
-    """Each inventor's place on their newest patent. A late link to an older one changes nothing."""
-    grants = stage(locations.newest_grants(Database(tables).filed_records()), "grants")
+def live_inventor_locations(tables: Mapping[str, DataFrame], folder: str) -> LiveTable:
+    """Each inventor's place on their newest patent, from a stream of ``patent_inventor``.
+
+    A late link to an older patent changes nothing.
+    """
+    database = Database(tables)
+    grants = stage(locations.newest_grants(database.filed_records()), "grants")
 
     def changes(links: DataFrame, table: KeyedTable) -> DataFrame:
         seen = locations.sightings(links, grants).unionByName(table.read_keys_of(links))
         return locations.latest_sightings(seen)
 
-    links = parties.inventor_links(patent_inventor)
+    links = database.inventor_links()
     schema = "inv_str string, pid long, grant_date string, location_id string"
     return _live_table(links, folder, schema, ["inv_str"], changes)
 
