@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantmill.functions.text import non_empty
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ordering import with_position
+from grantmill.operators.rows import without_nulls
 from grantmill.plans import facts
 from grantmill.plans.patents import by_patent
 from grantmill.sources.release import Release
@@ -23,9 +24,10 @@ def inventor_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("country").alias("country")
     )
     patents = facts.distinct_patents(release["patent"]).select("patent_no", "grant_date", "pid")
-    located = skew_join(by_patent(release["patent_inventor"]).dropna(), countries, "location_id")
+    links = without_nulls(by_patent(release["patent_inventor"]))
+    located = skew_join(links, countries, "location_id")
     career = ["inventor_id", "grant_date", "pid"]
-    dated = skew_join(located, patents.dropna(), "patent_no")
+    dated = skew_join(located, without_nulls(patents), "patent_no")
     stops = dated.groupBy(*career).agg(F.min("country").alias("country"))
 
     stops = with_position(stops, career, "stop")

@@ -5,9 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantmill.operators.cooccurrence import top_partners
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
+from grantmill.operators.partners import top_partners
 from grantmill.operators.similarity import similar_sets
 from grantmill.plans import facts
 from grantmill.plans.classes import LIST_LENGTH

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantmill.graph.spanning import maximum_spanning_forest
-from grantmill.operators.cooccurrence import count_shared_groups, with_jaccard
+from grantmill.operators.cooccurrence import count_shared_groups, jaccard_links
 from grantmill.operators.joins import skew_join
 from grantmill.plans import facts
 from grantmill.sources.release import Release
@@ -12,18 +12,16 @@ from grantmill.sources.release import Release
 def class_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of groups that appear on the same patents, with the Jaccard index of their patents."""
     groups = facts.groups(Release(spark, tables_dir)["cpc_current"])
-    links = with_jaccard(count_shared_groups(groups), groups)
-    return links.toDF("class_a", "class_b", "patents", "jaccard")
+    return jaccard_links(groups).toDF("class_a", "class_b", "patents", "jaccard")
 
 
 def class_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of groups that cite the same patents, with the Jaccard index of what they cite."""
     release = Release(spark, tables_dir)
-    edges = facts.citation_edges(release["uspatentcitation"])
+    edges = facts.proper_citations(release["uspatentcitation"])
     groups = facts.groups(release["cpc_current"]).toDF("citing", "class")
     drawn_on = skew_join(edges, groups, "citing").select("cited", "class").distinct()
-    links = with_jaccard(count_shared_groups(drawn_on), drawn_on)
-    return links.toDF("class_a", "class_b", "shared", "proximity")
+    return jaccard_links(drawn_on).toDF("class_a", "class_b", "shared", "proximity")
 
 
 def class_backbone(spark: SparkSession, tables_dir: str) -> DataFrame:

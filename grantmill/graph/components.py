@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.graph.contraction import follow_merges, name_groups, relabel_ends
+from grantmill.graph.labels import follow_merges, name_groups, relabel_ends
 from grantmill.sources.staging import Scratch, stage
 
 
@@ -67,4 +67,5 @@ def _local_stars(links: DataFrame, seed: int, batches_at_once: int) -> DataFrame
     proper = links.where(F.col("a") != F.col("b"))
     simple = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     ranked = simple.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    return ranked.mapInArrow(to_stars, ranked.select("a", "b", F.col("rank_b").alias("rank")).schema)
+    schema = ranked.select("a", "b", F.col("rank_b").alias("rank")).schema
+    return ranked.mapInArrow(to_stars, schema)

@@ -1,4 +1,4 @@
-"""Merging the nodes of a graph into groups, and tracing each node to its final group.
+"""Renaming the nodes of a graph: to integer ids, or to the groups that they are merged into.
 
 A merge is a table that gives each ``node`` the ``label`` of its group.
 """
@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
+from grantmill.operators.ordering import with_position
+from grantmill.operators.rows import distinct_known
+
+
+def node_ids(edges: DataFrame) -> DataFrame:
+    """Each ``node`` at either end of an edge, with its 0-based place in node order as ``label``."""
+    nodes = distinct_known(edges.toDF("a", "b"), F.explode(F.array("a", "b")).alias("node"))
+    return with_position(nodes, ["node"], "label")
 
 
 def relabel_ends(links: DataFrame, merge: DataFrame) -> DataFrame:

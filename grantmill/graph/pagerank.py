@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.operators.counting import group_count
+from grantmill.graph.labels import node_ids, relabel_ends
 from grantmill.operators.joins import skew_join
-from grantmill.operators.rows import stack
+from grantmill.operators.rows import stack, without_nulls
 from grantmill.sources.staging import Scratch, stage
 
 # Pushes that run as one query, in which they share a single shuffle of the edges.
@@ -15,7 +15,7 @@ _PUSHES_PER_QUERY = 4
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` after ``iterations`` synchronous updates from equal scores.
 
-    ``edges`` has two columns, source and target, and no repeated rows or nulls. The score of nodes
+    ``edges`` has two columns, source and target; repeated rows count once. The score of nodes
     without outgoing edges is shared out evenly, so the scores add up to 1.
 
     An update pushes scores along the edges and then adds one amount to every node. The result is
@@ -23,16 +23,12 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     nodes at the end of that many steps, so in a citation graph it keeps shrinking, and the weights
     follow from the waves' totals alone.
     """
-    edges = edges.toDF("node", "target")
+    ids = node_ids(edges)
+    numbered = relabel_ends(edges.toDF("a", "b"), ids).toDF("label", "target").distinct()
     with Scratch(edges.sparkSession, "pagerank") as scratch:
-        degrees = group_count(edges, ["node"], "degree")
-        # With the null filter stated here, all pushes get the same plan and can share shuffles.
-        links = scratch.stage(skew_join(edges, degrees, "node"), "links").where(
-            F.col("node").isNotNull() & F.col("target").isNotNull()
-        )
-        nodes = links.select(F.explode(F.array("node", "target")).alias("node")).distinct()
-        ones = nodes.select("node", F.lit(1.0).alias("amount"), F.lit(0).alias("pushes"))
-        stored = [scratch.stage(ones, "waves")]
+        degrees = numbered.groupBy("label").agg(F.count("*").alias("degree"))
+        links = without_nulls(scratch.stage(skew_join(numbered, degrees, "label"), "links"))
+        stored = [ids.select("label", F.lit(1.0).alias("amount"), F.lit(0).alias("pushes"))]
         for done in range(0, iterations, _PUSHES_PER_QUERY):
             chain = [stored[-1].where(F.col("pushes") == done)]
             for pushes in range(done + 1, min(done + _PUSHES_PER_QUERY, iterations) + 1):
@@ -43,11 +39,12 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         total_per_wave = dict(waves.groupBy("pushes").sum("amount").collect())
         weights = F.lit(_wave_weights(total_per_wave, iterations, damping))
         score = F.sum(F.col("amount") * weights[F.col("pushes")]).alias("score")
-        return stage(waves.groupBy("node").agg(score), "pagerank")
+        scores = ids.join(waves.groupBy("label").agg(score), "label")
+        return stage(scores.select("node", "score"), "pagerank")
 
 
 def _push(wave: DataFrame, links: DataFrame) -> DataFrame:
-    arriving = skew_join(links, wave, "node").groupBy(F.col("target").alias("node"))
+    arriving = skew_join(links, wave, "label").groupBy(F.col("target").alias("label"))
     return arriving.agg(F.sum(F.col("amount") / F.col("degree")).alias("amount"))
 
 

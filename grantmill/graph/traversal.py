@@ -6,42 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
-from grantmill.operators.rows import stack
 from grantmill.sources.staging import Scratch, new_folder, write_measured
 
-# Hops that run as one query, in which they share a single shuffle of the edges.
-_HOPS_PER_QUERY = 3
-
 
 def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``starts``, with the fewest edges as ``distance``.
 
     ``starts`` has one column and ``edges`` two, source and target. The search has no depth limit
-    and ends on cycles. Each node is written once, straight into the result's folder.
+    and ends on cycles. Each level is written once, straight into the result's folder. That also
+    tells Spark the level's size, so the edges are not shuffled for a level that it can broadcast.
     """
     spark = edges.sparkSession
     folder = new_folder(spark, "distances")
-    found = starts.toDF("node").distinct().withColumn("distance", F.lit(0))
-    reader = spark.read.schema(found.schema).option("recursiveFileLookup", True)
+    frontier = starts.toDF("node").distinct()
     with Scratch(spark, "search") as scratch:
-        # With the null filter stated here, all hops get the same plan and can share shuffles.
-        links = scratch.stage(edges.toDF("node", "target"), "links").where(
-            F.col("node").isNotNull() & F.col("target").isNotNull()
-        )
-        for searched in count(step=_HOPS_PER_QUERY):
-            found, furthest = write_measured(found, f"{folder}/to-{searched}", F.max("distance"))
-            visited = reader.parquet(folder)
-            if furthest != searched:
+        links = scratch.stage(edges.toDF("node", "target"), "links")
+        for distance in count():
+            level = frontier.withColumn("distance", F.lit(distance))
+            level, size = write_measured(level, f"{folder}/level-{distance}", F.count("*"))
+            visited = spark.read.schema(level.schema).parquet(folder, recursiveFileLookup=True)
+            if size == 0:
                 return visited
-            found = _look_ahead(found.where(F.col("distance") == searched), links, visited)
-
-
-def _look_ahead(frontier: DataFrame, links: DataFrame, visited: DataFrame) -> DataFrame:
-    """The unvisited nodes within the next few hops, with their distances."""
-    hops = []
-    for _ in range(_HOPS_PER_QUERY):
-        onward = skew_join(links, frontier, "node").groupBy(F.col("target").alias("node"))
-        frontier = onward.agg((F.min("distance") + 1).alias("distance"))
-        hops.append(frontier)
-    nearest = stack(hops).groupBy("node").agg(F.min("distance").alias("distance"))
-    return nearest.join(visited, "node", "left_anti")
+            reached = skew_join(links, level, "node", "left_semi").select("target").distinct()
+            frontier = reached.toDF("node").join(visited, "node", "left_anti")

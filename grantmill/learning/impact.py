@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grantmill.functions.numbers import as_count, patent_number
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
+from grantmill.operators.rows import distinct_known
 from grantmill.plans import facts
 from grantmill.plans.patents import by_patent
 from grantmill.sources.release import Release
@@ -47,12 +48,9 @@ def predict_highly_cited(
 
 def _examples(release: Release) -> DataFrame:
     """Each dated patent's outcome and inputs. No input uses the citations that it receives."""
-    citations = (
-        by_patent(release["uspatentcitation"])
-        .select("patent_no", patent_number("citation_id").alias("cited"))
-        .where(F.col("patent_no") != F.col("cited"))
-        .distinct()
-    )
+    cited = patent_number("citation_id").alias("cited")
+    citations = distinct_known(by_patent(release["uspatentcitation"]), "patent_no", cited)
+    citations = citations.where(F.col("patent_no") != F.col("cited"))
     claims = F.when(F.col("num_claims") >= 0, F.col("num_claims").try_cast("int"))
     patents = facts.dated_patents(release["patent"]).select(
         "patent_no",
@@ -61,7 +59,7 @@ def _examples(release: Release) -> DataFrame:
         claims.isNull().cast("double").alias("claims_unknown"),
         F.length(F.concat_ws(" ", "title", "abstract")).alias("text_length"),
     )
-    examples = patents
+    examples = patents = stage(patents, "patents")
     for per_patent in (
         group_count(citations, ["patent_no"], "cites"),
         group_count(facts.authors(release["patent_inventor"]), ["patent_no"], "inventors"),

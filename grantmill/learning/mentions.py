@@ -7,6 +7,7 @@ from grantmill.functions.text import squeezed
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import top_k_per_group
+from grantmill.operators.rows import without_nulls
 from grantmill.plans import facts
 from grantmill.plans.patents import by_patent
 from grantmill.sources.release import Release
@@ -52,7 +53,7 @@ def _mentions(rawinventor: DataFrame, rawlocation: DataFrame) -> DataFrame:
         {"first": squeezed("name_first"), "last": squeezed("name_last")}
     )
     mentions = (
-        printed.dropna(subset=MENTION)
+        without_nulls(printed, *MENTION)
         .groupBy(*MENTION)
         .agg(F.min("inventor_id").alias("actual_id"), F.max(F.struct("last", "first")).alias("name"))
         .select(*MENTION, "actual_id", "name.*")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
+from grantmill.operators.rows import without_nulls
 
 
 def group_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The number of rows per key. Rows with a null in the key are left out."""
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name))
+    return without_nulls(rows, *keys).groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -18,5 +19,6 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str
 
     A window would move a whole group into one task; summing and joining back does not.
     """
+    rows = without_nulls(rows, *keys)
     totals = rows.groupBy(*keys).agg(F.sum(value).alias(name))
     return skew_join(rows, totals, keys)

@@ -20,8 +20,10 @@ def skew_join(
     ``left`` can be split, so it should be the side with many rows per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    # Hashed as text, integer keys of different widths still match.
-    key_hash = F.hash(*[F.col(key).cast("string") for key in keys])
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"the key {key} must have the same type on both sides")
+    key_hash = F.hash(*keys)
     joined = left.withColumn("_key_hash", key_hash).join(
         right.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantmill.operators.rows import without_nulls
+
 
 def top_k_per_group(
     rows: DataFrame,
@@ -21,7 +23,7 @@ def top_k_per_group(
     """
     place = position or "_place"
     window = Window.partitionBy(*group).orderBy(*order)
-    ranked = rows.dropna(subset=list(group)).withColumn(place, F.row_number().over(window))
+    ranked = without_nulls(rows, *group).withColumn(place, F.row_number().over(window))
     return ranked.where(F.col(place) <= k).drop("_place")
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,20 @@ def fill_nulls(rows: DataFrame, value: str | int) -> DataFrame:
     )
 
 
+def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a value in each of ``columns``, by default in all of them.
+
+    Unlike ``DataFrame.dropna`` this reaches the scan, and it is the very filter that Spark infers
+    for join keys, so branches of a plan stay identical and share their shuffles.
+    """
+    return rows.where(reduce(and_, [F.isnotnull(column) for column in columns or rows.columns]))
+
+
+def distinct_known(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The distinct combinations of ``columns`` in which none is null."""
+    return without_nulls(rows.select(*columns)).distinct()
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
@@ -32,8 +47,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
-def small_frame(spark: SparkSession, lines: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows, such as a job's summary, as a frame. Going through Arrow spares them a Python job."""
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a job's summary, as a frame that needs no Python task to be read."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, line, strict=True)) for line in lines]
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

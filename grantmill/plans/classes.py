@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import top_k_per_group
+from grantmill.operators.rows import distinct_known, without_nulls
 from grantmill.plans.patents import by_patent
 
 LIST_LENGTH = 5
@@ -37,7 +38,7 @@ def class_triples(cpc_current: DataFrame) -> DataFrame:
 
 def classes_at(assignments: DataFrame, code_column: str) -> DataFrame:
     """Each number's distinct codes in one column of its class assignments, as ``class``."""
-    return assignments.select("patent_no", F.col(code_column).alias("class")).dropna().distinct()
+    return distinct_known(assignments, "patent_no", F.col(code_column).alias("class"))
 
 
 def listed_classes(assignments: DataFrame, lookup: DataFrame, level: Level) -> DataFrame:
@@ -55,7 +56,7 @@ def weighted_classes(listed: DataFrame, numbers: DataFrame, weight: Column) -> D
 
 def count_per_class(weighted: DataFrame, links: DataFrame, linked: str) -> DataFrame:
     """Patents per class and ``linked`` value. A patent counts fully in each of its classes."""
-    linked_classes = skew_join(links.select("patent_no", linked).dropna(), weighted, "patent_no")
+    linked_classes = skew_join(without_nulls(links, linked), weighted, "patent_no")
     return linked_classes.groupBy("class_id", "class", linked).agg(F.sum("weight").alias("cnts"))
 
 

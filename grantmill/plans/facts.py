@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grantmill.functions.dates import leading_year
 from grantmill.functions.numbers import as_count
 from grantmill.operators.ranking import top_k_per_group
+from grantmill.operators.rows import distinct_known, without_nulls
 from grantmill.plans.classes import Level, classes_at
 from grantmill.plans.patents import (
     by_patent,
@@ -22,7 +23,7 @@ from grantmill.plans.patents import (
 
 def patent_numbers(patent: DataFrame) -> DataFrame:
     """The distinct numbers of utility patents."""
-    return utility_records(patent).select("patent_no").dropna().distinct()
+    return distinct_known(utility_records(patent), "patent_no")
 
 
 def distinct_patents(patent: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def distinct_patents(patent: DataFrame) -> DataFrame:
 
 def dated_patents(patent: DataFrame) -> DataFrame:
     """The distinct patents whose grant year is known."""
-    return distinct_patents(patent).where(F.col("grant_year").isNotNull())
+    return without_nulls(distinct_patents(patent), "grant_year")
 
 
 def with_citations(patents: DataFrame, uspatentcitation: DataFrame) -> DataFrame:
@@ -58,33 +59,38 @@ def classes_at_both_levels(cpc_current: DataFrame) -> DataFrame:
         F.struct(F.lit(level.value).alias("cpc_level"), F.col(level.column).alias("class"))
         for level in Level
     ]
-    return by_patent(cpc_current).select("patent_no", F.inline(F.array(*codes))).dropna().distinct()
+    return distinct_known(by_patent(cpc_current), "patent_no", F.inline(F.array(*codes)))
 
 
 def main_subsections(cpc_current: DataFrame) -> DataFrame:
     """Each number's main subsection: the one listed first, or the lowest of several such."""
     listed_first = by_patent(cpc_current.where(F.col("sequence") == 0))
-    known = listed_first.dropna(subset=["patent_no", "subsection_id"])
+    known = without_nulls(listed_first, "patent_no", "subsection_id")
     return known.groupBy("patent_no").agg(F.min("subsection_id").alias("class"))
 
 
 def owners(patent_assignee: DataFrame) -> DataFrame:
     """Distinct ``patent_no`` and ``assignee_id``, for patents of any type."""
-    return by_patent(patent_assignee).select("patent_no", "assignee_id").dropna().distinct()
+    return distinct_known(by_patent(patent_assignee), "patent_no", "assignee_id")
 
 
 def authors(patent_inventor: DataFrame) -> DataFrame:
     """Distinct ``patent_no`` and ``inventor_id``, for patents of any type."""
-    return by_patent(patent_inventor).select("patent_no", "inventor_id").dropna().distinct()
+    return distinct_known(by_patent(patent_inventor), "patent_no", "inventor_id")
 
 
 def teams(patent_inventor: DataFrame) -> DataFrame:
     """Distinct ``patent_no`` and ``inventor_id``, for numbers whose letters mark no other type."""
-    return by_utility_patent(patent_inventor).select("patent_no", "inventor_id").dropna().distinct()
+    return distinct_known(by_utility_patent(patent_inventor), "patent_no", "inventor_id")
 
 
-def citation_edges(uspatentcitation: DataFrame) -> DataFrame:
-    """The citation graph: distinct ``citing`` and ``cited``, without blanks and self-citations."""
+def proper_citations(uspatentcitation: DataFrame) -> DataFrame:
+    """``citing`` and ``cited`` without blanks and self-citations, but still with repeats."""
     citing, cited = F.col("citing"), F.col("cited")
     proper = (citing != "") & (cited != "") & (citing != cited)
-    return counted_citations(uspatentcitation).where(proper).distinct()
+    return without_nulls(counted_citations(uspatentcitation)).where(proper)
+
+
+def citation_edges(uspatentcitation: DataFrame) -> DataFrame:
+    """The citation graph: each proper citation once."""
+    return proper_citations(uspatentcitation).distinct()

@@ -82,7 +82,7 @@ def check_links(
     known = targets.select(F.col("column").alias("target"), "value", F.lit(True).alias("known"))
     target_of = F.create_map(*[F.lit(name) for link in LINKS.items() for name in link])
     counts = _value_counts(release, LINKS).withColumn("target", target_of[F.col("column")])
-    judged = counts.join(known, ["target", "value"], "left")
+    judged = counts.join(known, ["value", "target"], "left")
     tally = _tally(judged.withColumn("missing", F.isnull("value")), F.isnull("known"))
     findings_path = findings_path or f"{results_folder(spark, tables_dir)}/orphan_links"
     _write_findings(tally, "reference", findings_path)

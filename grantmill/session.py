@@ -14,6 +14,8 @@ SETTINGS = {
     # Joins on hot keys are laid out so that adaptive execution can split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose partitions all turn out small on one side needs no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of each column expression slows the iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -8,10 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from grantmill.operators.cooccurrence import count_shared_groups, top_partners
+from grantmill.operators.cooccurrence import count_shared_groups
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import join_keeping_keys, join_with_suffixes, skew_join
 from grantmill.operators.ordering import with_position
+from grantmill.operators.partners import top_partners
 from grantmill.operators.ranking import latest_per_key, top_k_per_group
 from grantmill.operators.rows import fill_nulls, small_frame
 from grantmill.operators.similarity import similar_sets
@@ -48,9 +49,10 @@ def test_skew_join_returns_what_a_plain_join_does(spark, how):
     )
 
 
-def test_skew_join_matches_keys_of_different_integer_types(spark):
+def test_skew_join_refuses_keys_whose_hashes_would_differ(spark):
     narrow, wide = small_frame(spark, [(1,)], "key int"), small_frame(spark, [(1,)], "key long")
-    assert rows_of(skew_join(narrow, wide, "key")) == [(1,)]
+    with pytest.raises(TypeError, match="same type"):
+        skew_join(narrow, wide, "key")
 
 
 def test_join_keeping_keys(spark):

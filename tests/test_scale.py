@@ -6,9 +6,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from grantmill.operators.cooccurrence import top_partners
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ordering import with_position
+from grantmill.operators.partners import top_partners
 from grantmill.plans.database import OUTPUTS, Database
 from grantmill.sources.release import Release
 from grantmill.sources.staging import write_measured
