@@ -62,24 +62,12 @@ def citation_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patent_generality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How widely a patent is cited: 1 minus the Herfindahl index of its citers' subsections."""
-    release = Release(spark, tables_dir)
-    classes = facts.subsections(release["cpc_current"]).toDF("citing", "class")
-    # Marking one class per citing patent lets the same pass count patents as well as votes.
-    lowest = classes.groupBy("citing").agg(F.min("class").alias("lowest"))
-    marked = skew_join(classes, lowest, "citing").select(
-        "citing", "class", (F.col("class") == F.col("lowest")).alias("marked")
-    )
-    votes = (
-        skew_join(facts.citation_edges(release["uspatentcitation"]), marked, "citing")
-        .groupBy(F.col("cited").alias("patent_no"), "class")
-        .agg(F.count("*").cast("double").alias("votes"), F.count_if("marked").alias("citers"))
-    )
-    concentration = F.sum(F.col("votes") ** 2) / F.sum("votes") ** 2
-    return votes.groupBy("patent_no").agg(
-        F.sum("citers").alias("citing_patents"),
-        F.count("*").alias("classes"),
-        (1 - concentration).alias("generality"),
-    )
+    return _breadth(Release(spark, tables_dir), "cited", "citing", "generality")
+
+
+def patent_originality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How widely a patent cites: 1 minus the Herfindahl index of its prior art's subsections."""
+    return _breadth(Release(spark, tables_dir), "citing", "cited", "originality")
 
 
 def cocited_patents_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,3 +87,24 @@ def similar_patents_by_references(
     edges = facts.citation_edges(Release(spark, tables_dir)["uspatentcitation"])
     pairs = similar_sets(edges, threshold, min_references)
     return pairs.withColumnsRenamed({"a": "patent_a", "b": "patent_b"})
+
+
+def _breadth(release: Release, own_end: str, other_end: str, name: str) -> DataFrame:
+    """Each citation gives one end a vote for every subsection of its other end."""
+    classes = facts.subsections(release["cpc_current"]).toDF(other_end, "class")
+    # Marking one class per patent lets the same pass count patents as well as votes.
+    lowest = classes.groupBy(other_end).agg(F.min("class").alias("lowest"))
+    marked = classes.join(lowest, other_end).select(
+        other_end, "class", (F.col("class") == F.col("lowest")).alias("marked")
+    )
+    votes = (
+        skew_join(facts.citation_edges(release["uspatentcitation"]), marked, other_end)
+        .groupBy(F.col(own_end).alias("patent_no"), "class")
+        .agg(F.count("*").alias("votes"), F.count_if("marked").alias("voters"))
+    )
+    concentration = F.sum(F.col("votes") ** 2) / F.sum("votes") ** 2
+    return votes.groupBy("patent_no").agg(
+        F.sum("voters").alias(f"{other_end}_patents"),
+        F.count("*").alias("classes"),
+        (1 - concentration).alias(name),
+    )

@@ -1,6 +1,6 @@
 """The reports stated in plain SQL (DuckDB dialect), by brute force, as an independent check."""
 
-from grantmill.plans.sql import FACTS, repaired
+from grantmill.plans.sql import FACTS, real_date, repaired
 
 CLASS_OVERVIEW = f"""{FACTS},
 placed AS (SELECT * FROM known_code JOIN one_patent USING (patent_no)),
@@ -50,16 +50,10 @@ SELECT *, (patents / sum(patents) OVER (PARTITION BY country))
           / (sum(patents) OVER (PARTITION BY class) / sum(patents) OVER ()) AS advantage
 FROM cell"""
 
-
-def _valid_date(column: str) -> str:
-    shaped = f"regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
-    return f"CASE WHEN {shaped} AND {column} >= '1790' THEN TRY_CAST({column} AS DATE) END"
-
-
 GRANT_LAG_BY_CLASS = f"""{FACTS},
 wait AS (
     SELECT patent_no, grant_year,
-           max({_valid_date("grant_date")} - {_valid_date("app_date")}) AS days
+           max({real_date("grant_date")} - {real_date("app_date")}) AS days
     FROM one_patent JOIN filing USING (patent_no) GROUP BY ALL)
 SELECT class, grant_year, count(*) AS patents, avg(days) AS mean_days,
        CAST(median(days) AS DOUBLE) AS median_days
@@ -90,13 +84,20 @@ FROM one_patent JOIN main USING (patent_no)
 WHERE class IS NOT NULL AND grant_year IS NOT NULL
 WINDOW cohort AS (PARTITION BY class, grant_year)"""
 
-PATENT_GENERALITY = f"""{FACTS},
+
+def _breadth(own: str, other: str, name: str) -> str:
+    return f"""{FACTS},
 vote AS (
-    SELECT *, count(*) OVER (PARTITION BY cited, class) / count(*) OVER (PARTITION BY cited) AS part
-    FROM edge JOIN in_subsection ON patent_no = citing)
-SELECT cited AS patent_no, count(DISTINCT citing) AS citing_patents,
-       count(DISTINCT class) AS classes, 1 - avg(part) AS generality
-FROM vote GROUP BY cited"""
+    SELECT *, count(*) OVER (PARTITION BY {own}, class) / count(*) OVER (PARTITION BY {own}) AS part
+    FROM edge JOIN in_subsection ON patent_no = {other})
+SELECT {own} AS patent_no, count(DISTINCT {other}) AS {other}_patents,
+       count(DISTINCT class) AS classes, 1 - avg(part) AS {name}
+FROM vote GROUP BY {own}"""
+
+
+PATENT_GENERALITY = _breadth("cited", "citing", "generality")
+
+PATENT_ORIGINALITY = _breadth("citing", "cited", "originality")
 
 COCITED_PATENTS = f"""{FACTS}
 SELECT x.cited AS patent_no,

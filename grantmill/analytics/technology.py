@@ -9,8 +9,7 @@ from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import top_k_per_group
 from grantmill.plans import facts
 from grantmill.plans.classes import LIST_LENGTH
-from grantmill.plans.database import COUNTRY
-from grantmill.plans.locations import first_inventor_addresses
+from grantmill.plans.locations import COUNTRY, first_inventor_addresses
 from grantmill.plans.parties import organizations
 from grantmill.plans.patents import by_patent, filings
 from grantmill.sources.release import Release

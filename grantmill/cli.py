@@ -14,9 +14,10 @@ from grantmill.learning import impact, mentions, portfolios, text
 from grantmill.plans.database import OUTPUTS, Database
 from grantmill.quality import audits, checks
 from grantmill.session import get_session
+from grantmill.sources.parquet import write_table
 from grantmill.sources.release import Release
 from grantmill.sources.schemas import MISSING_WORDS
-from grantmill.sources.staging import write_table
+from grantmill.sources.staging import remove_run_folder
 from grantmill.streaming import tables
 from grantmill.streaming.live_table import read_arrivals
 
@@ -26,6 +27,8 @@ REPORTS = {
         audits.check_utility_rules,
         audits.patent_attrition,
         audits.class_count_inflation,
+        audits.citation_count_inflation,
+        audits.assignee_aliases,
         technology.class_overview,
         technology.class_yearly_trend,
         technology.class_yearly_top_assignees,
@@ -34,6 +37,7 @@ REPORTS = {
         patents.patent_profile,
         patents.citation_impact,
         patents.patent_generality,
+        patents.patent_originality,
         patents.cocited_patents_top5,
         patents.similar_patents_by_references,
         owners.assignee_portfolio,
@@ -73,7 +77,11 @@ LIVE_TABLES = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
-    arguments.run(SparkSession.getActiveSession() or get_session(), arguments)
+    spark = get_session()
+    try:
+        arguments.run(spark, arguments)
+    finally:
+        remove_run_folder(spark)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:

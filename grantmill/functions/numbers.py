@@ -1,4 +1,4 @@
-"""Patent numbers: repairing their spelling and telling utility patents by their letters."""
+"""Patent numbers, counts and weights."""
 
 import re
 from collections.abc import Sequence
@@ -34,3 +34,8 @@ def free_of(column: str, patterns: Sequence[str] = NON_UTILITY_PATTERNS) -> Colu
 def as_count(column: str) -> Column:
     """A count as a whole number, with 0 where it is missing, as after an outer join."""
     return F.coalesce(F.col(column).cast("long"), F.lit(0))
+
+
+def millionths(weight: Column) -> Column:
+    """A weight in whole millionths, which add up alike in any order and so keep ties stable."""
+    return F.ceil(weight * 1e6)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
-from grantmill.sources.staging import Scratch, new_folder, write_measured
+from grantmill.sources.parquet import write_measured
+from grantmill.sources.staging import Scratch, new_folder
 
 
 def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:

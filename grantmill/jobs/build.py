@@ -51,7 +51,8 @@ def build_outputs(
             return name, ",".join(facts["columns"]), facts["rows"], reused
 
         lines = run_side_by_side(spark, build, dict.fromkeys(names))
-    return small_frame(spark, lines, "output_name string, header string, row_count long, reused boolean")
+    schema = "output_name string, header string, row_count long, reused boolean"
+    return small_frame(spark, lines, schema)
 
 
 def rebuild_release(

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.operators.rows import small_frame
 from grantmill.session import run_side_by_side
 from grantmill.sources.archives import read_records
 from grantmill.sources.files import exists, fingerprint
+from grantmill.sources.parquet import write_measured
 from grantmill.sources.receipts import read_receipt, write_receipt
 from grantmill.sources.release import table_path
 from grantmill.sources.schemas import MISSING_WORDS, POSITION, SOURCE_TABLES
@@ -67,9 +68,6 @@ def _delivered_file(spark: SparkSession, input_dir: str, name: str) -> str:
 
 def _write_counting(records: DataFrame, path: str) -> dict:
     """Write the table, counting its rows and nulls in the same pass."""
-    nulls = [F.count_if(F.isnull(column)).alias(column) for column in records.columns]
-    observation = Observation()
-    observed = records.observe(observation, F.count("*").alias("_rows"), *nulls)
-    observed.write.mode("overwrite").parquet(path)
-    counts = observation.get
-    return {"rows": counts.pop("_rows"), "nulls": counts}
+    nulls = [F.count_if(F.isnull(column)) for column in records.columns]
+    _, (rows, *null_counts) = write_measured(records, path, F.array(F.count("*"), *nulls))
+    return {"rows": rows, "nulls": dict(zip(records.columns, null_counts))}

@@ -1,25 +1,21 @@
 """Carry stored data from one release to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.numbers import patent_number
 from grantmill.operators.joins import skew_join
 from grantmill.plans.patents import UTILITY_TYPE
 from grantmill.sources.keyed_table import KeyedTable
+from grantmill.sources.parquet import write_table
 from grantmill.sources.schemas import POSITION
-from grantmill.sources.staging import write_table
+from grantmill.sources.staging import Scratch
 
 _MASTER_SCHEMA = """
     pid long, patent_no string, grant_date string, title string, app_date string,
     patent_forward_citations long, change string"""
 
 
-def stored_master(spark: SparkSession, folder: str) -> KeyedTable:
-    """The master table that ``merge_master`` keeps in ``folder``."""
-    return KeyedTable(spark, folder, _MASTER_SCHEMA, ["pid"])
-
-
 def merge_master(master: DataFrame, folder: str) -> DataFrame:
     """Merge a release's master table into the one stored in ``folder``, and return the result.
 
@@ -28,9 +24,11 @@ def merge_master(master: DataFrame, folder: str) -> DataFrame:
     since the first load. Patents that the release lacks stay. The merge is by ``pid``, so it suits
     releases that append to the patent file; ``write_key_crosswalk`` shows whether one did.
     """
-    table = stored_master(master.sparkSession, folder)
+    table = KeyedTable(master.sparkSession, folder, _MASTER_SCHEMA, ["pid"])
     if table.exists():
-        table.upsert(skew_join(master, _changed_patents(table.read(), master), "pid"))
+        with Scratch(master.sparkSession, "merge") as scratch:
+            incoming = scratch.stage(master, "master")
+            table.upsert(skew_join(incoming, _changed_patents(table.read(), incoming), "pid"))
     else:
         table.upsert(master.withColumn("change", F.lit("unchanged")))
     return table.read()

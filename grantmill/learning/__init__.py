@@ -1 +1 @@
-"""Models that fill gaps in a release or look ahead. Each leaves rows out on which to judge it."""
+"""Models that fill gaps in a release or look ahead."""

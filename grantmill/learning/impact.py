@@ -34,7 +34,7 @@ def predict_highly_cited(
     """Score the patents of ``score_years`` by a logistic model of what was known at their grant.
 
     The model learns from patents up to ``train_until``, whose five-year outcome was settled before
-    the scored years began. ``highly_cited`` is the actual outcome, to judge ``score`` against.
+    the scored years began. ``highly_cited`` is the actual outcome, to compare ``score`` with.
     """
     examples = stage(_examples(Release(spark, tables_dir)), "examples")
     trains = F.col("grant_year") <= train_until

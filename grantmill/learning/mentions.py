@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantmill.functions.numbers import millionths
 from grantmill.functions.text import squeezed
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
@@ -48,24 +49,30 @@ def match_inventor_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mentions(rawinventor: DataFrame, rawlocation: DataFrame) -> DataFrame:
-    """One row per mention: its label, name, address and two surnames that mark its team."""
+    """One row per mention: its label, name, place and one ``colleague``.
+
+    Choosing the colleague by alphabet picks the same one whenever a lasting team appears.
+    """
     printed = by_patent(rawinventor).withColumns(
         {"first": squeezed("name_first"), "last": squeezed("name_last")}
     )
+    name = F.max(F.struct("last", "first")).alias("name")
     mentions = (
         without_nulls(printed, *MENTION)
         .groupBy(*MENTION)
-        .agg(F.min("inventor_id").alias("actual_id"), F.max(F.struct("last", "first")).alias("name"))
+        .agg(F.min("inventor_id").alias("actual_id"), name)
         .select(*MENTION, "actual_id", "name.*")
     )
     teams = printed.groupBy("patent_no").agg(
-        F.min("last").alias("team_first"), F.max("last").alias("team_last")
+        F.min("last").alias("lowest"), F.max("last").alias("highest")
     )
     addresses = rawlocation.groupBy(F.col("id").alias("rawlocation_id")).agg(
-        F.min("location_id").alias("place"), F.min(squeezed("city")).alias("city")
+        F.min("location_id").alias("place")
     )
     located = skew_join(mentions, addresses, "rawlocation_id", "left")
-    return skew_join(located, teams, "patent_no")
+    colleague = F.coalesce(F.nullif("lowest", "last"), F.nullif("highest", "last"))
+    in_teams = skew_join(located, teams, "patent_no")
+    return in_teams.select(*mentions.columns, "place", colleague.alias("colleague"))
 
 
 def _clues(mentions: DataFrame, owners: DataFrame) -> DataFrame:
@@ -79,12 +86,7 @@ def _clues(mentions: DataFrame, owners: DataFrame) -> DataFrame:
         return F.inline(F.array(*rows))
 
     own_context = parts(
-        "context",
-        alone=F.lit(""),
-        place=F.col("place"),
-        city=F.col("city"),
-        team_first=F.nullif("team_first", "last"),
-        team_last=F.nullif("team_last", "last"),
+        "context", alone=F.lit(""), place=F.col("place"), colleague=F.col("colleague")
     )
     owned = skew_join(mentions, owners, "patent_no")
     contexts = mentions.select("*", own_context).union(
@@ -123,16 +125,17 @@ def _learn_rules(clues: DataFrame) -> DataFrame:
     error_rate = (F.sum(total) - agreeing + 1) / (F.sum(total) + 2)
     weights = per_clue.where(total > 1).groupBy("kind").agg((-F.log2(error_rate)).alias("weight"))
     vote = F.coalesce("weight", F.lit(1.0)) * F.col("leader.seen") / (total + 0.5)
-    # Whole millionths add up to the same score in any order, so ties are stable.
-    return per_clue.join(F.broadcast(weights), "kind", "left").select(
-        "clue", F.col("leader.actual_id").alias("predicted_id"), F.ceil(1e6 * vote).alias("vote")
+    # There are only a dozen kinds.
+    weighted = per_clue.join(F.broadcast(weights), "kind", "left")
+    return weighted.select(
+        "clue", F.col("leader.actual_id").alias("predicted_id"), millionths(vote).alias("vote")
     )
 
 
 def _usual_names(known: DataFrame) -> DataFrame:
     spellings = known.groupBy("actual_id", "first", "last").count()
-    fullest = F.length(F.concat("first", "last")).desc()
-    usual = top_k_per_group(spellings, ["actual_id"], [F.desc("count"), fullest, "first", "last"], 1)
+    order = [F.desc("count"), F.length(F.concat("first", "last")).desc(), "first", "last"]
+    usual = top_k_per_group(spellings, ["actual_id"], order, 1)
     return usual.drop("count").toDF("predicted_id", "usual_first", "usual_last")
 
 

@@ -2,18 +2,20 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.analytics.owners import best_suggestions, neighbour_scores
+from grantmill.functions.numbers import millionths
 from grantmill.operators.cooccurrence import both_directions, count_shared_groups
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
+from grantmill.operators.ordering import with_position
 from grantmill.plans import facts
 from grantmill.plans.classes import LIST_LENGTH, classes_at
 from grantmill.plans.patents import by_patent
 from grantmill.sources.release import Release
-from grantmill.sources.staging import new_folder, stage, write_measured
+from grantmill.sources.staging import stage, stage_measured
 
 # Patents added to each group's count, so that a link seen once in a tiny group stays weak.
 _SHRINKAGE = 10
@@ -38,8 +40,7 @@ def recommend_assignee_classes(
     links = both_directions(count_shared_groups(groups))
     links = links.join(group_count(groups, ["class"], "size").toDF("a", "size"), "a")
     links = links.join(holders.toDF("b", "holders"), "b", "left_semi")
-    # Whole millionths add up to the same score in any order, so ties are stable.
-    strength = F.ceil(1e6 * F.col("shared") / (F.col("size") + _SHRINKAGE))
+    strength = millionths(F.col("shared") / (F.col("size") + _SHRINKAGE))
     learned = best_suggestions(neighbour_scores(holdings, links.withColumn("strength", strength)))
 
     fillers = _popular_groups_lacked(holdings, holders)
@@ -48,25 +49,20 @@ def recommend_assignee_classes(
 
 
 def cluster_assignees(
-    spark: SparkSession, tables_dir: str, clusters: int = 8, restarts: int = 3
+    spark: SparkSession, tables_dir: str, clusters: int = 8, seed: int = 0
 ) -> DataFrame:
     """Group owners by k-means over the shares of their patents in each classification section."""
     release = Release(spark, tables_dir)
     sections = classes_at(by_patent(release["cpc_current"]), "section_id")
     owned = skew_join(facts.owners(release["patent_assignee"]), sections, "patent_no")
-    profiles, owners = write_measured(
-        _profiles(group_count(owned, ["assignee_id", "class"], "patents"), sections),
-        new_folder(spark, "profiles"),
-        F.count("*"),
-    )
+    counts = stage(group_count(owned, ["assignee_id", "class"], "patents"), "counts")
+    profiles, owners = stage_measured(_profiles(counts), "profiles", F.count("*"))
     if owners == 0:
         return profiles.select("assignee_id", F.lit(0).alias("cluster"))
 
     points = profiles.select("assignee_id", array_to_vector(F.col("shares")).alias("features"))
-    kmeans = KMeans(k=clusters, maxIter=100, predictionCol="cluster")
-    models = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select("assignee_id", "cluster")
+    model = KMeans(k=clusters, maxIter=100, seed=seed, predictionCol="cluster").fit(points)
+    return model.transform(points).select("assignee_id", "cluster")
 
 
 def _popular_groups_lacked(holdings: DataFrame, holders: DataFrame) -> DataFrame:
@@ -74,17 +70,17 @@ def _popular_groups_lacked(holdings: DataFrame, holders: DataFrame) -> DataFrame
 
     An owner with n groups lacks at least five of the n + 5 most widely held ones.
     """
-    popularity = F.row_number().over(Window.orderBy(F.desc("holders"), "class")).alias("rank")
-    ranks = F.explode(F.sequence(F.lit(1), F.col("held").cast("int") + LIST_LENGTH)).alias("rank")
+    by_popularity = with_position(holders, [F.desc("holders"), "class"], "rank")
+    ranks = F.explode(F.sequence(F.lit(0), F.col("held") + LIST_LENGTH - 1)).alias("rank")
     wanted = group_count(holdings, ["assignee_id"], "held").select("assignee_id", ranks)
-    offered = skew_join(wanted, holders.select("class", popularity), "rank")
+    offered = skew_join(wanted, by_popularity, "rank")
     lacked = offered.join(holdings, ["assignee_id", "class"], "left_anti")
     return lacked.select("assignee_id", "class", (-F.col("rank")).alias("score"))
 
 
-def _profiles(counts: DataFrame, sections: DataFrame) -> DataFrame:
+def _profiles(counts: DataFrame) -> DataFrame:
     """Each owner's ``shares``, as an array with one place for each of the few sections."""
-    axes = sections.agg(F.sort_array(F.collect_set("class"))).scalar()
+    axes = counts.agg(F.sort_array(F.collect_set("class"))).scalar()
     per_owner = counts.groupBy("assignee_id").agg(
         F.map_from_entries(F.collect_list(F.struct("class", "patents"))).alias("by_section"),
         F.sum("patents").alias("total"),

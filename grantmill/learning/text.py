@@ -2,14 +2,15 @@
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.functions.text import words
 from grantmill.operators.joins import skew_join
+from grantmill.operators.ordering import with_position
 from grantmill.plans import facts
 from grantmill.sources.release import Release
-from grantmill.sources.staging import new_folder, stage, write_measured
+from grantmill.sources.staging import stage
 
 # Bound on the model's weights (classes times words), which every task receives.
 _MODEL_CELLS = 1 << 24
@@ -24,7 +25,9 @@ def classify_patent_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     release = Release(spark, tables_dir)
     texts = facts.distinct_patents(release["patent"]).select("patent_no", "title", "abstract")
     labelled = texts.join(facts.main_subsections(release["cpc_current"]), "patent_no", "left")
-    documents = stage(labelled, "documents").withColumn("words", words("title", "abstract"))
+    # The one word that all texts share keeps the vocabulary from ever being empty.
+    wording = F.array_append(words("title", "abstract"), "")
+    documents = stage(labelled, "documents").select("patent_no", "class", wording.alias("words"))
     trains = F.col("class").isNotNull() & ~F.substring("patent_no", -1, 1).isin("0", "5")
     predicted = classify_words(documents.where(trains), documents.where(~trains))
     return predicted.select("patent_no", F.col("class").alias("actual_class"), "predicted_class")
@@ -35,12 +38,8 @@ def classify_words(training: DataFrame, documents: DataFrame, smoothing: float =
 
     ``training`` has ``words`` and ``class``. If it is empty, the prediction is null.
     """
-    label = (F.row_number().over(Window.orderBy("class")) - 1).cast("double").alias("label")
-    classes, class_count = write_measured(
-        training.select("class").distinct().select("class", label),
-        new_folder(training.sparkSession, "classes"),
-        F.count("*"),
-    )
+    classes = with_position(training.select("class").distinct(), ["class"], "label")
+    class_count = classes.count()
     if class_count == 0:
         return documents.withColumn("predicted_class", F.lit(None).cast("string"))
 
@@ -49,7 +48,8 @@ def classify_words(training: DataFrame, documents: DataFrame, smoothing: float =
     vocabulary = counter.fit(training)
     examples = vocabulary.transform(skew_join(training, classes, "class"))
     model = NaiveBayes(smoothing=smoothing).fit(examples)
+
     predicted = model.transform(vocabulary.transform(documents))
-    names = classes.toDF("predicted_class", "prediction")
-    named = skew_join(predicted, names, "prediction", "left")
-    return named.select(*documents.columns, "predicted_class")
+    labels = predicted.select(*documents.columns, F.col("prediction").cast("long").alias("label"))
+    named = skew_join(labels, classes.toDF("predicted_class", "label"), "label", "left")
+    return named.drop("label")

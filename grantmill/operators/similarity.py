@@ -77,5 +77,5 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
-    """``part >= share * whole`` in whole numbers, so that borderline pairs are judged exactly."""
+    """``part >= share * whole`` in whole numbers, so that borderline pairs come out right."""
     return part * share.denominator >= whole * share.numerator

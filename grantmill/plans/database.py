@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from grantmill.operators.joins import skew_join
 from grantmill.plans import classes, locations, parties, patents
 from grantmill.plans.classes import Level
-
-COUNTRY = "patent_first_inv_country"
+from grantmill.plans.locations import COUNTRY
+from grantmill.plans.patents import CITATIONS
 
 
 def _shared(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -79,7 +79,7 @@ class Database:
 
     @_shared
     def master(self) -> DataFrame:
-        return patents.master_table(self.filed_records(), self.citation_counts())
+        return patents.master_table(self.records(), self.filings(), self.citation_counts())
 
     def organizations(self) -> DataFrame:
         return parties.organizations(self._tables["assignee"])
@@ -141,7 +141,7 @@ class Database:
             "pid",
             "app_date",
             "grant_date",
-            "patent_forward_citations",
+            CITATIONS,
             "class_id",
             "class",
             "title",
@@ -211,9 +211,7 @@ _OUTPUTS_PER_LEVEL = {
     "cpc{}_inventor_cnts": Database.inventor_counts,
     "cpc{}_country_cnts": Database.country_counts,
     "cpc{}_patent_info_grant_date_top5": partial(Database.leading_patents, metric="grant_date"),
-    "cpc{}_patent_info_citation_top5": partial(
-        Database.leading_patents, metric="patent_forward_citations"
-    ),
+    "cpc{}_patent_info_citation_top5": partial(Database.leading_patents, metric=CITATIONS),
     "cpc{}_assignee_cnts_top5": Database.leading_owners,
     "cpc{}_inventor_cnts_top5": Database.leading_inventors,
     "cpc{}_country_cnts_top5": Database.leading_countries,

@@ -10,6 +10,7 @@ from grantmill.operators.rows import fill_nulls
 from grantmill.sources.schemas import POSITION
 
 UTILITY_TYPE = "utility"
+CITATIONS = "patent_forward_citations"
 
 
 def by_patent(rows: DataFrame) -> DataFrame:
@@ -62,16 +63,22 @@ def citation_counts(uspatentcitation: DataFrame) -> DataFrame:
 
 
 def filed_records(records: DataFrame, filing_dates: DataFrame) -> DataFrame:
-    """One row per utility record and application; missing dates and titles read ``'0'``."""
-    basics = records.select("pid", "patent_no", "grant_date", "title")
-    filed = skew_join(basics, filing_dates, "patent_no").select(*basics.columns, "app_date")
+    """Keys and dates of each utility record, once per application. A missing date reads ``'0'``."""
+    grants = records.select("pid", "patent_no", "grant_date")
+    filed = skew_join(grants, filing_dates, "patent_no").select(*grants.columns, "app_date")
     return fill_nulls(filed, 0)
 
 
-def master_table(filed: DataFrame, counts: DataFrame) -> DataFrame:
-    """Filed records with their forward citations, 0 for a patent that nothing cites."""
-    cited = skew_join(filed, counts, "patent_no", "left")
-    return cited.select(*filed.columns, as_count("counts").alias("patent_forward_citations"))
+def master_table(records: DataFrame, filing_dates: DataFrame, counts: DataFrame) -> DataFrame:
+    """The filed records with titles and forward citations. Whatever is missing reads as zero.
+
+    The two narrow tables are joined first, so that titles are shuffled only once.
+    """
+    cited = skew_join(filing_dates, counts, "patent_no", "left")
+    master = skew_join(records, cited, "patent_no").select(
+        "pid", "patent_no", "grant_date", "title", "app_date", as_count("counts").alias(CITATIONS)
+    )
+    return fill_nulls(master, 0)
 
 
 def filed_numbers(records: DataFrame, filing_dates: DataFrame) -> DataFrame:

@@ -15,6 +15,12 @@ def letter_test(column: str) -> str:
     return f"NOT regexp_matches({column}, '[DPTH]')"
 
 
+def real_date(column: str) -> str:
+    """SQL for the day that a text names, or null unless it is valid."""
+    shaped = f"regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+    return f"CASE WHEN {shaped} AND {column} >= '1790' THEN TRY_CAST({column} AS DATE) END"
+
+
 DATABASE = f"""
 WITH RECURSIVE
 record AS (
@@ -172,7 +178,7 @@ SELECT id AS rawlocation_id, coalesce(city, '') AS city, coalesce(state, '') AS
        coalesce(country, '') AS country
 FROM rawlocation WHERE id IS NOT NULL"""
 
-FILED_PATENTS = f"{DATABASE} SELECT * EXCLUDE patent_forward_citations FROM master"
+FILED_PATENTS = f"{DATABASE} SELECT pid, patent_no, grant_date, app_date FROM master"
 
 PATENTS_BESIDE_CITATIONS = f"""{DATABASE}
 SELECT patent_no, pid, counts FROM record LEFT JOIN citation_count USING (patent_no)"""

@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantmill.functions.dates import valid_date
 from grantmill.functions.numbers import NON_UTILITY_PATTERNS, free_of, patent_number
+from grantmill.functions.text import squeezed
+from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
+from grantmill.operators.rows import without_nulls
 from grantmill.plans import facts
 from grantmill.plans.classes import Level
-from grantmill.plans.database import COUNTRY, Database
-from grantmill.plans.patents import UTILITY_TYPE, filings
+from grantmill.plans.database import Database
+from grantmill.plans.locations import COUNTRY
+from grantmill.plans.parties import organizations
+from grantmill.plans.patents import UTILITY_TYPE, counted_citations, filings
 from grantmill.sources.release import Release
 from grantmill.sources.schemas import POSITION
 
@@ -68,3 +74,38 @@ def class_count_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("weight").alias("cnts"), F.count_distinct("patent_no").alias("patents")
     )
     return counts.withColumn("inflation", F.col("cnts") / F.col("patents"))
+
+
+def citation_count_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split each forward-citation count into ``sound`` citations and three kinds of doubtful ones.
+
+    ``repeats`` are further copies of a citation. Of the first copies, ``self_citations`` come from
+    the patent itself and ``premature`` ones from a patent that was granted before it.
+    """
+    release = Release(spark, tables_dir)
+    grants = facts.distinct_patents(release["patent"]).select("patent_no", valid_date("grant_date"))
+    pairs = group_count(counted_citations(release["uspatentcitation"]), ["citing", "cited"], "rows")
+    dated = skew_join(pairs, grants.toDF("citing", "citing_on"), "citing", "left")
+    dated = skew_join(dated, grants.toDF("cited", "cited_on"), "cited", "left")
+    split = dated.groupBy(F.col("cited").alias("patent_no")).agg(
+        F.sum("rows").alias("counts"),
+        F.sum(F.col("rows") - 1).alias("repeats"),
+        F.count_if(F.col("citing") == F.col("cited")).alias("self_citations"),
+        F.count_if(F.col("citing_on") < F.col("cited_on")).alias("premature"),
+    )
+    doubtful = F.col("repeats") + F.col("self_citations") + F.col("premature")
+    return split.withColumn("sound", F.col("counts") - doubtful)
+
+
+def assignee_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organizations whose patents the outputs spread over several keys.
+
+    Records are aliases if their names differ only in case, spacing or punctuation. Each comes with
+    the number of such ``aliases`` and their lowest key, ``main_asg_id``, to add them up under.
+    """
+    named = organizations(Release(spark, tables_dir)["assignee"])
+    keyed = without_nulls(named.withColumn("name", squeezed("assignee")), "name")
+    families = keyed.groupBy("name").agg(
+        F.min("asg_id").alias("main_asg_id"), F.count("*").alias("aliases")
+    )
+    return skew_join(keyed, families.where(F.col("aliases") > 1), "name").drop("name")

@@ -13,8 +13,9 @@ from grantmill.functions.dates import date_status
 from grantmill.functions.numbers import patent_number
 from grantmill.functions.text import non_empty
 from grantmill.operators.rows import small_frame, stack
+from grantmill.sources.parquet import write_table
 from grantmill.sources.release import Release
-from grantmill.sources.staging import results_folder, stage, write_table
+from grantmill.sources.staging import results_folder, stage
 
 # The last day of the release; later dates are out of range.
 RELEASE_DATE = "2020-06-30"
@@ -57,8 +58,8 @@ def check_keys(spark: SparkSession, tables_dir: str, findings_path: str | None =
     The findings list each repeated ``value`` of each ``key_name`` with its ``row_count``.
     """
     counts = _value_counts(Release(spark, tables_dir), KEYS)
-    judged = counts.withColumn("missing", ~non_empty("value"))
-    tally = _tally(judged, F.col("rows") > 1)
+    marked = counts.withColumn("missing", ~non_empty("value"))
+    tally = _tally(marked, F.col("rows") > 1)
     findings_path = findings_path or f"{results_folder(spark, tables_dir)}/repeated_keys"
     _write_findings(tally, "key_name", findings_path)
     return _summary(tally, KEYS).select(
@@ -82,8 +83,8 @@ def check_links(
     known = targets.select(F.col("column").alias("target"), "value", F.lit(True).alias("known"))
     target_of = F.create_map(*[F.lit(name) for link in LINKS.items() for name in link])
     counts = _value_counts(release, LINKS).withColumn("target", target_of[F.col("column")])
-    judged = counts.join(known, ["value", "target"], "left")
-    tally = _tally(judged.withColumn("missing", F.isnull("value")), F.isnull("known"))
+    marked = counts.join(known, ["value", "target"], "left")
+    tally = _tally(marked.withColumn("missing", F.isnull("value")), F.isnull("known"))
     findings_path = findings_path or f"{results_folder(spark, tables_dir)}/orphan_links"
     _write_findings(tally, "reference", findings_path)
     return _summary(tally, LINKS).select(
@@ -111,10 +112,10 @@ def check_dates(
         release[name].select(F.lit(name).alias("table_name"), status, "*")
         for name in ("patent", "application")
     )
-    judged = grants.unionByName(filings, allowMissingColumns=True)
-    invalid = judged.where(F.col("status") != "valid")
+    marked = grants.unionByName(filings, allowMissingColumns=True)
+    invalid = marked.where(F.col("status") != "valid")
     write_table(invalid, quarantine_path or f"{results_folder(spark, tables_dir)}/invalid_dates")
-    return judged.groupBy("table_name", "status").agg(F.count("*").alias("row_count"))
+    return marked.groupBy("table_name", "status").agg(F.count("*").alias("row_count"))
 
 
 def _values(release: Release, columns: Iterable[str]) -> DataFrame:

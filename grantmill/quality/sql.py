@@ -1,6 +1,6 @@
 """The checks and audits stated in plain SQL (DuckDB dialect), as an independent check."""
 
-from grantmill.plans.sql import DATABASE, FACTS, letter_test, repaired
+from grantmill.plans.sql import DATABASE, FACTS, letter_test, real_date, repaired
 from grantmill.quality.checks import KEYS, LINKS
 
 
@@ -56,9 +56,29 @@ SELECT src_row AS pid, {repaired("number")} AS patent_no,
             ELSE 'class_not_listed' END AS outcome
 FROM patent"""
 
-COUNT_INFLATION = f"""{DATABASE}
+CLASS_COUNT_INFLATION = f"""{DATABASE}
 SELECT class_id, class, patent_first_inv_country AS country, count(*) AS cnts,
        count(DISTINCT patent_number) AS patents,
        count(*) / count(DISTINCT patent_number) AS inflation
 FROM member JOIN patent_address USING (pid)
 WHERE cpc_level = 3 AND class_id IS NOT NULL GROUP BY ALL"""
+
+CITATION_COUNT_INFLATION = f"""{FACTS},
+marked AS (
+    SELECT cited,
+           CASE WHEN row_number() OVER (PARTITION BY citing, cited) > 1 THEN 'repeat'
+                WHEN citing = cited THEN 'self'
+                WHEN {real_date("x.grant_date")} < {real_date("y.grant_date")} THEN 'premature'
+                ELSE 'sound' END AS kind
+    FROM citation
+    LEFT JOIN one_patent x ON x.patent_no = citing LEFT JOIN one_patent y ON y.patent_no = cited)
+SELECT cited AS patent_no, count(*) AS counts, count(*) FILTER (kind = 'repeat') AS repeats,
+       count(*) FILTER (kind = 'self') AS self_citations,
+       count(*) FILTER (kind = 'premature') AS premature, count(*) FILTER (kind = 'sound') AS sound
+FROM marked GROUP BY cited"""
+
+ASSIGNEE_ALIASES = rf"""{DATABASE},
+keyed AS (SELECT *, regexp_replace(lower(assignee), '[^\pL\pN]', '', 'g') AS name FROM organization)
+SELECT asg_str, assignee, asg_id, min(asg_id) OVER (PARTITION BY name) AS main_asg_id,
+       count(*) OVER (PARTITION BY name) AS aliases
+FROM keyed WHERE name <> '' QUALIFY aliases > 1"""

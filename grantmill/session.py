@@ -10,22 +10,35 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    # Joins on hot keys are laid out so that adaptive execution can split them.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A join whose partitions all turn out small on one side needs no sorting.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording the Python call site of each column expression slows the iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+}
+
+SQL_DEFAULTS = {
+    # A join whose partitions all turn out small on one side needs no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams hold a count for every cited patent, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults, overridden by ``settings``."""
-    options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("grantmill").config(map=options).getOrCreate()
+    """A session with ``settings``, and ``SQL_DEFAULTS`` where neither they nor the cluster differ.
+
+    The library also runs in any other session that leaves adaptive execution on.
+    """
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("grantmill").config(map=options).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in options and not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:

@@ -6,7 +6,10 @@ import re
 from collections.abc import Iterable
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark and this library put into an output folder.
+_WRITTEN_BY_JOBS = "{part-*,_*,.*.crc,.spark-staging-*}"
 
 
 class DataFile(NamedTuple):
@@ -60,6 +63,17 @@ def fingerprint(spark: SparkSession, paths: Iterable[str], *options: Any) -> str
     return hashlib.sha256(json.dumps([listings, options]).encode()).hexdigest()
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier output at ``path``, but nothing else that is there."""
+    spark = rows.sparkSession
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location):
+        _, pattern = hadoop_path(spark, f"{literally(path)}/{_WRITTEN_BY_JOBS}")
+        if len(file_system.listStatus(location)) > len(file_system.globStatus(pattern) or []):
+            raise FileExistsError(f"{path} holds something other than an earlier output")
+    return rows.write.mode("overwrite")
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file. It appears whole or not at all."""
     file_system, location = hadoop_path(spark, path)

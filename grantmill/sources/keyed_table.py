@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import no_rows, stack
-from grantmill.sources.files import matching, read_json, write_json
+from grantmill.sources.files import literally, matching, read_json, replacing_writer, write_json
 
 _MARKER = "_COMMIT.json"
 
@@ -21,6 +21,8 @@ SNAPSHOT_EVERY = 8
 class _Commit(NamedTuple):
     number: int
     batch_id: int | None
+    schema: str
+    key: list[str]
 
 
 class KeyedTable:
@@ -34,20 +36,29 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
         self._spark = spark
         self._folder = folder
+        self._schema_text = schema
         self._schema = StructType.fromDDL(schema)
-        self.key = list(key)
+        self._key = list(key)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
+        """An existing table, with the schema and key that it was written with."""
+        last = _last_commit(spark, folder)
+        if last is None:
+            raise FileNotFoundError(f"{folder} holds no table")
+        return cls(spark, folder, last.schema, last.key)
 
     def exists(self) -> bool:
-        return self._last_commit() is not None
+        return _last_commit(self._spark, self._folder) is not None
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table already holds this batch of its stream."""
-        last = self._last_commit()
+        last = _last_commit(self._spark, self._folder)
         return last is not None and last.batch_id is not None and batch_id <= last.batch_id
 
     def read(self) -> DataFrame:
         """The rows as of the last commit."""
-        last = self._last_commit()
+        last = _last_commit(self._spark, self._folder)
         if last is None:
             return no_rows(self._spark, self._schema)
         first = last.number - last.number % SNAPSHOT_EVERY
@@ -57,33 +68,38 @@ class KeyedTable:
             self._rows(number).withColumn("_commit", F.lit(number))
             for number in range(first, last.number + 1)
         ]
-        newest = stack(changes).groupBy(*self.key).agg(F.max("_commit").alias("_newest"))
-        versions = skew_join(stack([snapshot, *changes]), newest, self.key, "left")
+        newest = stack(changes).groupBy(*self._key).agg(F.max("_commit").alias("_newest"))
+        versions = skew_join(stack([snapshot, *changes]), newest, self._key, "left")
         current = versions.where(F.col("_commit") == F.coalesce("_newest", F.lit(first)))
         return current.select(*self._schema.names)
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return skew_join(self.read(), rows.select(*self.key), self.key, "left_semi")
+        return skew_join(self.read(), self._keys_of(rows), self._key, "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys; other keys keep theirs."""
-        last = self._last_commit()
-        commit = _Commit(0 if last is None else last.number + 1, batch_id)
-        if last is not None and commit.number % SNAPSHOT_EVERY == 0:
-            keys = rows.select(*self.key).distinct()
-            rows = rows.unionByName(skew_join(self.read(), keys, self.key, "left_anti"))
-        slot = self._slot(commit.number)
-        rows.to(self._schema).write.mode("overwrite").parquet(slot)
+        last = _last_commit(self._spark, self._folder)
+        number = 0 if last is None else last.number + 1
+        commit = _Commit(number, batch_id, self._schema_text, self._key)
+        if last is not None and number % SNAPSHOT_EVERY == 0:
+            untouched = skew_join(self.read(), self._keys_of(rows), self._key, "left_anti")
+            rows = rows.to(self._schema).unionByName(untouched)
+        slot = self._slot(number)
+        replacing_writer(rows.to(self._schema), slot).parquet(slot)
         write_json(self._spark, f"{slot}/{_MARKER}", commit._asdict())
 
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._key).distinct()
+
     def _slot(self, number: int) -> str:
         return f"{self._folder}/slot-{number % (2 * SNAPSHOT_EVERY):02d}"
 
     def _rows(self, number: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._slot(number))
+        return self._spark.read.schema(self._schema).parquet(literally(self._slot(number)))
+
 
-    def _last_commit(self) -> _Commit | None:
-        paths = matching(self._spark, f"{self._folder}/slot-*/{_MARKER}")
-        markers = [read_json(self._spark, path) for path in paths]
-        return max((_Commit(**marker) for marker in markers if marker), default=None)
+def _last_commit(spark: SparkSession, folder: str) -> _Commit | None:
+    paths = matching(spark, f"{literally(folder)}/slot-*/{_MARKER}")
+    markers = [read_json(spark, path) for path in paths]
+    return max((_Commit(**marker) for marker in markers if marker), default=None)

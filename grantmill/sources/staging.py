@@ -9,13 +9,16 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from grantmill.sources.files import hadoop_path
+from grantmill.sources.parquet import write_measured, write_table
 
+_RUN = uuid.uuid4().hex
 
-def application_folder(spark: SparkSession) -> str:
-    """This application's own part of the shared folder."""
+
+def run_folder(spark: SparkSession) -> str:
+    """This process's own, randomly named part of the shared folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -23,18 +26,24 @@ def application_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="grantmill-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/grantmill-{context.applicationId}"
+    return f"{root.rstrip('/')}/grantmill-{context.applicationId}-{_RUN}"
+
+
+def remove_run_folder(spark: SparkSession) -> None:
+    """Remove all that this process staged, once no frame that it returned is needed any more."""
+    file_system, own_folder = hadoop_path(spark, run_folder(spark))
+    file_system.delete(own_folder, True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used."""
-    return f"{application_folder(spark)}/{_unique(label)}"
+    return f"{run_folder(spark)}/{_unique(label)}"
 
 
 def results_folder(spark: SparkSession, tables_dir: str) -> str:
-    """Where this application writes the results for a release when the caller names no place."""
+    """Where this process writes the results for a release when the caller names no place."""
     release = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
-    return f"{application_folder(spark)}/results-{release}"
+    return f"{run_folder(spark)}/results-{release}"
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -42,17 +51,9 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, label))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def write_measured(rows: DataFrame, path: str, total: Column) -> tuple[DataFrame, Any]:
-    """Like ``write_table``, and evaluate the aggregate ``total`` in the same pass."""
-    observation = Observation()
-    table = write_table(rows.observe(observation, total.alias("total")), path)
-    return table, observation.get["total"]
+def stage_measured(rows: DataFrame, label: str, total: Column) -> tuple[DataFrame, Any]:
+    """Like ``stage``, and evaluate the aggregate ``total`` in the same pass."""
+    return write_measured(rows, new_folder(rows.sparkSession, label), total)
 
 
 class Scratch:

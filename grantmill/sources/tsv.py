@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from grantmill.operators.ordering import number_across_runs
 from grantmill.operators.rows import no_rows
 from grantmill.sources.blocks import header_names, naming_file, open_bytes, require_columns
-from grantmill.sources.files import list_data_files, literally
+from grantmill.sources.files import list_data_files, literally, replacing_writer
 from grantmill.sources.schemas import MISSING_WORDS
 from grantmill.sources.staging import stage
 
@@ -33,11 +33,11 @@ _MAX_ORDERED_FILES = 100_000
 
 
 def write_tsv(rows: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with UTF-8 files that each have a header.
+    """Write UTF-8 files that each have a header, in place of an earlier export in ``folder``.
 
     Only values with a tab, line break or quote are quoted. Null and ``''`` are empty fields.
     """
-    rows.write.mode("overwrite").options(**_DIALECT, **_WRITE_OPTIONS).csv(folder)
+    replacing_writer(rows, folder).options(**_DIALECT, **_WRITE_OPTIONS).csv(folder)
 
 
 def write_ordered_tsv(

@@ -1,7 +1,6 @@
 """Exactly-once upkeep of a stored table from a stream."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,53 +9,72 @@ from grantmill.sources.keyed_table import KeyedTable
 from grantmill.sources.schemas import SOURCE_TABLES
 from grantmill.sources.staging import Scratch
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in ``folder`` as rows of the named source table."""
+    """Stream the Parquet files that appear below ``folder`` as rows of the named source table."""
     reader = spark.readStream.schema(SOURCE_TABLES[table].stored_schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores files that are a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(folder, recursiveFileLookup=True)
 
 
-@dataclass(frozen=True)
 class LiveTable:
-    """A stream, the table that it feeds, and how a batch turns into that table's changed rows.
+    """A stream and the table that it keeps current, both stored in ``folder``.
+
+    ``summarize`` turns a batch into rows of the table, and ``combine`` reduces those together with
+    the stored rows of the same keys. Neither is needed if the stream emits finished rows. Other
+    keys are not rewritten.
 
     Spark's checkpoint records what was read, and the table records the last batch that it holds.
     After a stop Spark repeats the unfinished batch, which is applied only if the table lacks it.
     There is no watermark, because records can be decades late.
     """
 
-    stream: DataFrame
-    table: KeyedTable
-    checkpoint: str
-    changes: Callable[[DataFrame], DataFrame]
+    def __init__(
+        self,
+        stream: DataFrame,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        summarize: Step | None = None,
+        combine: Step | None = None,
+    ):
+        self.table = KeyedTable(stream.sparkSession, folder, schema, key)
+        self._stream = stream
+        self._checkpoint = f"{folder}/checkpoint"
+        self._summarize = summarize
+        self._combine = combine
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the upkeep, with a trigger such as ``processingTime="5 minutes"``."""
-        writer = self.stream.writeStream.option("checkpointLocation", self.checkpoint)
+        writer = self._stream.writeStream.option("checkpointLocation", self._checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.outputMode("update").foreachBatch(self.apply).start()
+        return writer.outputMode("update").foreachBatch(self._apply).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored rows."""
         self.start(availableNow=True).awaitTermination()
         return self.table.read()
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch's changes, unless the table already has them."""
-        spark = self.stream.sparkSession
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self._stream.sparkSession
         with Scratch(spark, "batch") as scratch:
             # Writing the batch runs it exactly once, which Spark's state needs even on a repeat.
             # Reading it back in the main session gives the joins adaptive execution, which
             # streams turn off.
             path = scratch.new_path("rows")
             batch.write.parquet(path)
-            if not self.table.has_batch(batch_id):
-                rows = spark.read.schema(batch.schema).parquet(path)
-                self.table.upsert(self.changes(rows), batch_id)
+            if self.table.has_batch(batch_id):
+                return
+            rows = spark.read.schema(batch.schema).parquet(path)
+            if self._summarize:
+                rows = scratch.stage(self._summarize(rows), "summary")
+            if self._combine:
+                rows = self._combine(rows.unionByName(self.table.read_keys_of(rows)))
+            self.table.upsert(rows, batch_id)

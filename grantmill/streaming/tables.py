@@ -5,20 +5,20 @@ the stored rows and the stream's checkpoint. Using the same folder again resumes
 are static: what the stream needs of them is prepared once, not for each batch.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
 from grantmill.plans import classes, locations, patents
 from grantmill.plans.classes import Level
 from grantmill.plans.database import Database
-from grantmill.sources.keyed_table import KeyedTable
+from grantmill.plans.patents import CITATIONS
 from grantmill.sources.staging import stage
 from grantmill.streaming.live_table import LiveTable
 
-_CITATIONS = "patent_forward_citations"
+_LIST_ENTRY = "class_id long, position int, class string, pid long, patent_number string"
 
 
 def live_citation_counts(tables: Mapping[str, DataFrame], folder: str) -> LiveTable:
@@ -27,8 +27,7 @@ def live_citation_counts(tables: Mapping[str, DataFrame], folder: str) -> LiveTa
     Spark's state store holds the totals and emits those that a batch changed.
     """
     totals = Database(tables).citation_counts()
-    schema = "patent_no string, counts long"
-    return _live_table(totals, folder, schema, ["patent_no"], lambda changed, _: changed)
+    return LiveTable(totals, folder, "patent_no string, counts long", ["patent_no"])
 
 
 def live_newest_patents(
@@ -38,17 +37,16 @@ def live_newest_patents(
     database = Database(tables)
     listed = stage(database.listed_classes(level), "classes")
 
-    def changes(records: DataFrame, table: KeyedTable) -> DataFrame:
-        filed = patents.filed_records(records, database.filings()).drop("title")
-        entrants = skew_join(filed, listed, "patent_no")
-        entrants = entrants.withColumnRenamed("patent_no", "patent_number")
-        field = entrants.unionByName(table.read().drop("position"))
-        return classes.class_leaders(field, "grant_date", ["pid", "app_date"], "position")
+    def lists(entries: DataFrame) -> DataFrame:
+        return classes.class_leaders(entries, "grant_date", ["pid", "app_date"], "position")
 
-    records = database.base_records()
-    schema = """class_id long, position int, class string, pid long, patent_number string,
-        grant_date string, app_date string"""
-    return _live_table(records, folder, schema, ["class_id"], changes)
+    def summarize(records: DataFrame) -> DataFrame:
+        entries = skew_join(patents.filed_records(records, database.filings()), listed, "patent_no")
+        return lists(entries.withColumnRenamed("patent_no", "patent_number"))
+
+    records = database.records().select("pid", "patent_no", "grant_date")
+    schema = f"{_LIST_ENTRY}, grant_date string, app_date string"
+    return LiveTable(records, folder, schema, ["class_id"], summarize, lists)
 
 
 def live_most_cited_patents(
@@ -64,19 +62,22 @@ def live_most_cited_patents(
     members = members.select("class_id", "class", "pid", F.col("patent_no").alias("patent_number"))
     members = stage(members, "members")
 
-    def lists(field: DataFrame) -> DataFrame:
-        return classes.class_leaders(field, _CITATIONS, ["pid"], "position")
+    def lists(entries: DataFrame) -> DataFrame:
+        return classes.class_leaders(entries, CITATIONS, ["pid"], "position")
+
+    def summarize(totals: DataFrame) -> DataFrame:
+        return lists(skew_join(members, totals, "patent_number"))
 
-    def changes(totals: DataFrame, table: KeyedTable) -> DataFrame:
-        holders = table.read().drop("position").join(totals, "patent_number", "left_anti")
-        return lists(skew_join(members, totals, "patent_number").unionByName(holders))
+    def combine(two_lists: DataFrame) -> DataFrame:
+        newest_count = F.max(CITATIONS).over(Window.partitionBy("class_id", "pid"))
+        marked = two_lists.withColumn("is_current", F.col(CITATIONS) == newest_count)
+        return lists(marked.where("is_current"))
 
-    totals = database.citation_counts().toDF("patent_number", _CITATIONS)
-    schema = f"""class_id long, position int, class string, pid long, patent_number string,
-        {_CITATIONS} long"""
-    live = _live_table(totals, folder, schema, ["class_id"], changes)
+    totals = database.citation_counts().toDF("patent_number", CITATIONS)
+    schema = f"{_LIST_ENTRY}, {CITATIONS} long"
+    live = LiveTable(totals, folder, schema, ["class_id"], summarize, combine)
     if not live.table.exists():
-        live.table.upsert(lists(members.withColumn(_CITATIONS, F.lit(0))))
+        live.table.upsert(lists(members.withColumn(CITATIONS, F.lit(0))))
     return live
 
 
@@ -86,17 +87,18 @@ def live_owner_counts(
     """Patents per class and organization, added up from a stream of ``patent_assignee``."""
     database = Database(tables)
     weighted = stage(database.weighted_classes(level), "classes")
+    key = ["class_id", "class", "asg_id"]
 
-    def changes(links: DataFrame, table: KeyedTable) -> DataFrame:
+    def summarize(links: DataFrame) -> DataFrame:
         counts = classes.count_per_class(weighted, links, "asg_str")
         labels = ["asg_id", "assignee"]
-        added = classes.label_counts(counts, database.organizations(), "asg_str", labels)
-        both = added.unionByName(table.read_keys_of(added))
-        return both.groupBy("class_id", "class", *labels).agg(F.sum("cnts").alias("cnts"))
+        return classes.label_counts(counts, database.organizations(), "asg_str", labels)
+
+    def combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*key, "assignee").agg(F.sum("cnts").alias("cnts"))
 
-    links = database.owner_links()
     schema = "class_id long, class string, asg_id long, assignee string, cnts long"
-    return _live_table(links, folder, schema, ["class_id", "class", "asg_id"], changes)
+    return LiveTable(database.owner_links(), folder, schema, key, summarize, combine)
 
 
 def live_inventor_locations(tables: Mapping[str, DataFrame], folder: str) -> LiveTable:
@@ -107,21 +109,9 @@ def live_inventor_locations(tables: Mapping[str, DataFrame], folder: str) -> Liv
     database = Database(tables)
     grants = stage(locations.newest_grants(database.filed_records()), "grants")
 
-    def changes(links: DataFrame, table: KeyedTable) -> DataFrame:
-        seen = locations.sightings(links, grants).unionByName(table.read_keys_of(links))
-        return locations.latest_sightings(seen)
+    def summarize(links: DataFrame) -> DataFrame:
+        return locations.latest_sightings(locations.sightings(links, grants))
 
     links = database.inventor_links()
     schema = "inv_str string, pid long, grant_date string, location_id string"
-    return _live_table(links, folder, schema, ["inv_str"], changes)
-
-
-def _live_table(
-    stream: DataFrame,
-    folder: str,
-    schema: str,
-    key: Sequence[str],
-    changes: Callable[[DataFrame, KeyedTable], DataFrame],
-) -> LiveTable:
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", schema, key)
-    return LiveTable(stream, table, f"{folder}/checkpoint", lambda batch: changes(batch, table))
+    return LiveTable(links, folder, schema, ["inv_str"], summarize, locations.latest_sightings)

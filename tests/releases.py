@@ -146,7 +146,7 @@ def messy_tables(seed=0):
     dates = dates * 3 + ["", "0000-00-00", "0000-01-01", "2001-02-30", "2000-03", "1789-12-31"]
     dates += ["2020-07-01", "2000-03-01\n", " 2000-03-01", "२०००-03-01", "2000-02-29", "1900-02-29"]
     texts = ["pump", "Valve seat", "", " ", "NA", "None", 'a "b"', "a\tb", "a\nb", "a\\", "é", "#1"]
-    ids = ["", "Z", "é", "￮", "\U0001f600", *"abcdefghijkl"]
+    ids = ["", "Z", "é", "\uffee", "\U0001f600", *"abcdefghijkl"]
     subsections = ["A01", "A02", "B01", "B02", "C01", "a01", "A01 ", ""]
     groups = [code + letter for code in subsections for letter in "BC"] + [""]
     ordinals = [0.0, 0.0, 1.0, 2.0]

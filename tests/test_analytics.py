@@ -16,6 +16,7 @@ STATED_IN_SQL = {
     patents.patent_profile: sql.PATENT_PROFILE,
     patents.citation_impact: sql.CITATION_IMPACT,
     patents.patent_generality: sql.PATENT_GENERALITY,
+    patents.patent_originality: sql.PATENT_ORIGINALITY,
     patents.cocited_patents_top5: sql.COCITED_PATENTS,
     patents.similar_patents_by_references: sql.SIMILAR_PATENTS,
     owners.assignee_portfolio: sql.ASSIGNEE_PORTFOLIO,

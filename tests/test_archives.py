@@ -24,7 +24,7 @@ def read(spark, path, **options):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(
-    rows=st.lists(st.tuples(*[st.text('ab"\t\n\r\\ é﻿\0', max_size=6)] * 2), max_size=12),
+    rows=st.lists(st.tuples(*[st.text('ab"\t\n\r\\ é\ufeff\0', max_size=6)] * 2), max_size=12),
     block_bytes=st.integers(1, 80),
     line_end=st.sampled_from(["\n", "\r\n", "\n\n"]),
     ends_with_line_end=st.booleans(),
@@ -67,7 +67,7 @@ def test_positions_continue_through_a_folder_of_archives(spark, tmp_path):
 
 def test_columns_are_bound_by_name_and_optional_ones_may_be_absent(spark, tmp_path):
     path = tmp_path / "plain.tsv"
-    path.write_text('﻿"count"\textra\tid\n0\tx\t007\n2.0\ty\t8\n', encoding="utf-8")
+    path.write_text('\ufeff"count"\textra\tid\n0\tx\t007\n2.0\ty\t8\n', encoding="utf-8")
     schema = columns("id count kind", doubles="count")
     records = read_records(spark, str(path), schema, optional=["kind"])
     assert rows_of(records) == [("007", 0.0, None), ("8", 2.0, None)]

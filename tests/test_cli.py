@@ -3,8 +3,7 @@ import shutil
 import pytest
 
 from grantmill.cli import main
-from grantmill.sources.release import Release
-from grantmill.streaming.tables import live_citation_counts
+from grantmill.sources.keyed_table import KeyedTable
 from tests.releases import HAND_MADE, write_release_files
 from tests.support import assert_exported, assert_same_rows, rows_of
 
@@ -35,8 +34,7 @@ def test_following_arrivals(spark, hand_made_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{hand_made_dir}/uspatentcitation.parquet", tmp_path / "inbox")
     main(["follow", "citation_counts", f"{tmp_path}/inbox", hand_made_dir, f"{tmp_path}/live"])
-    live = live_citation_counts(Release(spark, hand_made_dir), f"{tmp_path}/live")
-    assert_same_rows(rows_of(live.table.read()), CITATION_COUNTS)
+    assert_same_rows(rows_of(KeyedTable.open(spark, f"{tmp_path}/live").read()), CITATION_COUNTS)
 
 
 def test_unknown_names_are_refused_before_spark_starts(capsys):

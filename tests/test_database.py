@@ -76,6 +76,6 @@ def test_shared_steps_are_stored_once_and_only_when_needed(spark, hand_made_dir)
         return rows
 
     database = Database(Release(spark, hand_made_dir), store)
-    for name in ("assignee", "patn_citation", "patent_utility", "patent_utility"):
+    for name in ("assignee", "patn_citation", "patent_utility", "patent_cpc") * 2:
         database.output(name)
-    assert stored == ["citation_counts", "filed_records", "master"]
+    assert stored == ["citation_counts", "master", "class_triples", "filed_records"]

@@ -67,10 +67,8 @@ def test_pagerank_of_a_graph_shallower_than_the_iterations(spark):
     scores = dict.fromkeys(range(1, 5), 0.25)
     for _ in range(6):
         unspent = sum(score for node, score in scores.items() if not degree[node])
-        scores = {
-            node: 0.1 + 0.6 * (unspent / 4 + sum(scores[a] / degree[a] for a, b in edges if b == node))
-            for node in scores
-        }
+        received = {n: sum(scores[a] / degree[a] for a, b in edges if b == n) for n in scores}
+        scores = {node: 0.4 / 4 + 0.6 * (unspent / 4 + received[node]) for node in scores}
     ranked = pagerank(small_frame(spark, edges, "a int, b int"), iterations=6, damping=0.6)
     assert_same_rows(rows_of(ranked), scores.items())
 

@@ -68,6 +68,17 @@ def test_the_end_of_a_long_abstract_is_read(spark, tmp_path):
     assert_same_rows(rows_of(predicted), [("3", None, "G"), ("4", None, "F")])
 
 
+def test_patents_without_any_text_get_the_commonest_class(spark, tmp_path):
+    tables = {
+        "patent": records("number type", *[(number, "utility") for number in "1234"]),
+        "cpc_current": records(
+            "patent_id subsection_id sequence", ("1", "F", 0), ("2", "G", 0), ("3", "G", 0)
+        ),
+    }
+    predicted = classify_patent_text(spark, write_tables(tmp_path, tables))
+    assert rows_of(predicted) == [("4", None, "G")]
+
+
 def test_highly_cited_patents_score_higher(spark, on_every_release, sample_dir):
     def check(folder):
         rows = rows_of(predict_highly_cited(spark, folder))

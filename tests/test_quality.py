@@ -9,7 +9,9 @@ STATED_IN_SQL = {
     checks.check_dates: sql.DATE_SUMMARY,
     audits.check_utility_rules: sql.UTILITY_DISAGREEMENTS,
     audits.patent_attrition: sql.PATENT_ATTRITION,
-    audits.class_count_inflation: sql.COUNT_INFLATION,
+    audits.class_count_inflation: sql.CLASS_COUNT_INFLATION,
+    audits.citation_count_inflation: sql.CITATION_COUNT_INFLATION,
+    audits.assignee_aliases: sql.ASSIGNEE_ALIASES,
 }
 
 

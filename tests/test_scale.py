@@ -10,8 +10,8 @@ from grantmill.operators.joins import skew_join
 from grantmill.operators.ordering import with_position
 from grantmill.operators.partners import top_partners
 from grantmill.plans.database import OUTPUTS, Database
+from grantmill.sources.parquet import write_measured
 from grantmill.sources.release import Release
-from grantmill.sources.staging import write_measured
 from tests.support import assert_same_rows, final_plan, initial_plan, rows_of
 
 

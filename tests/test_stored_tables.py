@@ -8,7 +8,7 @@ from grantmill.jobs.succession import merge_master, write_key_crosswalk
 from grantmill.operators.rows import small_frame
 from grantmill.sources import keyed_table
 from grantmill.sources.keyed_table import KeyedTable
-from grantmill.sources.staging import Scratch, application_folder, stage
+from grantmill.sources.staging import Scratch, run_folder, stage
 from tests.support import assert_same_rows, rows_of
 
 SCHEMA = "key string, value long"
@@ -94,6 +94,6 @@ def test_scratch_removes_its_own_tables_and_no_others(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
-    assert application_folder(named) == "hdfs:///shared/grantmill-app"
+    assert run_folder(named).startswith("hdfs:///shared/grantmill-app-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        application_folder(SimpleNamespace(conf={}, sparkContext=context))
+        run_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -1,6 +1,6 @@
 import os
-import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,8 +28,8 @@ def open_live(spark, live_table, tables_dir, folder):
 
 def shuffled_parts(path, count):
     table = pq.read_table(path)
-    part_of = [random.Random(row).randrange(count) for row in range(table.num_rows)]
-    return [table.filter([p == part for p in part_of]) if part_of else table for part in range(count)]
+    order = np.random.default_rng(0).permutation(table.num_rows)
+    return [table.take(rows) for rows in np.array_split(order, count)]
 
 
 @pytest.mark.parametrize("live_table", CASES)

@@ -17,7 +17,7 @@ def test_only_tabs_line_breaks_and_quotes_are_quoted(spark, tmp_path):
 
 
 def test_text_survives_writing_and_reading(spark, tmp_path):
-    texts = ["a\r\nb", "\r", "\n", '"', '""', '"\t"\n"', "\\", '\\"', " ", "﻿a", "\0", "NULL"]
+    texts = ["a\r\nb", "\r", "\n", '"', '""', '"\t"\n"', "\\", '\\"', " ", "\ufeffa", "\0", "NULL"]
     rows = [(text, text) for text in [*texts, "12.0", "世界 \U0001f600", "long " * 50_000, None]]
     frame = small_frame(spark, rows, "x string, y string")
     write_tsv(frame, str(tmp_path))
@@ -30,6 +30,14 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert text_files(tmp_path) == [[("id",), ("100",)]]
 
 
+def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="other than an earlier output"):
+            write_tsv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "a [1].tsv").write_text("id\tsequence\n012\t0\nNA\t1.0\n")
     (tmp_path / "b.tsv").write_text('sequence\textra\t"id"\r\nnan\tx\t12.0\r\n')
