@@ -69,7 +69,7 @@ def rebuild_release(
     """
     with Scratch(spark, "rebuild") as scratch:
         tables_dir = scratch.new_path("tables")
-        land_release(spark, input_dir, tables_dir, missing_words)
+        land_release(spark, input_dir, tables_dir, missing_words, required_only=True)
         return build_outputs(spark, tables_dir, output_dir, resume=False).drop("reused")
 
 

@@ -12,7 +12,8 @@ from grantmill.sources.files import exists, fingerprint
 from grantmill.sources.parquet import write_measured
 from grantmill.sources.receipts import read_receipt, write_receipt
 from grantmill.sources.release import table_path
-from grantmill.sources.schemas import MISSING_WORDS, POSITION, SOURCE_TABLES
+from grantmill.sources.schemas import MISSING_WORDS, POSITION, SOURCE_TABLES, SourceTable
+from grantmill.sources.staging import Scratch
 
 
 def land_release(
@@ -20,54 +21,58 @@ def land_release(
     input_dir: str,
     tables_dir: str,
     missing_words: Sequence[str] = MISSING_WORDS,
+    required_only: bool = False,
 ) -> DataFrame:
     """Store the 11 archives and two lookups of ``input_dir`` as 13 tables in ``tables_dir``.
 
     A table that is complete and came from the very same file is left alone, so running the job
-    again after a stop lands only what is unfinished. Any other earlier table is replaced.
+    again after a stop lands only what is unfinished. Any other earlier table is replaced. With
+    ``required_only``, the columns that only analyses use are left out.
 
     Returns ``row_count`` and ``null_count`` for each ``table_name`` and ``column_name``.
     """
-    file_names = {name: _delivered_file(spark, input_dir, name) for name in SOURCE_TABLES}
+    sources = {name: _delivered_file(spark, input_dir, name) for name in SOURCE_TABLES}
 
     def land(name: str) -> list[tuple]:
-        table = SOURCE_TABLES[name]
-        file_name = file_names[name]
-        source, target = f"{input_dir}/{file_name}", table_path(tables_dir, name)
+        table, source, target = SOURCE_TABLES[name], sources[name], table_path(tables_dir, name)
+        if required_only:
+            table = table.required_part()
         made_from = fingerprint(spark, [source], table.schema.simpleString(), sorted(missing_words))
         counts = read_receipt(spark, target, made_from)
         if counts is None:
-            records = read_records(
-                spark,
-                source,
-                table.schema,
-                member=file_name.removesuffix(".zip") if file_name.endswith(".zip") else None,
-                position=POSITION if table.numbered else None,
-                optional=table.optional,
-                missing_words=missing_words,
-            )
-            counts = _write_counting(records, target)
+            counts = _land_file(spark, table, source, target, missing_words)
             write_receipt(spark, target, made_from, counts)
-        return [
-            (name, column, counts["rows"], counts["nulls"][column]) for column in table.schema.names
-        ]
+        return [(name, column, counts["rows"], nulls) for column, nulls in counts["nulls"].items()]
 
     lines = [line for lines in run_side_by_side(spark, land, SOURCE_TABLES) for line in lines]
-    return small_frame(
-        spark, lines, "table_name string, column_name string, row_count long, null_count long"
-    )
+    schema = "table_name string, column_name string, row_count long, null_count long"
+    return small_frame(spark, lines, schema)
 
 
 def _delivered_file(spark: SparkSession, input_dir: str, name: str) -> str:
-    candidates = SOURCE_TABLES[name].file_names
-    for file_name in candidates:
-        if exists(spark, f"{input_dir}/{file_name}"):
-            return file_name
-    raise FileNotFoundError(f"{input_dir} lacks {' or '.join(candidates)}")
+    file_names = SOURCE_TABLES[name].file_names
+    for path in (f"{input_dir}/{file_name}" for file_name in file_names):
+        if exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{input_dir} lacks {' or '.join(file_names)}")
 
 
-def _write_counting(records: DataFrame, path: str) -> dict:
-    """Write the table, counting its rows and nulls in the same pass."""
-    nulls = [F.count_if(F.isnull(column)) for column in records.columns]
-    _, (rows, *null_counts) = write_measured(records, path, F.array(F.count("*"), *nulls))
-    return {"rows": rows, "nulls": dict(zip(records.columns, null_counts))}
+def _land_file(
+    spark: SparkSession, table: SourceTable, source: str, target: str, missing_words: Sequence[str]
+) -> dict:
+    """Write one table, counting its rows and nulls in the same pass."""
+    file_name = source.rpartition("/")[2]
+    with Scratch(spark, "landing") as scratch:
+        records = read_records(
+            spark,
+            source,
+            table.schema,
+            member=file_name.removesuffix(".zip") if file_name.endswith(".zip") else None,
+            position=POSITION if table.numbered else None,
+            optional=table.optional,
+            missing_words=missing_words,
+            work_dir=scratch.new_path("blocks"),
+        )
+        nulls = [F.count_if(F.isnull(column)) for column in table.schema.names]
+        _, (rows, *null_counts) = write_measured(records, target, F.array(F.count("*"), *nulls))
+    return {"rows": rows, "nulls": dict(zip(table.schema.names, null_counts))}

@@ -32,18 +32,16 @@ def recommend_assignee_classes(
     release = Release(spark, tables_dir)
     past = facts.dated_patents(release["patent"]).where(F.col("grant_year") < before_year)
     groups = skew_join(facts.groups(release["cpc_current"]), past.select("patent_no"), "patent_no")
-    groups = stage(groups, "groups")
-    owned = skew_join(facts.owners(release["patent_assignee"]), groups, "patent_no")
+    owned = stage(skew_join(facts.owners(release["patent_assignee"]), groups, "patent_no"), "owned")
     holdings = stage(group_count(owned, ["assignee_id", "class"], "weight"), "holdings")
-    holders = group_count(holdings, ["class"], "holders")
 
-    links = both_directions(count_shared_groups(groups))
-    links = links.join(group_count(groups, ["class"], "size").toDF("a", "size"), "a")
-    links = links.join(holders.toDF("b", "holders"), "b", "left_semi")
+    members = owned.select("patent_no", "class").distinct()
+    sizes = group_count(members, ["class"], "size").toDF("a", "size")
+    links = both_directions(count_shared_groups(members)).join(sizes, "a")
     strength = millionths(F.col("shared") / (F.col("size") + _SHRINKAGE))
     learned = best_suggestions(neighbour_scores(holdings, links.withColumn("strength", strength)))
 
-    fillers = _popular_groups_lacked(holdings, holders)
+    fillers = _popular_groups_lacked(holdings)
     scores = learned.drop("position").unionByName(fillers).groupBy("assignee_id", "class")
     return best_suggestions(scores.agg(F.max("score").alias("score"))).drop("score")
 
@@ -65,11 +63,12 @@ def cluster_assignees(
     return model.transform(points).select("assignee_id", "cluster")
 
 
-def _popular_groups_lacked(holdings: DataFrame, holders: DataFrame) -> DataFrame:
+def _popular_groups_lacked(holdings: DataFrame) -> DataFrame:
     """Enough widely held groups to fill each owner's list, scored below any learned suggestion.
 
     An owner with n groups lacks at least five of the n + 5 most widely held ones.
     """
+    holders = group_count(holdings, ["class"], "holders")
     by_popularity = with_position(holders, [F.desc("holders"), "class"], "rank")
     ranks = F.explode(F.sequence(F.lit(0), F.col("held") + LIST_LENGTH - 1)).alias("rank")
     wanted = group_count(holdings, ["assignee_id"], "held").select("assignee_id", ranks)

@@ -15,19 +15,23 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     stored sort gives the same ranges to every later reader and to every retried task.
     """
     in_ranges = rows.orderBy(*order).withColumns(
-        {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
+        {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     )
-    return number_across_runs(stage(in_ranges, "sorted"), "_range", "_index", name)
+    return number_across_runs(stage(in_ranges, "sorted"), "_range", name).drop("_range")
 
 
-def number_across_runs(rows: DataFrame, run: str, index: str, name: str) -> DataFrame:
-    """Turn an ``index`` that is consecutive within each ``run`` into one numbering from 0.
+def number_across_runs(
+    rows: DataFrame, run: str, index: str, length: Column | None = None
+) -> DataFrame:
+    """Shift an ``index`` that is consecutive within each ``run`` into one numbering from 0.
 
-    A run is a file or a partition, and runs follow each other in ascending order. Only one row
-    per run goes through the running total and the broadcast.
+    A run is a file or a partition, and runs follow each other in ascending order. The aggregate
+    ``length`` says how many numbers a run takes, by default one per row. Only one row per run goes
+    through the running total and the broadcast.
     """
-    runs = rows.groupBy(run).agg(F.count("*").alias("_length"), F.min(index).alias("_start"))
-    rows_before = F.sum("_length").over(Window.orderBy(run)) - F.col("_length")
-    shifts = runs.select(run, (rows_before - F.col("_start")).alias("_shift"))
-    shifted = rows.join(F.broadcast(shifts), run).withColumn(name, F.col(index) + F.col("_shift"))
-    return shifted.drop(run, index, "_shift")
+    length = F.count("*") if length is None else length
+    runs = rows.groupBy(run).agg(length.alias("_length"), F.min(index).alias("_start"))
+    numbers_before = F.sum("_length").over(Window.orderBy(run)) - F.col("_length")
+    shifts = runs.select(run, (numbers_before - F.col("_start")).alias("_shift"))
+    shifted = rows.join(F.broadcast(shifts), run).withColumn(index, F.col(index) + F.col("_shift"))
+    return shifted.select(*rows.columns)

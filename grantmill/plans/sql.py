@@ -88,75 +88,99 @@ edge AS (SELECT DISTINCT * FROM citation WHERE citing <> '' AND cited <> '' AND
 """
 
 
+def _patent_classes(level: int) -> str:
+    return f"{DATABASE} SELECT * EXCLUDE cpc_level FROM patent_class WHERE cpc_level = {level}"
+
+
+def _class_patents(level: int, last_columns: str = "class, title, patent_number") -> str:
+    return f"""{DATABASE}
+SELECT pid, app_date, grant_date, patent_forward_citations, class_id, {last_columns}
+FROM member WHERE cpc_level = {level}"""
+
+
+def _class_counts(level: int, labels: str, joins: str) -> str:
+    return f"""{DATABASE}
+SELECT class_id, class, {labels}, count(*) AS cnts FROM member {joins}
+WHERE cpc_level = {level} AND class_id IS NOT NULL GROUP BY ALL"""
+
+
+def _owner_counts(level: int) -> str:
+    joins = "JOIN owner_link USING (patent_no) JOIN organization USING (asg_str)"
+    return _class_counts(level, "asg_id, assignee", joins)
+
+
+def _inventor_counts(level: int) -> str:
+    joins = "JOIN inventor_link USING (patent_no) JOIN person USING (inv_str)"
+    return _class_counts(level, "inv_id, name_first, name_last", joins)
+
+
+def _country_counts(level: int) -> str:
+    return _class_counts(level, "patent_first_inv_country", "JOIN patent_address USING (pid)")
+
+
 def _top_five(rows: str, order: str) -> str:
     place = f"row_number() OVER (PARTITION BY class_id ORDER BY {order}, class)"
     return f"SELECT * FROM ({rows}) WHERE class_id IS NOT NULL QUALIFY {place} <= 5"
 
 
-def _class_outputs(level: int) -> dict[str, str]:
-    def counts(labels: str, joins: str) -> str:
-        return f"""
-            SELECT class_id, class, {labels}, count(*) AS cnts FROM member {joins}
-            WHERE cpc_level = {level} AND class_id IS NOT NULL GROUP BY ALL"""
-
-    members = f"""
-        SELECT pid, app_date, grant_date, patent_forward_citations, class_id, class, title,
-               patent_number
-        FROM member WHERE cpc_level = {level}"""
-    owners = counts(
-        "asg_id, assignee", "JOIN owner_link USING (patent_no) JOIN organization USING (asg_str)"
-    )
-    inventors = counts(
-        "inv_id, name_first, name_last",
-        "JOIN inventor_link USING (patent_no) JOIN person USING (inv_str)",
-    )
-    countries = counts("patent_first_inv_country", "JOIN patent_address USING (pid)")
-    cpc = f"cpc{level}"
-    return {
-        f"patent_{cpc}": f"SELECT * EXCLUDE cpc_level FROM patent_class WHERE cpc_level = {level}",
-        f"{cpc}_patent_info": f"SELECT * EXCLUDE (class, patent_number) FROM ({members})",
-        f"{cpc}_patent_info_grant_date_top5": _top_five(members, "grant_date DESC, pid, app_date"),
-        f"{cpc}_patent_info_citation_top5": _top_five(
-            members, "patent_forward_citations DESC, pid, app_date"
-        ),
-        f"{cpc}_assignee_cnts": owners,
-        f"{cpc}_assignee_cnts_top5": _top_five(owners, "cnts DESC, asg_id"),
-        f"{cpc}_inventor_cnts": inventors,
-        f"{cpc}_inventor_cnts_top5": _top_five(inventors, "cnts DESC, inv_id"),
-        f"{cpc}_country_cnts": countries,
-        f"{cpc}_country_cnts_top5": _top_five(countries, "cnts DESC, patent_first_inv_country"),
-    }
-
-
-_OUTPUTS = {
-    "assignee": "SELECT * FROM organization",
-    "inventor": "SELECT * FROM person",
-    "patent_abstract": "SELECT pid, patent_no AS patent_number, abstract FROM record",
-    "patent_utility_temp": "SELECT pid, patent_no, grant_date, title FROM record",
-    "application": "SELECT * FROM filing",
-    "patn_citation": "SELECT * FROM citation_count",
-    "patent_utility": "SELECT * FROM master",
-    "patent_assignee": """
-        SELECT pid, patent_no AS patent_number, asg_id, asg_str
-        FROM owner_link JOIN record USING (patent_no) JOIN organization USING (asg_str)""",
-    "patent_inventor": """
-        SELECT pid, patent_no AS patent_number, inv_id, inv_str
-        FROM inventor_link JOIN record USING (patent_no) JOIN person USING (inv_str)""",
-    "patent_extra_info": "SELECT * FROM patent_address",
-    "inventor_lastknown_location": """
-        SELECT inv_id, inv_str, name_first, name_last, city, state, country
-        FROM (
-            SELECT * FROM inventor_link JOIN master USING (patent_no) JOIN person USING (inv_str)
-            QUALIFY row_number() OVER (
-                PARTITION BY inv_str ORDER BY grant_date DESC, pid, location_id NULLS LAST, inv_id
-            ) = 1)
-        LEFT JOIN place ON place.id = location_id""",
-    "patent_cpc": "SELECT triple.*, pid FROM triple JOIN master USING (patent_no)",
-    **_class_outputs(3),
-    **_class_outputs(4),
-}
-
-OUTPUT_ROWS = {name: DATABASE + select for name, select in _OUTPUTS.items()}
+ASSIGNEE = f"{DATABASE} SELECT * FROM organization"
+
+INVENTOR = f"{DATABASE} SELECT * FROM person"
+
+PATENT_ABSTRACT = f"{DATABASE} SELECT pid, patent_no AS patent_number, abstract FROM record"
+
+PATENT_UTILITY_TEMP = f"{DATABASE} SELECT pid, patent_no, grant_date, title FROM record"
+
+APPLICATION = f"{DATABASE} SELECT * FROM filing"
+
+PATN_CITATION = f"{DATABASE} SELECT * FROM citation_count"
+
+PATENT_UTILITY = f"{DATABASE} SELECT * FROM master"
+
+PATENT_ASSIGNEE = f"""{DATABASE}
+SELECT pid, patent_no AS patent_number, asg_id, asg_str
+FROM owner_link JOIN record USING (patent_no) JOIN organization USING (asg_str)"""
+
+PATENT_INVENTOR = f"""{DATABASE}
+SELECT pid, patent_no AS patent_number, inv_id, inv_str
+FROM inventor_link JOIN record USING (patent_no) JOIN person USING (inv_str)"""
+
+PATENT_EXTRA_INFO = f"{DATABASE} SELECT * FROM patent_address"
+
+INVENTOR_LASTKNOWN_LOCATION = f"""{DATABASE}
+SELECT inv_id, inv_str, name_first, name_last, city, state, country
+FROM (
+    SELECT * FROM inventor_link JOIN master USING (patent_no) JOIN person USING (inv_str)
+    QUALIFY row_number() OVER (
+        PARTITION BY inv_str ORDER BY grant_date DESC, pid, location_id NULLS LAST, inv_id) = 1)
+LEFT JOIN place ON place.id = location_id"""
+
+PATENT_CPC = f"{DATABASE} SELECT triple.*, pid FROM triple JOIN master USING (patent_no)"
+
+_NEWEST = "grant_date DESC, pid, app_date"
+_MOST_CITED = "patent_forward_citations DESC, pid, app_date"
+
+PATENT_CPC3 = _patent_classes(3)
+CPC3_PATENT_INFO = _class_patents(3, "title")
+CPC3_PATENT_INFO_GRANT_DATE_TOP5 = _top_five(_class_patents(3), _NEWEST)
+CPC3_PATENT_INFO_CITATION_TOP5 = _top_five(_class_patents(3), _MOST_CITED)
+CPC3_ASSIGNEE_CNTS = _owner_counts(3)
+CPC3_ASSIGNEE_CNTS_TOP5 = _top_five(CPC3_ASSIGNEE_CNTS, "cnts DESC, asg_id")
+CPC3_INVENTOR_CNTS = _inventor_counts(3)
+CPC3_INVENTOR_CNTS_TOP5 = _top_five(CPC3_INVENTOR_CNTS, "cnts DESC, inv_id")
+CPC3_COUNTRY_CNTS = _country_counts(3)
+CPC3_COUNTRY_CNTS_TOP5 = _top_five(CPC3_COUNTRY_CNTS, "cnts DESC, patent_first_inv_country")
+
+PATENT_CPC4 = _patent_classes(4)
+CPC4_PATENT_INFO = _class_patents(4, "title")
+CPC4_PATENT_INFO_GRANT_DATE_TOP5 = _top_five(_class_patents(4), _NEWEST)
+CPC4_PATENT_INFO_CITATION_TOP5 = _top_five(_class_patents(4), _MOST_CITED)
+CPC4_ASSIGNEE_CNTS = _owner_counts(4)
+CPC4_ASSIGNEE_CNTS_TOP5 = _top_five(CPC4_ASSIGNEE_CNTS, "cnts DESC, asg_id")
+CPC4_INVENTOR_CNTS = _inventor_counts(4)
+CPC4_INVENTOR_CNTS_TOP5 = _top_five(CPC4_INVENTOR_CNTS, "cnts DESC, inv_id")
+CPC4_COUNTRY_CNTS = _country_counts(4)
+CPC4_COUNTRY_CNTS_TOP5 = _top_five(CPC4_COUNTRY_CNTS, "cnts DESC, patent_first_inv_country")
 
 CITATION_COLUMNS = "SELECT patent_id, citation_id FROM uspatentcitation"
 

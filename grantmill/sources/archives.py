@@ -1,12 +1,11 @@
 """Strict, numbered reading of release files, zipped or plain.
 
 A ZIP member can only be inflated from its start, so one task per archive does just that and cuts
-the bytes into blocks of whole records. The blocks are shuffled, and parsing, typing and all later
-work run across the cluster. A table that is delivered as a folder of archives is also inflated in
-parallel.
+the bytes into blocks of whole records. The blocks go to the shared folder, not to that executor's
+disk, and parsing, typing and all later work run across the cluster. A table that is delivered as a
+folder of archives is also inflated in parallel.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,13 +19,11 @@ from grantmill.operators.ordering import number_across_runs
 from grantmill.sources.blocks import Block, cut_blocks, naming_file, open_bytes, parse_block
 from grantmill.sources.files import list_data_files
 from grantmill.sources.schemas import MISSING_WORDS
-from grantmill.sources.staging import stage
+from grantmill.sources.staging import new_folder
 
 BLOCK_BYTES = 4 << 20
 
-# Stored bytes per parsing task: the least that is worth a task, and the most that one should get.
-_MIN_TASK_BYTES = 2 << 20
-_MAX_TASK_BYTES = 64 << 20
+_BLOCKS_PER_FILE = 3
 
 
 def read_records(
@@ -38,6 +35,7 @@ def read_records(
     optional: Sequence[str] = (),
     missing_words: Sequence[str] = MISSING_WORDS,
     block_bytes: int = BLOCK_BYTES,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Read quoted, tab-separated records, binding the columns of ``schema`` by header name.
 
@@ -47,6 +45,9 @@ def read_records(
 
     A missing member, a missing column that is not ``optional`` and a malformed record all fail
     the job with the file's name, because skipping a record would shift every later position.
+
+    Unless every file is smaller than a block, the result reads from ``work_dir``, which must not
+    exist yet and is by default a new part of the shared folder.
     """
     files = list_data_files(spark, path)
     if not files:
@@ -55,39 +56,29 @@ def read_records(
     required = [name for name in schema.names if name not in optional]
     blocks = _cut_files(spark, uris, member, required, block_bytes)
 
-    tasks = _parsing_tasks(spark, sum(file.size for file in files))
-    if max(file.size for file in files) > _MIN_TASK_BYTES:
-        blocks = blocks.repartitionById(tasks, F.col("file_no") + F.col("block_no"))
-    records = _parse_blocks(blocks, schema, tuple(missing_words))
-
-    if position is None:
-        return records.select(*schema.names)
-    if len(files) == 1:
-        return records.select(F.col("_record").alias(position), *schema.names)
-    numbered = number_across_runs(stage(records, "records"), "_file", "_record", position)
-    return numbered.select(position, *schema.names)
+    numbers_span_files = position is not None and len(files) > 1
+    if numbers_span_files or max(file.size for file in files) > block_bytes:
+        work_dir = work_dir or new_folder(spark, "blocks")
+        blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_FILE).parquet(work_dir)
+        blocks = spark.read.schema(blocks.schema).parquet(work_dir)
+    if numbers_span_files:
+        blocks = number_across_runs(blocks, "uri", "first_record", F.sum("records"))
 
-
-def _parsing_tasks(spark: SparkSession, stored_bytes: int) -> int:
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, stored_bytes / _MIN_TASK_BYTES)
-    return math.ceil(max(to_fill_cores, stored_bytes / _MAX_TASK_BYTES, 1))
+    records = _parse_blocks(blocks, schema, tuple(missing_words))
+    return records.withColumnRenamed("_record", position) if position else records.drop("_record")
 
 
 def _cut_files(
     spark: SparkSession, uris: list[str], member: str | None, required: list[str], block_bytes: int
 ) -> DataFrame:
-    schema = StructType.fromDDL(
-        "uri string, file_no int, block_no int, first_record long, records long, text binary"
-    )
+    schema = StructType.fromDDL("uri string, first_record long, records long, text binary")
     arrow_schema = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file_no in (number for batch in batches for number in batch["id"].to_pylist()):
-            uri = uris[file_no]
+        for uri in (uris[number] for batch in batches for number in batch["id"].to_pylist()):
             with naming_file(uri), open_bytes(uri, member) as stream:
-                for block_no, block in enumerate(cut_blocks(stream, required, block_bytes)):
-                    values = (uri, file_no, block_no, *block)
-                    yield pa.record_batch([[value] for value in values], schema=arrow_schema)
+                for block in cut_blocks(stream, required, block_bytes):
+                    yield pa.record_batch([[value] for value in (uri, *block)], schema=arrow_schema)
 
     return spark.range(len(uris), numPartitions=len(uris)).mapInArrow(cut, schema)
 
@@ -100,9 +91,7 @@ def _parse_blocks(blocks: DataFrame, schema: StructType, missing_words: Sequence
             block = Block(row["first_record"], row["records"], row["text"])
             with naming_file(row["uri"]):
                 table = parse_block(block, arrow_schema, missing_words)
-            table = table.append_column("_file", [np.full(block.records, row["file_no"])])
-            table = table.append_column("_record", [block.first_record + np.arange(block.records)])
-            yield from table.to_batches()
+            positions = block.first_record + np.arange(block.records)
+            yield from table.add_column(0, "_record", [positions]).to_batches()
 
-    origin = [StructField("_file", LongType()), StructField("_record", LongType())]
-    return blocks.mapInArrow(parse, StructType(schema.fields + origin))
+    return blocks.mapInArrow(parse, StructType([StructField("_record", LongType()), *schema]))

@@ -98,6 +98,7 @@ def cut_blocks(stream: BinaryIO, required: Sequence[str], block_bytes: int) -> I
 
 def parse_block(block: Block, schema: pa.Schema, missing_words: Sequence[str]) -> pa.Table:
     """The block's records with the columns of ``schema``; those that the file lacks are null."""
+    _refuse_stray_quotes(block.text)
     try:
         table = arrow_csv.read_csv(
             pa.BufferReader(block.text),
@@ -137,16 +138,24 @@ def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes,
 def _record_ends(text: bytes) -> np.ndarray:
     """Offsets just past the line feeds that end a record: outside quotes, after some content."""
     data = np.frombuffer(text, np.uint8)
+    line_feeds = np.flatnonzero(data == _LINE_FEED)
+    is_quote = (data == _QUOTE).view(np.uint8)
+    parity_per_line = np.bitwise_xor.reduceat(is_quote, np.append(0, line_feeds))[:-1]
+    line_feeds = line_feeds[np.bitwise_xor.accumulate(parity_per_line) == 0]
+    lengths = np.diff(line_feeds, prepend=-1) - 1
+    blank = (lengths == 0) | ((lengths == 1) & (data[line_feeds - 1] == _CARRIAGE_RETURN))
+    return line_feeds[~blank] + 1
+
+
+def _refuse_stray_quotes(text: bytes) -> None:
+    """Check what cutting took on trust: that quotes alternately open and close a value.
+
+    If they do, each one's outer neighbour is a separator or, for a doubled quote, another quote.
+    """
+    data = np.frombuffer(text, np.uint8)
     quotes = np.flatnonzero(data == _QUOTE)
-    # Quotes alternately open and close a value, so their outer neighbour must be a separator or,
-    # for a doubled quote, another quote. Anything else would shift all later record numbers.
     outside = np.concatenate([quotes[::2] - 1, quotes[1::2] + 1]).clip(0, len(data) - 1)
     stray = outside[~_MAY_TOUCH_QUOTE[data[outside]]]
     if len(stray):
         start = max(stray.min() - 40, 0)
         raise ValueError(f"malformed record: stray quote in {text[start : start + 80]!r}")
-    line_feeds = np.flatnonzero(data == _LINE_FEED)
-    line_feeds = line_feeds[np.searchsorted(quotes, line_feeds) % 2 == 0]
-    lengths = np.diff(line_feeds, prepend=-1) - 1
-    blank = (lengths == 0) | ((lengths == 1) & (data[line_feeds - 1] == _CARRIAGE_RETURN))
-    return line_feeds[~blank] + 1

@@ -1,6 +1,6 @@
 """The thirteen files of a release and their columns."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -55,7 +55,12 @@ class SourceTable:
         position = [StructField(POSITION, LongType())] if self.numbered else []
         return StructType(position + self.schema.fields)
 
+    def required_part(self) -> "SourceTable":
+        fields = [field for field in self.schema if field.name not in self.optional]
+        return replace(self, schema=StructType(fields), optional=())
 
+
+# The largest files come first, so that landing starts on them at once.
 SOURCE_TABLES = {
     "uspatentcitation": SourceTable(
         ("uspatentcitation.tsv.zip",),

@@ -79,7 +79,7 @@ def read_tsv(
         typed = [_typed(f"_{header.index(field.name)}", field, missing_words) for field in schema]
         if position is not None:
             typed.append(F.col("_metadata.file_path").alias("_file"))
-            typed.append(F.monotonically_increasing_id().alias("_record"))
+            typed.append(F.monotonically_increasing_id().alias(position))
         scans.append(text.select(*typed))
 
     if not scans:
@@ -88,7 +88,7 @@ def read_tsv(
     records = reduce(DataFrame.union, scans)
     if position is None:
         return records
-    numbered = number_across_runs(stage(records, "records"), "_file", "_record", position)
+    numbered = number_across_runs(stage(records, "records"), "_file", position)
     return numbered.select(position, *schema.names)
 
 

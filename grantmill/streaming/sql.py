@@ -1,6 +1,6 @@
 """What each live table must hold once its whole source has arrived, in SQL (DuckDB dialect)."""
 
-from grantmill.plans.sql import DATABASE, LATEST_INVENTOR_LINKS, OUTPUT_ROWS
+from grantmill.plans.sql import CPC3_ASSIGNEE_CNTS, DATABASE, LATEST_INVENTOR_LINKS, PATN_CITATION
 
 
 def _subsection_lists(columns: str, order: str) -> str:
@@ -12,7 +12,7 @@ SELECT class_id,
 FROM member WHERE cpc_level = 3 AND class_id IS NOT NULL QUALIFY position <= 5"""
 
 
-CITATION_COUNTS = OUTPUT_ROWS["patn_citation"]
+CITATION_COUNTS = PATN_CITATION
 
 NEWEST_PATENTS = _subsection_lists("grant_date, app_date", "grant_date DESC, pid, app_date")
 
@@ -20,6 +20,6 @@ MOST_CITED_PATENTS = _subsection_lists(
     "patent_forward_citations", "patent_forward_citations DESC, pid"
 )
 
-OWNER_COUNTS = OUTPUT_ROWS["cpc3_assignee_cnts"]
+OWNER_COUNTS = CPC3_ASSIGNEE_CNTS
 
 INVENTOR_LOCATIONS = LATEST_INVENTOR_LINKS

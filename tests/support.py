@@ -7,6 +7,11 @@ from pathlib import Path
 
 import duckdb
 
+from grantmill.plans import sql as database_sql
+from grantmill.plans.database import OUTPUTS
+
+OUTPUT_SQL = {name: getattr(database_sql, name.upper()) for name in OUTPUTS}
+
 csv.field_size_limit(1 << 30)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantmill.analytics import estimates, mobility, owners, patents, sql, technology
-from grantmill.plans.sql import OUTPUT_ROWS
+from grantmill.plans.sql import PATN_CITATION
 from tests.support import assert_matches_sql, rows_of, sql_rows
 
 STATED_IN_SQL = {
@@ -72,7 +72,7 @@ def test_percentiles_have_nearly_the_right_rank(spark, on_every_release, large_d
 
 def test_most_cited_patents_are_found(spark, on_every_release, large_dir):
     def check(folder):
-        exact = dict(sql_rows(OUTPUT_ROWS["patn_citation"], folder))
+        exact = dict(sql_rows(PATN_CITATION, folder))
         reported = dict(rows_of(estimates.most_cited_approx(spark, folder)))
         assert_frequent(reported, exact, share=0.0001, error=0.00002)
 

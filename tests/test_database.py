@@ -49,7 +49,7 @@ def test_output_has_the_rows_worked_out_by_hand(spark, hand_made_dir, name):
 
 @pytest.mark.parametrize("name", OUTPUTS)
 def test_output_is_returned_and_written_as_its_sql_says(spark, on_every_release, tmp_path, name):
-    build = getattr(exports, f"build_{name}")
+    build, expected = getattr(exports, f"build_{name}"), getattr(sql, name.upper())
 
     def check(tables_dir):
         output_dir = tmp_path / tables_dir.rpartition("/")[2]
@@ -57,8 +57,8 @@ def test_output_is_returned_and_written_as_its_sql_says(spark, on_every_release,
         folder.mkdir(parents=True)
         (folder / "part-earlier.tsv").write_text("an\tearlier\toutput\n")
         rows = build(spark, tables_dir, str(output_dir))
-        assert_matches_sql(rows, sql.OUTPUT_ROWS[name], tables_dir)
-        assert_exported(folder, rows.columns, sql_rows(sql.OUTPUT_ROWS[name], tables_dir))
+        assert_matches_sql(rows, expected, tables_dir)
+        assert_exported(folder, rows.columns, sql_rows(expected, tables_dir))
 
     on_every_release(check)
 

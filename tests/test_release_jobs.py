@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from grantmill.jobs.build import build_outputs, rebuild_release
 from grantmill.jobs.landing import land_release
 from grantmill.plans.database import OUTPUTS
-from grantmill.plans.sql import OUTPUT_ROWS
 from grantmill.sources.release import Release
 from grantmill.sources.schemas import MISSING_WORDS, POSITION, SOURCE_TABLES
 from tests.releases import (
@@ -18,6 +17,7 @@ from tests.releases import (
     write_tables,
 )
 from tests.support import (
+    OUTPUT_SQL,
     assert_exported,
     assert_same_rows,
     file_stamps,
@@ -30,7 +30,7 @@ from tests.support import (
 def assert_built(summary, output_dir, tables_dir):
     """Each output in the summary is in ``output_dir`` just as its SQL gives it."""
     for line in summary.collect():
-        sql = OUTPUT_ROWS[line.output_name]
+        sql = OUTPUT_SQL[line.output_name]
         columns, rows = sql_table(sql, tables_dir).column_names, sql_rows(sql, tables_dir)
         assert (line.header, line.row_count) == (",".join(columns), len(rows))
         assert_exported(f"{output_dir}/{line.output_name}.tsv", columns, rows)
