@@ -1,9 +1,14 @@
-"""Each item's most frequent partners, exactly, without pairing up the members of giant groups."""
+"""Each item's most frequent partners, exactly, without a row for every pair within a group."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.operators.cooccurrence import both_directions, count_shared_groups
+from grantmill.operators.cooccurrence import with_slices
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import top_k_per_group
@@ -19,55 +24,86 @@ def top_partners(members: DataFrame, k: int, giant_size: int = GIANT_SIZE) -> Da
     """For each item ``a``, the ``k`` items ``b`` with the most ``shared`` groups, by ``position``.
 
     ``members`` has two columns, the group and the item, and no repeated rows or nulls. Ties go to
-    the lower ``b``. The 62 largest groups above ``giant_size`` are giants: each item gets a bit
-    mask of its giants, and two masks tell how many of them two items share. All other groups are
-    counted directly.
+    the lower ``b``. The 62 largest groups above ``giant_size`` are giants and are never gone
+    through: each item gets a bit mask of its giants, and two masks tell how many two items share.
     """
     members = stage(members.toDF("group", "item"), "members")
     sizes = group_count(members, ["group"], "size").where(F.col("size") > giant_size)
     giants = [row["group"] for row in sizes.orderBy(F.desc("size"), "group").take(_MASK_BITS)]
-    if not giants:
-        return _best(both_directions(count_shared_groups(members)), "a", k, "position")
-
-    bits = F.map_from_arrays(F.lit(giants), F.lit([1 << rank for rank in range(len(giants))]))
-    is_giant = F.col("group").isin(giants)
-    in_giants = members.where(is_giant).withColumn("bit", bits[F.col("group")].cast("long"))
-    masks = stage(in_giants.groupBy("item").agg(F.bit_or("bit").alias("mask")), "masks")
-
-    masked = skew_join(members.where(~is_giant), masks, "item", "left").fillna(0, ["mask"])
-    direct = both_directions(count_shared_groups(masked.select("group", F.struct("item", "mask"))))
-    total = F.col("shared") + _common_bits("a.mask", "b.mask")
-    exact = _best(direct.select("a.item", "b.item", total).toDF("a", "b", "shared"), "a", k)
-
-    offers = exact.unionByName(_partners_by_giants(in_giants.join(masks, "item"), k))
-    return _best(offers.groupBy("a", "b").agg(F.max("shared").alias("shared")), "a", k, "position")
-
+    if giants:
+        bits = F.map_from_arrays(F.lit(giants), F.lit([1 << rank for rank in range(len(giants))]))
+        is_giant = F.col("group").isin(giants)
+        in_giants = members.where(is_giant).withColumn("bit", bits[F.col("group")].cast("long"))
+        masks = stage(in_giants.groupBy("item").agg(F.bit_or("bit").alias("mask")), "masks")
+        others = skew_join(members.where(~is_giant), masks, "item", "left").fillna(0, ["mask"])
+        offers = _tallied(others, k).unionByName(_by_giants_alone(in_giants.join(masks, "item"), k))
+    else:
+        offers = _tallied(members.withColumn("mask", F.lit(0)), k)
+    totals = offers.groupBy("a", "b").agg((F.sum("tally") + F.max("giants")).alias("shared"))
+    return top_k_per_group(totals, ["a"], [F.desc("shared"), "b"], k, "position")
+
+
+def _tallied(members: DataFrame, k: int) -> DataFrame:
+    """Send each item the member lists of its groups, and tally them a batch at a time.
+
+    The lists are sorted by item, so a batch has all lists of every item but its first and last,
+    and keeps only their best ``k`` partners. For those two it passes on partial tallies. That is
+    also how an item that is in most groups spreads over many batches and tasks.
+    """
 
-def _partners_by_giants(in_giants: DataFrame, k: int) -> DataFrame:
-    """The few partners per item and giant that can reach its top ``k`` through giants alone.
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            partners = batch["partners"].flatten()
+            items = pc.unique(pa.concat_arrays([batch["a"], partners])).sort()
+            row = pc.list_parent_indices(batch["partners"]).to_numpy()
+            a = pc.index_in(batch["a"], items).to_numpy().astype(np.int64)[row]
+            codes = a * len(items) + pc.index_in(partners, items).to_numpy()
+            codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
+            a, b = np.divmod(codes, len(items))
+            giants = batch["giants"].to_numpy()[row[first]]
+
+            best_first = np.lexsort((-(counts + giants) * (a != b), a))
+            place = np.arange(len(a)) - np.searchsorted(a, a)
+            keep = best_first[(place < k) | (a == a[0]) | (a == a[-1])]
+            columns = [items.take(a[keep]), items.take(b[keep]), counts[keep], giants[keep]]
+            yield pa.record_batch(columns, ["a", "b", "tally", "giants"])
+
+    sliced = with_slices(members)
+    lists = sliced.groupBy("group", "slice", F.col("mask").alias("their_mask")).agg(
+        F.collect_list("item").alias("partners")
+    )
+    readers = sliced.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    sent = skew_join(readers, lists, ["group", "slice"]).orderBy("item", "group", "slice")
+    giants = _common_bits("mask", "their_mask").alias("giants")
+    item_type = members.schema["item"].dataType.simpleString()
+    tallies = sent.select(F.col("item").alias("a"), "partners", giants).mapInArrow(
+        tally, f"a {item_type}, b {item_type}, tally long, giants int"
+    )
+    return tallies.where(F.col("a") != F.col("b"))
+
+
+def _by_giants_alone(in_giants: DataFrame, k: int) -> DataFrame:
+    """The few partners per item and giant that can reach its top ``k`` without any other group.
 
     Take two items in the smallest giant that they share: only larger giants can add to their
     count. So within a giant, items of one ``kind`` (the same larger giants) are interchangeable,
     and only the lowest ``k + 1`` of a kind can win a tie. The largest giant has one kind, the next
-    at most two, and so on. ``shared`` is exact in that smallest giant and too low in the others.
+    at most two, and so on. ``giants`` is exact in that smallest giant and too low in the others.
     """
     kind = F.col("mask").bitwiseAND(F.col("bit") * 2 - 1)
-    kinds = in_giants.select("bit", kind.alias("kind"), "item")
-    lowest = top_k_per_group(kinds, ["kind"], ["item"], k + 1).toDF("bit", "kind_b", "b")
+    kinds = in_giants.select("bit", kind.alias("kind"), F.col("item").alias("a"))
+    lowest = top_k_per_group(kinds, ["kind"], ["a"], k + 1).toDF("bit", "their_kind", "b")
 
     # Salting keeps the kinds of one giant from all meeting in a single task.
     salts = task_count(in_giants.sparkSession)
     seekers = kinds.select("bit", "kind", F.pmod(F.hash("kind"), salts).alias("salt")).distinct()
     offered = skew_join(lowest, seekers.select("bit", "salt").distinct(), "bit")
     offers = seekers.repartition(salts, "bit", "salt").join(offered, ["bit", "salt"])
+    scored = offers.select("kind", "b", _common_bits("kind", "their_kind").alias("giants"))
 
-    best = _best(offers.withColumn("shared", _common_bits("kind", "kind_b")), "kind", k + 1)
-    chosen = skew_join(kinds.toDF("bit", "kind", "a"), best.select("kind", "b", "shared"), "kind")
-    return chosen.where(F.col("a") != F.col("b")).select("a", "b", "shared")
-
-
-def _best(offers: DataFrame, per: str, k: int, position: str | None = None) -> DataFrame:
-    return top_k_per_group(offers, [per], [F.desc("shared"), "b"], k, position)
+    best = top_k_per_group(scored, ["kind"], [F.desc("giants"), "b"], k + 1)
+    chosen = skew_join(kinds, best, "kind").where(F.col("a") != F.col("b"))
+    return chosen.select("a", "b", F.lit(0).alias("tally"), "giants")
 
 
 def _common_bits(one: str, other: str) -> Column:

@@ -114,14 +114,18 @@ def test_shared_groups_do_not_depend_on_slicing(spark, slice_size):
     ("sizes", "giant_size"),
     [
         ([1, 2, 3, 5, 8, 30], 100),
+        ([300, 280] + [5] * 200, 1000),
         ([90] + [3] * 30, 10),
         ([90, 85, 60, 40, 20, 12, 11] + [4] * 40, 10),
         ([6] * 70 + [2] * 10, 3),
     ],
-    ids=["no giant", "one giant", "overlapping giants", "more giants than mask bits"],
+    ids=["small", "sliced", "one giant", "overlapping giants", "more giants than mask bits"],
 )
-def test_top_partners_are_exact(spark, sizes, giant_size):
-    groups = random_groups(2, sizes, items=100)
+def test_top_partners_are_exact(spark, configure, sizes, giant_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    groups = random_groups(2, sizes, items=max(100, *sizes))
+    for items in list(groups.values())[1::2]:
+        items.add("in half of all groups")
     partners = defaultdict(Counter)
     for items in groups.values():
         for a, b in permutations(items, 2):
