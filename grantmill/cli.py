@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantmill.analytics import estimates, mobility, owners, patents, technology
 from grantmill.graph import citations, class_networks, inventors
 from grantmill.jobs.build import build_outputs, rebuild_release
-from grantmill.jobs.landing import land_release
+from grantmill.jobs.landing import land_release, require_complete_landing
 from grantmill.jobs.succession import merge_master, write_key_crosswalk
 from grantmill.learning import impact, mentions, portfolios, text
 from grantmill.plans.database import OUTPUTS, Database
@@ -78,6 +78,8 @@ LIVE_TABLES = {
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     spark = get_session()
+    if "tables_dir" in arguments and arguments.run is not _land:
+        require_complete_landing(spark, arguments.tables_dir)
     try:
         arguments.run(spark, arguments)
     finally:

@@ -14,9 +14,12 @@ NON_UTILITY_PATTERNS = ("D", "P", "T", "H")
 def patent_number(column: str) -> Column:
     """Undo the float spelling of a number: ``4100301.0`` becomes ``4100301``.
 
-    The value never passes through a numeric type, so letters, leading zeros and padding stay.
+    Text never passes through a numeric type, so letters, leading zeros and padding stay. A column
+    that is already floating-point is printed as whole numbers, not as ``1.0E7``.
     """
-    text = F.col(column)
+    value = F.col(column)
+    is_float = F.typeof(value).isin("double", "float")
+    text = F.when(is_float, value.try_cast("long").cast("string")).otherwise(value.cast("string"))
     without_fraction = F.regexp_replace(text, r"\A([0-9]+)\.0*\z", "$1")
     return F.when(text.contains("."), without_fraction).otherwise(text)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.jobs.landing import land_release
+from grantmill.jobs.landing import land_release, require_complete_landing
 from grantmill.operators.rows import small_frame
 from grantmill.plans.database import OUTPUTS, Database
 from grantmill.plans.exports import output_path
@@ -35,6 +35,7 @@ def build_outputs(
     unknown = [name for name in names if name not in OUTPUTS]
     if unknown:
         raise ValueError(f"unknown outputs: {', '.join(unknown)}")
+    require_complete_landing(spark, tables_dir)
     release = Release(spark, tables_dir)
     made_from = fingerprint(spark, map(release.path, release))
 

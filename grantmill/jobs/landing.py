@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from grantmill.operators.rows import small_frame
 from grantmill.session import run_side_by_side
 from grantmill.sources.archives import read_records
-from grantmill.sources.files import exists, fingerprint
+from grantmill.sources.files import exists, fingerprint, read_json, write_json
 from grantmill.sources.parquet import write_measured
-from grantmill.sources.receipts import read_receipt, write_receipt
+from grantmill.sources.receipts import is_made_from, read_receipt, write_receipt
 from grantmill.sources.release import table_path
 from grantmill.sources.schemas import MISSING_WORDS, POSITION, SOURCE_TABLES, SourceTable
 from grantmill.sources.staging import Scratch
 
+# Lists what each table must be made from for the landing to be complete.
+_MANIFEST = "_LANDING.json"
+
 
 def land_release(
     spark: SparkSession,
@@ -31,30 +34,54 @@ def land_release(
 
     Returns ``row_count`` and ``null_count`` for each ``table_name`` and ``column_name``.
     """
-    sources = {name: _delivered_file(spark, input_dir, name) for name in SOURCE_TABLES}
+    tables = {
+        name: table.required_part() if required_only else table
+        for name, table in SOURCE_TABLES.items()
+    }
+    sources = {name: _delivered_file(spark, input_dir, table) for name, table in tables.items()}
+    made_from = {
+        name: fingerprint(spark, [sources[name]], table.schema.json(), sorted(missing_words))
+        for name, table in tables.items()
+    }
+    manifest = f"{tables_dir}/{_MANIFEST}"
+    if read_json(spark, manifest) != made_from:
+        write_json(spark, manifest, made_from)
 
     def land(name: str) -> list[tuple]:
-        table, source, target = SOURCE_TABLES[name], sources[name], table_path(tables_dir, name)
-        if required_only:
-            table = table.required_part()
-        made_from = fingerprint(spark, [source], table.schema.simpleString(), sorted(missing_words))
-        counts = read_receipt(spark, target, made_from)
+        target = table_path(tables_dir, name)
+        counts = read_receipt(spark, target, made_from[name])
         if counts is None:
-            counts = _land_file(spark, table, source, target, missing_words)
-            write_receipt(spark, target, made_from, counts)
+            counts = _land_file(spark, tables[name], sources[name], target, missing_words)
+            write_receipt(spark, target, made_from[name], counts)
         return [(name, column, counts["rows"], nulls) for column, nulls in counts["nulls"].items()]
 
-    lines = [line for lines in run_side_by_side(spark, land, SOURCE_TABLES) for line in lines]
+    lines = [line for lines in run_side_by_side(spark, land, tables) for line in lines]
     schema = "table_name string, column_name string, row_count long, null_count long"
     return small_frame(spark, lines, schema)
 
 
-def _delivered_file(spark: SparkSession, input_dir: str, name: str) -> str:
-    file_names = SOURCE_TABLES[name].file_names
-    for path in (f"{input_dir}/{file_name}" for file_name in file_names):
+def require_complete_landing(spark: SparkSession, tables_dir: str) -> None:
+    """Refuse a folder whose landing stopped part-way, since it may mix two releases.
+
+    Tables that ``land_release`` did not write are taken as they are.
+    """
+    made_from = read_json(spark, f"{tables_dir}/{_MANIFEST}")
+    if made_from is None:
+        return
+    unfinished = [
+        name
+        for name in SOURCE_TABLES
+        if not is_made_from(spark, table_path(tables_dir, name), made_from.get(name, ""))
+    ]
+    if unfinished:
+        raise RuntimeError(f"the landing in {tables_dir} still lacks {', '.join(unfinished)}")
+
+
+def _delivered_file(spark: SparkSession, input_dir: str, table: SourceTable) -> str:
+    for path in (f"{input_dir}/{file_name}" for file_name in table.file_names):
         if exists(spark, path):
             return path
-    raise FileNotFoundError(f"{input_dir} lacks {' or '.join(file_names)}")
+    raise FileNotFoundError(f"{input_dir} lacks {' or '.join(table.file_names)}")
 
 
 def _land_file(

@@ -9,13 +9,18 @@ from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import top_k_per_group
 from grantmill.operators.rows import without_nulls
-from grantmill.plans import facts
 from grantmill.plans.patents import by_patent
 from grantmill.sources.release import Release
 from grantmill.sources.staging import stage
 
 MENTION = ["patent_no", "rawlocation_id"]
 
+_CLUE_KINDS = [
+    name + context
+    for name in (["first", "last"], ["last"], ["first"])
+    for context in ([], ["place"], ["owner"], ["colleague"])
+]
+
 # Two spellings of one name differ by at most this many edits.
 _MAX_TYPOS = 2
 
@@ -32,13 +37,12 @@ def match_inventor_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     comparing ``actual_id`` with ``predicted_id`` shows how far to trust the rest.
     """
     release = Release(spark, tables_dir)
-    mentions = stage(_mentions(release["rawinventor"], release["rawlocation"]), "mentions")
-    owners = facts.owners(release["patent_assignee"])
+    mentions = stage(_mentions(release), "mentions")
     trains = F.col("actual_id").isNotNull() & ~F.col("patent_no").endswith("0")
     known, unknown = mentions.where(trains), mentions.where(~trains)
 
-    rules = _learn_rules(_clues(known, owners))
-    votes = skew_join(_clues(unknown.drop("actual_id"), owners), rules, "clue")
+    rules = _learn_rules(_clues(known))
+    votes = skew_join(_clues(unknown.drop("actual_id")), rules, ["clue", "kind"])
     candidates = votes.groupBy(*MENTION, "first", "last", "predicted_id").sum("vote")
     plausible = skew_join(candidates, _usual_names(known), "predicted_id").where(
         _may_be_same("first", "usual_first") & _may_be_same("last", "usual_last")
@@ -48,12 +52,12 @@ def match_inventor_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unknown.select(*MENTION, "actual_id").join(predictions, MENTION, "left")
 
 
-def _mentions(rawinventor: DataFrame, rawlocation: DataFrame) -> DataFrame:
-    """One row per mention: its label, name, place and one ``colleague``.
+def _mentions(release: Release) -> DataFrame:
+    """One row per mention: its label, name, place, and one ``owner`` and one ``colleague``.
 
-    Choosing the colleague by alphabet picks the same one whenever a lasting team appears.
+    Choosing those two by alphabet picks the same ones whenever a lasting team appears.
     """
-    printed = by_patent(rawinventor).withColumns(
+    printed = by_patent(release["rawinventor"]).withColumns(
         {"first": squeezed("name_first"), "last": squeezed("name_last")}
     )
     name = F.max(F.struct("last", "first")).alias("name")
@@ -63,46 +67,24 @@ def _mentions(rawinventor: DataFrame, rawlocation: DataFrame) -> DataFrame:
         .agg(F.min("inventor_id").alias("actual_id"), name)
         .select(*MENTION, "actual_id", "name.*")
     )
+    addresses = release["rawlocation"].groupBy(F.col("id").alias("rawlocation_id"))
+    places = addresses.agg(F.min("location_id").alias("place"))
     teams = printed.groupBy("patent_no").agg(
         F.min("last").alias("lowest"), F.max("last").alias("highest")
     )
-    addresses = rawlocation.groupBy(F.col("id").alias("rawlocation_id")).agg(
-        F.min("location_id").alias("place")
-    )
-    located = skew_join(mentions, addresses, "rawlocation_id", "left")
-    colleague = F.coalesce(F.nullif("lowest", "last"), F.nullif("highest", "last"))
-    in_teams = skew_join(located, teams, "patent_no")
-    return in_teams.select(*mentions.columns, "place", colleague.alias("colleague"))
+    links = by_patent(release["patent_assignee"]).groupBy("patent_no")
+    patents = teams.join(links.agg(F.min("assignee_id").alias("owner")), "patent_no", "left")
 
+    located = skew_join(skew_join(mentions, places, "rawlocation_id", "left"), patents, "patent_no")
+    colleague = F.coalesce(F.nullif("lowest", "last"), F.nullif("highest", "last"))
+    return located.select(*mentions.columns, "place", "owner", colleague.alias("colleague"))
 
-def _clues(mentions: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each mention once per ``clue``, a hash of a part of its name and a part of its context."""
-
-    def parts(prefix: str, **values: Column) -> Column:
-        rows = [
-            F.struct(F.lit(kind).alias(f"{prefix}_kind"), value.alias(prefix))
-            for kind, value in values.items()
-        ]
-        return F.inline(F.array(*rows))
 
-    own_context = parts(
-        "context", alone=F.lit(""), place=F.col("place"), colleague=F.col("colleague")
-    )
-    owned = skew_join(mentions, owners, "patent_no")
-    contexts = mentions.select("*", own_context).union(
-        owned.select(*mentions.columns, parts("context", owner=F.col("assignee_id")))
-    )
-    names = parts(
-        "name",
-        full=F.concat("first", F.lit(" "), "last"),
-        last=F.col("last"),
-        first=F.col("first"),
-    )
-    combined = contexts.where(F.col("context").isNotNull()).select("*", names)
-    kind = F.concat_ws(" with ", "name_kind", "context_kind")
-    return combined.where(F.col("name").isNotNull()).select(
-        *mentions.columns, kind.alias("kind"), F.xxhash64(kind, "name", "context").alias("clue")
-    )
+def _clues(mentions: DataFrame) -> DataFrame:
+    """Each mention once per ``kind`` of clue whose parts it has, with their hash as ``clue``."""
+    hashes = [F.when(F.concat(*parts).isNotNull(), F.xxhash64(*parts)) for parts in _CLUE_KINDS]
+    clues = mentions.select("*", F.posexplode(F.array(*hashes)).alias("kind", "clue"))
+    return without_nulls(clues, "clue")
 
 
 def _learn_rules(clues: DataFrame) -> DataFrame:
@@ -112,8 +94,8 @@ def _learn_rules(clues: DataFrame) -> DataFrame:
     """
     seen, total = F.col("seen"), F.col("total")
     per_clue = (
-        group_count(clues, ["kind", "clue", "actual_id"], "seen")
-        .groupBy("kind", "clue")
+        group_count(clues, ["clue", "kind", "actual_id"], "seen")
+        .groupBy("clue", "kind")
         .agg(
             F.max(F.struct("seen", "actual_id")).alias("leader"),
             F.sum(seen).alias("total"),
@@ -127,9 +109,8 @@ def _learn_rules(clues: DataFrame) -> DataFrame:
     vote = F.coalesce("weight", F.lit(1.0)) * F.col("leader.seen") / (total + 0.5)
     # There are only a dozen kinds.
     weighted = per_clue.join(F.broadcast(weights), "kind", "left")
-    return weighted.select(
-        "clue", F.col("leader.actual_id").alias("predicted_id"), millionths(vote).alias("vote")
-    )
+    rules = weighted.select("clue", "kind", "leader.actual_id", millionths(vote))
+    return rules.toDF("clue", "kind", "predicted_id", "vote")
 
 
 def _usual_names(known: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ class Database:
     ``tables`` maps source table names to frames, like ``sources.release.Release``. By default every
     method returns a lazy plan straight from those tables, which suits a single output. To build
     many outputs, pass a ``store`` such as ``Scratch.stage``, and shared steps are computed once.
+    Methods without a docstring hand the right tables to a function that has one.
     """
 
     def __init__(
@@ -109,18 +110,26 @@ class Database:
         return locations.first_inventor_addresses(mentions, self._tables["rawlocation"])
 
     def patent_addresses(self) -> DataFrame:
+        """Each first inventor's address, once per master row."""
         return self._per_master_row(self.first_inventor_addresses())
 
+    def newest_grants(self) -> DataFrame:
+        return locations.newest_grants(self.records(), self.filings())
+
+    def latest_sightings(self) -> DataFrame:
+        seen = locations.sightings(self.inventor_links(), self.newest_grants())
+        return locations.latest_sightings(seen)
+
     def inventor_locations(self) -> DataFrame:
-        return locations.last_known_locations(
-            self.inventor_links(), self.filed_records(), self.inventors(), self._tables["place"]
-        )
+        latest = self.latest_sightings()
+        return locations.last_known_locations(latest, self.inventors(), self._tables["place"])
 
     @_shared
     def class_triples(self) -> DataFrame:
         return classes.class_triples(self._tables["cpc_current"])
 
     def patent_triples(self) -> DataFrame:
+        """Each distinct subsection and group pair, once per master row."""
         return self._per_master_row(self.class_triples())
 
     @_shared

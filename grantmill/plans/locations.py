@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grantmill.operators.joins import join_keeping_keys, skew_join
 from grantmill.operators.ranking import latest_per_key, top_k_per_group
-from grantmill.operators.rows import fill_nulls
+from grantmill.operators.rows import distinct_known, fill_nulls, without_nulls
 
 ADDRESS_PARTS = ("city", "state", "country")
 COUNTRY = "patent_first_inv_country"
@@ -14,7 +14,7 @@ COUNTRY = "patent_first_inv_country"
 def printed_addresses(rawlocation: DataFrame) -> DataFrame:
     """Addresses that have an id, with ``''`` for each missing part."""
     addresses = rawlocation.select(F.col("id").alias("rawlocation_id"), *ADDRESS_PARTS)
-    return fill_nulls(addresses.where(F.col("rawlocation_id").isNotNull()), "")
+    return fill_nulls(without_nulls(addresses, "rawlocation_id"), "")
 
 
 def first_inventors(mentions: DataFrame) -> DataFrame:
@@ -30,10 +30,11 @@ def first_inventor_addresses(mentions: DataFrame, rawlocation: DataFrame) -> Dat
     return located.select("patent_no", *parts)
 
 
-def newest_grants(filed: DataFrame) -> DataFrame:
+def newest_grants(records: DataFrame, filing_dates: DataFrame) -> DataFrame:
     """One row per number in the master table: its most recently granted record."""
-    grants = filed.select("patent_no", "pid", "grant_date")
-    return latest_per_key(grants, "patent_no", "grant_date", ["pid"])
+    grants = records.select("patent_no", "pid", "grant_date").fillna({"grant_date": "0"})
+    newest = latest_per_key(grants, "patent_no", "grant_date", ["pid"])
+    return newest.join(distinct_known(filing_dates, "patent_no"), "patent_no")
 
 
 def sightings(links: DataFrame, grants: DataFrame) -> DataFrame:
@@ -53,11 +54,8 @@ def with_places(rows: DataFrame, place: DataFrame) -> DataFrame:
     return join_keeping_keys(rows, place.select("id", *ADDRESS_PARTS), "location_id", "id", "left")
 
 
-def last_known_locations(
-    links: DataFrame, filed: DataFrame, inventors: DataFrame, place: DataFrame
-) -> DataFrame:
-    """Each inventor's name and the place on their most recently granted master patent."""
-    latest = latest_sightings(sightings(links, newest_grants(filed)))
+def last_known_locations(latest: DataFrame, inventors: DataFrame, place: DataFrame) -> DataFrame:
+    """Each inventor's name and the place of their ``latest`` sighting."""
     first_records = top_k_per_group(inventors, ["inv_str"], ["inv_id"], 1)
     located = with_places(latest.join(first_records, "inv_str"), place)
     return located.select("inv_id", "inv_str", "name_first", "name_last", *ADDRESS_PARTS)

@@ -109,9 +109,7 @@ def links_beside_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_inventor_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The link that decides each inventor's last known location."""
-    database = Database(Release(spark, tables_dir))
-    grants = locations.newest_grants(database.filed_records())
-    return locations.latest_sightings(locations.sightings(database.inventor_links(), grants))
+    return Database(Release(spark, tables_dir)).latest_sightings()
 
 
 def addresses_beside_places(spark: SparkSession, tables_dir: str) -> DataFrame:

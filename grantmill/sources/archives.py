@@ -23,6 +23,7 @@ from grantmill.sources.staging import new_folder
 
 BLOCK_BYTES = 4 << 20
 
+# Files this small let Spark deal the blocks out evenly among the parsing tasks.
 _BLOCKS_PER_FILE = 3
 
 

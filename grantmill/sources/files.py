@@ -75,25 +75,28 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
 
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file. It appears whole or not at all."""
+    """Write a small JSON file. A new one appears whole or not at all."""
     file_system, location = hadoop_path(spark, path)
-    draft = location.suffix(".draft")
+    is_new = not file_system.exists(location)
+    draft = location.suffix(".draft") if is_new else location
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
+    if is_new and not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
-    """The content of a small JSON file, or None if there is no such file."""
+    """The content of a small JSON file: None if there is no such file, empty if it was cut off."""
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return {}
     finally:
         stream.close()

@@ -81,6 +81,8 @@ class KeyedTable:
         """Make ``rows`` the only rows of their keys; other keys keep theirs."""
         last = _last_commit(self._spark, self._folder)
         number = 0 if last is None else last.number + 1
+        if batch_id is None and last is not None:
+            batch_id = last.batch_id
         commit = _Commit(number, batch_id, self._schema_text, self._key)
         if last is not None and number % SNAPSHOT_EVERY == 0:
             untouched = skew_join(self.read(), self._keys_of(rows), self._key, "left_anti")

@@ -16,9 +16,15 @@ def write_receipt(spark: SparkSession, folder: str, made_from: str, facts: dict)
     write_json(spark, f"{folder}/{RECEIPT_FILE}", receipt)
 
 
+def is_made_from(spark: SparkSession, folder: str, made_from: str) -> bool:
+    """Whether ``folder`` was completed from these inputs, even if it has been copied since."""
+    receipt = read_json(spark, f"{folder}/{RECEIPT_FILE}")
+    return bool(receipt) and receipt["made_from"] == made_from
+
+
 def read_receipt(spark: SparkSession, folder: str, made_from: str) -> dict | None:
     """The recorded facts, or None if ``folder`` is unfinished, damaged or from other inputs."""
     receipt = read_json(spark, f"{folder}/{RECEIPT_FILE}")
-    if receipt is None or receipt["made_from"] != made_from:
+    if not receipt or receipt["made_from"] != made_from:
         return None
     return receipt["facts"] if receipt["files"] == fingerprint(spark, [folder]) else None

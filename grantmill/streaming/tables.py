@@ -107,7 +107,7 @@ def live_inventor_locations(tables: Mapping[str, DataFrame], folder: str) -> Liv
     A late link to an older patent changes nothing.
     """
     database = Database(tables)
-    grants = stage(locations.newest_grants(database.filed_records()), "grants")
+    grants = stage(database.newest_grants(), "grants")
 
     def summarize(links: DataFrame) -> DataFrame:
         return locations.latest_sightings(locations.sightings(links, grants))

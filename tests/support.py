@@ -16,10 +16,11 @@ csv.field_size_limit(1 << 30)
 
 
 def sql_table(sql, tables_dir):
-    """Run ``sql`` in DuckDB with every Parquet file of the folder as a view."""
+    """Run ``sql`` in DuckDB with the Parquet files that it names as views."""
     with duckdb.connect() as connection:
         for path in Path(tables_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -21,6 +21,11 @@ def test_float_spellings_are_repaired(check):
     check(patent_number("value"), {"10000000.0": "10000000", "12.": "12", "012.000": "012"})
 
 
+def test_numeric_columns_become_text(check):
+    check(patent_number("value"), {10000000.0: "10000000", None: None}, "double")
+    check(patent_number("value"), {4100301: "4100301"}, "long")
+
+
 def test_other_spellings_stay(check):
     spellings = ["RE31700", "0123", "12D", "12.5", "12.0 ", "12.0\n", "D1.0", ".0", "१.0", "", None]
     check(patent_number("value"), {spelling: spelling for spelling in spellings})

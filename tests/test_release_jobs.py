@@ -79,6 +79,8 @@ def test_landing_resumes_and_replaces_only_what_changed(spark, tmp_path):
     with pytest.raises(Exception, match="location.tsv.zip: malformed record"):
         land_release(spark, input_dir, str(tables_dir))
     finished = file_stamps(tables_dir / "patent.parquet")
+    with pytest.raises(RuntimeError, match="still lacks .*place"):
+        build_outputs(spark, str(tables_dir), str(tmp_path / "out"))
 
     corrected = {"place": HAND_MADE["place"], "assignee": records("id organization", ("n", "NA"))}
     write_release_files(tmp_path / "in", corrected)
