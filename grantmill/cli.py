@@ -1,6 +1,7 @@
 """Turn bulk releases of granted patents into a research database, and analyse them."""
 
 import argparse
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantmill.analytics import estimates, mobility, owners, patents, technology
 from grantmill.graph import citations, class_networks, inventors
 from grantmill.jobs.build import build_outputs, rebuild_release
+from grantmill.jobs.catalogue import export_newest_first, export_patent_texts
 from grantmill.jobs.landing import land_release, require_complete_landing
 from grantmill.jobs.succession import merge_master, write_key_crosswalk
 from grantmill.learning import impact, mentions, portfolios, text
@@ -65,6 +67,8 @@ REPORTS = {
     )
 }
 
+EXPORTS = {"patent_texts": export_patent_texts, "newest_first": export_newest_first}
+
 # Each live table with the source table whose arrivals feed it.
 LIVE_TABLES = {
     "citation_counts": ("uspatentcitation", tables.live_citation_counts),
@@ -115,6 +119,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(REPORTS[args.name](spark, args.tables_dir), args.path)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export all patents as tab-separated text, and count the records written."""
+    _print(EXPORTS[args.name](spark, args.tables_dir, args.path).groupBy().count())
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a landed release into the stored master table."""
     master = Database(Release(spark, args.tables_dir)).master()
@@ -132,7 +141,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from the Parquet files that arrive in a folder."""
     source, live_table = LIVE_TABLES[args.name]
     arrivals = read_arrivals(spark, args.inbox_dir, source, args.files_per_batch)
-    live = live_table({**Release(spark, args.tables_dir), source: arrivals}, args.store_dir)
+    live = live_table(ChainMap({source: arrivals}, Release(spark, args.tables_dir)), args.store_dir)
     if args.every:
         live.start(processingTime=args.every).awaitTermination()
     else:
@@ -169,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     check = command(_check, "tables_dir", "findings_dir")
     check.add_argument("--release-date", default=checks.RELEASE_DATE, metavar="YYYY-MM-DD")
     command(_report, "tables_dir", "path", names=list(REPORTS))
+    command(_export, "tables_dir", "path", names=list(EXPORTS))
     command(_merge, "tables_dir", "store_dir")
     command(_crosswalk, "earlier_tables_dir", "tables_dir", "path")
     follow = command(_follow, "inbox_dir", "tables_dir", "store_dir", names=list(LIVE_TABLES))

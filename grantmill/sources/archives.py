@@ -1,12 +1,14 @@
 """Strict, numbered reading of release files, zipped or plain.
 
 A ZIP member can only be inflated from its start, so one task per archive does just that and cuts
-the bytes into blocks of whole records. The blocks go to the shared folder, not to that executor's
-disk, and parsing, typing and all later work run across the cluster. A table that is delivered as a
-folder of archives is also inflated in parallel.
+the bytes into blocks of whole records, which it spools to the shared folder. Spark then deals out
+the index of those blocks, and parsing, typing and all later work run across the cluster. A task
+holds one block at a time. A table that is delivered as a folder of archives is also inflated in
+parallel.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from grantmill.operators.ordering import number_across_runs
-from grantmill.sources.blocks import Block, cut_blocks, naming_file, open_bytes, parse_block
-from grantmill.sources.files import list_data_files
+from grantmill.sources.blocks import (
+    Block,
+    cut_blocks,
+    load_block,
+    naming_file,
+    open_bytes,
+    parse_block,
+    spool_blocks,
+)
+from grantmill.sources.files import list_data_files, qualified
+from grantmill.sources.parquet import write_measured
 from grantmill.sources.schemas import MISSING_WORDS
 from grantmill.sources.staging import new_folder
 
 BLOCK_BYTES = 4 << 20
 
-# Files this small let Spark deal the blocks out evenly among the parsing tasks.
-_BLOCKS_PER_FILE = 3
+_MOST_BLOCKS_PER_TASK = 64
+_INDEX = "first_record long, records long, spool string, offset long, length long, file_no long"
 
 
 def read_records(
@@ -47,52 +58,66 @@ def read_records(
     A missing member, a missing column that is not ``optional`` and a malformed record all fail
     the job with the file's name, because skipping a record would shift every later position.
 
-    Unless every file is smaller than a block, the result reads from ``work_dir``, which must not
-    exist yet and is by default a new part of the shared folder.
+    Unless every file is smaller than a block, the result reads from ``work_dir``, by default a
+    new part of the shared folder.
     """
     files = list_data_files(spark, path)
     if not files:
         raise FileNotFoundError(f"{path} holds no files")
     uris = [file.uri for file in files]
     required = [name for name in schema.names if name not in optional]
-    blocks = _cut_files(spark, uris, member, required, block_bytes)
+    arrow_schema = to_arrow_schema(schema)
+    numbered = StructType([StructField("_record", LongType()), *schema])
 
-    numbers_span_files = position is not None and len(files) > 1
-    if numbers_span_files or max(file.size for file in files) > block_bytes:
-        work_dir = work_dir or new_folder(spark, "blocks")
-        blocks.write.option("maxRecordsPerFile", _BLOCKS_PER_FILE).parquet(work_dir)
-        blocks = spark.read.schema(blocks.schema).parquet(work_dir)
-    if numbers_span_files:
-        blocks = number_across_runs(blocks, "uri", "first_record", F.sum("records"))
+    def cut(file_no: int) -> Iterator[Block]:
+        with naming_file(uris[file_no]), open_bytes(uris[file_no], member) as stream:
+            yield from cut_blocks(stream, required, block_bytes)
 
-    records = _parse_blocks(blocks, schema, tuple(missing_words))
-    return records.withColumnRenamed("_record", position) if position else records.drop("_record")
+    def parse(file_no: int, block: Block) -> list[pa.RecordBatch]:
+        with naming_file(uris[file_no]):
+            table = parse_block(block, arrow_schema, missing_words)
+        positions = block.first_record + np.arange(block.records)
+        return table.add_column(0, "_record", [positions]).to_batches()
 
+    def parse_file(file_no: int) -> Iterator[pa.RecordBatch]:
+        for block in cut(file_no):
+            yield from parse(file_no, block)
 
-def _cut_files(
-    spark: SparkSession, uris: list[str], member: str | None, required: list[str], block_bytes: int
-) -> DataFrame:
-    schema = StructType.fromDDL("uri string, first_record long, records long, text binary")
-    arrow_schema = to_arrow_schema(schema)
+    def spool_file(file_no: int) -> Iterator[pa.RecordBatch]:
+        for entry in spool_blocks(cut(file_no), work_dir):
+            yield pa.RecordBatch.from_pylist([{**entry, "file_no": file_no}])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uris[number] for batch in batches for number in batch["id"].to_pylist()):
-            with naming_file(uri), open_bytes(uri, member) as stream:
-                for block in cut_blocks(stream, required, block_bytes):
-                    yield pa.record_batch([[value] for value in (uri, *block)], schema=arrow_schema)
+    def parse_spooled(file_no: int, **entry: int | str) -> Iterator[pa.RecordBatch]:
+        yield from parse(file_no, load_block(**entry))
 
-    return spark.range(len(uris), numPartitions=len(uris)).mapInArrow(cut, schema)
+    file_numbers = spark.range(len(uris), numPartitions=len(uris)).toDF("file_no")
+    numbers_span_files = position is not None and len(files) > 1
+    if numbers_span_files or max(file.size for file in files) > block_bytes:
+        work_dir = qualified(spark, work_dir or new_folder(spark, "blocks"))
+        index = _dealt_out(_for_each_row(file_numbers, spool_file, _INDEX), f"{work_dir}/index")
+        records = _for_each_row(index, parse_spooled, numbered)
+    else:
+        records = _for_each_row(file_numbers, parse_file, numbered)
+    return records.withColumnRenamed("_record", position) if position else records.drop("_record")
 
 
-def _parse_blocks(blocks: DataFrame, schema: StructType, missing_words: Sequence[str]) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
+def _dealt_out(index: DataFrame, path: str) -> DataFrame:
+    """Store the index, number its records across files and give each task a run of blocks."""
+    index, blocks = write_measured(index, path, F.count("*"))
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(blocks, cores), math.ceil(blocks / _MOST_BLOCKS_PER_TASK), 1)
+    numbered = number_across_runs(index, "file_no", "first_record", F.sum("records"))
+    return numbered.repartitionByRange(tasks, "first_record")
+
+
+def _for_each_row(
+    rows: DataFrame, produce: Callable[..., Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """What ``produce`` yields on the executors when it is called with each row's values."""
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            block = Block(row["first_record"], row["records"], row["text"])
-            with naming_file(row["uri"]):
-                table = parse_block(block, arrow_schema, missing_words)
-            positions = block.first_record + np.arange(block.records)
-            yield from table.add_column(0, "_record", [positions]).to_batches()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from produce(**row)
 
-    return blocks.mapInArrow(parse, StructType([StructField("_record", LongType()), *schema]))
+    return rows.mapInArrow(run, schema)

@@ -1,4 +1,4 @@
-"""What executors do to read release files: stream them, cut them into blocks, parse a block.
+"""What executors do to read release files: cut them into blocks, spool those, parse a block.
 
 This module is sent to executors by value, so it imports nothing else from the package.
 """
@@ -7,10 +7,12 @@ import csv
 import io
 import re
 import sys
+import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -24,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A quote that is never closed would otherwise pull the rest of the file into memory.
 MAX_RECORD_BYTES = 256 << 20
 
+_BLOCKS_PER_SPOOL = 256
+
 _QUOTE, _LINE_FEED, _CARRIAGE_RETURN = b'"\n\r'
 _MAY_TOUCH_QUOTE = np.isin(np.arange(256), list(b'\t\n\r"'))
 
@@ -96,6 +100,29 @@ def cut_blocks(stream: BinaryIO, required: Sequence[str], block_bytes: int) -> I
         require_columns([], required)
 
 
+def spool_blocks(blocks: Iterable[Block], folder: str) -> Iterator[dict]:
+    """Store blocks in ``folder``, yielding for each the arguments of ``load_block``.
+
+    File names are random, so a repeated task never touches what another attempt wrote.
+    """
+    file_system, local_folder = locate(folder)
+    file_system.create_dir(local_folder)
+    for _, run in groupby(enumerate(blocks), lambda counted: counted[0] // _BLOCKS_PER_SPOOL):
+        name = f"spool-{uuid.uuid4().hex}"
+        with file_system.open_output_stream(f"{local_folder}/{name}") as spool:
+            for _, block in run:
+                offset = spool.tell()
+                length = spool.write(pa.compress(block.text, "lz4"))
+                place = {"spool": f"{folder}/{name}", "offset": offset, "length": length}
+                yield {"first_record": block.first_record, "records": block.records, **place}
+
+
+def load_block(first_record: int, records: int, spool: str, offset: int, length: int) -> Block:
+    with open_bytes(spool) as file:
+        compressed = pa.BufferReader(file.read_at(length, offset))
+    return Block(first_record, records, pa.CompressedInputStream(compressed, "lz4").read())
+
+
 def parse_block(block: Block, schema: pa.Schema, missing_words: Sequence[str]) -> pa.Table:
     """The block's records with the columns of ``schema``; those that the file lacks are null."""
     _refuse_stray_quotes(block.text)

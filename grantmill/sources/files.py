@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root, so that it means the same on every machine."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literally(path: str) -> str:
     """A glob pattern that matches just this path, whatever characters it has."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -8,7 +8,14 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from grantmill.sources.archives import read_records
-from grantmill.sources.blocks import cut_blocks, locate, parse_block
+from grantmill.sources.blocks import (
+    Block,
+    cut_blocks,
+    load_block,
+    locate,
+    parse_block,
+    spool_blocks,
+)
 from grantmill.sources.schemas import MISSING_WORDS, columns
 from tests.releases import quoted_text, write_archive
 from tests.support import assert_same_rows, rows_of
@@ -39,6 +46,14 @@ def test_blocks_give_back_every_record(rows, block_bytes, line_end, ends_with_li
     assert parsed == rows
 
 
+def test_spooled_blocks_come_back_and_a_second_attempt_disturbs_nothing(tmp_path):
+    blocks = [Block(2 * number, 2, f"block {number}".encode() * number) for number in range(1, 300)]
+    index = list(spool_blocks(blocks, f"file:{tmp_path}/spools"))
+    next(spool_blocks(reversed(blocks), f"file:{tmp_path}/spools"))
+    assert len({entry["spool"] for entry in index}) == 2
+    assert [load_block(**entry) for entry in index] == blocks
+
+
 def test_values_stay_intact_and_records_are_counted_not_lines(spark, tmp_path):
     rows = [(f"0{i}", text) for i, text in enumerate([*AWKWARD, "long " * 400_000])]
     members = {"other.tsv": "id\ttext\nnot\tthis\n", "t.tsv": quoted_text(["id", "text"], rows)}

@@ -5,7 +5,7 @@ import pytest
 from grantmill.cli import main
 from grantmill.sources.keyed_table import KeyedTable
 from tests.releases import HAND_MADE, write_release_files
-from tests.support import assert_exported, assert_same_rows, rows_of
+from tests.support import assert_exported, assert_same_rows, rows_of, text_files
 
 CITATION_COUNTS = [("4000001", 3), ("D500", 1)]
 
@@ -30,6 +30,12 @@ def test_carrying_data_between_releases(spark, hand_made_dir, tmp_path, capsys):
     assert "|unchanged|4|" in printed and "|same|4|" in printed
 
 
+def test_exporting_the_catalogue(spark, hand_made_dir, tmp_path, capsys):
+    main(["export", "newest_first", hand_made_dir, str(tmp_path)])
+    assert text_files(tmp_path)[0][1] == ("4", "4000002", "2019-01-01")
+    assert "|6|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_following_arrivals(spark, hand_made_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{hand_made_dir}/uspatentcitation.parquet", tmp_path / "inbox")
