@@ -1,0 +1,134 @@
+"""SimHash fingerprints of sliding word windows, and keys for finding those that lie close.
+
+See Charikar, "Similarity estimation techniques from rounding algorithms" (2002), and Norouzi,
+Punjani and Fleet, "Fast search in Hamming space with multi-index hashing" (2012).
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations, count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Window sizes in words. They are odd, so that no bit's vote is tied.
+WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 15, 19, 23, 29, 35, 43, 51, 61, 73, 87, 103, 123)
+
+
+def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
+    """Add ``start``, ``window`` and ``fingerprint``, a row per window over the hashes in ``words``.
+
+    Windows start at every ``stride``-th word and have each of ``sizes``, which are taken from
+    ``WINDOW_SIZES``. A bit of the fingerprint is set if it is set in most of the window's hashes.
+
+    The 64 votes are counted at once: the counters are held as binary digits, a long per digit, and
+    each window continues the count of the next smaller one. That takes about five bitwise
+    operations per word, all in generated code, which passes ``words`` on without copying it.
+    """
+    sizes, carried = sorted(sizes), [*rows.columns, "start"]
+    last_start = F.greatest(F.size("words") - sizes[0], F.lit(0))
+    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
+    digits, counted = [], 0
+    for size in WINDOW_SIZES[: WINDOW_SIZES.index(sizes[-1]) + 1]:
+        if size not in sizes and size - counted < 10:
+            continue
+        hashes = {
+            f"word_{n}": F.coalesce(F.get("words", F.col("start") + n), F.lit(0))
+            for n in range(counted, size)
+        }
+        rows, digits = _add_votes(rows.withColumns(hashes), digits, list(hashes), f"sum_{size}")
+        counted = size
+        if size in sizes:
+            rows = rows.withColumn(f"majority_{size}", _exceeds(digits, size // 2))
+            carried.append(f"majority_{size}")
+        # A one-row generator starts a new generated method. The JVM does not compile long ones.
+        rows = rows.select(F.inline(F.array(F.struct(*carried, *digits))))
+
+    majorities = [f"majority_{size}" for size in sizes]
+    windows = rows.select("*", F.posexplode(F.array(*majorities)).alias("window", "fingerprint"))
+    windows = windows.withColumn("window", F.get(F.lit(sizes), F.col("window")))
+    whole = windows.where(F.col("start") + F.col("window") <= F.size("words"))
+    return whole.drop(*majorities, *digits)
+
+
+@dataclass(frozen=True)
+class HammingBlocks:
+    """Keys that two fingerprints share whenever they differ in at most ``radius`` bits.
+
+    Cut into ``blocks`` parts, they differ in at most ``radius // blocks`` bits of some part. One
+    side is looked up under its parts as they are, the other is stored under all such variants.
+    """
+
+    radius: int = 9
+    blocks: int = 5
+
+    def __post_init__(self) -> None:
+        if not (2 <= self.blocks <= 16 and 0 <= self.radius < 3 * self.blocks):
+            raise ValueError("there must be 2 to 16 blocks, and under three flipped bits per block")
+
+    def lookup_keys(self, fingerprint: Column, table: Column) -> Column:
+        """A key per block. Fingerprints with different ``table`` numbers share no key."""
+        keys = []
+        for block, (low, width) in enumerate(self._layout()):
+            bits = F.shiftrightunsigned(fingerprint, low).bitwiseAND(2**width - 1)
+            home = F.shiftleft(table.cast("long"), 4).bitwiseOR(block)
+            keys.append(F.shiftleft(home, 64 // self.blocks + 1).bitwiseOR(bits))
+        return F.array(*keys)
+
+    def stored_keys(self, fingerprint: Column, table: Column) -> Column:
+        flips = F.array(*(F.lit(masks).cast("array<long>") for masks in self._flips()))
+        variants = F.zip_with(
+            self.lookup_keys(fingerprint, table),
+            flips,
+            lambda key, masks: F.transform(masks, lambda mask: key.bitwiseXOR(mask)),
+        )
+        return F.flatten(variants)
+
+    def _layout(self) -> list[tuple[int, int]]:
+        edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
+        return [(low, high - low) for low, high in zip(edges, edges[1:])]
+
+    def _flips(self) -> list[list[int]]:
+        return [
+            [
+                sum(1 << bit for bit in bits)
+                for flipped in range(self.radius // self.blocks + 1)
+                for bits in combinations(range(width), flipped)
+            ]
+            for _, width in self._layout()
+        ]
+
+
+def _add_votes(
+    rows: DataFrame, digits: list[str], votes: list[str], prefix: str
+) -> tuple[DataFrame, list[str]]:
+    """Add the bits of ``votes`` to the counters whose ``digits`` are given lowest first.
+
+    An adder turns up to three columns of one place value into a sum and a carry to the next place.
+    """
+    names = (f"{prefix}_{number}" for number in count())
+    places = [[*digits[:1], *votes], *([digit] for digit in digits[1:])]
+    while any(len(place) > 1 for place in places):
+        added, reduced = {}, [[] for _ in range(len(places) + 1)]
+        for value, place in enumerate(places):
+            for first in range(0, len(place), 3):
+                terms = place[first : first + 3]
+                if len(terms) == 1 or (len(terms) == 2 and (first or reduced[value])):
+                    reduced[value] += terms
+                    continue
+                total, carry = next(names), next(names)
+                added[total] = F.expr(" ^ ".join(terms))
+                added[carry] = F.expr(" | ".join(f"({a} & {b})" for a, b in combinations(terms, 2)))
+                reduced[value].append(total)
+                reduced[value + 1].append(carry)
+        rows, places = rows.withColumns(added), [place for place in reduced if place]
+    return rows, [place[0] for place in places[: WINDOW_SIZES[-1].bit_length()]]
+
+
+def _exceeds(digits: list[str], limit: int) -> Column:
+    """The bits whose counter is above ``limit``."""
+    above = F.lit(0).cast("long")
+    for value, digit in enumerate(digits):
+        digit = F.col(digit)
+        above = digit.bitwiseAND(above) if limit >> value & 1 else digit.bitwiseOR(above)
+    return above
