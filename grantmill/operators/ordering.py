@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantmill.sources.staging import stage
+from grantmill.sources.staging import Store, stage
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, store: Store = stage
+) -> DataFrame:
     """Add each row's 0-based place in ``order``, which should have no ties.
 
-    The rows are sorted in ranges and staged at once. Range bounds come from a sample, so only a
+    The rows are sorted in ranges and put in ``store``. Range bounds come from a sample, so only a
     stored sort gives the same ranges to every later reader and to every retried task.
     """
     in_ranges = rows.orderBy(*order).withColumns(
         {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     )
-    return number_across_runs(stage(in_ranges, "sorted"), "_range", name).drop("_range")
+    return number_across_runs(store(in_ranges, "sorted"), "_range", name).drop("_range")
 
 
 def number_across_runs(

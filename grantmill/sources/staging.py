@@ -7,6 +7,7 @@ true sizes and column pruning for the steps that read it.
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from grantmill.sources.files import hadoop_path
 from grantmill.sources.parquet import write_measured, write_table
 
+# ``stage``, or the ``stage`` of a ``Scratch`` for a table that is not needed for long.
+Store = Callable[[DataFrame, str], DataFrame]
+
 _RUN = uuid.uuid4().hex
 
 
