@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 19
-# Each row counts as this much longer, which keeps a chunk under 2,048 rows.
-_ROW_BYTES = 257
+CHUNK_ROWS = 2048
 
 
 class Tokens(NamedTuple):
@@ -22,27 +21,47 @@ class Tokens(NamedTuple):
     vocabulary: pa.Array
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices with about ``CHUNK_BYTES`` of ``text``. A longer text is never cut."""
+def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``CHUNK_ROWS`` rows and about ``size`` bytes. No ``text`` is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        chunk = np.cumsum(sizes + _ROW_BYTES) // CHUNK_BYTES
+        chunk = np.cumsum(sizes + size // CHUNK_ROWS + 1) // size
         starts = np.flatnonzero(run_starts(chunk)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
 
-def map_texts(rows: DataFrame, measure: Callable[[pa.Array], Mapping], columns: str) -> DataFrame:
-    """Replace ``text`` by the ``columns`` that ``measure`` gives for it; null counts as empty."""
-    others = rows.drop("text").schema
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by ``key`` into tables of about ``rows``, only between keys."""
+    held = []
+    for batch in batches:
+        starts = np.flatnonzero(run_starts(batch[key].to_numpy()))[1:]
+        done = 0
+        for cut in starts[run_starts(starts // rows)].tolist():
+            yield pa.Table.from_batches([*held, batch.slice(done, cut - done)])
+            held, done = [], cut
+        held.append(batch.slice(done))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def map_texts(
+    rows: DataFrame, measure: Callable[[pa.Array], Mapping], columns: str, size: int = CHUNK_BYTES
+) -> DataFrame:
+    """Replace ``text`` by the ``columns`` that ``measure`` gives for it; null counts as empty.
+
+    They also replace any columns of the same names.
+    """
+    added = StructType.fromDDL(columns)
+    others = rows.drop("text", *added.names).schema
     carried = others.names
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, size):
             measured = measure(chunk["text"].fill_null(""))
             yield pa.record_batch({**{name: chunk[name] for name in carried}, **measured})
 
-    return rows.mapInArrow(apply, StructType([*others, *StructType.fromDDL(columns)]))
+    return rows.mapInArrow(apply, StructType([*others, *added]))
 
 
 def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,3 +96,16 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of the ranges with these starts and lengths, one range after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive ``values`` as lists of these lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def number_rows(matrix: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up that are equal exactly where the rows of a byte matrix are."""
+    rows, width = matrix.shape
+    buffer = pa.py_buffer(np.ascontiguousarray(matrix))
+    values = pa.Array.from_buffers(pa.binary(width), rows, [None, buffer])
+    return values.dictionary_encode().indices.to_numpy()

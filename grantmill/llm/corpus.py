@@ -58,11 +58,6 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return skew_join(whole_rows(docs), unwanted.select(*KEY), KEY, "left_anti").select("doc.*")
 
 
-def attach_text(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` to ``wanted``, which has at most one row per key."""
-    return with_key(docs, "text").join(wanted, KEY).dropDuplicates(KEY)
-
-
 def null_safe(column: Column | str) -> Column:
     """A join key under which null is a value like any other."""
     return F.array(column)
