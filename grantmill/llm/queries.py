@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from grantmill.llm.corpus import read_table
 from grantmill.llm.decontamination import flag_contaminated
+from grantmill.llm.jaccard_join import near_duplicate_groups
+from grantmill.llm.language_id import train_language_model
+from grantmill.llm.line_dedup import delete_repeated_lines
 from grantmill.llm.mixing import cycling_weights, plan_mix
 from grantmill.llm.quality import judge_quality
 from grantmill.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets
+from grantmill.llm.substring_dedup import remove_repeated_strings
+from grantmill.llm.toxicity import train_toxicity_model
 from grantmill.llm.url_filter import filter_urls, rule_table
 from grantmill.sources.staging import new_folder
 
@@ -59,12 +64,62 @@ def secret_scan(spark: SparkSession, tables_dir: str, ledger_dir: str | None = N
     )
 
 
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter are ``held_out`` of training, to judge it by."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _in_fold(2, of=4)
+    model = train_language_model(docs.where(~held_out))
+    return model.predict(docs.select("doc_id", held_out.alias("held_out"), "text"))
+
+
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses with the 400-byte strings that repeat, and a digest of the rest."""
+    return remove_repeated_strings(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's verdict under ``URL_RULES``; a page that no rule fits is allowed."""
     return filter_urls(read_table(spark, tables_dir, "pages"), rule_table(spark, URL_RULES))
 
 
+def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, a Jaccard index from 0.8."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words taken from each document for a mix that is as large as the corpus."""
     docs = read_table(spark, tables_dir, "documents")
     return plan_mix(docs, cycling_weights(SOURCE_WEIGHTS)).usage()
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's ``text`` without the runs of lines that came before, and what it lost."""
+    return delete_repeated_lines(read_table(spark, tables_dir, "documents")).select(
+        "doc.doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.zeroifnull(F.length("doc.text") - F.length("text")).cast("long").alias("n_removed_chars"),
+        "text",
+    )
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth are ``held_out``, to judge it by."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    model = train_toxicity_model(docs, labels.where(~held_out))
+    scored = model.score(docs.select("doc_id", held_out.alias("held_out"), "text"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    matches = ["n_terms", "n_misspelled", "n_quoted"]
+    return scored.select("doc_id", "held_out", "score", predicted, *matches)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` as text leaves this remainder; a null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
