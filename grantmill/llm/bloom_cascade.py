@@ -27,7 +27,7 @@ class BloomFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, count: int, hashes: int, seed: int) -> "BloomFilter":
-        """A filter for ``count`` values of ``key`` that lets through one in ``2**hashes`` others."""
+        """A filter for ``count`` values of ``key`` that passes one in ``2**hashes`` others."""
         bloom = cls(seed, hashes, [0] * math.ceil(count * hashes / math.log(2) / 64))
         bits = keys.select(F.explode(bloom._positions(F.col("key"))).alias("bit"))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))

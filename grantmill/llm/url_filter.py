@@ -31,10 +31,10 @@ def filter_urls(
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case. The
     path follows up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
 
-    ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains where the
-    URL's path starts with its own. The longest wins; on a tie, block. Without one, ``rule`` is null
-    and the verdict is ``default``. A null path is empty. Rules without a host or a known verdict, or
-    whose path does not start with ``/``, fit nothing. Repeated pages are each answered.
+    ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains where
+    the URL's path starts with its own. The longest wins; on a tie, block. Without one, ``rule`` is
+    null and the verdict is ``default``. A null path is empty. Rules without a host or a known
+    verdict, or whose path does not start with ``/``, fit nothing. Repeated pages are each answered.
 
     Every rule that could fit some page is a key of the universe, and a Bloom filter cascade tells
     exactly which of these are listed. It travels with the tasks, so it is built for about
@@ -84,7 +84,7 @@ def _candidate_rules(depths: Sequence[int], lengths: Sequence[int]) -> Column:
     """All rules that would fit a page and have so many host labels and path characters."""
 
     def with_host(depth: Column) -> Column:
-        domain = F.call_function("substring_index", F.col("host"), F.lit("."), depth)
+        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
         return F.transform(
             F.lit(sorted(lengths)).cast("array<int>"),
             lambda length: F.concat(domain, F.left("path", length)),
