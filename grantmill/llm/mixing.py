@@ -79,7 +79,8 @@ def plan_mix(
     """Plan a mix of whole documents with at most ``budget_share`` times the words of ``docs``.
 
     Sources share the budget by weight. None is read more than ``max_epochs`` times, each time in a
-    new order; what it cannot supply is shared among the others. The plan depends on ``seed`` but
+    new order; what it cannot supply is shared among the others. Each source ends within one of its
+    documents of its target. The plan depends on ``seed`` but
     not on partitioning, and ties go to the lower ``doc_id``.
 
     Null is a source like any other. Null and blank texts have size 0 and are never used, nor are
@@ -129,7 +130,7 @@ def _with_targets(
 
 
 def _finish_times(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: int) -> DataFrame:
-    """Every possible use of every document with its virtual ``finish`` time."""
+    """Each use of a document that begins before its source's target, with its ``finish`` time."""
     epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     uses = sizes.where(F.col("size") > 0).drop("doc_id").withColumn("epoch", epochs)
     uses = uses.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", *KEY), 1))
@@ -143,7 +144,7 @@ def _finish_times(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: i
         order=["draw", *KEY, "row"],
     )
     served = sources.where(F.col("target") > 0).select("queue", "source_size", "target")
-    words = F.col("epoch") * F.col("source_size") + F.col("sent") + F.col("size")
-    return skew_join(sent, served, "queue").select(
-        "row", *KEY, "queue", "epoch", "size", (words / F.col("target")).alias("finish")
-    )
+    before = F.col("epoch") * F.col("source_size") + F.col("sent")
+    due = skew_join(sent, served, "queue").where(before < F.col("target"))
+    finish = (before + F.col("size")) / F.col("target")
+    return due.select("row", *KEY, "queue", "epoch", "size", finish.alias("finish"))
