@@ -3,24 +3,26 @@
 1. The lexicon is a seed list plus the words that the labels single out.
 2. Every word is looked up in the lexicon's trie with a Levenshtein automaton.
 3. A match weighs what the labels say about that spelling, so "closer" does not count as "loser".
-   A new spelling weighs what the term's other rare spellings turned out to be worth.
+   A new spelling weighs what other rare spellings of the term's stem turned out to be worth.
 4. Its context window scales the weight down for quotation and up for direct address.
 5. A logistic curve turns a text's total and its length into a probability.
 """
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.llm.batches import chunks, map_texts, run_starts
 from grantmill.llm.corpus import text_or_empty, workspace
-from grantmill.llm.fuzzy_trie import MAX_TERM_LENGTH, LexiconTrie
+from grantmill.llm.fuzzy_trie import EDIT_LENGTHS, MAX_TERM_LENGTH, LexiconTrie
 from grantmill.llm.word_context import QUOTED, Wording
+from grantmill.operators.joins import skew_join
 
 # Common English insults, which count even before any label has confirmed them.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "moron", "stupid")
@@ -28,7 +30,14 @@ SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "m
 # The curve before any label: a constant, and the slopes for log(1 + total) and log(1 + words).
 DEFAULT_CURVE = (-3.0, 6.0, -0.2)
 
+# Words that agree in so many first characters pool their evidence, like "idiots" and "idiotic".
+STEM_LENGTHS = (5, 7)
+
+# The chance that a text with a match is toxic, before any label.
+_TRUST = 0.9
+
 _CHUNK_BYTES = 4 << 20
+_WORD_COUNTS = "word string, toxic long, clean long"
 _EVIDENCE = "evidence double, n_words long, n_terms long, n_misspelled long, n_quoted long"
 
 
@@ -37,24 +46,25 @@ class ToxicityTraining:
     """Bounds on what is learned from and on the model, which every task receives.
 
     At most ``max_labels`` labels are used, chosen by hash. A word becomes a term if the texts that
-    have it are toxic at least ``min_precision`` of the time, and that is ``exp(min_support)`` times
-    likelier at their own rate than at the overall one. The ``max_terms`` best supported are taken.
-    The model remembers the ``max_spellings`` commonest words that match a term.
+    have it are toxic at least ``min_precision`` of the time, and if their labels, or those for its
+    stem, are ``exp(min_support)`` times likelier at their own rate than at the overall one. The
+    ``max_terms`` best are taken. The model remembers the ``max_spellings`` commonest matching
+    words.
     """
 
     max_labels: int = 100_000
     max_terms: int = 2_000
     max_spellings: int = 200_000
     min_precision: float = 0.75
-    min_support: float = 6.0
+    min_support: float = 10.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """``toxic`` and ``clean`` count the labelled texts that have each of the ``spellings``.
 
-    ``priors`` has, per term, the chance that a text is toxic given a new exact or inexact match. A
-    term is ``firm`` if it would be one without any single text.
+    ``priors`` has, per term and number of edits, the chance that a text with a new spelling is
+    toxic. A term is ``firm`` if it would be one without any single text.
     """
 
     terms: list[str]
@@ -85,7 +95,7 @@ class ToxicityModel:
         term, edits = LexiconTrie(self.terms).nearest(vocabulary)
         places = np.flatnonzero((term >= 0)[code])
         text, word = row[places], code[places]
-        term, misspelled = term[word], edits[word] > 0
+        term, edits = term[word], edits[word]
 
         seen = pc.index_in(vocabulary.take(word), self.spellings).fill_null(-1).to_numpy()
         toxic, clean = np.append(self.toxic, 0)[seen], np.append(self.clean, 0)[seen]
@@ -93,8 +103,8 @@ class ToxicityModel:
         if labels is not None:
             own = labels[text]
             toxic, clean = np.maximum(toxic - own, 0), np.maximum(clean - ~own, 0)
-            listed = self.firm[term] | misspelled | ~own
-        precision = (toxic + self.priors[term, misspelled.astype(int)]) / (toxic + clean + 1)
+            listed = self.firm[term] | (edits > 0) | ~own
+        precision = (toxic + self.priors[term, edits]) / (toxic + clean + 1)
         weight = listed * (np.maximum(precision - self.base_rate, 0) / (1 - self.base_rate)) ** 2
         intent, telling = wording.intent(places), weight > 0.25
 
@@ -105,7 +115,7 @@ class ToxicityModel:
             "evidence": per_text(text, weight * intent).astype(np.float64),
             "n_words": per_text(row),
             "n_terms": per_text(text[telling]),
-            "n_misspelled": per_text(text[telling & misspelled]),
+            "n_misspelled": per_text(text[telling & (edits > 0)]),
             "n_quoted": per_text(text[telling & (intent == QUOTED)]),
         }
 
@@ -130,7 +140,8 @@ def train_toxicity_model(
         rate = (F.count_if("toxic") + 1) / (F.count("*") + 10)
         examples, rate = scratch.stage_measured(examples.drop("doc_id").distinct(), "texts", rate)
         counts = scratch.stage(_word_counts(examples), "words")
-        firm = _learned_terms(counts, rate, training) | {term.lower(): True for term in seed_terms}
+        firm = _learned_terms(counts, examples, rate, training)
+        firm |= {term.lower(): True for term in seed_terms}
         model = _with_spellings(firm, counts, rate, training.max_spellings)
         return replace(model, curve=_fit_curve(model, examples))
 
@@ -148,22 +159,53 @@ def _word_counts(examples: DataFrame) -> DataFrame:
             words = vocabulary.cast(pa.string())
             yield pa.record_batch({"word": words, "toxic": cells[1::2], "clean": cells[::2]})
 
-    counted = examples.mapInArrow(count, "word string, toxic long, clean long")
+    counted = examples.mapInArrow(count, _WORD_COUNTS)
     return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _learned_terms(counts: DataFrame, rate: float, training: ToxicityTraining) -> dict[str, bool]:
-    """The words that qualify as terms, best first, and whether each is firm."""
-    clean, supports = F.col("clean"), []
-    for toxic in (F.col("toxic"), F.col("toxic") - 1):
+def _learned_terms(
+    counts: DataFrame, examples: DataFrame, rate: float, training: ToxicityTraining
+) -> dict[str, bool]:
+    """The words that qualify as terms, best first, and whether each is firm.
+
+    Near copies of one toxic text would condemn all of its rare words. So a word's toxic texts count
+    only as far as its neighbours differ: by the inverse Simpson index of its contexts.
+    """
+
+    def support(toxic: Column, clean: Column) -> Column:
         precision = F.try_divide(toxic, toxic + clean)
         gain = toxic * F.log(precision / rate)
         loss = F.zeroifnull(clean * F.log((1 - precision) / (1 - rate)))
-        supports.append(F.when(precision >= max(training.min_precision, rate), gain + loss))
-    support, without_one = map(F.zeroifnull, supports)
-    fitting = counts.where(F.length("word").between(1, MAX_TERM_LENGTH))
-    terms = fitting.where(support >= training.min_support).orderBy(support.desc(), "word")
-    return dict(terms.select("word", without_one >= training.min_support).take(training.max_terms))
+        return F.zeroifnull(F.when(precision >= max(training.min_precision, rate), gain + loss))
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    contexts = examples.where("toxic").mapInArrow(_contexts, "word string, context long")
+    spread = F.round(F.sum("count") ** 2 / F.sum(F.col("count") ** 2)).alias("toxic")
+    independent = contexts.groupBy("word", "context").count().groupBy("word").agg(spread)
+    words = counts.drop("toxic").join(independent, "word", "left").fillna(0)
+    words = words.where(F.length("word").between(1, MAX_TERM_LENGTH))
+
+    stems = [F.concat("word", F.lit(" ")), *(F.left("word", F.lit(n)) for n in STEM_LENGTHS)]
+    members = words.withColumn("stem", F.explode(F.array_distinct(F.array(*stems))))
+    pooled = members.groupBy("stem").agg(
+        support(F.sum(toxic), F.sum(clean)).alias("support"),
+        support(F.sum(toxic) - 1, F.sum(clean)).alias("without_one"),
+    )
+    proven = pooled.where(F.col("support") >= training.min_support)
+    terms = skew_join(members.where(support(toxic, clean) > 0), proven, "stem").groupBy("word")
+    terms = terms.agg(F.max("without_one") >= training.min_support, F.max(toxic).alias("texts"))
+    return dict(terms.orderBy(F.desc("texts"), "word").drop("texts").take(training.max_terms))
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct word of each text, with a hash of the two words around its first occurrence."""
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        row, code, vocabulary = Wording.of(chunk["text"]).tokens
+        hashes = np.array([zlib.crc32(word.encode()) for word in vocabulary.to_pylist()], np.int64)
+        starts, (_, first) = run_starts(row), np.unique(row << 32 | code, return_index=True)
+        before, after = np.roll(hashes[code], 1) * ~starts, np.roll(hashes[code] * ~starts, -1)
+        words = vocabulary.cast(pa.string()).take(code[first])
+        yield pa.record_batch({"word": words, "context": before[first] << 32 | after[first]})
 
 
 def _with_spellings(
@@ -177,16 +219,18 @@ def _with_spellings(
             term, edits = trie.nearest(batch["word"])
             yield batch.append_column("term", term).append_column("edits", edits).filter(term >= 0)
 
-    matching = counts.mapInArrow(match, "word string, toxic long, clean long, term long, edits long")
+    matching = counts.mapInArrow(match, f"{_WORD_COUNTS}, term long, edits long")
     seen = matching.orderBy(-F.col("toxic") - F.col("clean"), "word").limit(max_spellings).toArrow()
     toxic, clean, term, edits = (column.to_numpy() for column in seen.columns[1:])
 
     # Spellings that were seen once stand for those not seen yet (Good and Turing).
     once = (toxic + clean == 1) & (edits > 0)
-    hits, tries = (np.bincount(term[once], n, len(terms)) for n in (toxic[once], None))
-    priors = np.column_stack([np.full(len(terms), 0.9), (hits + 0.9) / (tries + 1)])
-    spellings = seen["word"].combine_chunks()
-    return ToxicityModel(terms, np.array([*firm.values()], bool), priors, spellings, toxic, clean, rate)
+    _, stem = np.unique([own[: STEM_LENGTHS[0]] for own in terms], return_inverse=True)
+    tallies = np.zeros((2, len(terms), len(EDIT_LENGTHS) + 1))
+    np.add.at(tallies, (toxic[once], stem[term[once]], edits[once]), 1)
+    priors = ((tallies[1] + _TRUST) / (tallies.sum(axis=0) + 1))[stem]
+    is_firm, spellings = np.array([*firm.values()], bool), seen["word"].combine_chunks()
+    return ToxicityModel(terms, is_firm, priors, spellings, toxic, clean, rate)
 
 
 def _fit_curve(model: ToxicityModel, examples: DataFrame) -> list[float]:
@@ -198,12 +242,16 @@ def _fit_curve(model: ToxicityModel, examples: DataFrame) -> list[float]:
             yield pa.record_batch({"toxic": labels, **model.evidence(chunk["text"], labels)})
 
     measured = examples.mapInArrow(measure, f"toxic boolean, {_EVIDENCE}")
-    columns = measured.select("toxic", F.lit(1.0), F.log1p("evidence"), F.log1p("n_words")).toArrow()
-    labels, *inputs = (column.to_numpy() for column in columns.columns)
+    columns = measured.select("toxic", F.lit(1.0), F.log1p("evidence"), F.log1p("n_words"))
+    labels, *inputs = (column.to_numpy() for column in columns.toArrow().columns)
     inputs, curve = np.array(inputs), np.array(DEFAULT_CURVE)
+    # The pull is on the level at the mean length, so that the slope cannot stand in for it.
+    pull = np.eye(3)
+    pull[0, 2] = inputs[2].sum() / max(len(labels), 1)
+    pull = pull.T @ pull
     for _ in range(200):
         chance = 1 / (1 + np.exp(-curve @ inputs))
-        slope = inputs @ (chance - labels) + curve - DEFAULT_CURVE
-        step = np.linalg.solve(inputs * chance * (1 - chance) @ inputs.T + np.eye(3), slope)
+        slope = inputs @ (chance - labels) + pull @ (curve - DEFAULT_CURVE)
+        step = np.linalg.solve(inputs * chance * (1 - chance) @ inputs.T + pull, slope)
         curve -= step / max(1, np.abs(step @ inputs).max(initial=0))
     return curve.tolist()

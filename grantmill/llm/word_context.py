@@ -15,8 +15,12 @@ WINDOW = 6
 QUOTATION_MARKS = '"“”„«»'
 
 # Words that report or discuss speech, and words that address the reader, in four languages.
-REPORTING_WORDS = """said says wrote writes called quote quoted quoting word words term slur insult
-    sagte schrieb nannte zitat wort écrit traité citation mot dijo escribió llamó cita palabra""".split()
+REPORTING_WORDS = """
+    said says wrote writes called quote quoted quoting word words term slur insult
+    sagte schrieb nannte zitat wort
+    écrit traité citation mot
+    dijo escribió llamó cita palabra
+""".split()
 ADDRESSING_WORDS = "you your yourself dich dein bist toi vous eres usted".split()
 
 # What a word counts for between quotation marks, near reporting words and near addressing words.
@@ -30,7 +34,7 @@ _EDGES = _DISGUISES + "¡¿…‘’–—"
 
 
 class Wording(NamedTuple):
-    """Plain words in lower case, and whether a quotation mark touches each on its left and right."""
+    """Plain words in lower case, and whether a quotation mark touches each on either side."""
 
     tokens: Tokens
     mark_before: np.ndarray
@@ -71,7 +75,8 @@ class Wording(NamedTuple):
 
         marks = np.append(0, np.cumsum(self.mark_before.astype(np.int32) + self.mark_after))
         earlier = marks[places] + self.mark_before[places]
-        quoted = ((earlier - marks[top]) % 2 == 1) & (marks[low] < earlier) & (earlier < marks[high])
+        is_open = (earlier - marks[top]) % 2 == 1
+        quoted = is_open & (marks[low] < earlier) & (earlier < marks[high])
         plainly = np.where(near(REPORTING_WORDS), REPORTED, 1.0)
         return np.where(quoted, QUOTED, plainly * np.where(near(ADDRESSING_WORDS), ADDRESSED, 1.0))
 
