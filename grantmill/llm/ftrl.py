@@ -73,12 +73,12 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the ``logits`` under which held-out ``labels`` are likeliest; 1 without any.
 
-    The targets are smoothed by the rule of succession, or a flawless holdout would ask for 0.
+    The targets are smoothed as if by one blind guess more, or a flawless holdout would ask for 0.
     """
     count, classes = logits.shape
     if not count:
         return 1.0
-    targets = (count * np.eye(classes)[labels] + 1) / (count + classes)
+    targets = (count * np.eye(classes)[labels] + 1 / classes) / (count + 1)
     low, high = 0.01, 100.0
     while high > low * 1.0001:
         middle = (low * high) ** 0.5

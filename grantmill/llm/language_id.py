@@ -21,6 +21,7 @@ FEATURE_BITS = 17
 # With the features, this bounds the model that every task receives.
 MAX_LANGUAGES = 256
 
+_VECTOR = "features array<int>, values array<float>"
 _LETTER = r"\p{L}"
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -53,7 +54,8 @@ class LanguageModel:
 
         if self.languages:
             return map_texts(rows, judge, "lang_pred string, score double")
-        return rows.drop("text").withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+        return rows.drop("text").withColumns(unknown)
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         row, feature, value = tf_idf(texts, self.idf)
@@ -68,7 +70,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, texts_per_language: int = 1000, learner: Ftrl = Ftrl()
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of ``docs``; rows without a letter or a language are idle.
+    """Learn from the rows of ``docs`` that have a ``lang`` and a ``text`` with a letter.
 
     Document frequencies are counted over all of them. The weights are fitted on a sample of at most
     ``texts_per_language`` distinct whole texts per language, chosen by hash, so a common language
@@ -76,7 +78,8 @@ def train_language_model(
     """
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
-    drawn = top_k_per_group(labelled.drop("text").distinct(), ["lang"], ["draw"], texts_per_language)
+    draws = labelled.drop("text").distinct()
+    drawn = top_k_per_group(draws, ["lang"], ["draw"], texts_per_language)
     cuts = drawn.groupBy("lang").agg(F.percentile_approx("draw", 0.8, 10**6), F.max("draw"))
     cuts = cuts.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(cuts) > MAX_LANGUAGES:
@@ -93,10 +96,11 @@ def train_language_model(
 
     label = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     sample = labelled.where(F.col("draw") <= F.get(F.lit(last_drawn), label))
+    sample = sample.select(label.alias("label"), "draw", "text").distinct()
     fitted = F.col("draw") <= F.get(F.lit(last_fitted), F.col("label"))
     with workspace(docs.sparkSession, "languages") as scratch:
-        sample = scratch.stage(sample.select(label.alias("label"), "draw", "text").distinct(), "texts")
-        examples = map_texts(sample.where(fitted), vectors, "features array<int>, values array<float>")
+        sample = scratch.stage(sample, "texts")
+        examples = map_texts(sample.where(fitted), vectors, _VECTOR)
         weights = learner.fit(examples, len(idf), len(languages)).astype(np.float32)
         features = np.flatnonzero(weights.any(axis=1))
         model = LanguageModel(languages, idf, features, weights[features])
