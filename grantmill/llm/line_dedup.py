@@ -27,7 +27,7 @@ _LINE = """id_order long, text_hash long, digest binary, place long, number long
 def repeated_runs(
     docs: DataFrame, min_chars: int = 50, min_lines: int = 1, block_rows: int = 4096
 ) -> DataFrame:
-    """A row per maximal run of lines that also starts earlier: the key, ``first`` and ``last`` line.
+    """The key, ``first`` and ``last`` line of each maximal run of lines that also starts earlier.
 
     Lines end at ``\\n``, are numbered from 0 and must be equal to the character. Blank lines are
     passed over. Earlier means in a document with a lower ``doc_id``, nulls last, or further up in
@@ -100,7 +100,8 @@ def _sequences(docs: DataFrame, scratch: Scratch) -> DataFrame:
     stretch = F.col("place") - F.dense_rank().over(Window.partitionBy(*KEY).orderBy("place"))
     line = F.struct("place", "number", "start", "end", "line_id")
     stretches = known.withColumn("stretch", stretch).groupBy(*KEY, "stretch")
-    return scratch.stage(stretches.agg(F.sort_array(F.collect_set(line)).alias("lines")), "stretches")
+    in_order = F.sort_array(F.collect_set(line)).alias("lines")
+    return scratch.stage(stretches.agg(in_order), "stretches")
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

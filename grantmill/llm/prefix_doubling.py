@@ -87,7 +87,7 @@ def lcp_array(suffixes: DataFrame, sequences: DataFrame, scratch: Scratch) -> Da
 
 
 def earlier_matches(lcps: DataFrame, count: int, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Each of ``count`` suffixes that begins like an earlier one, with the most symbols ``matched``.
+    """Each of ``count`` suffixes that begins like an earlier one, and how far it ``matched``.
 
     That is the depth of the deepest LCP interval in which it is not the earliest. Tasks close the
     intervals within blocks of ``block_rows`` ranks. What stays open at the edges, at most two

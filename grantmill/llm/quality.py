@@ -42,8 +42,9 @@ _GRID = 200
 class RiskLimit:
     """With probability ``confidence``, no stratum loses more than ``false_rejection``.
 
-    That is the share of distinct good texts, among those that pass the base rules, which all cutoffs
-    together reject. It holds if a stratum's labelled texts are a random sample of its texts.
+    That is the share of distinct good texts, among those that pass the base rules, which all
+    cutoffs together reject. It holds if a stratum's labelled texts are a random sample of its
+    texts.
     """
 
     false_rejection: float = 0.05
@@ -60,12 +61,13 @@ def judge_quality(
     """A row per row of ``docs``: its key, ``doc_id``, the counts of ``count_texts`` and a verdict.
 
     ``base_failed`` marks texts under ``MIN_WORDS`` words, null and empty ones too, and texts with
-    more than ``MAX_REPEAT_PERCENT`` of repeated words. ``broken_rules`` names the cutoffs that a text
-    exceeds; a tie passes. ``kept`` means neither. ``risk_bound`` is the stratum's proven limit.
+    more than ``MAX_REPEAT_PERCENT`` of repeated words. ``broken_rules`` names the cutoffs that a
+    text exceeds; a tie passes. ``kept`` means neither. ``risk_bound`` is the stratum's proven
+    limit.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; nulls are ignored. Copies and
-    repeated rows are one piece of evidence. Null is a stratum of its own. A stratum with too few
-    labels to prove any candidate gets only the base rules, and a ``risk_bound`` of 0.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; nulls are ignored. Copies
+    and repeated rows are one piece of evidence. Null is a stratum of its own. A stratum with too
+    few labels to prove any candidate gets only the base rules, and a ``risk_bound`` of 0.
     """
     described = with_key(
         docs,
@@ -123,7 +125,8 @@ def certify_cutoffs(
     """Per ``stratum`` of good texts, the least ``slack`` that is proven, and its ``risk_bound``.
 
     The allowed error is divided among the strata (Bonferroni). Within a stratum the candidates are
-    nested, so they form a fixed sequence that stops at the first failure and needs no further share.
+    nested, so they form a fixed sequence that stops at the first failure and needs no further
+    share.
     """
     rejections = [F.count_if(F.size(_broken_rules(proposal, F.lit(s))) > 0) for s in SLACKS]
     tallies = holdout.groupBy("stratum").agg(

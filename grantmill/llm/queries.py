@@ -1,4 +1,4 @@
-"""Each operator applied to the whole tables of a corpus folder, with a compact row per input row."""
+"""Each operator applied to the whole tables of a corpus folder, with a row per input row."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def secret_scan(spark: SparkSession, tables_dir: str, ledger_dir: str | None = N
 
 
 def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's predicted language. A quarter are ``held_out`` of training, to judge it by."""
+    """Each document's language. A quarter are ``held_out`` of training, to judge it by."""
     docs, held_out = read_table(spark, tables_dir, "documents"), _in_fold(2, of=4)
     model = train_language_model(docs.where(~held_out))
     return model.predict(docs.select("doc_id", held_out.alias("held_out"), "text"))

@@ -28,13 +28,14 @@ _PIECE = ["core", "content"]
 def repeated_spans(docs: DataFrame, min_bytes: int = 400, pieces_per_core: int = 500) -> DataFrame:
     """The key of each document with repeats, and its ``spans`` from ``start`` up to ``end``.
 
-    The spans are the maximal runs of UTF-8 bytes that are covered by a string of ``min_bytes`` which
-    also starts elsewhere, in any document and perhaps overlapping. The first copy is no exception.
-    No match crosses documents. Null and short texts have no spans; repeated rows are copies.
-
-    A core with more than ``pieces_per_core`` distinct pieces is not sent to one task. Its pieces are
-    treated as texts and cut again with longer cores, in the end as long as the string itself. That
-    changes no result.
+    The spans are the maximal runs of UTF-8 bytes that are covered by a string of ``min_bytes``
+    which also starts elsewhere, in any document and perhaps overlapping. The first copy is no
+    exception. No match crosses documents. Null and short texts have no spans; repeated rows are
+    copies.
+
+    A core with more than ``pieces_per_core`` distinct pieces is not sent to one task. Its pieces
+    are treated as texts and cut again with longer cores, in the end as long as the string itself.
+    That changes no result.
     """
     if min_bytes < 2 * SYMBOL_BYTES or pieces_per_core < 1:
         raise ValueError(f"min_bytes must reach {2 * SYMBOL_BYTES}, and pieces_per_core 1")
@@ -99,7 +100,8 @@ def _covered(texts: DataFrame, pieces: Pieces, per_core: int, scratch: Scratch)
     margins = by_core.mapInArrow(pieces.compare, _longs(*_PIECE, "lead", "trail"))
     if any_crowded:
         finer = Pieces(pieces.window, choices=max(1, pieces.choices // 16))
-        margins = margins.union(_crowded_margins(fetched.where("crowded"), finer, per_core, scratch))
+        crowded = fetched.where("crowded")
+        margins = margins.union(_crowded_margins(crowded, finer, per_core, scratch))
     start, end = F.col("start") + F.col("lead"), F.col("end") - F.col("trail")
     return skew_join(shared, margins, _PIECE).select(*KEY, start.alias("start"), end.alias("end"))
 

@@ -27,7 +27,7 @@ _PIECES_PER_ARRAY = 500
 
 @dataclass(frozen=True)
 class Pieces:
-    """Pieces for windows of ``window`` bytes that choose their anchor among ``choices`` positions."""
+    """Pieces for windows of ``window`` bytes with ``choices`` positions for their anchor."""
 
     window: int
     choices: int

@@ -59,7 +59,7 @@ def test_first_copies_stay_and_short_lines_go_only_in_runs(spark):
 
 def test_tangled_runs_across_many_small_blocks(spark, as_on_a_cluster):
     draw, lines = random.Random(1), ["a", "bb", "cccc", "dddddddd", "", " "]
-    rows = [(n, "\n".join(draw.choices(lines + [str(n)], k=draw.randint(0, 16)))) for n in range(90)]
+    rows = [(n, "\n".join(draw.choices(lines + [str(n)], k=n % 17))) for n in range(90)]
     rows += [(100 + n, "\n".join(["e"] * 15)) for n in range(20)]
     options = {"min_chars": 12, "min_lines": 3}
     cleaned = delete_repeated_lines(documents(spark, rows), block_rows=7, **options)

@@ -30,7 +30,7 @@ def by_brute_force(rows, length):
 
 def assert_exact(spark, rows, min_bytes, **options):
     result = remove_repeated_strings(documents(spark, rows), min_bytes=min_bytes, **options)
-    actual = [(r.doc_id, r.n_bytes, [*map(tuple, r.spans)], bytes(r.kept)) for r in result.collect()]
+    actual = [(*row[:2], [*map(tuple, row.spans)], bytes(row.kept)) for row in result.collect()]
     assert_same_rows(actual, list(by_brute_force(rows, min_bytes)))
 
 
