@@ -29,9 +29,11 @@ def export_newest_first(
 ) -> DataFrame:
     """Export all patents by descending grant date, undated ones last, ties in source order.
 
-    ``position`` is each record's place when the files are read in name order.
+    ``position`` is each record's place when the files are read in name order. Every value returns
+    unchanged: ``''`` is written in quotes to tell it from null.
     """
     folder = folder or new_folder(spark, "newest_first")
     grants = Release(spark, tables_dir)["patent"].select(POSITION, "number", "date")
-    write_ordered_tsv(grants, folder, [F.desc_nulls_last("date"), POSITION], files)
-    return read_tsv(spark, folder, grants.schema, missing_words=(), position="position")
+    order = [F.desc_nulls_last("date"), POSITION]
+    write_ordered_tsv(grants, folder, order, files, quote_empty=True)
+    return read_tsv(spark, folder, grants.schema, (), position="position", keep_quoted=True)

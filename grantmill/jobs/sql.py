@@ -7,5 +7,5 @@ FROM patent"""
 
 NEWEST_FIRST = """
 SELECT row_number() OVER (ORDER BY patent.date DESC NULLS LAST, src_row) - 1 AS position,
-       src_row, nullif(number, '') AS number, nullif(date, '') AS date
+       src_row, number, date
 FROM patent"""

@@ -4,7 +4,7 @@ A ZIP member can only be inflated from its start, so one task per archive does j
 the bytes into blocks of whole records, which it spools to the shared folder. Spark then deals out
 the index of those blocks, and parsing, typing and all later work run across the cluster. A task
 holds one block at a time. A table that is delivered as a folder of archives is also inflated in
-parallel.
+parallel. A plain file is cut in the same way, but its blocks stay where they are.
 """
 
 import math
@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from grantmill.operators.ordering import number_across_runs
 from grantmill.sources.blocks import (
-    Block,
     cut_blocks,
+    header_names,
     load_block,
+    mark_blocks,
     naming_file,
     open_bytes,
     parse_block,
+    reread_block,
     spool_blocks,
 )
 from grantmill.sources.files import list_data_files, qualified
@@ -35,7 +36,8 @@ from grantmill.sources.staging import new_folder
 BLOCK_BYTES = 4 << 20
 
 _MOST_BLOCKS_PER_TASK = 64
-_INDEX = "first_record long, records long, spool string, offset long, length long, file_no long"
+_INDEX = """first_record long, records long, {}, offset long, length long,
+    file_no long, block_no long"""
 
 
 def read_records(
@@ -48,66 +50,87 @@ def read_records(
     missing_words: Sequence[str] = MISSING_WORDS,
     block_bytes: int = BLOCK_BYTES,
     work_dir: str | None = None,
+    keep_quoted: bool = False,
 ) -> DataFrame:
     """Read quoted, tab-separated records, binding the columns of ``schema`` by header name.
 
     ``path`` is a file or a folder of files: ZIP archives that each hold ``member``, or plain text
     if no member is given. If ``position`` is given, a first column of that name numbers the
-    records from 0, through the files in name order. Empty values and ``missing_words`` are null.
+    records from 0, through the files in name order. Empty values and ``missing_words`` are null,
+    with ``keep_quoted`` only if they are not in quotes. Archives put all text in quotes, but in a
+    plain file a quote inside an unquoted value is ordinary text.
 
     A missing member, a missing column that is not ``optional`` and a malformed record all fail
     the job with the file's name, because skipping a record would shift every later position.
 
-    Unless every file is smaller than a block, the result reads from ``work_dir``, by default a
-    new part of the shared folder.
+    The call itself cuts the files, whatever their size, and fails on a missing member or column and
+    on an unclosed quote. The result reads from ``work_dir``, by default in the shared folder.
     """
-    files = list_data_files(spark, path)
-    if not files:
+    uris = [file.uri for file in list_data_files(spark, path)]
+    if not uris:
         raise FileNotFoundError(f"{path} holds no files")
-    uris = [file.uri for file in files]
     required = [name for name in schema.names if name not in optional]
-    arrow_schema = to_arrow_schema(schema)
-    numbered = StructType([StructField("_record", LongType()), *schema])
+    arrow_schema, is_plain = to_arrow_schema(schema), member is None
+    work_dir = qualified(spark, work_dir or new_folder(spark, "blocks"))
 
-    def cut(file_no: int) -> Iterator[Block]:
+    def cut(file_no: int) -> Iterator[pa.RecordBatch]:
         with naming_file(uris[file_no]), open_bytes(uris[file_no], member) as stream:
-            yield from cut_blocks(stream, required, block_bytes)
+            blocks = cut_blocks(stream, required, block_bytes, loose_quotes=is_plain)
+            entries = mark_blocks(blocks) if is_plain else spool_blocks(blocks, work_dir)
+            for number, entry in enumerate(entries):
+                entry |= {"file_no": file_no, "block_no": number}
+                yield pa.RecordBatch.from_pylist([entry])
 
-    def parse(file_no: int, block: Block) -> list[pa.RecordBatch]:
+    file_numbers = spark.range(len(uris), numPartitions=len(uris)).toDF("file_no")
+    columns = _INDEX.format("header_bytes long" if is_plain else "spool string")
+    index = _for_each_row(file_numbers, cut, columns)
+    index, block_count = write_measured(index, f"{work_dir}/index", F.count("*"))
+    records_before = _records_before(index, len(uris)) if position else None
+
+    def parse(file_no: int, **entry: int | str) -> Iterator[pa.RecordBatch]:
+        block = reread_block(uris[file_no], **entry) if is_plain else load_block(**entry)
         with naming_file(uris[file_no]):
-            table = parse_block(block, arrow_schema, missing_words)
-        positions = block.first_record + np.arange(block.records)
-        return table.add_column(0, "_record", [positions]).to_batches()
+            table = parse_block(block, arrow_schema, missing_words, is_plain, keep_quoted)
+        if position:
+            first = records_before[file_no] + block.first_record
+            table = table.add_column(0, position, [first + np.arange(block.records)])
+        yield from table.to_batches()
 
-    def parse_file(file_no: int) -> Iterator[pa.RecordBatch]:
-        for block in cut(file_no):
-            yield from parse(file_no, block)
+    numbers = [StructField(position, LongType())] if position else []
+    return _for_each_row(_dealt_out(index, block_count), parse, StructType([*numbers, *schema]))
 
-    def spool_file(file_no: int) -> Iterator[pa.RecordBatch]:
-        for entry in spool_blocks(cut(file_no), work_dir):
-            yield pa.RecordBatch.from_pylist([{**entry, "file_no": file_no}])
 
-    def parse_spooled(file_no: int, **entry: int | str) -> Iterator[pa.RecordBatch]:
-        yield from parse(file_no, load_block(**entry))
+def file_headers(spark: SparkSession, path: str, member: str | None = None) -> dict[str, list[str]]:
+    """The distinct headers of the files at ``path``, each under the first file that has it."""
+    uris = [file.uri for file in list_data_files(spark, path)]
 
-    file_numbers = spark.range(len(uris), numPartitions=len(uris)).toDF("file_no")
-    numbers_span_files = position is not None and len(files) > 1
-    if numbers_span_files or max(file.size for file in files) > block_bytes:
-        work_dir = qualified(spark, work_dir or new_folder(spark, "blocks"))
-        index = _dealt_out(_for_each_row(file_numbers, spool_file, _INDEX), f"{work_dir}/index")
-        records = _for_each_row(index, parse_spooled, numbered)
-    else:
-        records = _for_each_row(file_numbers, parse_file, numbered)
-    return records.withColumnRenamed("_record", position) if position else records.drop("_record")
-
-
-def _dealt_out(index: DataFrame, path: str) -> DataFrame:
-    """Store the index, number its records across files and give each task a run of blocks."""
-    index, blocks = write_measured(index, path, F.count("*"))
+    def read_header(file_no: int) -> Iterator[pa.RecordBatch]:
+        with naming_file(uris[file_no]), open_bytes(uris[file_no], member) as stream:
+            header = pa.array([header_names(stream)], pa.list_(pa.string()))
+        yield pa.record_batch({"file_no": [file_no], "header": header})
+
+    tasks = min(len(uris) // 64 + 1, spark.sparkContext.defaultParallelism)
+    file_numbers = spark.range(len(uris), numPartitions=tasks).toDF("file_no")
+    headers = _for_each_row(file_numbers, read_header, "file_no long, header array<string>")
+    firsts = headers.groupBy("header").agg(F.min("file_no")).collect()
+    return dict(sorted((uris[file_no], header) for header, file_no in firsts))
+
+
+def _records_before(index: DataFrame, files: int) -> np.ndarray:
+    """For each file, the number of records in the files before it."""
+    counts = np.zeros(files, np.int64)
+    if files > 1:
+        for file_no, records in index.groupBy("file_no").sum("records").collect():
+            counts[file_no] = records
+    return np.cumsum(counts) - counts
+
+
+def _dealt_out(index: DataFrame, blocks: int) -> DataFrame:
+    """Give each task runs of consecutive blocks."""
     cores = index.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(blocks, cores), math.ceil(blocks / _MOST_BLOCKS_PER_TASK), 1)
-    numbered = number_across_runs(index, "file_no", "first_record", F.sum("records"))
-    return numbered.repartitionByRange(tasks, "first_record")
+    run = max(min(math.ceil(blocks / cores), _MOST_BLOCKS_PER_TASK), 1)
+    task = F.expr(f"file_no + block_no div {run}").cast("int")
+    return index.repartitionById(max(math.ceil(blocks / run), 1), task).drop("block_no")
 
 
 def _for_each_row(

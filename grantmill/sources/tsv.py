@@ -1,27 +1,26 @@
-"""Plain tab-separated text, read and written by Spark's CSV source."""
+"""Plain tab-separated text with a header in every file."""
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from grantmill.operators.ordering import number_across_runs
 from grantmill.operators.rows import no_rows
-from grantmill.sources.blocks import header_names, naming_file, open_bytes, require_columns
-from grantmill.sources.files import list_data_files, literally, replacing_writer
+from grantmill.sources.archives import file_headers, read_records
+from grantmill.sources.blocks import naming_file, require_columns
+from grantmill.sources.files import replacing_writer
 from grantmill.sources.schemas import MISSING_WORDS
-from grantmill.sources.staging import stage
 
-_DIALECT = {"sep": "\t", "header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
-_READ_OPTIONS = {"multiLine": True, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 _WRITE_OPTIONS = {
+    "sep": "\t",
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
     "extension": "tsv",
     "lineSep": "\n",
     "nullValue": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     # The writer quotes a first field that starts with its comment sign, which is "#" by default.
@@ -32,27 +31,32 @@ _WRITE_OPTIONS = {
 _MAX_ORDERED_FILES = 100_000
 
 
-def write_tsv(rows: DataFrame, folder: str) -> None:
+def write_tsv(rows: DataFrame, folder: str, quote_empty: bool = False) -> None:
     """Write UTF-8 files that each have a header, in place of an earlier export in ``folder``.
 
-    Only values with a tab, line break or quote are quoted. Null and ``''`` are empty fields.
+    Only values with a tab, line break or quote are quoted. Null is an empty field, and so is ``''``
+    unless ``quote_empty`` tells the two apart.
     """
-    replacing_writer(rows, folder).options(**_DIALECT, **_WRITE_OPTIONS).csv(folder)
+    writer = replacing_writer(rows, folder).options(**_WRITE_OPTIONS)
+    writer.csv(folder, emptyValue='""' if quote_empty else "")
 
 
 def write_ordered_tsv(
-    rows: DataFrame, folder: str, order: Sequence[Column | str], files: int | None = None
+    rows: DataFrame,
+    folder: str,
+    order: Sequence[Column | str],
+    files: int | None = None,
+    quote_empty: bool = False,
 ) -> None:
     """Write files that hold ``rows`` in ``order`` when they are read in name order.
 
     Each task sorts and writes one range. Without ``files``, Spark sizes the ranges to the data.
     """
     most_files = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if files is None and most_files <= _MAX_ORDERED_FILES:
-        ranges = rows.repartitionByRange(*order)
-    else:
-        ranges = rows.repartitionByRange(min(most_files, _MAX_ORDERED_FILES), *order)
-    write_tsv(ranges.sortWithinPartitions(*order), folder)
+    if most_files > _MAX_ORDERED_FILES:
+        raise ValueError(f"ask for at most {_MAX_ORDERED_FILES} files; more would not sort by name")
+    ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
+    write_tsv(ranges.sortWithinPartitions(*order), folder, quote_empty)
 
 
 def read_tsv(
@@ -61,64 +65,21 @@ def read_tsv(
     schema: StructType,
     missing_words: Sequence[str] = MISSING_WORDS,
     position: str | None = None,
+    **options,
 ) -> DataFrame:
     """Read a file or folder, binding the columns of ``schema`` by each file's own header.
 
-    Other columns are ignored. Empty values and ``missing_words`` are null. A missing column, a
-    record with the wrong number of fields or a value of the wrong type fails with the file's
-    name. If ``position`` is given, a first column of that name numbers the records from 0,
-    through the files in name order.
+    Other columns are ignored, and a missing one is refused before any record is read. A folder
+    without files has no records. All else is as in ``read_records``, which takes the ``options``:
+    several tasks parse a large file, and an unclosed quote, a wrong number of fields or a value of
+    the wrong type fails with the file's name.
     """
-    scans = []
-    for header, uris in _files_by_header(spark, path).items():
-        with naming_file(uris[0]):
+    headers = file_headers(spark, path)
+    for uri, header in headers.items():
+        with naming_file(uri):
             require_columns(header, schema.names)
-        fields = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))])
-        reader = spark.read.schema(fields).options(**_DIALECT, **_READ_OPTIONS)
-        text = reader.csv([literally(uri) for uri in uris])
-        typed = [_typed(f"_{header.index(field.name)}", field, missing_words) for field in schema]
-        if position is not None:
-            typed.append(F.col("_metadata.file_path").alias("_file"))
-            typed.append(F.monotonically_increasing_id().alias(position))
-        scans.append(text.select(*typed))
-
-    if not scans:
-        first = [F.lit(0).cast("long").alias(position)] if position else []
-        return no_rows(spark, schema).select(*first, "*")
-    records = reduce(DataFrame.union, scans)
-    if position is None:
-        return records
-    numbered = number_across_runs(stage(records, "records"), "_file", position)
-    return numbered.select(position, *schema.names)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group the files by header, since one CSV scan binds all of its files by position."""
-    uris = [file.uri for file in list_data_files(spark, path)]
-
-    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            headers = []
-            for file_no in batch["id"].to_pylist():
-                with naming_file(uris[file_no]), open_bytes(uris[file_no]) as stream:
-                    headers.append(header_names(stream))
-            yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
-
-    tasks = min(len(uris) // 64 + 1, spark.sparkContext.defaultParallelism)
-    file_numbers = spark.range(len(uris), numPartitions=tasks)
-    one_row_per_file = file_numbers.mapInArrow(read_headers, "id long, header array<string>")
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for file_no, header in one_row_per_file.collect():
-        groups.setdefault(tuple(header), []).append(uris[file_no])
-    return groups
-
-
-def _typed(source: str, field: StructField, missing_words: Sequence[str]) -> Column:
-    text = F.when(~F.col(source).isin("", *missing_words), F.col(source))
-    if field.dataType == StringType():
-        return text.alias(field.name)
-    complaint = F.concat(
-        F.col("_metadata.file_path"), F.lit(f": malformed record: {field.name} is "), text
-    )
-    refusal = F.when(text.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(text.try_cast(field.dataType), refusal).alias(field.name)
+    if headers:
+        options |= {"position": position, "missing_words": missing_words}
+        return read_records(spark, path, schema, **options)
+    first = [F.lit(0).cast("long").alias(position)] if position else []
+    return no_rows(spark, schema).select(*first, "*")

@@ -118,6 +118,13 @@ def test_faults_name_the_file(spark, tmp_path, members, complaint):
         read(spark, write_archive(tmp_path / "faulty.zip", members)).collect()
 
 
+@pytest.mark.parametrize("block_bytes", [8, 1 << 20])
+def test_small_and_large_archives_fail_in_the_call_itself(spark, tmp_path, block_bytes):
+    path = write_archive(tmp_path / "faulty.zip", {"t.tsv": 'id\ttext\n1\ta\n2\t"open\n'})
+    with pytest.raises(PythonException, match="faulty.zip: .*never closed"):
+        read(spark, path, block_bytes=block_bytes)
+
+
 def test_a_truncated_download_names_the_file(spark, tmp_path):
     path = tmp_path / "cut.zip"
     write_archive(path, {"t.tsv": "id\ttext\n1\ta\n"})

@@ -6,6 +6,7 @@ from grantmill.jobs.catalogue import export_newest_first, export_patent_texts
 from grantmill.operators.rows import small_frame
 from grantmill.sources.schemas import columns
 from grantmill.sources.tsv import read_tsv, write_ordered_tsv, write_tsv
+from tests import releases
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, text_files
 
 
@@ -60,6 +61,37 @@ def test_a_malformed_record_names_the_file(spark, tmp_path, record):
         read_tsv(spark, str(tmp_path), columns("id count", longs="count")).collect()
 
 
+@pytest.mark.parametrize("last", ["plain", '3.5" disks', '"quoted"'])
+def test_an_unclosed_quote_loses_no_records_silently(spark, tmp_path, last):
+    records = "".join(f"{n}\tname\n" for n in range(1, 999))
+    (tmp_path / "torn.tsv").write_text(f'id\tname\n0\t"open\n{records}999\t{last}\n')
+    with pytest.raises(Exception, match="torn.tsv: malformed record"):
+        read_tsv(spark, str(tmp_path), columns("id name")).collect()
+
+
+def test_several_tasks_parse_one_file_with_loose_quotes(spark, tmp_path):
+    spellings = {'3.5" disks': '3.5" disks', '"a\n""b""\t"': 'a\n"b"\t', 'x""y"': 'x""y"'}
+    fields = list(spellings) * 300
+    lines = "".join(f"{field}\t{n}\n" for n, field in enumerate(fields))
+    (tmp_path / "one.tsv").write_text(f'\ufeff"name"\tid\n{lines}', encoding="utf-8")
+    records = read_tsv(spark, str(tmp_path), columns("id name"), position="at", block_bytes=500)
+    found = rows_of(records.select("*", F.spark_partition_id()))
+    assert len({row[-1] for row in found}) > 1
+    expected = [(n, str(n), spellings[field]) for n, field in enumerate(fields)]
+    assert_same_rows([row[:-1] for row in found], expected)
+
+
+def test_too_many_ordered_files_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="at most 100000 files"):
+        write_ordered_tsv(spark.range(1), str(tmp_path), ["id"], files=100_001)
+
+
+def test_newest_first_export_tells_empty_text_from_null(spark, tmp_path):
+    patents = releases.records("number date", (None, ""), ("", None), ("NA", "2001"))
+    exported = export_newest_first(spark, releases.write_tables(tmp_path, {"patent": patents}))
+    assert sorted(rows_of(exported)) == [(0, 2, "NA", "2001"), (1, 0, None, ""), (2, 1, "", None)]
+
+
 def test_a_folder_without_files_has_no_records(spark, tmp_path):
     records = read_tsv(spark, str(tmp_path), columns("id"), position="place")
     assert (records.columns, records.count()) == (["place", "id"], 0)
