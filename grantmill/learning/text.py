@@ -1,19 +1,19 @@
 """Learn a patent's main subsection from its wording."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.functions.text import words
 from grantmill.operators.joins import skew_join
-from grantmill.operators.ordering import with_position
 from grantmill.plans import facts
 from grantmill.sources.release import Release
-from grantmill.sources.staging import stage
+from grantmill.sources.staging import Scratch, stage
 
-# Bound on the model's weights (classes times words), which every task receives.
-_MODEL_CELLS = 1 << 24
+# Documents are scored in blocks, each of which fetches the counts of just its own words.
+_DOCUMENTS_PER_BLOCK = 2048
 
 
 def classify_patent_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,31 +25,54 @@ def classify_patent_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     release = Release(spark, tables_dir)
     texts = facts.distinct_patents(release["patent"]).select("patent_no", "title", "abstract")
     labelled = texts.join(facts.main_subsections(release["cpc_current"]), "patent_no", "left")
-    # The one word that all texts share keeps the vocabulary from ever being empty.
-    wording = F.array_append(words("title", "abstract"), "")
-    documents = stage(labelled, "documents").select("patent_no", "class", wording.alias("words"))
+    documents = labelled.select("patent_no", "class", words("title", "abstract").alias("words"))
     trains = F.col("class").isNotNull() & ~F.substring("patent_no", -1, 1).isin("0", "5")
-    predicted = classify_words(documents.where(trains), documents.where(~trains))
+    with Scratch(spark, "wording") as scratch:
+        documents = scratch.stage(documents, "documents")
+        predicted = classify_words(documents.where(trains), documents.where(~trains))
     return predicted.select("patent_no", F.col("class").alias("actual_class"), "predicted_class")
 
 
 def classify_words(training: DataFrame, documents: DataFrame, smoothing: float = 0.04) -> DataFrame:
-    """Add ``predicted_class`` to ``documents``, by naive Bayes over their ``words``.
+    """Replace the ``words`` of ``documents`` by ``predicted_class``, using naive Bayes.
 
-    ``training`` has ``words`` and ``class``. If it is empty, the prediction is null.
+    ``training`` has ``words`` and ``class``. If it is empty, the prediction is null. The model is a
+    table of counts per word and class, so no word is too rare for it; only a row per class is
+    collected. Words that training never saw are ignored, and ties go to the lowest class.
     """
-    classes = with_position(training.select("class").distinct(), ["class"], "label")
-    class_count = classes.count()
-    if class_count == 0:
-        return documents.withColumn("predicted_class", F.lit(None).cast("string"))
-
-    most_words = _MODEL_CELLS // max(class_count, 64)
-    counter = CountVectorizer(vocabSize=most_words, inputCol="words", outputCol="features")
-    vocabulary = counter.fit(training)
-    examples = vocabulary.transform(skew_join(training, classes, "class"))
-    model = NaiveBayes(smoothing=smoothing).fit(examples)
-
-    predicted = model.transform(vocabulary.transform(documents))
-    labels = predicted.select(*documents.columns, F.col("prediction").cast("long").alias("label"))
-    named = skew_join(labels, classes.toDF("predicted_class", "label"), "label", "left")
-    return named.drop("label")
+    spark, others = documents.sparkSession, documents.drop("words")
+    unclassified = others.withColumn("predicted_class", F.lit(None).cast("string"))
+    per_class = training.groupBy("class").agg(F.count("*"), F.sum(F.size("words"))).collect()
+    if not per_class:
+        return stage(unclassified, "predictions")
+    classes, examples, class_words = zip(*sorted(per_class))
+
+    with Scratch(spark, "bayes") as scratch:
+        counts = training.select("class", F.explode("words").alias("word")).groupBy("word", "class")
+        per_word = F.collect_list(F.struct("class", "count")).alias("seen")
+        model = counts.count().groupBy("word").agg(per_word)
+        model, vocabulary = scratch.stage_measured(model, "model", F.count("*"))
+        log_prior = np.log(examples)
+        log_unseen = np.log(smoothing / (np.array(class_words) + smoothing * max(vocabulary, 1)))
+
+        def predict(block: pa.Table, known: pa.Table) -> pa.Table:
+            seen, texts = known["seen"].combine_chunks(), block["words"].combine_chunks()
+            label = pc.index_in(seen.flatten().field("class"), pa.array(classes)).to_numpy()
+            lift = np.log1p(seen.flatten().field("count").to_numpy() / smoothing)
+            entries = pa.ListArray.from_arrays(seen.offsets, np.arange(len(label)))
+            places = pc.index_in(texts.values, known["word"].combine_chunks())
+            best = []
+            for text in pa.ListArray.from_arrays(texts.offsets, places):
+                place, times = np.unique(text.values.drop_null(), return_counts=True)
+                own = entries.take(place)
+                used, weight = own.flatten().to_numpy(), np.repeat(times, own.value_lengths())
+                lifts = np.bincount(label[used], lift[used] * weight, len(classes))
+                best.append(classes[np.argmax(log_prior + times.sum() * log_unseen + lifts)])
+            return block.drop_columns(["words", "_block"]).append_column("predicted_class", [best])
+
+        block = F.expr(f"monotonically_increasing_id() div {_DOCUMENTS_PER_BLOCK}")
+        blocks = scratch.stage(documents.withColumn("_block", block), "blocks")
+        asked = blocks.select(F.col("_block").alias("asker"), F.explode("words").alias("word"))
+        known = skew_join(asked.distinct(), model, "word").groupBy("asker")
+        scored = blocks.groupBy("_block").cogroup(known).applyInArrow(predict, unclassified.schema)
+        return stage(scored, "predictions")

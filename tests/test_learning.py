@@ -2,11 +2,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from grantmill.learning.impact import predict_highly_cited
 from grantmill.learning.mentions import match_inventor_mentions
 from grantmill.learning.portfolios import cluster_assignees, recommend_assignee_classes
-from grantmill.learning.text import classify_patent_text
+from grantmill.learning.text import classify_patent_text, classify_words
+from grantmill.operators.rows import small_frame
 from grantmill.plans.sql import FACTS, repaired
 from tests.releases import records, write_tables
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -68,6 +70,17 @@ def test_the_end_of_a_long_abstract_is_read(spark, tmp_path):
     assert_same_rows(rows_of(predicted), [("3", None, "G"), ("4", None, "F")])
 
 
+def test_a_rare_word_counts_among_300_000_commoner_ones(spark):
+    word = F.concat(F.lit("w"), "id")
+    common = spark.range(300_000).groupBy(F.col("id") % 300).agg(F.collect_list(word).alias("once"))
+    common = common.select(F.explode(F.lit(["A", "A", "B"])), "once")
+    schema = "class string, words array<string>"
+    training = small_frame(spark, [("B", ["rare"])], schema).union(common)
+    documents = small_frame(spark, [("first", ["rare"]), ("second", ["unknown"])], schema)
+    predicted = rows_of(classify_words(training, documents))
+    assert_same_rows(predicted, [("first", "B"), ("second", "A")])
+
+
 def test_patents_without_any_text_get_the_commonest_class(spark, tmp_path):
     tables = {
         "patent": records("number type", *[(number, "utility") for number in "1234"]),
