@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.cooccurrence import with_slices
@@ -13,98 +13,126 @@ from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import top_k_per_group
 from grantmill.session import task_count
-from grantmill.sources.staging import stage
+from grantmill.sources.staging import Scratch, stage
 
 GIANT_SIZE = 2048
 
-_MASK_BITS = 62
+# An item that is in more groups than this has its tallies spread over several tasks.
+_GROUPS_PER_SALT = 4096
 
 
 def top_partners(members: DataFrame, k: int, giant_size: int = GIANT_SIZE) -> DataFrame:
     """For each item ``a``, the ``k`` items ``b`` with the most ``shared`` groups, by ``position``.
 
     ``members`` has two columns, the group and the item, and no repeated rows or nulls. Ties go to
-    the lower ``b``. The 62 largest groups above ``giant_size`` are giants and are never gone
-    through: each item gets a bit mask of its giants, and two masks tell how many two items share.
+    the lower ``b``. Groups above ``giant_size``, however many, are not gone through item by item:
+    items in the same giants are of one kind, and a few of each kind stand in for the rest. The work
+    in a giant grows with the square of its kinds, not of its items. The result is the same for any
+    ``giant_size``.
     """
-    members = stage(members.toDF("group", "item"), "members")
-    sizes = group_count(members, ["group"], "size").where(F.col("size") > giant_size)
-    giants = [row["group"] for row in sizes.orderBy(F.desc("size"), "group").take(_MASK_BITS)]
-    if giants:
-        bits = F.map_from_arrays(F.lit(giants), F.lit([1 << rank for rank in range(len(giants))]))
-        is_giant = F.col("group").isin(giants)
-        in_giants = members.where(is_giant).withColumn("bit", bits[F.col("group")].cast("long"))
-        masks = stage(in_giants.groupBy("item").agg(F.bit_or("bit").alias("mask")), "masks")
-        others = skew_join(members.where(~is_giant), masks, "item", "left").fillna(0, ["mask"])
-        offers = _tallied(others, k).unionByName(_by_giants_alone(in_giants.join(masks, "item"), k))
-    else:
-        offers = _tallied(members.withColumn("mask", F.lit(0)), k)
-    totals = offers.groupBy("a", "b").agg((F.sum("tally") + F.max("giants")).alias("shared"))
-    return top_k_per_group(totals, ["a"], [F.desc("shared"), "b"], k, "position")
-
-
-def _tallied(members: DataFrame, k: int) -> DataFrame:
-    """Send each item the member lists of its groups, and tally them a batch at a time.
-
-    The lists are sorted by item, so a batch has all lists of every item but its first and last,
-    and keeps only their best ``k`` partners. For those two it passes on partial tallies. That is
-    also how an item that is in most groups spreads over many batches and tasks.
+    with Scratch(members.sparkSession, "partners") as scratch:
+        members = scratch.stage(members.toDF("group", "item"), "members")
+        giants = group_count(members, ["group"], "size").where(F.col("size") > giant_size)
+        giants, giant_count = scratch.stage_measured(giants, "giants", F.count("*"))
+        if giant_count:
+            offers = _offers_with_giants(members, giants, k, scratch)
+        else:
+            offers = _tallied(_sent_lists(members, members).withColumn("giants", F.lit(0)), k)
+        return stage(_best(offers, k), "partners")
+
+
+def _offers_with_giants(
+    members: DataFrame, giants: DataFrame, k: int, scratch: Scratch
+) -> DataFrame:
+    """The best partners among those that share an ordinary group, and among all others."""
+    in_giants = skew_join(members, giants, "group", "left_semi")
+    sets = in_giants.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("groups"))
+    sets = scratch.stage(sets, "sets")
+    # A kind is named after its lowest item.
+    named = scratch.stage(sets.groupBy("groups").agg(F.min("item").alias("kind")), "kinds")
+    kinds = skew_join(sets, named, "groups").select("item", "kind", F.size("groups").alias("most"))
+    kinds = scratch.stage(kinds, "items")
+    kind_groups = named.select("kind", F.explode("groups").alias("group"))
+
+    ordinary = skew_join(members, giants, "group", "left_anti")
+    tags = kinds.select("item", F.struct("most", "kind").alias("tag"))
+    ordinary = scratch.stage(skew_join(ordinary, tags, "item", "left"), "ordinary")
+    sent = _sent_lists(ordinary, ordinary.withColumnRenamed("tag", "their_tag"))
+    sent = skew_join(sent, _common_giants(ordinary, kind_groups), ["tag", "their_tag"], "left")
+    near = scratch.stage(_tallied(sent.fillna(0, ["giants"]), k), "near")
+
+    # Giants alone give at most their own number, so a better last place cannot be taken by them.
+    last = _best(near, k).where(F.col("position") == k).select(F.col("a").alias("item"), "shared")
+    seekers = kinds.join(last, "item", "left").where(F.zeroifnull("shared") <= F.col("most"))
+    seekers = scratch.stage(seekers.select(F.col("item").alias("a"), "kind"), "seekers")
+    readers = skew_join(kind_groups, seekers.select("kind").distinct(), "kind")
+    readers = readers.withColumnRenamed("kind", "item")
+    stand_ins = top_k_per_group(kinds, ["kind"], ["item"], k + 1)
+    partners = skew_join(kind_groups, stand_ins, "kind").select("group", "item")
+    tallies = _tallied(_sent_lists(readers, partners).withColumn("giants", F.lit(0)), k)
+    totals = tallies.groupBy(F.col("a").alias("kind"), "b").agg(F.sum("tally").alias("giants"))
+    best = top_k_per_group(totals, ["kind"], [F.desc("giants"), "b"], k + 1)
+    return near.union(skew_join(seekers, best, "kind").select("a", "b", F.lit(0), "giants"))
+
+
+def _common_giants(ordinary: DataFrame, kind_groups: DataFrame) -> DataFrame:
+    """The ``giants`` shared by each two kinds that meet in an ordinary group, from the lesser."""
+    present = ordinary.where(F.isnotnull("tag")).select("group", "tag").distinct()
+    met = present.join(present.toDF("group", "their_tag"), "group").drop("group").distinct()
+    lesser, greater = (pick("tag", "their_tag")["kind"] for pick in (F.least, F.greatest))
+    asked = skew_join(met.withColumn("kind", lesser), kind_groups, "kind")
+    common = skew_join(asked.withColumn("kind", greater), kind_groups, ["kind", "group"])
+    return group_count(common, ["tag", "their_tag"], "giants")
+
+
+def _sent_lists(readers: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each of ``readers`` with the items of its group among ``partners``, a slice per row."""
+    slices = with_slices(partners).drop("size", "slices")
+    lists = slices.groupBy(*slices.drop("item").columns)
+    lists = lists.agg(F.collect_list("item").alias("partners"))
+    busy = group_count(readers, ["item"], "groups").where(F.col("groups") > _GROUPS_PER_SALT)
+    salt = F.pmod(F.xxhash64("group"), F.ceil(F.col("groups") / _GROUPS_PER_SALT))
+    salted = skew_join(readers, busy, "item", "left").withColumn("salt", salt)
+    per_slice = skew_join(salted, slices.select("group", "slice").distinct(), "group")
+    return skew_join(per_slice, lists, ["group", "slice"])
+
+
+def _tallied(sent: DataFrame, k: int) -> DataFrame:
+    """Tally each item's lists, a batch at a time. The item itself counts as one of its partners.
+
+    The lists are sorted by item, so a batch has all lists of every item but its first, its last and
+    the salted ones, and keeps only their best ``k + 1``. For the others it passes on partial
+    tallies.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             partners = batch["partners"].flatten()
-            items = pc.unique(pa.concat_arrays([batch["a"], partners])).sort()
+            items = pc.unique(pa.concat_arrays([batch["item"], partners])).sort()
             row = pc.list_parent_indices(batch["partners"]).to_numpy()
-            a = pc.index_in(batch["a"], items).to_numpy().astype(np.int64)[row]
+            a = pc.index_in(batch["item"], items).to_numpy().astype(np.int64)[row]
             codes = a * len(items) + pc.index_in(partners, items).to_numpy()
             codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
             a, b = np.divmod(codes, len(items))
-            giants = batch["giants"].to_numpy()[row[first]]
+            giants = batch["giants"].to_numpy()[row[first]].astype(np.int64)
+            salted = batch["salt"].is_valid().to_numpy(zero_copy_only=False)[row[first]]
 
-            best_first = np.lexsort((-(counts + giants) * (a != b), a))
+            best_first = np.lexsort((-(counts + giants), a))
             place = np.arange(len(a)) - np.searchsorted(a, a)
-            keep = best_first[(place < k) | (a == a[0]) | (a == a[-1])]
+            keep = best_first[(place <= k) | (a == a[0]) | (a == a[-1]) | salted]
             columns = [items.take(a[keep]), items.take(b[keep]), counts[keep], giants[keep]]
             yield pa.record_batch(columns, ["a", "b", "tally", "giants"])
 
-    sliced = with_slices(members)
-    lists = sliced.groupBy("group", "slice", F.col("mask").alias("their_mask")).agg(
-        F.collect_list("item").alias("partners")
-    )
-    readers = sliced.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    sent = skew_join(readers, lists, ["group", "slice"]).orderBy("item", "group", "slice")
-    giants = _common_bits("mask", "their_mask").alias("giants")
-    item_type = members.schema["item"].dataType.simpleString()
-    tallies = sent.select(F.col("item").alias("a"), "partners", giants).mapInArrow(
-        tally, f"a {item_type}, b {item_type}, tally long, giants int"
+    item_type = sent.schema["item"].dataType.simpleString()
+    return (
+        sent.select("item", "salt", "partners", "giants")
+        .repartition(task_count(sent.sparkSession), "item", "salt")
+        .sortWithinPartitions("item")
+        .mapInArrow(tally, f"a {item_type}, b {item_type}, tally long, giants long")
     )
-    return tallies.where(F.col("a") != F.col("b"))
-
 
-def _by_giants_alone(in_giants: DataFrame, k: int) -> DataFrame:
-    """The few partners per item and giant that can reach its top ``k`` without any other group.
 
-    Take two items in the smallest giant that they share: only larger giants can add to their
-    count. So within a giant, items of one ``kind`` (the same larger giants) are interchangeable,
-    and only the lowest ``k + 1`` of a kind can win a tie. The largest giant has one kind, the next
-    at most two, and so on. ``giants`` is exact in that smallest giant and too low in the others.
-    """
-    kind = F.col("mask").bitwiseAND(F.col("bit") * 2 - 1)
-    kinds = in_giants.select("bit", kind.alias("kind"), F.col("item").alias("a"))
-    lowest = top_k_per_group(kinds, ["kind"], ["a"], k + 1).toDF("bit", "their_kind", "b")
-
-    # Salting keeps the kinds of one giant from all meeting in a single task.
-    salts = task_count(in_giants.sparkSession)
-    seekers = kinds.select("bit", "kind", F.pmod(F.hash("kind"), salts).alias("salt")).distinct()
-    offered = skew_join(lowest, seekers.select("bit", "salt").distinct(), "bit")
-    offers = seekers.repartition(salts, "bit", "salt").join(offered, ["bit", "salt"])
-    scored = offers.select("kind", "b", _common_bits("kind", "their_kind").alias("giants"))
-
-    best = top_k_per_group(scored, ["kind"], [F.desc("giants"), "b"], k + 1)
-    chosen = skew_join(kinds, best, "kind").where(F.col("a") != F.col("b"))
-    return chosen.select("a", "b", F.lit(0).alias("tally"), "giants")
-
-
-def _common_bits(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseAND(F.col(other)))
+def _best(offers: DataFrame, k: int) -> DataFrame:
+    pairs = offers.where(F.col("a") != F.col("b")).groupBy("a", "b")
+    totals = pairs.agg((F.sum("tally") + F.max("giants")).alias("shared"))
+    return top_k_per_group(totals, ["a"], [F.desc("shared"), "b"], k, "position")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ordering import with_position
+from grantmill.sources.staging import Scratch, stage
 
-# An item that is in more sets than this is salted, which bounds the matches per joined row.
+# An item under which more sets than this are indexed is salted, which bounds the matches per row.
 _SETS_PER_SALT = 256
 
 
@@ -23,10 +24,14 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     ``min_size`` are ignored. Two similar sets must agree on one of their rarest items, so only
     those propose candidates, and an item that is in every set proposes next to none.
     """
-    ranked = _rarest_first(members.toDF("set", "item")).where(F.col("size") >= min_size)
-    shareable = ranked.where(F.col("frequency") > 1)
-    candidates = _candidates(shareable, threshold)
+    with Scratch(members.sparkSession, "similarity") as scratch:
+        ranked = _rarest_first(members.toDF("set", "item"), scratch)
+        shareable = ranked.where((F.col("size") >= min_size) & (F.col("frequency") > 1))
+        shareable = scratch.stage(shareable.drop("frequency"), "ranked")
+        return stage(_verified(_candidates(shareable, threshold), shareable, threshold), "similar")
 
+
+def _verified(candidates: DataFrame, shareable: DataFrame, threshold: Fraction) -> DataFrame:
     items = shareable.select("set", "item")
     own_items = skew_join(candidates, items.toDF("small", "item"), "small")
     common = skew_join(own_items, items.toDF("large", "item"), ["large", "item"], "left_semi")
@@ -40,32 +45,42 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
 
 
-def _rarest_first(members: DataFrame) -> DataFrame:
+def _rarest_first(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Order each set's items by frequency; ``rest`` counts the items from this one to the last."""
     counted = skew_join(members, group_count(members, ["item"], "frequency"), "item")
-    placed = with_position(counted, ["set", "frequency", "item"], "place")
+    placed = with_position(counted, ["set", "frequency", "item"], "place", scratch.stage)
     extents = placed.groupBy("set").agg(F.count("*").alias("size"), F.max("place").alias("last"))
     rest = (F.col("last") - F.col("place") + 1).alias("rest")
     return skew_join(placed, extents, "set").select("set", "item", "frequency", "size", rest)
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that meet at an item early enough in both sets to reach the threshold from there."""
-    of_both_sizes = threshold / (1 + threshold)
+def _prefixes(ranked: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The items under which a set is indexed as the smaller of a pair, and looks up as the larger.
+
+    A lookup is repeated for each salt of its item, so the salts follow the indexed sets alone.
+    """
     rest, size = F.col("rest"), F.col("size")
-    salts = F.ceil(F.col("frequency") / _SETS_PER_SALT)
-    as_small = ranked.where(_reaches(rest, of_both_sizes, 2 * size)).select(
+    indexed = ranked.where(_reaches(rest, threshold / (1 + threshold), 2 * size))
+    salts = indexed.groupBy("item").agg(F.ceil(F.count("*") / _SETS_PER_SALT).alias("salts"))
+    as_small = skew_join(indexed, salts, "item").select(
         "item",
-        F.pmod(F.xxhash64("set"), salts).alias("salt"),
+        F.pmod(F.xxhash64("set"), "salts").alias("salt"),
         F.struct("size", "set").alias("small"),
         rest.alias("small_rest"),
     )
-    as_large = ranked.where(_reaches(rest, threshold, size)).select(
+    as_large = skew_join(ranked.where(_reaches(rest, threshold, size)), salts, "item").select(
         "item",
-        F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
+        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
         F.struct("size", "set").alias("large"),
         rest.alias("large_rest"),
     )
+    return as_small, as_large
+
+
+def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs that meet at an item early enough in both sets to reach the threshold from there."""
+    as_small, as_large = _prefixes(ranked, threshold)
+    of_both_sizes = threshold / (1 + threshold)
     sizes = F.col("small.size") + F.col("large.size")
     promising = skew_join(as_small, as_large, ["item", "salt"]).where(
         (F.col("small") < F.col("large"))

@@ -119,9 +119,10 @@ def test_shared_groups_do_not_depend_on_slicing(spark, slice_size):
         ([90, 85, 60, 40, 20, 12, 11] + [4] * 40, 10),
         ([6] * 70 + [2] * 10, 3),
     ],
-    ids=["small", "sliced", "one giant", "overlapping giants", "more giants than mask bits"],
+    ids=["small", "sliced", "one giant", "overlapping giants", "seventy giants"],
 )
-def test_top_partners_are_exact(spark, configure, sizes, giant_size):
+def test_top_partners_are_exact(spark, configure, monkeypatch, sizes, giant_size):
+    monkeypatch.setattr("grantmill.operators.partners._GROUPS_PER_SALT", 8)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     groups = random_groups(2, sizes, items=max(100, *sizes))
     for items in list(groups.values())[1::2]:
