@@ -28,7 +28,8 @@ def build_outputs(
     """Write the named outputs from landed tables, computing their shared steps once.
 
     With ``resume``, an output that is complete and was built from these very tables is left
-    untouched. Half-written outputs and those of another release are always replaced.
+    untouched. Half-written outputs and those of another release are always replaced. Further
+    columns that were landed go into ``inventor``, ``patent_cpc3`` and ``patent_cpc4``.
 
     Returns ``output_name``, ``header``, ``row_count`` and ``reused`` for each output.
     """
@@ -36,7 +37,7 @@ def build_outputs(
     if unknown:
         raise ValueError(f"unknown outputs: {', '.join(unknown)}")
     require_complete_landing(spark, tables_dir)
-    release = Release(spark, tables_dir)
+    release = Release(spark, tables_dir, further_columns=True)
     made_from = fingerprint(spark, map(release.path, release))
 
     with Scratch(spark, "build") as scratch:
@@ -61,8 +62,10 @@ def rebuild_release(
     input_dir: str,
     output_dir: str,
     missing_words: Sequence[str] = MISSING_WORDS,
+    further_columns: bool = False,
+    names: Sequence[str] = tuple(OUTPUTS),
 ) -> DataFrame:
-    """Turn the release files in ``input_dir`` into the 32 outputs in ``output_dir``.
+    """Turn the release files in ``input_dir`` into outputs in ``output_dir``, by default all.
 
     All files are landed first, so a faulty release fails before any earlier output is replaced.
     The landed tables are not kept; to keep them, or to be able to resume, call ``land_release``
@@ -70,8 +73,9 @@ def rebuild_release(
     """
     with Scratch(spark, "rebuild") as scratch:
         tables_dir = scratch.new_path("tables")
-        land_release(spark, input_dir, tables_dir, missing_words, required_only=True)
-        return build_outputs(spark, tables_dir, output_dir, resume=False).drop("reused")
+        wanted = {"required_only": True, "further_columns": further_columns}
+        land_release(spark, input_dir, tables_dir, missing_words, **wanted)
+        return build_outputs(spark, tables_dir, output_dir, names, resume=False).drop("reused")
 
 
 def _write_counting(rows: DataFrame, folder: str) -> dict:

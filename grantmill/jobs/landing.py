@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from grantmill.operators.rows import small_frame
 from grantmill.session import run_side_by_side
-from grantmill.sources.archives import read_records
+from grantmill.sources.archives import file_headers, read_records
 from grantmill.sources.files import exists, fingerprint, read_json, write_json
 from grantmill.sources.parquet import write_measured
 from grantmill.sources.receipts import is_made_from, read_receipt, write_receipt
 from grantmill.sources.release import table_path
-from grantmill.sources.schemas import MISSING_WORDS, POSITION, SOURCE_TABLES, SourceTable
+from grantmill.sources.schemas import FURTHER, MISSING_WORDS, POSITION, SOURCE_TABLES, SourceTable
 from grantmill.sources.staging import Scratch
 
 # Lists what each table must be made from for the landing to be complete.
@@ -25,12 +26,14 @@ def land_release(
     tables_dir: str,
     missing_words: Sequence[str] = MISSING_WORDS,
     required_only: bool = False,
+    further_columns: bool = False,
 ) -> DataFrame:
     """Store the 11 archives and two lookups of ``input_dir`` as 13 tables in ``tables_dir``.
 
     A table that is complete and came from the very same file is left alone, so running the job
     again after a stop lands only what is unfinished. Any other earlier table is replaced. With
-    ``required_only``, the columns that only analyses use are left out.
+    ``required_only``, the columns that only analyses use are left out. With ``further_columns``,
+    whatever other named columns the inventor file and the lookups have are kept as text.
 
     Returns ``row_count`` and ``null_count`` for each ``table_name`` and ``column_name``.
     """
@@ -39,8 +42,13 @@ def land_release(
         for name, table in SOURCE_TABLES.items()
     }
     sources = {name: _delivered_file(spark, input_dir, table) for name, table in tables.items()}
+    further = {
+        name: _further_names(spark, table, sources[name]) if further_columns else []
+        for name, table in tables.items()
+    }
+    words = sorted(missing_words)
     made_from = {
-        name: fingerprint(spark, [sources[name]], table.schema.json(), sorted(missing_words))
+        name: fingerprint(spark, [sources[name]], table.schema.json(), words, *further[name])
         for name, table in tables.items()
     }
     manifest = f"{tables_dir}/{_MANIFEST}"
@@ -51,7 +59,7 @@ def land_release(
         target = table_path(tables_dir, name)
         counts = read_receipt(spark, target, made_from[name])
         if counts is None:
-            counts = _land_file(spark, tables[name], sources[name], target, missing_words)
+            counts = _land_file(spark, tables[name], further[name], sources[name], target, words)
             write_receipt(spark, target, made_from[name], counts)
         return [(name, column, counts["rows"], nulls) for column, nulls in counts["nulls"].items()]
 
@@ -84,22 +92,43 @@ def _delivered_file(spark: SparkSession, input_dir: str, table: SourceTable) ->
     raise FileNotFoundError(f"{input_dir} lacks {' or '.join(table.file_names)}")
 
 
+def _member(source: str) -> str | None:
+    file_name = source.rpartition("/")[2]
+    return file_name.removesuffix(".zip") if file_name.endswith(".zip") else None
+
+
+def _further_names(spark: SparkSession, table: SourceTable, source: str) -> list[str]:
+    headers = file_headers(spark, source, _member(source)) if table.open_ended else {}
+    names = dict.fromkeys(name for header in headers.values() for name in header)
+    return [name for name in names if name and name not in table.schema.names]
+
+
 def _land_file(
-    spark: SparkSession, table: SourceTable, source: str, target: str, missing_words: Sequence[str]
+    spark: SparkSession,
+    table: SourceTable,
+    further: Sequence[str],
+    source: str,
+    target: str,
+    missing_words: Sequence[str],
 ) -> dict:
     """Write one table, counting its rows and nulls in the same pass."""
-    file_name = source.rpartition("/")[2]
+    further_fields = [StructField(name, StringType()) for name in further]
     with Scratch(spark, "landing") as scratch:
         records = read_records(
             spark,
             source,
-            table.schema,
-            member=file_name.removesuffix(".zip") if file_name.endswith(".zip") else None,
+            StructType([*table.schema, *further_fields]),
+            member=_member(source),
             position=POSITION if table.numbered else None,
-            optional=table.optional,
+            optional=[*table.optional, *further],
             missing_words=missing_words,
             work_dir=scratch.new_path("blocks"),
         )
+        if further:
+            # The names may hold any character, so the columns are addressed by their places.
+            own, places = table.stored_schema.names, [f"_{n}" for n in range(len(further))]
+            packed = F.struct(*places).cast(StructType(further_fields)).alias(FURTHER)
+            records = records.toDF(*own, *places).select(*own, packed)
         nulls = [F.count_if(F.isnull(column)) for column in table.schema.names]
         _, (rows, *null_counts) = write_measured(records, target, F.array(F.count("*"), *nulls))
     return {"rows": rows, "nulls": dict(zip(table.schema.names, null_counts))}

@@ -6,10 +6,12 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import top_k_per_group
-from grantmill.operators.rows import distinct_known, without_nulls
+from grantmill.operators.rows import distinct_known
 from grantmill.plans.patents import by_patent
+from grantmill.sources.release import further
 
 LIST_LENGTH = 5
 
@@ -43,7 +45,7 @@ def classes_at(assignments: DataFrame, code_column: str) -> DataFrame:
 
 def listed_classes(assignments: DataFrame, lookup: DataFrame, level: Level) -> DataFrame:
     """Each number's classes with their ``class_id``. Classes that the lookup lacks drop out."""
-    ids = lookup.select("class", F.col("id").alias("class_id"))
+    ids = lookup.select("class", F.col("id").alias("class_id"), *further(lookup))
     return skew_join(classes_at(assignments, level.column), ids, "class")
 
 
@@ -54,10 +56,19 @@ def weighted_classes(listed: DataFrame, numbers: DataFrame, weight: Column) -> D
     return listed.where(F.col("class_id").isNotNull()).join(weights, "patent_no")
 
 
+def linked_classes(weighted: DataFrame, links: DataFrame, linked: str) -> DataFrame:
+    """A row per class of a number and value ``linked`` to it, with the ``weight`` of all its links.
+
+    Links are counted first, so a patent with a flood of them still gives few rows.
+    """
+    counted = skew_join(group_count(links, ["patent_no", linked], "links"), weighted, "patent_no")
+    return counted.withColumn("weight", F.col("weight") * F.col("links"))
+
+
 def count_per_class(weighted: DataFrame, links: DataFrame, linked: str) -> DataFrame:
     """Patents per class and ``linked`` value. A patent counts fully in each of its classes."""
-    linked_classes = skew_join(without_nulls(links, linked), weighted, "patent_no")
-    return linked_classes.groupBy("class_id", "class", linked).agg(F.sum("weight").alias("cnts"))
+    per_class = linked_classes(weighted, links, linked).groupBy("class_id", "class", linked)
+    return per_class.agg(F.sum("weight").alias("cnts"))
 
 
 def label_counts(

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
+from grantmill.operators.rows import fill_nulls
 from grantmill.plans import classes, locations, parties, patents
 from grantmill.plans.classes import Level
 from grantmill.plans.locations import COUNTRY
 from grantmill.plans.patents import CITATIONS
+from grantmill.sources.release import further
+from grantmill.sources.schemas import FURTHER
+from grantmill.sources.staging import Store, stage
 
 
 def _shared(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -35,16 +39,12 @@ class Database:
     """The research database of one release.
 
     ``tables`` maps source table names to frames, like ``sources.release.Release``. By default every
-    method returns a lazy plan straight from those tables, which suits a single output. To build
+    method plans its rows straight from those tables, which suits a single output. To build
     many outputs, pass a ``store`` such as ``Scratch.stage``, and shared steps are computed once.
     Methods without a docstring hand the right tables to a function that has one.
     """
 
-    def __init__(
-        self,
-        tables: Mapping[str, DataFrame],
-        store: Callable[[DataFrame, str], DataFrame] | None = None,
-    ):
+    def __init__(self, tables: Mapping[str, DataFrame], store: Store | None = None):
         self._tables = tables
         self._store = store
         self._stored: dict[tuple, DataFrame] = {}
@@ -52,7 +52,8 @@ class Database:
 
     def output(self, name: str) -> DataFrame:
         """One of the ``OUTPUTS``."""
-        return OUTPUTS[name](self)
+        rows = OUTPUTS[name](self)
+        return rows.select(*(f"{FURTHER}.*" if own == FURTHER else own for own in rows.columns))
 
     def records(self) -> DataFrame:
         return patents.utility_records(self._tables["patent"])
@@ -141,7 +142,8 @@ class Database:
         filed = self.filings().select("patent_no").distinct()
         filed_classes = self.listed_classes(level).join(filed, "patent_no")
         rows = skew_join(self.records().select("pid", "patent_no"), filed_classes, "patent_no")
-        return rows.select("pid", F.col("patent_no").alias("patent_number"), "class", "class_id")
+        number = F.col("patent_no").alias("patent_number")
+        return rows.select("pid", number, "class", "class_id", *further(rows))
 
     @_shared
     def class_members(self, level: Level) -> DataFrame:
@@ -160,9 +162,22 @@ class Database:
     def class_patents(self, level: Level) -> DataFrame:
         return self.class_members(level).drop("class", "patent_number")
 
-    def leading_patents(self, level: Level, metric: str) -> DataFrame:
+    def leading_members(self, level: Level, metric: str) -> DataFrame:
         return classes.class_leaders(self.class_members(level), metric, ["pid", "app_date"])
 
+    def leading_patents(self, level: Level, metric: str) -> DataFrame:
+        """The ``leading_members``, planned so that the titles of the others are never shuffled.
+
+        Stored members are cut to their leaders as they are read. Otherwise the ranking runs without
+        titles, and is staged so that Spark knows its size when it joins them on.
+        """
+        leaders = self.leading_members(level, metric)
+        if self._store is not None:
+            return leaders
+        titles = fill_nulls(self.records().select("pid", "title"), 0)
+        titled = skew_join(stage(leaders.drop("title"), "leaders"), titles, "pid")
+        return titled.select(*leaders.columns)
+
     @_shared
     def weighted_classes(self, level: Level) -> DataFrame:
         """Each number's classes, weighted by its number of master rows."""

@@ -6,6 +6,8 @@ text goes to ``sources.staging.results_folder``. To build all outputs with their
 shared, use ``jobs.build``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantmill.plans.database import Database
@@ -32,225 +34,44 @@ def export_output(
     return rows
 
 
-def build_assignee(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Organizations that own patents, with integer keys."""
-    return export_output(spark, tables_dir, "assignee", output_dir)
-
-
-def build_inventor(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """All inventors, with integer keys."""
-    return export_output(spark, tables_dir, "inventor", output_dir)
-
-
-def build_patent_abstract(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The whole abstract of every utility patent."""
-    return export_output(spark, tables_dir, "patent_abstract", output_dir)
-
-
-def build_patent_utility_temp(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Key, number, grant date and title of every utility patent, filed or not."""
-    return export_output(spark, tables_dir, "patent_utility_temp", output_dir)
-
-
-def build_application(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Filing dates for patents of all types, under repaired numbers."""
-    return export_output(spark, tables_dir, "application", output_dir)
-
-
-def build_patn_citation(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Forward citations of every cited number."""
-    return export_output(spark, tables_dir, "patn_citation", output_dir)
-
-
-def build_patent_utility(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The master table: a row per utility patent and application, with forward citations."""
-    return export_output(spark, tables_dir, "patent_utility", output_dir)
-
-
-def build_patent_assignee(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Links between utility patents and organizations, by integer keys."""
-    return export_output(spark, tables_dir, "patent_assignee", output_dir)
-
-
-def build_patent_inventor(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Links between utility patents and inventors, by integer keys."""
-    return export_output(spark, tables_dir, "patent_inventor", output_dir)
-
-
-def build_patent_extra_info(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The printed address of each master patent's first inventor."""
-    return export_output(spark, tables_dir, "patent_extra_info", output_dir)
-
-
-def build_inventor_lastknown_location(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Where each inventor lived at their most recently granted patent."""
-    return export_output(spark, tables_dir, "inventor_lastknown_location", output_dir)
-
-
-def build_patent_cpc(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The distinct subsection and group pairs of each master row."""
-    return export_output(spark, tables_dir, "patent_cpc", output_dir)
-
-
-def build_patent_cpc3(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Each master patent's distinct subsections, with their class ids."""
-    return export_output(spark, tables_dir, "patent_cpc3", output_dir)
-
-
-def build_cpc3_patent_info(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Dates, title and forward citations of the patents in each subsection."""
-    return export_output(spark, tables_dir, "cpc3_patent_info", output_dir)
-
-
-def build_cpc3_patent_info_grant_date_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five newest patents of each subsection."""
-    return export_output(spark, tables_dir, "cpc3_patent_info_grant_date_top5", output_dir)
-
-
-def build_cpc3_patent_info_citation_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five most cited patents of each subsection."""
-    return export_output(spark, tables_dir, "cpc3_patent_info_citation_top5", output_dir)
-
-
-def build_cpc3_assignee_cnts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Patents per subsection and organization."""
-    return export_output(spark, tables_dir, "cpc3_assignee_cnts", output_dir)
-
-
-def build_cpc3_assignee_cnts_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five organizations with the most patents in each subsection."""
-    return export_output(spark, tables_dir, "cpc3_assignee_cnts_top5", output_dir)
-
-
-def build_cpc3_inventor_cnts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Patents per subsection and inventor."""
-    return export_output(spark, tables_dir, "cpc3_inventor_cnts", output_dir)
-
-
-def build_cpc3_inventor_cnts_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five inventors with the most patents in each subsection."""
-    return export_output(spark, tables_dir, "cpc3_inventor_cnts_top5", output_dir)
-
-
-def build_cpc3_country_cnts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Patents per subsection and first-inventor country; an unknown country counts as ``''``."""
-    return export_output(spark, tables_dir, "cpc3_country_cnts", output_dir)
-
-
-def build_cpc3_country_cnts_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five first-inventor countries with the most patents in each subsection."""
-    return export_output(spark, tables_dir, "cpc3_country_cnts_top5", output_dir)
-
-
-def build_patent_cpc4(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Each master patent's distinct groups, with their class ids."""
-    return export_output(spark, tables_dir, "patent_cpc4", output_dir)
-
-
-def build_cpc4_patent_info(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Dates, title and forward citations of the patents in each group."""
-    return export_output(spark, tables_dir, "cpc4_patent_info", output_dir)
-
-
-def build_cpc4_patent_info_grant_date_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five newest patents of each group."""
-    return export_output(spark, tables_dir, "cpc4_patent_info_grant_date_top5", output_dir)
-
-
-def build_cpc4_patent_info_citation_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five most cited patents of each group."""
-    return export_output(spark, tables_dir, "cpc4_patent_info_citation_top5", output_dir)
-
-
-def build_cpc4_assignee_cnts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Patents per group and organization."""
-    return export_output(spark, tables_dir, "cpc4_assignee_cnts", output_dir)
-
-
-def build_cpc4_assignee_cnts_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five organizations with the most patents in each group."""
-    return export_output(spark, tables_dir, "cpc4_assignee_cnts_top5", output_dir)
-
-
-def build_cpc4_inventor_cnts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Patents per group and inventor."""
-    return export_output(spark, tables_dir, "cpc4_inventor_cnts", output_dir)
-
-
-def build_cpc4_inventor_cnts_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five inventors with the most patents in each group."""
-    return export_output(spark, tables_dir, "cpc4_inventor_cnts_top5", output_dir)
-
-
-def build_cpc4_country_cnts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Patents per group and first-inventor country; an unknown country counts as ``''``."""
-    return export_output(spark, tables_dir, "cpc4_country_cnts", output_dir)
-
-
-def build_cpc4_country_cnts_top5(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The five first-inventor countries with the most patents in each group."""
-    return export_output(spark, tables_dir, "cpc4_country_cnts_top5", output_dir)
+def _builder(name: str) -> Callable[..., DataFrame]:
+    def build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+        return export_output(spark, tables_dir, name, output_dir)
+
+    build.__name__ = build.__qualname__ = f"build_{name}"
+    build.__doc__ = f"Write the output ``{name}`` and return its rows."
+    return build
+
+
+build_assignee = _builder("assignee")
+build_inventor = _builder("inventor")
+build_patent_abstract = _builder("patent_abstract")
+build_patent_utility_temp = _builder("patent_utility_temp")
+build_application = _builder("application")
+build_patn_citation = _builder("patn_citation")
+build_patent_utility = _builder("patent_utility")
+build_patent_assignee = _builder("patent_assignee")
+build_patent_inventor = _builder("patent_inventor")
+build_patent_extra_info = _builder("patent_extra_info")
+build_inventor_lastknown_location = _builder("inventor_lastknown_location")
+build_patent_cpc = _builder("patent_cpc")
+build_patent_cpc3 = _builder("patent_cpc3")
+build_cpc3_patent_info = _builder("cpc3_patent_info")
+build_cpc3_patent_info_grant_date_top5 = _builder("cpc3_patent_info_grant_date_top5")
+build_cpc3_patent_info_citation_top5 = _builder("cpc3_patent_info_citation_top5")
+build_cpc3_assignee_cnts = _builder("cpc3_assignee_cnts")
+build_cpc3_assignee_cnts_top5 = _builder("cpc3_assignee_cnts_top5")
+build_cpc3_inventor_cnts = _builder("cpc3_inventor_cnts")
+build_cpc3_inventor_cnts_top5 = _builder("cpc3_inventor_cnts_top5")
+build_cpc3_country_cnts = _builder("cpc3_country_cnts")
+build_cpc3_country_cnts_top5 = _builder("cpc3_country_cnts_top5")
+build_patent_cpc4 = _builder("patent_cpc4")
+build_cpc4_patent_info = _builder("cpc4_patent_info")
+build_cpc4_patent_info_grant_date_top5 = _builder("cpc4_patent_info_grant_date_top5")
+build_cpc4_patent_info_citation_top5 = _builder("cpc4_patent_info_citation_top5")
+build_cpc4_assignee_cnts = _builder("cpc4_assignee_cnts")
+build_cpc4_assignee_cnts_top5 = _builder("cpc4_assignee_cnts_top5")
+build_cpc4_inventor_cnts = _builder("cpc4_inventor_cnts")
+build_cpc4_inventor_cnts_top5 = _builder("cpc4_inventor_cnts_top5")
+build_cpc4_country_cnts = _builder("cpc4_country_cnts")
+build_cpc4_country_cnts_top5 = _builder("cpc4_country_cnts_top5")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantmill.functions.text import non_empty
 from grantmill.operators.joins import skew_join
 from grantmill.plans.patents import by_utility_patent
+from grantmill.sources.release import further
 from grantmill.sources.schemas import POSITION
 
 
@@ -20,9 +21,8 @@ def organizations(assignee: DataFrame) -> DataFrame:
 
 def inventors(inventor: DataFrame) -> DataFrame:
     """All inventors, keyed by their file position."""
-    return inventor.select(
-        F.col("id").alias("inv_str"), "name_first", "name_last", F.col(POSITION).alias("inv_id")
-    )
+    details = ["name_first", "name_last", *further(inventor)]
+    return inventor.select(F.col("id").alias("inv_str"), *details, F.col(POSITION).alias("inv_id"))
 
 
 def owner_links(patent_assignee: DataFrame) -> DataFrame:

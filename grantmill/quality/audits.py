@@ -12,7 +12,7 @@ from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import without_nulls
 from grantmill.plans import facts
-from grantmill.plans.classes import Level
+from grantmill.plans.classes import Level, linked_classes
 from grantmill.plans.database import Database
 from grantmill.plans.locations import COUNTRY
 from grantmill.plans.parties import organizations
@@ -69,7 +69,7 @@ def class_count_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
     countries = database.first_inventor_addresses().select(
         "patent_no", F.col(COUNTRY).alias("country")
     )
-    weighted = skew_join(countries, database.country_weights(Level.SUBSECTION), "patent_no")
+    weighted = linked_classes(database.country_weights(Level.SUBSECTION), countries, "country")
     counts = weighted.groupBy("class_id", "class", "country").agg(
         F.sum("weight").alias("cnts"), F.count_distinct("patent_no").alias("patents")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.sources.files import exists
-from grantmill.sources.schemas import SOURCE_TABLES
+from grantmill.sources.schemas import FURTHER, SOURCE_TABLES
 
 _COMBINED_LOOKUP = "cpc_lookup"
 _LOOKUP_LEVELS = {"cpc3_id": 3, "cpc4_id": 4}
@@ -16,21 +16,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir}/{name}.parquet"
 
 
+def further(table: DataFrame) -> list[str]:
+    """What to select to carry the table's further columns along; nothing if it has none."""
+    return [FURTHER] if FURTHER in table.columns else []
+
+
 class Release(Mapping[str, DataFrame]):
     """The source tables by name, each opened on demand from ``<tables_dir>/<name>.parquet``.
 
-    The two class lookups may also be stored as one table ``cpc_lookup`` with a ``cpc_level``.
+    The two class lookups may also be stored as one table ``cpc_lookup`` with a ``cpc_level``. With
+    ``further_columns``, a table that was landed with further columns has them as ``FURTHER``.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, further_columns: bool = False):
         self._spark = spark
         self._tables_dir = tables_dir
+        self._further_columns = further_columns
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._is_combined(name):
             reader = self._spark.read.schema("id bigint, class string, cpc_level int")
             lookups = reader.parquet(self.path(name))
             return lookups.where(F.col("cpc_level") == _LOOKUP_LEVELS[name]).drop("cpc_level")
+        if self._further_columns and SOURCE_TABLES[name].open_ended:
+            return self._spark.read.parquet(self.path(name))
         return self._spark.read.schema(SOURCE_TABLES[name].stored_schema).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:

@@ -7,6 +7,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 # A record's 0-based position in its source file, from which the integer keys are taken.
 POSITION = "src_row"
 
+# The struct in which a landed table can keep the columns of its file that are not listed here.
+FURTHER = "further"
+
 # Values that stand for "missing" in release files.
 MISSING_WORDS = (
     "",
@@ -42,13 +45,15 @@ class SourceTable:
     """One file of a release.
 
     ``optional`` columns are not needed for the research database and read as null if the file
-    lacks them. A ``numbered`` table is stored with each record's position.
+    lacks them. A ``numbered`` table is stored with each record's position. The further columns of
+    an ``open_ended`` table can be carried into the outputs.
     """
 
     file_names: tuple[str, ...]
     schema: StructType
     optional: tuple[str, ...] = ()
     numbered: bool = False
+    open_ended: bool = False
 
     @property
     def stored_schema(self) -> StructType:
@@ -94,7 +99,7 @@ SOURCE_TABLES = {
     ),
     "patent_assignee": SourceTable(("patent_assignee.tsv.zip",), columns("patent_id assignee_id")),
     "inventor": SourceTable(
-        ("inventor.tsv.zip",), columns("id name_first name_last"), numbered=True
+        ("inventor.tsv.zip",), columns("id name_first name_last"), numbered=True, open_ended=True
     ),
     "patent_inventor": SourceTable(
         ("patent_inventor.tsv.zip",), columns("patent_id inventor_id location_id")
@@ -115,6 +120,6 @@ SOURCE_TABLES = {
         columns("id city state country latitude longitude", doubles="latitude longitude"),
         optional=("latitude", "longitude"),
     ),
-    "cpc3_id": SourceTable(("cpc3_id.tsv",), columns("id class", longs="id")),
-    "cpc4_id": SourceTable(("cpc4_id.tsv",), columns("id class", longs="id")),
+    "cpc3_id": SourceTable(("cpc3_id.tsv",), columns("id class", longs="id"), open_ended=True),
+    "cpc4_id": SourceTable(("cpc4_id.tsv",), columns("id class", longs="id"), open_ended=True),
 }

@@ -24,6 +24,7 @@ from tests.support import (
     rows_of,
     sql_rows,
     sql_table,
+    text_files,
 )
 
 
@@ -54,6 +55,26 @@ def test_a_release_becomes_all_32_outputs(spark, tmp_path):
     assert_built(summary, output_dir, write_tables(tmp_path / "as_read", as_read))
 
 
+def test_further_columns_are_carried_on_request(spark, tmp_path):
+    inventors = [{"a.k.a. `": "007", **row} for row in HAND_MADE["inventor"]]
+    input_dir = write_release_files(tmp_path / "in", {**HAND_MADE, "inventor": inventors})
+    lookup = "".join(f'{row["id"]}\t{row["class"]}\t3.5" disks\n' for row in HAND_MADE["cpc3_id"])
+    (tmp_path / "in/cpc3_id.tsv").write_text(f"id\tclass\ttitle\n{lookup}")
+    names, output_dir = ["inventor", "patent_cpc3", "patent_cpc4"], str(tmp_path / "out")
+    members = "pid,patent_number,class,class_id"
+
+    def headers(**options):
+        summary = rebuild_release(spark, input_dir, output_dir, names=names, **options)
+        return [line.header for line in summary.collect()]
+
+    assert headers() == ["inv_str,name_first,name_last,inv_id", members, members]
+    carried = ["inv_str,name_first,name_last,a.k.a. `,inv_id", f"{members},title", members]
+    assert headers(further_columns=True) == carried
+    for name, place, value in [("inventor", 3, "007"), ("patent_cpc3", 4, '3.5" disks')]:
+        files = text_files(f"{output_dir}/{name}.tsv")
+        assert {record[place] for file in files for record in file[1:]} == {value}
+
+
 def test_a_faulty_release_leaves_earlier_outputs_alone(spark, hand_made_dir, tmp_path):
     output_dir = str(tmp_path / "out")
     build_outputs(spark, hand_made_dir, output_dir, ["assignee"])

@@ -1,22 +1,28 @@
 """Properties of the physical plans that small results cannot show."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from grantmill.operators import similarity
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ordering import with_position
 from grantmill.operators.partners import top_partners
+from grantmill.plans.classes import Level, count_per_class, linked_classes
 from grantmill.plans.database import OUTPUTS, Database
 from grantmill.sources.parquet import write_measured
 from grantmill.sources.release import Release
+from grantmill.sources.staging import Scratch
 from tests.support import assert_same_rows, final_plan, initial_plan, rows_of
 
 
 @pytest.fixture
-def database(spark, sample_dir, as_on_a_cluster, configure):
+def database(spark, sample_dir, as_on_a_cluster, configure, monkeypatch):
+    # Nothing is staged, so that each plan shows all of its steps.
+    monkeypatch.setattr("grantmill.plans.database.stage", lambda rows, label: rows)
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     return Database(Release(spark, sample_dir))
 
@@ -37,6 +43,32 @@ def test_counts_read_neither_citations_nor_titles(database):
     assert "EqualTo(type,utility)" in plan
 
 
+def test_no_title_is_shuffled_for_a_top_five_list(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "30k"})
+    database = Database(Release(spark, sample_dir))
+    ranking = database.leading_members(Level.SUBSECTION, "grant_date").drop("title")
+    assert "title" not in initial_plan(ranking)
+    titling = initial_plan(database.output("cpc3_patent_info_grant_date_top5"))
+    assert "title" in titling and "Exchange hashpartitioning" not in titling
+
+
+def test_a_flood_of_links_meets_each_class_once_per_value(spark):
+    number = F.lit("hot").alias("patent_no")
+    links = spark.range(90_000).select(number, (F.col("id") % 3).alias("country"))
+    weighted = spark.range(50).select(number, "id", "id", F.lit(2))
+    weighted = weighted.toDF("patent_no", "class_id", "class", "weight")
+    assert linked_classes(weighted, links, "country").count() == 3 * 50
+    assert {row[-1] for row in rows_of(count_per_class(weighted, links, "country"))} == {60_000}
+
+
+def test_items_in_every_set_do_not_multiply_the_similarity_join(spark):
+    item = F.when(F.col("id") % 5 < 3, F.col("id") % 5).otherwise(F.col("id")).alias("item")
+    members = spark.range(100_000).select(F.floor(F.col("id") / 5).alias("set"), item)
+    with Scratch(spark, "test") as scratch:
+        sides = similarity._prefixes(similarity._rarest_first(members, scratch), Fraction(3, 5))
+        assert sum(side.count() for side in sides) <= 100_000
+
+
 def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, as_on_a_cluster, configure):
     configure(
         {
@@ -64,6 +96,13 @@ def test_giant_groups_are_not_paired_up(spark):
     assert_same_rows(rows_of(partners), expected)
 
 
+def test_any_number_of_giants_is_handled_alike(spark):
+    # Pairing the members of only the last eight groups would take half a billion rows.
+    members = spark.range(70 * 8000).select(F.col("id") % 70, "id")
+    partners = top_partners(members, 1).where(F.col("a").isin(69, 559_999))
+    assert_same_rows(rows_of(partners), [(69, 139, 1, 1), (559_999, 69, 1, 1)])
+
+
 def test_lost_tasks_change_neither_positions_nor_counts(spark, as_on_a_cluster, tmp_path):
     def fail_first_attempt(batches):
         yield from batches
