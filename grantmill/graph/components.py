@@ -3,6 +3,7 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -20,29 +21,42 @@ def connected_components(
 ) -> DataFrame:
     """Each ``node`` with its ``component``, named by its lowest node, and ``component_size``.
 
-    ``nodes`` has one column and lists every node once; ``edges`` has two and is undirected. In each
-    pass every node merges into the first of itself and its neighbours in a fresh pseudo-random
-    order. That removes a fixed share of the nodes whatever the graph's shape, so even a long chain
-    takes a logarithmic number of passes, each over a smaller graph.
-
-    To save passes, each task first shortens the paths among the edges that it holds, looking at
-    no more than ``batches_at_once`` Arrow batches at a time.
+    ``nodes`` has one column and lists every node once; ``edges`` has two and is undirected.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
-        links, merges = edges.toDF("a", "b"), []
-        while True:
-            stars = _local_stars(links, len(merges), batches_at_once)
-            stars, remaining = scratch.stage_measured(stars, "stars", F.count("*"))
-            if not remaining:
-                break
-            leaders = stars.groupBy("a").agg(F.min(F.struct("rank", "b"))["b"])
-            merges.append(scratch.stage(leaders.toDF("node", "label"), "merge"))
-            links = relabel_ends(stars.select("a", "b"), merges[-1])
-
-        labelled = follow_merges(nodes.toDF("node"), merges)
+        labelled = follow_merges(nodes.toDF("node"), contract(edges, scratch, batches_at_once))
         return stage(name_groups(labelled, "component"), "components")
 
 
+def contract(
+    edges: DataFrame, scratch: Scratch, batches_at_once: int = 100, count: int | None = None
+) -> list[DataFrame]:
+    """The merges, for ``follow_merges``, that leave one label per component.
+
+    In each pass every node merges into the first of itself and its neighbours in a fresh
+    pseudo-random order. That removes a fixed share of the nodes whatever the graph's shape, so even
+    a long chain takes a logarithmic number of passes, each over a smaller graph.
+
+    To save passes, each task first shortens the paths among the edges that it holds, looking at
+    no more than ``batches_at_once`` Arrow batches at a time. Where the ``count`` of the edges is
+    known, as it is after the first pass, each task gets that many.
+    """
+    batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    links, merges = edges.toDF("a", "b"), []
+    while True:
+        proper = links.where(F.col("a") != F.col("b"))
+        simple = proper.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
+        if count and batch_rows > 0:
+            simple = simple.coalesce(math.ceil(count / (batches_at_once * batch_rows)))
+        stars = _local_stars(simple, len(merges), batches_at_once)
+        stars, count = scratch.stage_measured(stars, "stars", F.count("*"))
+        if not count:
+            return merges
+        leaders = stars.groupBy("a").agg(F.min(F.struct("rank", "b"))["b"])
+        merges.append(scratch.stage(leaders.toDF("node", "label"), "merge"))
+        links = relabel_ends(stars.select("a", "b"), merges[-1])
+
+
 def _local_stars(links: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
     """Link each node ``a`` straight to ``b``, the lowest-ranked node that its task can reach."""
 
@@ -64,8 +78,6 @@ def _local_stars(links: DataFrame, seed: int, batches_at_once: int) -> DataFrame
             names = ends.dictionary.take(by_rank)
             yield pa.record_batch({"a": names, "b": names.take(root), "rank": ranks[by_rank][root]})
 
-    proper = links.where(F.col("a") != F.col("b"))
-    simple = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    ranked = simple.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    ranked = links.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     schema = ranked.select("a", "b", F.col("rank_b").alias("rank")).schema
     return ranked.mapInArrow(to_stars, schema)

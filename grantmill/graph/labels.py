@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ordering import with_position
 from grantmill.operators.rows import distinct_known
+from grantmill.sources.staging import Store, stage
 
 
-def node_ids(edges: DataFrame) -> DataFrame:
+def node_ids(edges: DataFrame, store: Store = stage) -> DataFrame:
     """Each ``node`` at either end of an edge, with its 0-based place in node order as ``label``."""
     nodes = distinct_known(edges.toDF("a", "b"), F.explode(F.array("a", "b")).alias("node"))
-    return with_position(nodes, ["node"], "label")
+    return with_position(nodes, ["node"], "label", store)
 
 
 def relabel_ends(links: DataFrame, merge: DataFrame) -> DataFrame:

@@ -23,9 +23,10 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     nodes at the end of that many steps, so in a citation graph it keeps shrinking, and the weights
     follow from the waves' totals alone.
     """
-    ids = node_ids(edges)
-    numbered = relabel_ends(edges.toDF("a", "b"), ids).toDF("label", "target").distinct()
     with Scratch(edges.sparkSession, "pagerank") as scratch:
+        edges = scratch.stage(edges.toDF("a", "b").distinct(), "edges")
+        ids = node_ids(edges, scratch.stage)
+        numbered = relabel_ends(edges, ids).toDF("label", "target")
         degrees = numbered.groupBy("label").agg(F.count("*").alias("degree"))
         links = without_nulls(scratch.stage(skew_join(numbered, degrees, "label"), "links"))
         stored = [ids.select("label", F.lit(1.0).alias("amount"), F.lit(0).alias("pushes"))]

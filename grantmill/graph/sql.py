@@ -73,3 +73,26 @@ SELECT x.inventor_id AS inventor_a, y.inventor_id AS inventor_b, count(*) AS pat
        sum(1 / (x.size - 1)) AS strength
 FROM sized x JOIN sized y ON x.patent_no = y.patent_no AND x.inventor_id < y.inventor_id
 GROUP BY ALL"""
+
+GRAPH_NODES = f"""{FACTS},
+node AS (
+    SELECT * FROM (
+        SELECT 'patent' AS kind, patent_no AS node_key FROM record
+        UNION SELECT 'assignee', asg_str FROM organization
+        UNION SELECT 'inventor', inv_str FROM person
+        UNION SELECT 'cpc' || cpc_level, class FROM cpc_lookup WHERE cpc_level IN (3, 4))
+    WHERE node_key IS NOT NULL),
+link AS (
+    SELECT * FROM (
+        SELECT citing AS source, 'patent' AS kind, cited AS node_key
+        FROM citation WHERE citing <> cited
+        UNION SELECT patent_no, 'assignee', asg_str FROM owner_link
+        UNION SELECT patent_no, 'inventor', inv_str FROM inventor_link
+        UNION SELECT patent_no, 'cpc' || cpc_level, class FROM code)
+    JOIN node USING (kind, node_key) WHERE source IN (SELECT patent_no FROM record))
+SELECT kind, node_key, row_number() OVER (ORDER BY kind, node_key) - 1 AS node_id,
+       (SELECT count(*) FROM link WHERE node.kind = 'patent' AND source = node.node_key)
+           AS out_edges,
+       (SELECT count(*) FROM link WHERE link.kind = node.kind AND link.node_key = node.node_key)
+           AS in_edges
+FROM node"""

@@ -6,27 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
-from grantmill.sources.parquet import write_measured
-from grantmill.sources.staging import Scratch, new_folder
+from grantmill.operators.rows import stack
+from grantmill.sources.buckets import Lookup
+from grantmill.sources.staging import Scratch, stage
+
+# So many levels are folded into one table, which keeps the plans of a deep search small.
+_LEVELS_PER_FOLD = 32
 
 
 def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``starts``, with the fewest edges as ``distance``.
 
     ``starts`` has one column and ``edges`` two, source and target. The search has no depth limit
-    and ends on cycles. Each level is written once, straight into the result's folder. That also
-    tells Spark the level's size, so the edges are not shuffled for a level that it can broadcast.
+    and ends on cycles. The distinct edges are laid out by source once, and each level reads only
+    the buckets of its nodes. Spark knows a level's size, so it shuffles no edges for a small one.
     """
-    spark = edges.sparkSession
-    folder = new_folder(spark, "distances")
-    frontier = starts.toDF("node").distinct()
-    with Scratch(spark, "search") as scratch:
-        links = scratch.stage(edges.toDF("node", "target"), "links")
+    frontier, levels = starts.toDF("node").distinct(), []
+    with Scratch(edges.sparkSession, "search") as scratch:
+        links = Lookup(edges.toDF("node", "target").distinct(), "node", scratch.new_path("links"))
         for distance in count():
             level = frontier.withColumn("distance", F.lit(distance))
-            level, size = write_measured(level, f"{folder}/level-{distance}", F.count("*"))
-            visited = spark.read.schema(level.schema).parquet(folder, recursiveFileLookup=True)
-            if size == 0:
-                return visited
-            reached = skew_join(links, level, "node", "left_semi").select("target").distinct()
-            frontier = reached.toDF("node").join(visited, "node", "left_anti")
+            level, buckets = scratch.stage_measured(level, "level", F.collect_set(links.bucket))
+            levels.append(level)
+            if not buckets:
+                return stage(stack(levels), "distances")
+            if len(levels) == _LEVELS_PER_FOLD:
+                levels = [scratch.stage(stack(levels), "visited")]
+            reached = skew_join(links.within(buckets), level, "node", "left_semi").select("target")
+            frontier = reached.distinct().toDF("node").join(stack(levels), "node", "left_anti")

@@ -5,9 +5,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from grantmill.graph import citations, class_networks, inventors, sql
+from grantmill.graph import citations, class_networks, communities, inventors, sql
 from grantmill.graph.communities import louvain_communities
 from grantmill.graph.components import connected_components
+from grantmill.graph.export import export_graph
 from grantmill.graph.pagerank import pagerank
 from grantmill.graph.spanning import maximum_spanning_forest
 from grantmill.graph.traversal import distances_from
@@ -135,6 +136,28 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert_same_rows(rows_of(found), [(node, node // 20 * 20) for node in nodes])
 
 
+def test_a_level_gets_as_many_sweeps_as_it_needs(spark, monkeypatch):
+    sweeps, sweep = Counter(), communities._Level._sweep
+    monkeypatch.setattr(
+        communities._Level, "_sweep", lambda *given: sweeps.update(given[:1]) or sweep(*given)
+    )
+    draw = random.Random(7)
+    pairs = combinations(range(200), 2)
+    edges = [(a, b) for a, b in pairs if draw.random() < (0.3 if a // 50 == b // 50 else 0.01)]
+    found = louvain_communities(small_frame(spark, edges, "a int, b int"), tolerance=0)
+    assert_same_rows(rows_of(found), [(node, node // 50 * 50, 50) for node in range(200)])
+    assert next(iter(sweeps.values())) > 4 + 3
+
+
+def test_graph_export(spark, agrees_with_sql, hand_made_dir, messy_dir, tmp_path):
+    agrees_with_sql(export_graph, sql.GRAPH_NODES)
+    export_graph(spark, messy_dir, str(tmp_path))
+    nodes = {row[2]: row for row in rows_of(export_graph(spark, hand_made_dir, str(tmp_path)))}
+    edges = rows_of(spark.read.parquet(f"{tmp_path}/edges.parquet"))
+    assert len(edges) == sum(row[3] for row in nodes.values()) > 0
+    assert all((nodes[a][0], nodes[b][0]) == ("patent", kind) for a, b, kind in edges)
+
+
 def test_citation_communities_cover_the_graph_and_are_dense(spark, on_every_release, sample_dir):
     def check(folder):
         edges = sql_rows(FACTS + "SELECT * FROM edge", folder)
