@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantmill.analytics import estimates, mobility, owners, patents, technology
 from grantmill.graph import citations, class_networks, inventors
+from grantmill.graph.export import export_graph
 from grantmill.jobs.build import build_outputs, rebuild_release
 from grantmill.jobs.catalogue import export_newest_first, export_patent_texts
+from grantmill.jobs.history import record_release
 from grantmill.jobs.landing import land_release, require_complete_landing
 from grantmill.jobs.succession import merge_master, write_key_crosswalk
 from grantmill.learning import impact, mentions, portfolios, text
 from grantmill.plans.database import OUTPUTS, Database
+from grantmill.plans.facts import distinct_patents
 from grantmill.quality import audits, checks
 from grantmill.session import get_session
 from grantmill.sources.parquet import write_table
@@ -67,7 +70,11 @@ REPORTS = {
     )
 }
 
-EXPORTS = {"patent_texts": export_patent_texts, "newest_first": export_newest_first}
+EXPORTS = {
+    "patent_texts": export_patent_texts,
+    "newest_first": export_newest_first,
+    "graph": export_graph,
+}
 
 # Each live table with the source table whose arrivals feed it.
 LIVE_TABLES = {
@@ -92,12 +99,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a release's files into the 32 outputs."""
-    _print(rebuild_release(spark, args.input_dir, args.output_dir, args.missing_words))
+    _print(rebuild_release(spark, args.input_dir, args.output_dir, **_reading(args)))
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a release's files as Parquet tables, or finish doing so."""
-    _print(land_release(spark, args.input_dir, args.tables_dir, args.missing_words))
+    _print(land_release(spark, args.input_dir, args.tables_dir, **_reading(args)))
+
+
+def _reading(args: argparse.Namespace) -> dict:
+    return {"missing_words": args.missing_words, "further_columns": args.further_columns}
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +131,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export all patents as tab-separated text, and count the records written."""
+    """Export all patents as tab-separated text or the release as a graph, and count the rows."""
     _print(EXPORTS[args.name](spark, args.tables_dir, args.path).groupBy().count())
 
 
@@ -130,6 +141,12 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(merge_master(master, args.store_dir).groupBy("change").count())
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a landed release to the stored history of every patent."""
+    current = distinct_patents(Release(spark, args.tables_dir)["patent"])
+    _print(record_release(current, args.release, args.store_dir).groupBy("ended_by").count())
+
+
 def _crosswalk(spark: SparkSession, args: argparse.Namespace) -> None:
     """Map an earlier release's patent keys to the current ones."""
     earlier, current = Release(spark, args.earlier_tables_dir), Release(spark, args.tables_dir)
@@ -172,6 +189,11 @@ def _parser() -> argparse.ArgumentParser:
             metavar="WORD",
             help="values to read as null, in place of NA, NULL, None and the like",
         )
+        reader.add_argument(
+            "--further-columns",
+            action="store_true",
+            help="carry any other columns of the inventor file and the lookups into the outputs",
+        )
     build = command(_build, "tables_dir", "output_dir")
     build.add_argument("--only", nargs="+", choices=OUTPUTS, default=OUTPUTS, metavar="OUTPUT")
     build.add_argument("--fresh", action="store_true", help="also redo outputs that are complete")
@@ -180,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_report, "tables_dir", "path", names=list(REPORTS))
     command(_export, "tables_dir", "path", names=list(EXPORTS))
     command(_merge, "tables_dir", "store_dir")
+    command(_history, "tables_dir", "store_dir").add_argument("release", type=int)
     command(_crosswalk, "earlier_tables_dir", "tables_dir", "path")
     follow = command(_follow, "inbox_dir", "tables_dir", "store_dir", names=list(LIVE_TABLES))
     follow.add_argument("--every", help='keep running, with a batch every "5 minutes" or the like')

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from grantmill.functions.numbers import patent_number
 from grantmill.operators.joins import skew_join
-from grantmill.plans.patents import UTILITY_TYPE
+from grantmill.operators.rows import stack
+from grantmill.plans.patents import CITATIONS, UTILITY_TYPE
 from grantmill.sources.keyed_table import KeyedTable
 from grantmill.sources.parquet import write_table
 from grantmill.sources.schemas import POSITION
@@ -20,14 +21,18 @@ def merge_master(master: DataFrame, folder: str) -> DataFrame:
     """Merge a release's master table into the one stored in ``folder``, and return the result.
 
     Only patents that are new or differ are written, so merging a release again alters no row.
-    ``change`` tells how a patent's rows last changed: ``inserted``, ``updated``, or ``unchanged``
-    since the first load. Patents that the release lacks stay. The merge is by ``pid``, so it suits
-    releases that append to the patent file; ``write_key_crosswalk`` shows whether one did.
+    ``change`` tells what the merge that last wrote a patent found: ``inserted`` for a new one,
+    ``updated`` for a new citation count, else ``unchanged``; other corrections are stored all the
+    same. Patents that the release lacks stay.
+
+    The merge is by ``pid``, so it refuses a release in which a stored key has shifted. Load such a
+    release into a new folder, and carry references over with ``write_key_crosswalk``.
     """
     table = KeyedTable(master.sparkSession, folder, _MASTER_SCHEMA, ["pid"])
     if table.exists():
         with Scratch(master.sparkSession, "merge") as scratch:
             incoming = scratch.stage(master, "master")
+            _refuse_shifted_keys(table.read(), incoming)
             table.upsert(skew_join(incoming, _changed_patents(table.read(), incoming), "pid"))
     else:
         table.upsert(master.withColumn("change", F.lit("unchanged")))
@@ -50,6 +55,16 @@ def write_key_crosswalk(earlier_patent: DataFrame, patent: DataFrame, path: str)
     return write_table(both.select("patent_no", "old_pid", "new_pid", change.alias("change")), path)
 
 
+def _refuse_shifted_keys(stored: DataFrame, incoming: DataFrame) -> None:
+    """Raise if a stored pair of key and number is gone while either is still in use."""
+    pairs = incoming.select("pid", "patent_no").distinct()
+    gone = stored.select("pid", "patent_no").distinct().join(pairs, pairs.columns, "left_anti")
+    reused = [skew_join(gone, pairs.select(name).distinct(), name) for name in pairs.columns]
+    shifted = stack(reused).orderBy("pid").first()
+    if shifted:
+        raise ValueError(f"keys have shifted: patent {shifted.patent_no} had pid {shifted.pid}")
+
+
 def _changed_patents(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming pids whose rows, compared as bags, are not the stored ones."""
     columns = incoming.columns
@@ -58,8 +73,13 @@ def _changed_patents(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     copies = both.groupBy(*columns).agg(
         F.count_if("is_stored").alias("before"), F.count_if(~F.col("is_stored")).alias("after")
     )
+    change = (
+        F.when(F.sum("before") == 0, "inserted")
+        .when(F.min(CITATIONS) < F.max(CITATIONS), "updated")
+        .otherwise("unchanged")
+    )
     per_patent = copies.groupBy("pid").agg(
-        F.when(F.sum("before") == 0, "inserted").otherwise("updated").alias("change"),
+        change.alias("change"),
         (F.bool_or(F.col("before") != F.col("after")) & (F.sum("after") > 0)).alias("differs"),
     )
     return per_patent.where("differs").select("pid", "change")

@@ -1,6 +1,7 @@
-"""A Parquet table that takes upserts without being rewritten for each of them."""
+"""A Parquet table that takes upserts at a cost that follows the change, not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,29 +9,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantmill.operators.joins import skew_join
-from grantmill.operators.rows import no_rows, stack
-from grantmill.sources.files import literally, matching, read_json, replacing_writer, write_json
+from grantmill.operators.rows import no_rows
+from grantmill.session import task_count
+from grantmill.sources.buckets import BUCKET, bucket_of, buckets_in, write_buckets
+from grantmill.sources.files import list_data_files, literally, read_json, write_json
 
-_MARKER = "_COMMIT.json"
-
-# Every so many commits hold the whole table. Twice as many folders are used in turn, so storage
-# stays bounded and a reader's files outlast at least that many further commits.
-SNAPSHOT_EVERY = 8
+# A bucket with more parts than this has its newest ones merged.
+MAX_PARTS = 8
 
 
 class _Commit(NamedTuple):
+    """``parts`` lists each bucket's folders, oldest first; ``retired`` those it last gave up."""
+
     number: int
     batch_id: int | None
     schema: str
     key: list[str]
+    parts: list[list[int]]
+    retired: list[list[int]]
 
 
 class KeyedTable:
-    """A snapshot plus the changes since, for one writer at a time.
+    """Rows in buckets by key, each bucket a few parts of different ages, for one writer at a time.
 
-    An upsert writes only the rows of the keys that it replaces, and counts once its marker file
-    is there. A writer that stops before that leaves the table as it was. A key may have several
-    rows, which are replaced together, and must not be null.
+    An upsert adds a part to the buckets of its keys, and counts once its marker file is there. A
+    writer that stops before that leaves the table as it was. A key may have several rows, which are
+    replaced together, and must not be null. Part folders are used in turn, so storage is bounded,
+    and a reader's files outlast the next upsert.
+
+    The first upsert fixes the number of buckets, at the session's number of shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
@@ -38,6 +45,7 @@ class KeyedTable:
         self._folder = folder
         self._schema_text = schema
         self._schema = StructType.fromDDL(schema)
+        self._stored_schema = StructType.fromDDL(f"{schema}, _commit long")
         self._key = list(key)
 
     @classmethod
@@ -49,59 +57,91 @@ class KeyedTable:
         return cls(spark, folder, last.schema, last.key)
 
     def exists(self) -> bool:
-        return _last_commit(self._spark, self._folder) is not None
+        return self._last().number >= 0
+
+    def last_batch(self) -> int | None:
+        return self._last().batch_id
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table already holds this batch of its stream."""
-        last = _last_commit(self._spark, self._folder)
-        return last is not None and last.batch_id is not None and batch_id <= last.batch_id
+        last = self.last_batch()
+        return last is not None and batch_id <= last
 
     def read(self) -> DataFrame:
         """The rows as of the last commit."""
-        last = _last_commit(self._spark, self._folder)
-        if last is None:
-            return no_rows(self._spark, self._schema)
-        first = last.number - last.number % SNAPSHOT_EVERY
-        if first == last.number:
-            return self._rows(first)
-        snapshot, *changes = [
-            self._rows(number).withColumn("_commit", F.lit(number))
-            for number in range(first, last.number + 1)
-        ]
-        newest = stack(changes).groupBy(*self._key).agg(F.max("_commit").alias("_newest"))
-        versions = skew_join(stack([snapshot, *changes]), newest, self._key, "left")
-        current = versions.where(F.col("_commit") == F.coalesce("_newest", F.lit(first)))
-        return current.select(*self._schema.names)
+        return self._newest(dict(enumerate(self._last().parts))).drop("_commit")
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        return skew_join(self.read(), self._keys_of(rows), self._key, "left_semi")
+        """The stored rows whose key occurs in ``rows``. Only the buckets of those keys are read."""
+        parts = self._last().parts
+        keys = rows.to(StructType([self._schema[name] for name in self._key]))
+        buckets = buckets_in(keys, bucket_of(self._key, len(parts)))
+        stored = self._newest({bucket: parts[bucket] for bucket in buckets}).drop("_commit")
+        return skew_join(stored, keys.distinct(), self._key, "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the only rows of their keys; other keys keep theirs."""
-        last = _last_commit(self._spark, self._folder)
-        number = 0 if last is None else last.number + 1
-        if batch_id is None and last is not None:
-            batch_id = last.batch_id
-        commit = _Commit(number, batch_id, self._schema_text, self._key)
-        if last is not None and number % SNAPSHOT_EVERY == 0:
-            untouched = skew_join(self.read(), self._keys_of(rows), self._key, "left_anti")
-            rows = rows.to(self._schema).unionByName(untouched)
-        slot = self._slot(number)
-        replacing_writer(rows.to(self._schema), slot).parquet(slot)
-        write_json(self._spark, f"{slot}/{_MARKER}", commit._asdict())
-
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._key).distinct()
-
-    def _slot(self, number: int) -> str:
-        return f"{self._folder}/slot-{number % (2 * SNAPSHOT_EVERY):02d}"
-
-    def _rows(self, number: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(literally(self._slot(number)))
+        """Make ``rows``, which are computed once, the only rows of their keys."""
+        last = self._last()
+        number, parts, retired = last.number + 1, list(last.parts), list(last.retired)
+
+        def write(stamped: DataFrame) -> dict[int, int]:
+            taken = zip(parts, last.retired)
+            free = [next(n for n in count() if n not in [*a, *b]) for a, b in taken]
+            placed = stamped.withColumn(BUCKET, bucket_of(self._key, len(parts)))
+            placed = placed.withColumn("_part", F.get(F.lit(free), F.col(BUCKET)))
+            return {bucket: free[bucket] for bucket in write_buckets(placed, self._folder, "_part")}
+
+        stamped = rows.withColumn("_commit", F.lit(number)).to(self._stored_schema)
+        for bucket, part in write(stamped).items():
+            parts[bucket] = [*parts[bucket], part]
+        full = {b: self._to_merge(b, own) for b, own in enumerate(parts) if len(own) > MAX_PARTS}
+        if full:
+            for bucket, part in write(self._newest(full)).items():
+                parts[bucket] = [*parts[bucket][: -len(full[bucket])], part]
+                retired[bucket] = full[bucket]
+
+        batch_id = last.batch_id if batch_id is None else batch_id
+        commit = last._replace(number=number, batch_id=batch_id, parts=parts, retired=retired)
+        write_json(self._spark, _marker(self._folder, number), commit._asdict())
+
+    def _last(self) -> _Commit:
+        empty = [[]] * task_count(self._spark)
+        before_any = _Commit(-1, None, self._schema_text, self._key, empty, empty)
+        return _last_commit(self._spark, self._folder) or before_any
+
+    def _to_merge(self, bucket: int, parts: list[int]) -> list[int]:
+        """The newest parts, back to one that is over four times as large as they are together."""
+        listings = (list_data_files(self._spark, self._path(bucket, part)) for part in parts)
+        sizes = [sum(file.size for file in files) for files in listings]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= 4 * sum(sizes[first:]):
+            first -= 1
+        return parts[first:]
+
+    def _newest(self, parts: Mapping[int, list[int]]) -> DataFrame:
+        """Each key's rows from the latest commit among these parts of these buckets."""
+        oldest = self._rows((bucket, own[:1]) for bucket, own in parts.items())
+        changes = self._rows((bucket, own[1:]) for bucket, own in parts.items())
+        newest = changes.groupBy(*self._key).agg(F.max("_commit").alias("_newest"))
+        versions = skew_join(oldest.union(changes), newest, self._key, "left")
+        current = versions.where(F.col("_commit") == F.coalesce("_newest", "_commit"))
+        return current.select(*self._stored_schema.names)
+
+    def _rows(self, parts: Iterable[tuple[int, list[int]]]) -> DataFrame:
+        paths = [literally(self._path(bucket, part)) for bucket, own in parts for part in own]
+        if not paths:
+            return no_rows(self._spark, self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+
+    def _path(self, bucket: int, part: int) -> str:
+        return f"{self._folder}/{BUCKET}={bucket}/_part={part}"
+
+
+def _marker(folder: str, number: int) -> str:
+    """Two files are used in turn, so that one that is cut off leaves the commit before it."""
+    return f"{folder}/_COMMIT-{number % 2}.json"
 
 
 def _last_commit(spark: SparkSession, folder: str) -> _Commit | None:
-    paths = matching(spark, f"{literally(folder)}/slot-*/{_MARKER}")
-    markers = [read_json(spark, path) for path in paths]
+    markers = [read_json(spark, _marker(folder, number)) for number in (0, 1)]
     return max((_Commit(**marker) for marker in markers if marker), default=None)

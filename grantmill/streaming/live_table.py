@@ -27,8 +27,8 @@ class LiveTable:
     """A stream and the table that it keeps current, both stored in ``folder``.
 
     ``summarize`` turns a batch into rows of the table, and ``combine`` reduces those together with
-    the stored rows of the same keys. Neither is needed if the stream emits finished rows. Other
-    keys are not rewritten.
+    the stored rows of the same keys. Neither is needed if the stream emits finished rows. Only the
+    buckets of those keys are read or written.
 
     Spark's checkpoint records what was read, and the table records the last batch that it holds.
     After a stop Spark repeats the unfinished batch, which is applied only if the table lacks it.
@@ -63,15 +63,21 @@ class LiveTable:
         return self.table.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Every branch runs the batch exactly once, which Spark's state needs even on a repeat.
+        if self.table.has_batch(batch_id):
+            batch.write.format("noop").mode("overwrite").save()
+        elif self._summarize or self._combine:
+            self._merge(batch, batch_id)
+        else:
+            self.table.upsert(batch, batch_id)
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = self._stream.sparkSession
         with Scratch(spark, "batch") as scratch:
-            # Writing the batch runs it exactly once, which Spark's state needs even on a repeat.
-            # Reading it back in the main session gives the joins adaptive execution, which
+            # Reading the batch back in the main session gives the joins adaptive execution, which
             # streams turn off.
             path = scratch.new_path("rows")
             batch.write.parquet(path)
-            if self.table.has_batch(batch_id):
-                return
             rows = spark.read.schema(batch.schema).parquet(path)
             if self._summarize:
                 rows = scratch.stage(self._summarize(rows), "summary")

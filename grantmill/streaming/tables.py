@@ -2,7 +2,8 @@
 
 Each function takes the source ``tables`` by name, one of which is a stream, and a ``folder`` for
 the stored rows and the stream's checkpoint. Using the same folder again resumes. The other tables
-are static: what the stream needs of them is prepared once, not for each batch.
+are static. What the stream needs of them is prepared once and laid out by key, so that a batch
+reads only the buckets of its own keys.
 """
 
 from collections.abc import Mapping
@@ -15,8 +16,9 @@ from grantmill.plans import classes, locations, patents
 from grantmill.plans.classes import Level
 from grantmill.plans.database import Database
 from grantmill.plans.patents import CITATIONS
-from grantmill.sources.staging import stage
-from grantmill.streaming.live_table import LiveTable
+from grantmill.sources.buckets import Lookup
+from grantmill.sources.staging import new_folder
+from grantmill.streaming.live_table import LiveTable, Step
 
 _LIST_ENTRY = "class_id long, position int, class string, pid long, patent_number string"
 
@@ -35,13 +37,15 @@ def live_newest_patents(
 ) -> LiveTable:
     """The five newest patents of each class, from a stream of ``patent`` with late grants in it."""
     database = Database(tables)
-    listed = stage(database.listed_classes(level), "classes")
+    filings = _prepared(database.filings(), "patent_no")
+    listed = _prepared(database.listed_classes(level), "patent_no")
 
     def lists(entries: DataFrame) -> DataFrame:
         return classes.class_leaders(entries, "grant_date", ["pid", "app_date"], "position")
 
     def summarize(records: DataFrame) -> DataFrame:
-        entries = skew_join(patents.filed_records(records, database.filings()), listed, "patent_no")
+        filed = patents.filed_records(records, filings(records))
+        entries = skew_join(filed, listed(records), "patent_no")
         return lists(entries.withColumnRenamed("patent_no", "patent_number"))
 
     records = database.records().select("pid", "patent_no", "grant_date")
@@ -60,13 +64,13 @@ def live_most_cited_patents(
     database = Database(tables)
     members = skew_join(database.filed_records(), database.listed_classes(level), "patent_no")
     members = members.select("class_id", "class", "pid", F.col("patent_no").alias("patent_number"))
-    members = stage(members, "members")
+    members_around = _prepared(members, "patent_number")
 
     def lists(entries: DataFrame) -> DataFrame:
         return classes.class_leaders(entries, CITATIONS, ["pid"], "position")
 
     def summarize(totals: DataFrame) -> DataFrame:
-        return lists(skew_join(members, totals, "patent_number"))
+        return lists(skew_join(members_around(totals), totals, "patent_number"))
 
     def combine(two_lists: DataFrame) -> DataFrame:
         newest_count = F.max(CITATIONS).over(Window.partitionBy("class_id", "pid"))
@@ -86,13 +90,13 @@ def live_owner_counts(
 ) -> LiveTable:
     """Patents per class and organization, added up from a stream of ``patent_assignee``."""
     database = Database(tables)
-    weighted = stage(database.weighted_classes(level), "classes")
+    weighted = _prepared(database.weighted_classes(level), "patent_no")
+    organizations = _prepared(database.organizations(), "asg_str")
     key = ["class_id", "class", "asg_id"]
 
     def summarize(links: DataFrame) -> DataFrame:
-        counts = classes.count_per_class(weighted, links, "asg_str")
-        labels = ["asg_id", "assignee"]
-        return classes.label_counts(counts, database.organizations(), "asg_str", labels)
+        counts = classes.count_per_class(weighted(links), links, "asg_str")
+        return classes.label_counts(counts, organizations(links), "asg_str", ["asg_id", "assignee"])
 
     def combine(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*key, "assignee").agg(F.sum("cnts").alias("cnts"))
@@ -107,11 +111,16 @@ def live_inventor_locations(tables: Mapping[str, DataFrame], folder: str) -> Liv
     A late link to an older patent changes nothing.
     """
     database = Database(tables)
-    grants = stage(database.newest_grants(), "grants")
+    grants = _prepared(database.newest_grants(), "patent_no")
 
     def summarize(links: DataFrame) -> DataFrame:
-        return locations.latest_sightings(locations.sightings(links, grants))
+        return locations.latest_sightings(locations.sightings(links, grants(links)))
 
     links = database.inventor_links()
     schema = "inv_str string, pid long, grant_date string, location_id string"
     return LiveTable(links, folder, schema, ["inv_str"], summarize, locations.latest_sightings)
+
+
+def _prepared(static: DataFrame, key: str) -> Step:
+    """Store a static table, and return what gives the part of it that a batch can match."""
+    return Lookup(static, key, new_folder(static.sparkSession, "static")).around

@@ -26,8 +26,9 @@ def test_from_archives_to_outputs_and_reports(spark, tmp_path, capsys):
 def test_carrying_data_between_releases(spark, hand_made_dir, tmp_path, capsys):
     main(["merge", hand_made_dir, f"{tmp_path}/master"])
     main(["crosswalk", hand_made_dir, hand_made_dir, f"{tmp_path}/crosswalk"])
+    main(["history", hand_made_dir, f"{tmp_path}/history", "1"])
     printed = capsys.readouterr().out.replace(" ", "")
-    assert "|unchanged|4|" in printed and "|same|4|" in printed
+    assert "|unchanged|4|" in printed and "|same|4|" in printed and "|NULL|4|" in printed
 
 
 def test_exporting_the_catalogue(spark, hand_made_dir, tmp_path, capsys):

@@ -4,12 +4,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from grantmill.jobs.history import as_of, record_release
 from grantmill.jobs.succession import merge_master, write_key_crosswalk
 from grantmill.operators.rows import small_frame
 from grantmill.sources import keyed_table
+from grantmill.sources.buckets import Lookup
 from grantmill.sources.keyed_table import KeyedTable
 from grantmill.sources.staging import Scratch, run_folder, stage
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, file_stamps, rows_of
 
 SCHEMA = "key string, value long"
 MASTER = """pid long, patent_no string, grant_date string, title string, app_date string,
@@ -18,22 +20,42 @@ MASTER = """pid long, patent_no string, grant_date string, title string, app_dat
 
 @pytest.fixture
 def table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 2)
     return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
 
 
 def test_upserts_replace_whole_keys_in_bounded_space(spark, table, tmp_path):
     assert not table.exists() and table.read().count() == 0
     expected = {}
-    for step in range(8):
+    for step in range(10):
         changes = {f"new{step}": [step], "busy": [step] * (step % 3 + 1), f"k{step % 2}": [step]}
         rows = [(key, value) for key, values in changes.items() for value in values]
         table.upsert(small_frame(spark, rows, SCHEMA), batch_id=step)
         expected |= changes
         stored = [(key, value) for key, values in expected.items() for value in values]
         assert_same_rows(rows_of(table.read()), stored)
-    assert table.has_batch(7) and not table.has_batch(8)
-    assert len(list(tmp_path.iterdir())) == 6
+    assert table.has_batch(9) and not table.has_batch(10)
+    assert max(len(list(bucket.iterdir())) for bucket in tmp_path.glob("*=*")) <= 7
+
+
+def test_one_key_batches_neither_read_nor_rewrite_the_table(spark, table, tmp_path):
+    table.upsert(spark.range(200_000).select(F.col("id").cast("string"), "id").toDF("key", "value"))
+    loaded = {path: at for path, at in file_stamps(tmp_path).items() if path.suffix == ".parquet"}
+    for step in range(5):
+        batch = small_frame(spark, [("7", -step)], SCHEMA)
+        table.upsert(batch)
+        stored = table.read_keys_of(batch)
+        assert rows_of(stored) == [("7", -step)]
+        assert len({file.split("/")[-3] for file in stored.inputFiles()}) == 1
+    assert len(loaded) >= 8 and loaded.items() <= file_stamps(tmp_path).items()
+    assert table.read().count() == 200_000
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    lookup = Lookup(spark.range(8000), "id", str(tmp_path / "lookup"))
+    found = rows_of(lookup.around(spark.range(5, 6)))
+    assert (5,) in found and len(found) < 1500
+    assert rows_of(lookup.around(spark.range(0))) == []
 
 
 def test_a_stopped_upsert_changes_nothing(spark, table, monkeypatch):
@@ -61,7 +83,7 @@ def test_merging_a_release_into_the_master_table(spark, tmp_path):
 
     earlier = [row(1), row(1), row(2), row(3), row(4), row(5)]
     current = [row(1), row(1), row(2, citations=7), row(3, title="fixed"), row(4), row(4), row(6)]
-    changes = {1: "unchanged", 2: "updated", 3: "updated", 4: "updated", 6: "inserted"}
+    changes = {1: "unchanged", 2: "updated", 3: "unchanged", 4: "unchanged", 6: "inserted"}
     expected = [(*values, changes[values[0]]) for values in current] + [(*row(5), "unchanged")]
 
     merge_master(small_frame(spark, earlier, MASTER), str(tmp_path))
@@ -70,6 +92,49 @@ def test_merging_a_release_into_the_master_table(spark, tmp_path):
         assert_same_rows(rows_of(merged), expected)
 
 
+@pytest.mark.parametrize("keys", [{0: "100", 2: "200"}, {0: "100", 1: "150"}])
+def test_a_release_with_shifted_keys_is_not_merged(spark, tmp_path, keys):
+    def master(numbers):
+        return small_frame(spark, [(*pair, "0", "t", "0", 0) for pair in numbers.items()], MASTER)
+
+    merge_master(master({0: "100", 1: "200"}), str(tmp_path))
+    before = file_stamps(tmp_path)
+    with pytest.raises(ValueError, match="patent 200 had pid 1"):
+        merge_master(master(keys), str(tmp_path))
+    assert file_stamps(tmp_path) == before
+
+
+def test_history_keeps_corrections_withdrawals_and_returns(spark, tmp_path):
+    releases = {
+        1: [("a", "2001", "same"), ("b", "2001", None), ("c", None, None)],
+        2: [("a", "2001", "same"), ("b", "2001", "fixed")],
+        5: [("a", "2001", "same"), ("b", "2001", None), ("c", None, None), ("d", "2005", "new")],
+    }
+
+    def record(release):
+        schema = "patent_no string, grant_date string, title string"
+        return record_release(small_frame(spark, releases[release], schema), release, str(tmp_path))
+
+    for release in releases:
+        record(release)
+    before, history = file_stamps(tmp_path), record(5)
+    assert file_stamps(tmp_path) == before
+    expected = [
+        ("a", 1, None, "2001", "same", None),
+        ("b", 1, 2, "2001", None, "corrected"),
+        ("b", 2, 5, "2001", "fixed", "corrected"),
+        ("b", 5, None, "2001", None, None),
+        ("c", 1, 2, None, None, "withdrawn"),
+        ("c", 5, None, None, None, None),
+        ("d", 5, None, "2005", "new", None),
+    ]
+    assert_same_rows(rows_of(history), expected)
+    for release, patents in releases.items():
+        assert_same_rows(rows_of(as_of(history, release)), patents)
+    with pytest.raises(ValueError, match="already at release 5"):
+        record(2)
+
+
 def test_key_crosswalk(spark, tmp_path):
     def patents(*numbers):
         rows = [(i, n, "design" if n == "D1" else "utility") for i, n in enumerate(numbers)]
