@@ -35,8 +35,8 @@ def free_of(column: str, patterns: Sequence[str] = NON_UTILITY_PATTERNS) -> Colu
 
 
 def as_count(column: str) -> Column:
-    """A count as a whole number, with 0 where it is missing, as after an outer join."""
-    return F.coalesce(F.col(column).cast("long"), F.lit(0))
+    """A count as a whole number, with 0 where it is null, as after an outer join, or NaN."""
+    return F.zeroifnull(F.when(~F.isnan(column), F.col(column).cast("long")))
 
 
 def millionths(weight: Column) -> Column:

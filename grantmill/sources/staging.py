@@ -8,6 +8,7 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +23,16 @@ _RUN = uuid.uuid4().hex
 
 
 def run_folder(spark: SparkSession) -> str:
-    """This process's own, randomly named part of the shared folder."""
+    """This process's own, randomly named part of the shared folder.
+
+    A local session that names none gets a temporary one, which goes when the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="grantmill-"))
-        root = context.getCheckpointDir()
+        root = f"file:{_temporary_folder().name}"
     return f"{root.rstrip('/')}/grantmill-{context.applicationId}-{_RUN}"
 
 
@@ -87,5 +90,10 @@ class Scratch:
         return write_measured(rows, self.new_path(label), total)
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="grantmill-", ignore_cleanup_errors=True)
+
+
 def _unique(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"

@@ -8,12 +8,13 @@ from tests.support import assert_matches_sql
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         {
             # A second attempt per task lets tests check what happens when one is lost.
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             # Test queries end long before the optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": (

@@ -46,6 +46,10 @@ def test_counts_are_whole_and_never_null(check):
     check(as_count("value").cast("string"), {3.0: "3", None: "0"}, "double")
 
 
+def test_a_count_that_is_not_a_number_is_zero(spark):
+    assert spark.sql("SELECT double('NaN') AS value").select(as_count("value")).first()[0] == 0
+
+
 def test_year_needs_four_leading_digits(check):
     years = {"1999-01-00": 1999, "2001": 2001, "0000-00-00": 0, "99-01-01": None, " 199": None}
     check(leading_year("value"), years | {"+199": None, None: None})
