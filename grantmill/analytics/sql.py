@@ -161,3 +161,20 @@ FROM known_code JOIN authored USING (patent_no) GROUP BY ALL"""
 CITATIONS_PER_SUBSECTION = f"""{FACTS}
 SELECT class, list(citations) AS citations
 FROM one_patent JOIN in_subsection USING (patent_no) GROUP BY ALL"""
+
+PATENT_DISRUPTION = f"""{FACTS},
+dated AS (
+    SELECT patent_no, grant_year FROM one_patent
+    WHERE grant_year IS NOT NULL AND NOT regexp_matches(patent_no, '[DPTH]')),
+cites AS (SELECT dated.*, cited FROM dated JOIN edge ON citing = patent_no),
+follower AS (
+    SELECT own.patent_no, bool_or(own.cited = own.patent_no) AS it,
+           bool_or(own.cited <> own.patent_no) AS art
+    FROM (SELECT * FROM cites UNION SELECT *, patent_no FROM dated) AS own
+    JOIN cites AS later
+      ON later.cited = own.cited AND later.grant_year - own.grant_year BETWEEN 1 AND 5
+    GROUP BY own.patent_no, later.patent_no)
+SELECT patent_no, count(*) FILTER (it AND NOT art) AS cite_patent_only,
+       count(*) FILTER (it AND art) AS cite_both, count(*) FILTER (NOT it) AS cite_references_only,
+       (cite_patent_only - cite_both) / nullif(count(it), 0) AS disruption
+FROM dated LEFT JOIN follower USING (patent_no) GROUP BY patent_no"""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantmill.analytics import estimates, mobility, owners, patents, technology
+from grantmill.analytics import disruption, estimates, mobility, owners, patents, technology
 from grantmill.graph import citations, class_networks, inventors
 from grantmill.graph.export import export_graph
 from grantmill.jobs.build import build_outputs, rebuild_release
@@ -43,6 +43,7 @@ REPORTS = {
         patents.citation_impact,
         patents.patent_generality,
         patents.patent_originality,
+        disruption.patent_disruption,
         patents.cocited_patents_top5,
         patents.similar_patents_by_references,
         owners.assignee_portfolio,

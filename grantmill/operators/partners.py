@@ -1,138 +1,93 @@
-"""Each item's most frequent partners, exactly, without a row for every pair within a group."""
+"""Exact answers about each item's partners, the items with which it shares a group.
 
-from collections.abc import Iterator
+Ordinary groups are gone through as lists inside tasks. In groups above ``giant_size``, items that
+are in the same giants are treated once for all, so the work there grows with the square of the
+kinds, not of the items. The results are the same for any ``giant_size``.
+"""
+
+from types import SimpleNamespace
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.operators.cooccurrence import with_slices
-from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
+from grantmill.operators.member_lists import GIANT_SIZE, Giants, fold_lists, send_lists
 from grantmill.operators.ranking import top_k_per_group
-from grantmill.session import task_count
 from grantmill.sources.staging import Scratch, stage
 
-GIANT_SIZE = 2048
-
-# An item that is in more groups than this has its tallies spread over several tasks.
-_GROUPS_PER_SALT = 4096
-
 
 def top_partners(members: DataFrame, k: int, giant_size: int = GIANT_SIZE) -> DataFrame:
     """For each item ``a``, the ``k`` items ``b`` with the most ``shared`` groups, by ``position``.
 
     ``members`` has two columns, the group and the item, and no repeated rows or nulls. Ties go to
-    the lower ``b``. Groups above ``giant_size``, however many, are not gone through item by item:
-    items in the same giants are of one kind, and a few of each kind stand in for the rest. The work
-    in a giant grows with the square of its kinds, not of its items. The result is the same for any
-    ``giant_size``.
+    the lower ``b``.
     """
+
+    def leading(pairs: SimpleNamespace) -> list:
+        """The best tallies of each item, one more because it is among its own partners."""
+        best_first = np.lexsort((-(pairs.count + pairs.value), pairs.a))
+        place = np.arange(len(pairs.a)) - np.searchsorted(pairs.a, pairs.a)
+        keep = best_first[(place <= k) | ~pairs.complete]
+        return [column[keep] for column in (pairs.a, pairs.b, pairs.count, pairs.value)]
+
+    def best(offers: DataFrame, count: int) -> DataFrame:
+        totals = offers.groupBy("a", "b").agg((F.sum("tally") + F.max("giants")).alias("shared"))
+        return top_k_per_group(totals, ["a"], [F.desc("shared"), "b"], count, "position")
+
     with Scratch(members.sparkSession, "partners") as scratch:
-        members = scratch.stage(members.toDF("group", "item"), "members")
-        giants = group_count(members, ["group"], "size").where(F.col("size") > giant_size)
-        giants, giant_count = scratch.stage_measured(giants, "giants", F.count("*"))
-        if giant_count:
-            offers = _offers_with_giants(members, giants, k, scratch)
-        else:
-            offers = _tallied(_sent_lists(members, members).withColumn("giants", F.lit(0)), k)
-        return stage(_best(offers, k), "partners")
-
-
-def _offers_with_giants(
-    members: DataFrame, giants: DataFrame, k: int, scratch: Scratch
-) -> DataFrame:
-    """The best partners among those that share an ordinary group, and among all others."""
-    in_giants = skew_join(members, giants, "group", "left_semi")
-    sets = in_giants.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("groups"))
-    sets = scratch.stage(sets, "sets")
-    # A kind is named after its lowest item.
-    named = scratch.stage(sets.groupBy("groups").agg(F.min("item").alias("kind")), "kinds")
-    kinds = skew_join(sets, named, "groups").select("item", "kind", F.size("groups").alias("most"))
-    kinds = scratch.stage(kinds, "items")
-    kind_groups = named.select("kind", F.explode("groups").alias("group"))
-
-    ordinary = skew_join(members, giants, "group", "left_anti")
-    tags = kinds.select("item", F.struct("most", "kind").alias("tag"))
-    ordinary = scratch.stage(skew_join(ordinary, tags, "item", "left"), "ordinary")
-    sent = _sent_lists(ordinary, ordinary.withColumnRenamed("tag", "their_tag"))
-    sent = skew_join(sent, _common_giants(ordinary, kind_groups), ["tag", "their_tag"], "left")
-    near = scratch.stage(_tallied(sent.fillna(0, ["giants"]), k), "near")
-
-    # Giants alone give at most their own number, so a better last place cannot be taken by them.
-    last = _best(near, k).where(F.col("position") == k).select(F.col("a").alias("item"), "shared")
-    seekers = kinds.join(last, "item", "left").where(F.zeroifnull("shared") <= F.col("most"))
-    seekers = scratch.stage(seekers.select(F.col("item").alias("a"), "kind"), "seekers")
-    readers = skew_join(kind_groups, seekers.select("kind").distinct(), "kind")
-    readers = readers.withColumnRenamed("kind", "item")
-    stand_ins = top_k_per_group(kinds, ["kind"], ["item"], k + 1)
-    partners = skew_join(kind_groups, stand_ins, "kind").select("group", "item")
-    tallies = _tallied(_sent_lists(readers, partners).withColumn("giants", F.lit(0)), k)
-    totals = tallies.groupBy(F.col("a").alias("kind"), "b").agg(F.sum("tally").alias("giants"))
-    best = top_k_per_group(totals, ["kind"], [F.desc("giants"), "b"], k + 1)
-    return near.union(skew_join(seekers, best, "kind").select("a", "b", F.lit(0), "giants"))
-
-
-def _common_giants(ordinary: DataFrame, kind_groups: DataFrame) -> DataFrame:
-    """The ``giants`` shared by each two kinds that meet in an ordinary group, from the lesser."""
-    present = ordinary.where(F.isnotnull("tag")).select("group", "tag").distinct()
-    met = present.join(present.toDF("group", "their_tag"), "group").drop("group").distinct()
-    lesser, greater = (pick("tag", "their_tag")["kind"] for pick in (F.least, F.greatest))
-    asked = skew_join(met.withColumn("kind", lesser), kind_groups, "kind")
-    common = skew_join(asked.withColumn("kind", greater), kind_groups, ["kind", "group"])
-    return group_count(common, ["tag", "their_tag"], "giants")
-
-
-def _sent_lists(readers: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each of ``readers`` with the items of its group among ``partners``, a slice per row."""
-    slices = with_slices(partners).drop("size", "slices")
-    lists = slices.groupBy(*slices.drop("item").columns)
-    lists = lists.agg(F.collect_list("item").alias("partners"))
-    busy = group_count(readers, ["item"], "groups").where(F.col("groups") > _GROUPS_PER_SALT)
-    salt = F.pmod(F.xxhash64("group"), F.ceil(F.col("groups") / _GROUPS_PER_SALT))
-    salted = skew_join(readers, busy, "item", "left").withColumn("salt", salt)
-    per_slice = skew_join(salted, slices.select("group", "slice").distinct(), "group")
-    return skew_join(per_slice, lists, ["group", "slice"])
-
-
-def _tallied(sent: DataFrame, k: int) -> DataFrame:
-    """Tally each item's lists, a batch at a time. The item itself counts as one of its partners.
-
-    The lists are sorted by item, so a batch has all lists of every item but its first, its last and
-    the salted ones, and keeps only their best ``k + 1``. For the others it passes on partial
-    tallies.
+        giants = Giants(scratch.stage(members.toDF("group", "item"), "all"), giant_size, scratch)
+        sent = send_lists(giants.ordinary, giants.ordinary.withColumnRenamed("tag", "their_tag"))
+        near = fold_lists(giants.with_common(sent), "giants", leading, "tally", "giants")
+        near = giants.stage(near.where("a != b"))
+
+        # Giants alone give at most their own number, so they cannot take a better last place.
+        last = best(near, k).where(F.col("position") == k).withColumnRenamed("a", "item")
+        seekers = giants.kinds.join(last, "item", "left").where("zeroifnull(shared) <= most")
+        seekers = giants.stage(seekers.select("item", "kind"))
+        readers = skew_join(giants.kind_groups, seekers.select("kind").distinct(), "kind")
+        stand_ins = top_k_per_group(giants.kinds, ["kind"], ["item"], k + 1)
+        partners = skew_join(giants.kind_groups, stand_ins, "kind").select("group", "item")
+        sent = send_lists(readers.toDF("item", "group"), partners).withColumn("giants", F.lit(0))
+        per_kind = best(fold_lists(sent, "giants", leading, "tally", "giants"), k + 1)
+        far = skew_join(seekers, per_kind.withColumnRenamed("a", "kind"), "kind").where("item != b")
+        return stage(best(near.union(far.select("item", "b", F.lit(0), "shared")), k), "partners")
+
+
+def count_later_partners(members: DataFrame, span: int, giant_size: int = GIANT_SIZE) -> DataFrame:
+    """For each ``item`` that has any, its distinct ``partners`` that are 1 to ``span`` later.
+
+    ``members`` has three columns, the group, the item and the item's time, and no repeated rows or
+    nulls.
     """
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            partners = batch["partners"].flatten()
-            items = pc.unique(pa.concat_arrays([batch["item"], partners])).sort()
-            row = pc.list_parent_indices(batch["partners"]).to_numpy()
-            a = pc.index_in(batch["item"], items).to_numpy().astype(np.int64)[row]
-            codes = a * len(items) + pc.index_in(partners, items).to_numpy()
-            codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
-            a, b = np.divmod(codes, len(items))
-            giants = batch["giants"].to_numpy()[row[first]].astype(np.int64)
-            salted = batch["salt"].is_valid().to_numpy(zero_copy_only=False)[row[first]]
-
-            best_first = np.lexsort((-(counts + giants), a))
-            place = np.arange(len(a)) - np.searchsorted(a, a)
-            keep = best_first[(place <= k) | (a == a[0]) | (a == a[-1]) | salted]
-            columns = [items.take(a[keep]), items.take(b[keep]), counts[keep], giants[keep]]
-            yield pa.record_batch(columns, ["a", "b", "tally", "giants"])
-
-    item_type = sent.schema["item"].dataType.simpleString()
-    return (
-        sent.select("item", "salt", "partners", "giants")
-        .repartition(task_count(sent.sparkSession), "item", "salt")
-        .sortWithinPartitions("item")
-        .mapInArrow(tally, f"a {item_type}, b {item_type}, tally long, giants long")
-    )
-
-
-def _best(offers: DataFrame, k: int) -> DataFrame:
-    pairs = offers.where(F.col("a") != F.col("b")).groupBy("a", "b")
-    totals = pairs.agg((F.sum("tally") + F.max("giants")).alias("shared"))
-    return top_k_per_group(totals, ["a"], [F.desc("shared"), "b"], k, "position")
+    def totals(pairs: SimpleNamespace) -> list:
+        """A complete item's total under its own name, and the single partners of the others."""
+        b = np.where(pairs.complete, pairs.a, pairs.b)
+        first = np.flatnonzero(~pairs.complete | (np.diff(pairs.a, prepend=-1) > 0))
+        return [pairs.a[first], b[first], np.add.reduceat(pairs.value, first)]
+
+    def later(weighted: DataFrame) -> DataFrame:
+        partners = weighted.withColumnsRenamed({"time": "their_time", "tag": "their_tag"})
+        sent = send_lists(weighted.drop("weight"), partners)
+        return sent.where((F.col("their_time") - F.col("time")).between(1, span))
+
+    def summed(sent: DataFrame) -> DataFrame:
+        parts = fold_lists(sent, "weight", totals, "weight").distinct()
+        return parts.groupBy(F.col("a").alias("item")).agg(F.sum("weight").alias("partners"))
+
+    with Scratch(members.sparkSession, "partners") as scratch:
+        members = scratch.stage(members.toDF("group", "item", "time"), "all")
+        giants = Giants(members, giant_size, scratch)
+        sent = giants.with_common(later(giants.ordinary.withColumn("weight", F.lit(1))))
+        near = summed(sent.where(F.col("giants") == 0))
+
+        # One item stands in for all of its kind and time, and weighs as much as they do.
+        timed = giants.stage(giants.kinds.join(members.select("item", "time").distinct(), "item"))
+        stand_ins = timed.groupBy("kind", "time")
+        stand_ins = stand_ins.agg(F.min("item").alias("item"), F.count("*").alias("weight"))
+        stand_ins = giants.stage(stand_ins)
+        per_kind = summed(later(skew_join(stand_ins, giants.kind_groups, "kind").drop("kind")))
+        far = skew_join(timed, per_kind.join(stand_ins, "item").drop("item"), ["kind", "time"])
+        both = near.union(far.select(*near.columns)).groupBy("item")
+        return stage(both.agg(F.sum("partners").alias("partners")), "partners")

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from grantmill.analytics import estimates, mobility, owners, patents, sql, technology
+from grantmill.analytics import disruption, estimates, mobility, owners, patents, sql, technology
 from grantmill.plans.sql import PATN_CITATION
 from tests.support import assert_matches_sql, rows_of, sql_rows
 
@@ -17,6 +17,7 @@ STATED_IN_SQL = {
     patents.citation_impact: sql.CITATION_IMPACT,
     patents.patent_generality: sql.PATENT_GENERALITY,
     patents.patent_originality: sql.PATENT_ORIGINALITY,
+    disruption.patent_disruption: sql.PATENT_DISRUPTION,
     patents.cocited_patents_top5: sql.COCITED_PATENTS,
     patents.similar_patents_by_references: sql.SIMILAR_PATENTS,
     owners.assignee_portfolio: sql.ASSIGNEE_PORTFOLIO,

@@ -12,7 +12,7 @@ from grantmill.operators.cooccurrence import count_shared_groups
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import join_keeping_keys, join_with_suffixes, skew_join
 from grantmill.operators.ordering import with_position
-from grantmill.operators.partners import top_partners
+from grantmill.operators.partners import count_later_partners, top_partners
 from grantmill.operators.ranking import latest_per_key, top_k_per_group
 from grantmill.operators.rows import fill_nulls, small_frame
 from grantmill.operators.similarity import similar_sets
@@ -122,7 +122,7 @@ def test_shared_groups_do_not_depend_on_slicing(spark, slice_size):
     ids=["small", "sliced", "one giant", "overlapping giants", "seventy giants"],
 )
 def test_top_partners_are_exact(spark, configure, monkeypatch, sizes, giant_size):
-    monkeypatch.setattr("grantmill.operators.partners._GROUPS_PER_SALT", 8)
+    monkeypatch.setattr("grantmill.operators.member_lists._GROUPS_PER_SALT", 8)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     groups = random_groups(2, sizes, items=max(100, *sizes))
     for items in list(groups.values())[1::2]:
@@ -139,6 +139,19 @@ def test_top_partners_are_exact(spark, configure, monkeypatch, sizes, giant_size
     assert_same_rows(rows_of(top_partners(as_members(spark, groups), 5, giant_size)), expected)
 
 
+@pytest.mark.parametrize("giant_size", [10, 1000])
+def test_later_partners_are_counted_once(spark, configure, monkeypatch, giant_size):
+    monkeypatch.setattr("grantmill.operators.member_lists._GROUPS_PER_SALT", 6)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    groups = random_groups(4, [60, 40, 20, 12, 11] + [6] * 60, items=100)
+    times = {f"i{number}": number % 9 for number in range(100)}
+    pairs = {pair for items in groups.values() for pair in permutations(items, 2)}
+    expected = Counter(a for a, b in pairs if 1 <= times[b] - times[a] <= 3)
+    rows = [(group, item, times[item]) for group, items in groups.items() for item in items]
+    members = small_frame(spark, rows, "group string, item string, time int")
+    assert_same_rows(rows_of(count_later_partners(members, 3, giant_size)), expected.items())
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(3, 5), Fraction(1)])
 def test_similar_sets_misses_no_pair(spark, threshold):
     groups = random_groups(3, [1, 2, 3, 4, 5, 6, 8, 10] * 90, items=12)
