@@ -6,20 +6,22 @@
    Hamming radius. A verbatim copy is therefore always a candidate, an edited one most of the time.
 3. Each candidate, widened to the item's full length, is compared with the item exactly.
 
-The corpus is read once and only the candidates are shuffled.
+All of that happens as the corpus is read. Only the shingles that a candidate really has in common
+with its item are shuffled.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantmill.llm.corpus import KEY, drop_documents, text_or_empty, with_key, workspace
 from grantmill.llm.simhash import WINDOW_SIZES, HammingBlocks, window_fingerprints
 from grantmill.operators.joins import skew_join
-from grantmill.sources.staging import Scratch, stage
+from grantmill.operators.rows import stack
+from grantmill.sources.staging import stage
 
 _LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 
@@ -29,11 +31,12 @@ class LeakSearch:
     """How alike a passage and an item must be, and how candidates are found.
 
     Similarity is the weighted Jaccard index of the two bags of ``shingle_words``-word shingles. A
-    shingle weighs less the more items have it, so a template that many share counts for little.
-    Document windows start ``max_stride`` words apart, or closer if some item is very short.
+    shingle of the item weighs less the more items have it, so a template that many share counts
+    for little; one that the item lacks weighs as much as the rarest. Document windows start
+    ``max_stride`` words apart, or closer if some item is very short.
 
-    The index is broadcast in parts of about ``index_rows_per_pass`` rows of 60 bytes, and the corpus
-    is read once per part.
+    The index is broadcast in parts of about ``index_rows_per_pass`` rows of 60 bytes, and the
+    corpus is read once per part.
     """
 
     min_similarity: float = 0.5
@@ -49,26 +52,33 @@ def find_leaks(
     """A row per document and item that it holds, for the best and then the earliest passage.
 
     The columns are the document's key, ``doc_id``, ``item_id``, ``similarity`` and ``first_word``,
-    counted from 0. Words are runs of letters and digits in lower case. Null and empty texts, and
+    counted from 0. Words are runs of letters and digits in lower case. An item that is longer than
+    the largest window is cut into equal sections, and any of them counts. Null and empty texts, and
     items shorter than a shingle, match nothing. Repeated rows of either table count once, and null
     ids are reported as they are.
     """
     with workspace(docs.sparkSession, "leaks") as scratch:
-        items = benchmark.select("item_id", _word_hashes().alias("words")).distinct()
-        items = items.where(F.size("words") >= search.shingle_words)
-        items, shortest = scratch.stage_measured(
-            items.withColumn("item", F.xxhash64("words")), "items", F.min(F.size("words"))
-        )
-        texts = items.select("item", "words").distinct()
-        stride = max(1, min(search.max_stride, (shortest or 0) // 3))
-        hashed = with_key(docs, "doc_id", _word_hashes().alias("words"))
-        candidates = _candidates(hashed, texts, stride, search, scratch)
+        named = _sections(benchmark).where(F.size("words") >= search.shingle_words)
+        named, lengths = scratch.stage_measured(named, "items", F.collect_set(F.size("words")))
+        stride = max(1, min(search.max_stride, min(lengths, default=0) // 3))
+        fitting = {n: max(size for size in WINDOW_SIZES if size + stride <= n + 1) for n in lengths}
+        sizes = sorted(set(fitting.values())) or WINDOW_SIZES[:1]
+        items = named.select("item", "words").distinct()
+        index = _index(items, fitting, sizes, search.hamming)
+        index, index_rows = scratch.stage_measured(index, "index", F.count("*"))
+        shingles = scratch.stage(_weighted_shingles(items, search.shingle_words), "shingles")
 
-        passages = candidates.select("item", "passage", "words").distinct()
-        scored = _similarities(passages, texts, search.shingle_words, scratch)
-        alike = scored.where(F.col("similarity") >= search.min_similarity)
-        named = skew_join(alike, items.select("item", "item_id"), "item")
-        found = skew_join(candidates, named, ["item", "passage"])
+        hashed = with_key(docs, "doc_id", _word_hashes().alias("words"))
+        windows = window_fingerprints(hashed, sizes, stride)
+        passes, alike = max(1, math.ceil(index_rows / search.index_rows_per_pass)), []
+        for number in range(passes):
+            in_pass = F.pmod("item", F.lit(passes)) == number
+            candidates = _candidates(windows, index.where(in_pass), search.hamming)
+            scored = _similarities(candidates, shingles.where(in_pass), search.shingle_words)
+            scored = scored.where(F.col("similarity") >= search.min_similarity)
+            alike.append(scratch.stage(scored, "alike"))
+
+        found = skew_join(stack(alike), named.select("item", "item_id"), "item")
         best = F.min(F.struct((-F.col("similarity")).alias("negated"), "first_word"))
         leaks = found.groupBy(*KEY, "doc_id", "item_id").agg(
             (-best["negated"]).alias("similarity"), best["first_word"].alias("first_word")
@@ -103,81 +113,88 @@ def _word_hashes() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _candidates(
-    docs: DataFrame, items: DataFrame, stride: int, search: LeakSearch, scratch: Scratch
+def _sections(benchmark: DataFrame) -> DataFrame:
+    """Each ``item_id`` with the ``words`` of its sections, and a hash of them as ``item``."""
+    whole = benchmark.select("item_id", _word_hashes().alias("words")).where(F.size("words") > 0)
+    sections = F.ceil(F.size("words") / WINDOW_SIZES[-1])
+    numbered = whole.withColumn("section", F.explode(F.sequence(F.lit(0), sections - 1)))
+    start, end = (((F.col("section") + n) * F.size("words") / sections).cast("int") for n in (0, 1))
+    cut = numbered.select("item_id", F.slice("words", start + 1, end - start).alias("words"))
+    return cut.distinct().withColumn("item", F.xxhash64("words"))
+
+
+def _index(
+    items: DataFrame, fitting: Mapping[int, int], sizes: Sequence[int], hamming: HammingBlocks
 ) -> DataFrame:
-    """The item-sized passages that have a window within the radius of one of an item's windows."""
-    room = F.size("words") - (stride - 1)
-    fitting = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= room))
-    items = items.withColumn("fitting", fitting)
-    items, sizes = scratch.stage_measured(items, "sized-items", F.collect_set("fitting"))
-    sizes = sizes or WINDOW_SIZES[:1]
-    fingerprint, window = F.col("fingerprint"), F.col("window")
-
-    item_windows = window_fingerprints(items, sizes, stride=1).where(window == F.col("fitting"))
-    index = item_windows.select(
-        F.explode(search.hamming.stored_keys(fingerprint, window)).alias("key"),
-        fingerprint.alias("item_fingerprint"),
+    """The stored keys of all windows of each item that have the size ``fitting`` its length."""
+    by_length = F.lit([fitting.get(length, 0) for length in range(WINDOW_SIZES[-1] + 1)])
+    windows = window_fingerprints(items, sizes, stride=1)
+    return windows.where(F.col("window") == F.get(by_length, F.size("words"))).select(
+        F.explode(hamming.stored_keys(F.col("fingerprint"), F.col("window"))).alias("key"),
+        F.col("fingerprint").alias("item_fingerprint"),
         "item",
         F.col("start").alias("item_start"),
         F.size("words").alias("item_words"),
     )
-    index, index_rows = scratch.stage_measured(index, "index", F.count("*"))
 
-    keys = F.explode(search.hamming.lookup_keys(fingerprint, window))
-    lookups = window_fingerprints(docs, sizes, stride).withColumn("key", keys)
-    close = F.bit_count(fingerprint.bitwiseXOR(F.col("item_fingerprint"))) <= search.hamming.radius
+
+def _candidates(windows: DataFrame, index: DataFrame, hamming: HammingBlocks) -> DataFrame:
+    """The item-sized passages that have a window within the radius of one of an item's windows."""
+    keys = F.explode(hamming.lookup_keys(F.col("fingerprint"), F.col("window")))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    met = windows.withColumn("key", keys).join(F.broadcast(index), "key")
     aligned = F.col("start") - F.col("item_start")
-    first_word = F.greatest(aligned, F.lit(0))
-    passage = F.slice("words", first_word + 1, aligned + F.col("item_words") - first_word)
-
-    passes = max(1, math.ceil(index_rows / search.index_rows_per_pass))
-    found = []
-    for number in range(passes):
-        part = index.where(F.pmod(F.xxhash64("item", "item_start"), F.lit(passes)) == number)
-        near = lookups.join(F.broadcast(part), "key").where(close)
-        cut = near.select(
-            *KEY, "doc_id", "item", first_word.alias("first_word"), passage.alias("words")
-        )
-        found.append(scratch.stage(cut.distinct(), "candidates"))
-    return reduce(DataFrame.union, found).withColumn("passage", F.xxhash64("words"))
+    return met.where(distance <= hamming.radius).select(
+        *KEY,
+        "doc_id",
+        "item",
+        "words",
+        F.greatest(aligned, F.lit(0)).alias("first_word"),
+        F.least(aligned + F.col("item_words"), F.size("words")).alias("end"),
+    )
 
 
-def _similarities(
-    passages: DataFrame, items: DataFrame, shingle_words: int, scratch: Scratch
-) -> DataFrame:
-    """The ``similarity`` of each distinct ``passage`` to the ``item`` that it was found for."""
-    in_items = _shingle_counts(items, ["item"], shingle_words).withColumnRenamed("count", "in_item")
-    in_items = scratch.stage(in_items, "item-shingles")
-    holders = in_items.groupBy("shingle").agg(F.count("*").alias("holders"))
-    # Inverse item frequency. A shingle that no item has weighs as much as the rarest.
-    weight = F.log1p(F.lit(items.count()) / F.coalesce("holders", F.lit(1)))
-    item_weights = (
-        skew_join(in_items, holders, "shingle")
-        .groupBy("item")
-        .agg(F.sum(weight * F.col("in_item")).alias("item_weight"))
+def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Per item and shingle: its count, its inverse item frequency, and the item's total."""
+    whole = items.withColumns({"first_word": F.lit(0), "end": F.size("words")})
+    counts = _with_shingles(whole, shingle_words).groupBy("item", "shingle").count()
+    count = F.lit(items.count())
+    weights = counts.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
+    item_weight = F.sum(F.col("weight") * F.col("count")).over(Window.partitionBy("item"))
+    return skew_join(counts, weights, "shingle").select(
+        "item",
+        "shingle",
+        F.col("count").alias("in_item"),
+        "weight",
+        item_weight.alias("item_weight"),
+        F.log1p(count).alias("top_weight"),
     )
 
-    in_passages = _shingle_counts(passages, ["item", "passage"], shingle_words)
-    compared = skew_join(in_passages, in_items, ["item", "shingle"], "left")
-    sums = (
-        skew_join(compared, holders, "shingle", "left")
-        .groupBy("item", "passage")
-        .agg(
-            F.sum(weight * F.col("count")).alias("passage_weight"),
-            F.sum(weight * F.least("count", F.zeroifnull("in_item"))).alias("shared"),
-        )
+
+def _similarities(candidates: DataFrame, shingles: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``similarity`` of each candidate that shares any shingle with its item."""
+    passage = [*KEY, "doc_id", "item", "first_word", "end", "item_weight", "top_weight"]
+    in_passages = _with_shingles(candidates, shingle_words)
+    common = in_passages.join(F.broadcast(shingles), ["item", "shingle"])
+    counts = common.groupBy(*passage, "shingle", "in_item", "weight").agg(
+        F.count_distinct("place").alias("count")
     )
-    union = F.col("item_weight") + F.col("passage_weight") - F.col("shared")
-    # Rounding hides the order in which the weights were summed.
-    similarity = F.round(F.col("shared") / union, 9)
-    return skew_join(sums, item_weights, "item").select(
-        "item", "passage", similarity.alias("similarity")
+    sums = counts.groupBy(*passage).agg(
+        F.sum("count").alias("known"),
+        F.sum(F.col("weight") * F.col("count")).alias("known_weight"),
+        F.sum(F.col("weight") * F.least("count", "in_item")).alias("shared"),
     )
+    foreign = F.col("end") - F.col("first_word") - (shingle_words - 1) - F.col("known")
+    passage_weight = F.col("known_weight") + foreign * F.col("top_weight")
+    union = F.col("item_weight") + passage_weight - F.col("shared")
+    # Rounding hides the order in which the weights were summed.
+    similarity = F.round(F.col("shared") / union, 9).alias("similarity")
+    return sums.select(*KEY, "doc_id", "item", "first_word", similarity)
 
 
-def _shingle_counts(rows: DataFrame, owner: list[str], shingle_words: int) -> DataFrame:
-    long_enough = rows.where(F.size("words") >= shingle_words)
-    starts = F.explode(F.sequence(F.lit(1), F.size("words") - shingle_words + 1))
-    shingle = F.xxhash64(F.slice("words", F.col("start"), shingle_words))
-    return long_enough.withColumn("start", starts).groupBy(*owner, shingle.alias("shingle")).count()
+def _with_shingles(passages: DataFrame, shingle_words: int) -> DataFrame:
+    """Add ``place`` and ``shingle``, a row per shingle from ``first_word`` up to ``end``."""
+    first, last = F.col("first_word"), F.col("end") - shingle_words
+    placed = passages.where(first <= last).withColumn("place", F.explode(F.sequence(first, last)))
+    words = (F.get("words", F.col("place") + step) for step in range(shingle_words))
+    return placed.withColumn("shingle", F.xxhash64(*words)).drop("words")
