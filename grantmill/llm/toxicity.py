@@ -5,12 +5,13 @@
 3. A match weighs what the labels say about that spelling, so "closer" does not count as "loser".
    A new spelling weighs what other rare spellings of the term's stem turned out to be worth.
 4. Its context window scales the weight down for quotation and up for direct address.
-5. A logistic curve turns a text's total and its length into a probability.
+5. A logistic curve turns a text's total and its density into a probability.
 """
 
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from grantmill.operators.joins import skew_join
 # Common English insults, which count even before any label has confirmed them.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "moron", "stupid")
 
-# The curve before any label: a constant, and the slopes for log(1 + total) and log(1 + words).
-DEFAULT_CURVE = (-3.0, 6.0, -0.2)
+# The curve before any label: a constant, and the slopes for the total and for its density.
+DEFAULT_CURVE = (-3.5, 6.0, 0.0)
 
 # Words that agree in so many first characters pool their evidence, like "idiots" and "idiotic".
 STEM_LENGTHS = (5, 7)
@@ -47,14 +48,12 @@ class ToxicityTraining:
 
     At most ``max_labels`` labels are used, chosen by hash. A word becomes a term if the texts that
     have it are toxic at least ``min_precision`` of the time, and if their labels, or those for its
-    stem, are ``exp(min_support)`` times likelier at their own rate than at the overall one. The
-    ``max_terms`` best are taken. The model remembers the ``max_spellings`` commonest matching
-    words.
+    stem, are ``exp(min_support)`` times likelier at their own rate than at the overall one. No word
+    that qualifies is left out: training fails if there are over ``max_words`` terms or spellings.
     """
 
     max_labels: int = 100_000
-    max_terms: int = 2_000
-    max_spellings: int = 200_000
+    max_words: int = 1_000_000
     min_precision: float = 0.75
     min_support: float = 10.0
 
@@ -76,14 +75,17 @@ class ToxicityModel:
     base_rate: float
     curve: Sequence[float] = DEFAULT_CURVE
 
+    @cached_property
+    def trie(self) -> LexiconTrie:
+        return LexiconTrie(self.terms)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by a ``score`` from 0 to 1 and by counts of the matches behind it.
 
         These are ``n_terms`` and, among them, ``n_misspelled`` and ``n_quoted``. Null and empty
-        texts have no match, and get the low score of the shortest clean text.
+        texts have no match, and score like any other text without one.
         """
-        constant, per_evidence, per_length = self.curve
-        logit = constant + per_evidence * F.log1p("evidence") + per_length * F.log1p("n_words")
+        logit = sum(weight * value for weight, value in zip(self.curve, _curve_inputs()))
         measured = map_texts(rows, self.evidence, _EVIDENCE, _CHUNK_BYTES)
         scored = measured.withColumn("score", F.round(1 / (1 + F.exp(-logit)), 9))
         return scored.drop("evidence", "n_words")
@@ -92,7 +94,7 @@ class ToxicityModel:
         """Sum up each text's matches. Given its own label, a training text is judged without it."""
         wording = Wording.of(texts)
         row, code, vocabulary = wording.tokens
-        term, edits = LexiconTrie(self.terms).nearest(vocabulary)
+        term, edits = self.trie.nearest(vocabulary)
         places = np.flatnonzero((term >= 0)[code])
         text, word = row[places], code[places]
         term, edits = term[word], edits[word]
@@ -142,7 +144,7 @@ def train_toxicity_model(
         counts = scratch.stage(_word_counts(examples), "words")
         firm = _learned_terms(counts, examples, rate, training)
         firm |= {term.lower(): True for term in seed_terms}
-        model = _with_spellings(firm, counts, rate, training.max_spellings)
+        model = _with_spellings(firm, counts, rate, training.max_words)
         return replace(model, curve=_fit_curve(model, examples))
 
 
@@ -194,7 +196,15 @@ def _learned_terms(
     proven = pooled.where(F.col("support") >= training.min_support)
     terms = skew_join(members.where(support(toxic, clean) > 0), proven, "stem").groupBy("word")
     terms = terms.agg(F.max("without_one") >= training.min_support, F.max(toxic).alias("texts"))
-    return dict(terms.orderBy(F.desc("texts"), "word").drop("texts").take(training.max_terms))
+    listed = _collect(terms, training.max_words).sort_by([("texts", "descending")])
+    return dict(zip(listed[0].to_pylist(), listed[1].to_pylist()))
+
+
+def _collect(words: DataFrame, most: int) -> pa.Table:
+    table = words.limit(most + 1).toArrow()
+    if len(table) > most:
+        raise ValueError(f"the model would have over {most} words; raise min_support or max_words")
+    return table.sort_by("word")
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +219,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_spellings(
-    firm: dict[str, bool], counts: DataFrame, rate: float, max_spellings: int
+    firm: dict[str, bool], counts: DataFrame, rate: float, max_words: int
 ) -> ToxicityModel:
     terms = list(firm)
     trie = LexiconTrie(terms)
@@ -220,7 +230,7 @@ def _with_spellings(
             yield batch.append_column("term", term).append_column("edits", edits).filter(term >= 0)
 
     matching = counts.mapInArrow(match, f"{_WORD_COUNTS}, term long, edits long")
-    seen = matching.orderBy(-F.col("toxic") - F.col("clean"), "word").limit(max_spellings).toArrow()
+    seen = _collect(matching, max_words)
     toxic, clean, term, edits = (column.to_numpy() for column in seen.columns[1:])
 
     # Spellings that were seen once stand for those not seen yet (Good and Turing).
@@ -233,6 +243,11 @@ def _with_spellings(
     return ToxicityModel(terms, is_firm, priors, spellings, toxic, clean, rate)
 
 
+def _curve_inputs() -> list[Column]:
+    per_hundred_words = 100 * F.col("evidence") / (F.col("n_words") + 100)
+    return [F.lit(1.0), F.log1p("evidence"), F.log1p(per_hundred_words)]
+
+
 def _fit_curve(model: ToxicityModel, examples: DataFrame) -> list[float]:
     """Logistic regression by damped Newton steps, drawn towards ``DEFAULT_CURVE``."""
 
@@ -242,16 +257,12 @@ def _fit_curve(model: ToxicityModel, examples: DataFrame) -> list[float]:
             yield pa.record_batch({"toxic": labels, **model.evidence(chunk["text"], labels)})
 
     measured = examples.mapInArrow(measure, f"toxic boolean, {_EVIDENCE}")
-    columns = measured.select("toxic", F.lit(1.0), F.log1p("evidence"), F.log1p("n_words"))
+    columns = measured.select("toxic", *_curve_inputs())
     labels, *inputs = (column.to_numpy() for column in columns.toArrow().columns)
     inputs, curve = np.array(inputs), np.array(DEFAULT_CURVE)
-    # The pull is on the level at the mean length, so that the slope cannot stand in for it.
-    pull = np.eye(3)
-    pull[0, 2] = inputs[2].sum() / max(len(labels), 1)
-    pull = pull.T @ pull
     for _ in range(200):
         chance = 1 / (1 + np.exp(-curve @ inputs))
-        slope = inputs @ (chance - labels) + pull @ (curve - DEFAULT_CURVE)
-        step = np.linalg.solve(inputs * chance * (1 - chance) @ inputs.T + pull, slope)
+        slope = inputs @ (chance - labels) + curve - DEFAULT_CURVE
+        step = np.linalg.solve(inputs * chance * (1 - chance) @ inputs.T + np.eye(3), slope)
         curve -= step / max(1, np.abs(step @ inputs).max(initial=0))
     return curve.tolist()

@@ -1,12 +1,13 @@
 import zlib
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantmill.llm import queries
 from grantmill.llm.fuzzy_trie import LexiconTrie, allowed_edits
-from grantmill.llm.toxicity import train_toxicity_model
+from grantmill.llm.toxicity import ToxicityTraining, train_toxicity_model
 from grantmill.operators.rows import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 from tests.support import rows_of
@@ -70,6 +71,8 @@ def test_terms_and_their_innocent_neighbours_are_learned(spark):
     docs = documents(spark, toxic + clean + copies + ODD_ROWS)
     model = train_toxicity_model(docs, labels(spark, marks), seed_terms=())
     assert model.terms == ["snarfle"]
+    with pytest.raises(ValueError, match="over 1 words"):
+        train_toxicity_model(docs, labels(spark, marks), (), ToxicityTraining(max_words=1))
 
     endings = ["Snarfle! snarfle", "snarfl snarfie", "snaffle snaffle", "bystander bystander"]
     texts = [f"{prose('new', 40)} {ending}" for ending in endings]
