@@ -3,12 +3,12 @@ import re
 
 from pyspark.sql import functions as F
 
-from grantmill.llm import queries
+from grantmill.llm import queries, sql
 from grantmill.llm.bloom_cascade import BloomCascade
 from grantmill.llm.url_filter import filter_urls
 from grantmill.operators.rows import small_frame
 from tests.llm.corpora import sample_rows
-from tests.support import assert_same_rows, initial_plan, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, initial_plan, rows_of
 
 PAGES = "page_id long, url string, host string, rule string"
 RULES = "verdict string, host string, path string"
@@ -72,4 +72,5 @@ def test_query_agrees_with_brute_force_and_needs_no_join(spark, sample_dir):
     judged = queries.url_filter(spark, sample_dir)
     pages = sample_rows(sample_dir, "pages", "page_id", "url")
     assert_same_rows(rows_of(judged), [by_brute_force(*page, queries.URL_RULES) for page in pages])
+    assert_matches_sql(judged, sql.URL_VERDICTS, sample_dir)
     assert not re.search("Join|Exchange|Python|Arrow|html", initial_plan(judged))
