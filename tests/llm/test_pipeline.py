@@ -13,7 +13,7 @@ ROWS = [
     (3, ORIGINAL),
     (4, ORIGINAL),
     (5, edited(ORIGINAL, [100])),
-    (6, f"{prose(6, 40)} {ITEM} {prose(-6, 40)}"),
+    (6, f"{prose(6, 40)} {ITEM} {prose(66, 40)}"),
     (7, "buy now " * 100),
     *ODD_ROWS,
 ]
