@@ -6,15 +6,14 @@
    Hamming radius. A verbatim copy is therefore always a candidate, an edited one most of the time.
 3. Each candidate, widened to the item's full length, is compared with the item exactly.
 
-All of that happens as the corpus is read. Only the shingles that a candidate really has in common
-with its item are shuffled.
+All of that happens row by row as the corpus is read. Only the leaks are shuffled.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.llm.corpus import KEY, drop_documents, text_or_empty, with_key, workspace
@@ -30,13 +29,13 @@ _LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 class LeakSearch:
     """How alike a passage and an item must be, and how candidates are found.
 
-    Similarity is the weighted Jaccard index of the two bags of ``shingle_words``-word shingles. A
+    Similarity is the weighted Jaccard index of the two sets of ``shingle_words``-word shingles. A
     shingle of the item weighs less the more items have it, so a template that many share counts
     for little; one that the item lacks weighs as much as the rarest. Document windows start
     ``max_stride`` words apart, or closer if some item is very short.
 
-    The index is broadcast in parts of about ``index_rows_per_pass`` rows of 60 bytes, and the
-    corpus is read once per part.
+    The index is broadcast in parts of about ``index_rows_per_pass`` rows of 60 bytes, together with
+    the shingles of a part's items, and the corpus is read once per part.
     """
 
     min_similarity: float = 0.5
@@ -74,8 +73,7 @@ def find_leaks(
         for number in range(passes):
             in_pass = F.pmod("item", F.lit(passes)) == number
             candidates = _candidates(windows, index.where(in_pass), search.hamming)
-            scored = _similarities(candidates, shingles.where(in_pass), search.shingle_words)
-            scored = scored.where(F.col("similarity") >= search.min_similarity)
+            scored = _alike(candidates, shingles.where(in_pass), search)
             alike.append(scratch.stage(scored, "alike"))
 
         found = skew_join(stack(alike), named.select("item", "item_id"), "item")
@@ -141,60 +139,59 @@ def _index(
 def _candidates(windows: DataFrame, index: DataFrame, hamming: HammingBlocks) -> DataFrame:
     """The item-sized passages that have a window within the radius of one of an item's windows."""
     keys = F.explode(hamming.lookup_keys(F.col("fingerprint"), F.col("window")))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    met = windows.withColumn("key", keys).join(F.broadcast(index), "key")
+    close = hamming.is_first_match(*map(F.col, ("fingerprint", "item_fingerprint", "key")))
+    met = windows.withColumn("key", keys).join(F.broadcast(index), "key").where(close)
     aligned = F.col("start") - F.col("item_start")
-    return met.where(distance <= hamming.radius).select(
-        *KEY,
-        "doc_id",
-        "item",
-        "words",
-        F.greatest(aligned, F.lit(0)).alias("first_word"),
-        F.least(aligned + F.col("item_words"), F.size("words")).alias("end"),
-    )
+    first_word = F.greatest(aligned, F.lit(0))
+    words = F.slice("words", first_word + 1, aligned + F.col("item_words") - first_word)
+    passage = F.struct(*KEY, "doc_id", "item", first_word.alias("first_word"), words.alias("words"))
+    # No later filter can pass a generator, so the comparison stays out of the join's condition.
+    return met.select(F.inline(F.array(passage)))
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Per item and shingle: its count, its inverse item frequency, and the item's total."""
-    whole = items.withColumns({"first_word": F.lit(0), "end": F.size("words")})
-    counts = _with_shingles(whole, shingle_words).groupBy("item", "shingle").count()
+    """Per item, the ``weights`` of its shingles by inverse item frequency, and their total."""
+    held = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle")).distinct()
     count = F.lit(items.count())
-    weights = counts.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
-    item_weight = F.sum(F.col("weight") * F.col("count")).over(Window.partitionBy("item"))
-    return skew_join(counts, weights, "shingle").select(
-        "item",
-        "shingle",
-        F.col("count").alias("in_item"),
-        "weight",
-        item_weight.alias("item_weight"),
+    weights = held.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
+    per_item = skew_join(held, weights, "shingle").groupBy("item")
+    weighted = per_item.agg(
+        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
+        F.sum("weight").alias("item_weight"),
+        F.min("weight").alias("least_weight"),
         F.log1p(count).alias("top_weight"),
     )
+    return weighted.join(items.select("item", _first_words(shingle_words).alias("firsts")), "item")
 
 
-def _similarities(candidates: DataFrame, shingles: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``similarity`` of each candidate that shares any shingle with its item."""
-    passage = [*KEY, "doc_id", "item", "first_word", "end", "item_weight", "top_weight"]
-    in_passages = _with_shingles(candidates, shingle_words)
-    common = in_passages.join(F.broadcast(shingles), ["item", "shingle"])
-    counts = common.groupBy(*passage, "shingle", "in_item", "weight").agg(
-        F.count_distinct("place").alias("count")
-    )
-    sums = counts.groupBy(*passage).agg(
-        F.sum("count").alias("known"),
-        F.sum(F.col("weight") * F.col("count")).alias("known_weight"),
-        F.sum(F.col("weight") * F.least("count", "in_item")).alias("shared"),
-    )
-    foreign = F.col("end") - F.col("first_word") - (shingle_words - 1) - F.col("known")
-    passage_weight = F.col("known_weight") + foreign * F.col("top_weight")
-    union = F.col("item_weight") + passage_weight - F.col("shared")
+def _alike(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The candidates whose ``similarity`` to their item is high enough."""
+
+    def add(sums: Column, shingle: Column) -> Column:
+        weight = F.try_element_at("weights", shingle)
+        foreign = F.when(weight.isNull(), F.col("top_weight")).otherwise(0.0)
+        return F.array(sums[0] + F.zeroifnull(weight), sums[1] + foreign)
+
     # Rounding hides the order in which the weights were summed.
-    similarity = F.round(F.col("shared") / union, 9).alias("similarity")
-    return sums.select(*KEY, "doc_id", "item", "first_word", similarity)
+    similarity = F.aggregate(
+        F.array_distinct(_shingles(search.shingle_words)),
+        F.array(F.lit(0.0), "item_weight"),
+        add,
+        lambda shared_and_union: F.round(shared_and_union[0] / shared_and_union[1], 9),
+    )
+    # Most candidates share only common words. Each word that they lack costs a shingle at least.
+    lost = F.size(F.array_except("firsts", "words")) * F.col("least_weight") / F.col("item_weight")
+    similarity = F.when(lost < 1 - search.min_similarity + 1e-6, similarity).alias("similarity")
+    compared = candidates.join(F.broadcast(items), "item")
+    scored = compared.select(*KEY, "doc_id", "item", "first_word", similarity)
+    return scored.where(F.col("similarity") >= search.min_similarity)
+
+
+def _first_words(shingle_words: int) -> Column:
+    return F.slice("words", 1, F.greatest(F.size("words") - (shingle_words - 1), F.lit(0)))
 
 
-def _with_shingles(passages: DataFrame, shingle_words: int) -> DataFrame:
-    """Add ``place`` and ``shingle``, a row per shingle from ``first_word`` up to ``end``."""
-    first, last = F.col("first_word"), F.col("end") - shingle_words
-    placed = passages.where(first <= last).withColumn("place", F.explode(F.sequence(first, last)))
-    words = (F.get("words", F.col("place") + step) for step in range(shingle_words))
-    return placed.withColumn("shingle", F.xxhash64(*words)).drop("words")
+def _shingles(shingle_words: int) -> Column:
+    """The hashes of the shingles of ``words``."""
+    firsts = _first_words(shingle_words)
+    return F.transform(firsts, lambda _, at: F.xxhash64(F.slice("words", at + 1, shingle_words)))

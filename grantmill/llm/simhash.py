@@ -84,6 +84,15 @@ class HammingBlocks:
         )
         return F.flatten(variants)
 
+    def is_first_match(self, one: Column, other: Column, key: Column) -> Column:
+        """Whether two fingerprints are within the radius, and meet under no key before this one."""
+        difference, first = one.bitwiseXOR(other), F.lit(None)
+        for block, (low, width) in reversed(list(enumerate(self._layout()))):
+            flipped = F.bit_count(F.shiftrightunsigned(difference, low).bitwiseAND(2**width - 1))
+            first = F.when(flipped <= self.radius // self.blocks, block).otherwise(first)
+        own = F.shiftright(key, 64 // self.blocks + 1).bitwiseAND(15)
+        return (F.bit_count(difference) <= self.radius) & (own == first)
+
     def _layout(self) -> list[tuple[int, int]]:
         edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
         return [(low, high - low) for low, high in zip(edges, edges[1:])]

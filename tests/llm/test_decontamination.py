@@ -38,17 +38,18 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark):
 
 
 @pytest.mark.parametrize("hamming", [HammingBlocks(), HammingBlocks(3, 4), HammingBlocks(17, 6)])
-def test_fingerprints_within_the_radius_always_share_a_key(spark, hamming):
+def test_fingerprints_within_the_radius_match_under_exactly_one_key(spark, hamming):
     draw, pairs = random.Random(1), []
     for _ in range(2000):
         one, flips = draw.getrandbits(64), draw.sample(range(64), hamming.radius)
         pairs.append((signed(one), signed(one ^ sum(1 << bit for bit in flips)), True))
         pairs.append((signed(one), signed(one ^ ALL_BITS), False))
-    meet = F.arrays_overlap(
-        hamming.lookup_keys(F.col("a"), F.lit(7)), hamming.stored_keys(F.col("b"), F.lit(7))
-    )
+    a, b = F.col("a"), F.col("b")
+    keys = F.array_intersect(hamming.lookup_keys(a, F.lit(7)), hamming.stored_keys(b, F.lit(7)))
+    matches = F.size(F.filter(keys, lambda key: hamming.is_first_match(a, b, key)))
     frame = small_frame(spark, pairs, "a long, b long, close boolean")
-    assert frame.where(meet != F.col("close")).count() == 0
+    outcomes = rows_of(frame.select("close", F.size(keys) > 0, matches))
+    assert set(outcomes) == {(True, True, 1), (False, False, 0)}
 
 
 def test_items_are_found_wherever_they_start_also_in_several_passes(spark, as_on_a_cluster):
