@@ -5,17 +5,19 @@ and the partial overlaps are summed. Only texts that share a rare shingle, early
 reach the threshold, are compared. See Rong et al., "Fast and scalable distributed set similarity
 joins for big data analytics" (2017).
 
-A large family of near copies has too many links to list. So each text is first compared with the
-most typical text that it could match, which connects most of a family. Then all candidates that
-are not connected yet are compared. No link is missed that would change a group.
+A large family of near copies has too many links to list. So the texts that share a rare shingle
+are first compared only with the most typical of them, which connects most of a family. In the end
+all candidates that are not connected yet are compared. No link is missed that would change a group.
 """
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.graph.components import connected_components
+from grantmill.graph.components import contract
+from grantmill.graph.labels import follow_merges
 from grantmill.llm.corpus import (
     KEY,
     content_address,
@@ -30,12 +32,17 @@ from grantmill.sources.staging import Scratch, stage
 
 # The texts that share a prefix shingle are spread over tasks in parts of about this many.
 _TEXTS_PER_SALT = 1024
+# Further leaders are tried while they help and more meetings per text remain. So many cost less
+# than a pass does.
+_MEETINGS_PER_TEXT = 256
+
+_ENTRY = ["outside", "typicality", "node", "label", "size", "largest_partner"]
 
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
-    """Per row: its key, ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``first``.
+    """Per row: key, ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``first``.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. Documents link if
     their sets of shingles have a Jaccard index of at least ``threshold``; a text with fewer than
@@ -56,11 +63,11 @@ def near_duplicate_groups(
         sets = order_shingles(texts, count, total_bytes, shingle_words, threshold, scratch)
         sets = scratch.stage(sets, "sets")
 
+        labels = follow_merges(sets.select("node"), _merges(sets, count, threshold, scratch))
         described = texts.select("node", "address").join(sets.select("node", "size"), "node")
-        described = described.join(_components(sets, threshold, scratch), "node", "left")
+        described = described.join(labels, "node")
         rows = with_key(docs, "doc_id", content_address().alias("address"))
-        linked = F.array(F.coalesce("component", "node"))
-        group = F.when(F.col("size") > 0, linked).otherwise(F.array(*KEY)).alias("group")
+        group = F.when(F.col("size") > 0, F.array("label")).otherwise(F.array(*KEY)).alias("group")
         members = skew_join(rows, described, "address").select(*KEY, "doc_id", "size", group)
         members = stage(members, "near-duplicates")
 
@@ -84,77 +91,88 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return keep_documents(docs, near_duplicate_groups(docs, **options).where(F.col("first")))
 
 
-def _components(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The ``component`` of each ``node`` that shares enough shingles to have a link."""
+def _merges(sets: DataFrame, count: int, threshold: Fraction, scratch: Scratch) -> list[DataFrame]:
+    """The merges that give the ``count`` texts one ``label`` per component."""
     sets = sets.where(F.size("prefix") > 0)
+
+    def connect(meetings: DataFrame) -> list[DataFrame]:
+        links = _links(_candidates(meetings), sets, threshold)
+        links, found = scratch.stage_measured(links, "links", F.count("*"))
+        return contract(links, scratch, count=found) if found else []
+
+    entries, merges, before = _prefix_entries(sets, threshold), [], math.inf
+    meetings = F.zeroifnull(F.sum(F.when(F.col("outside"), F.col("holders"))))
+    while True:
+        merged = connect(_with_leaders(entries))
+        merges += merged
+        renamed = follow_merges(sets.select("node"), merged).toDF("label", "renamed")
+        entries = skew_join(entries, renamed, "label").withColumn("label", F.col("renamed"))
+        entries, left = scratch.stage_measured(_unsettled(entries), "unsettled", meetings)
+        if left <= _MEETINGS_PER_TEXT * count or left > 0.9 * before:
+            return merges + (connect(_with_all_others(entries)) if left else [])
+        before = left
+
+
+def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per prefix ``shingle``, with the size of the ``largest_partner`` that it can find."""
     entries = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
     # If this is the first shingle that two texts share, they share at most the rest.
     rest = F.col("size") - F.col("unshared") - F.col("place")
     both_sizes = rest * (threshold.numerator + threshold.denominator) / threshold.numerator
-    largest_partner = (F.floor(both_sizes) - F.col("size")).alias("largest_partner")
-    entries = entries.select("shingle", "typicality", "node", "size", largest_partner)
+    alone = {"label": F.col("node"), "outside": F.lit(True)}
+    return entries.withColumns({"largest_partner": F.floor(both_sizes) - F.col("size"), **alone})
 
-    links = scratch.stage(_links(_towards_typical(entries), sets, threshold), "links")
-    components = connected_components(sets.select("node"), links).select("node", "component")
-    unsettled = _across_components(skew_join(entries, components, "node"), scratch)
-    more, found = scratch.stage_measured(_links(unsettled, sets, threshold), "links", F.count("*"))
-    if found:
-        components = connected_components(sets.select("node"), components.union(more))
-    return components.select("node", "component")
 
+def _unsettled(entries: DataFrame) -> DataFrame:
+    """The entries that could still link two labels, and if they are ``outside`` the main one."""
+    bounds = [F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")]
+    labels = entries.groupBy("shingle", "label").agg(F.count("*").alias("holders"), *bounds)
+    shingles = labels.groupBy("shingle").agg(
+        F.max(F.struct("holders", "label"))["label"].alias("main"),
+        (F.count("*") > 1).alias("mixed"),
+        F.min("size").alias("least_size"),
+        F.max("largest_partner").alias("most_room"),
+        F.sum("holders").alias("holders"),
+    )
+    mixed = skew_join(entries.select("shingle", *_ENTRY), shingles.where("mixed"), "shingle")
+    hopeful = mixed.where("largest_partner >= least_size AND size <= most_room")
+    marked = hopeful.withColumn("outside", F.col("label") != F.col("main"))
+    return marked.select("shingle", *_ENTRY, "holders")
 
-def _towards_typical(entries: DataFrame) -> DataFrame:
-    """At most one candidate per text: the most typical of those that lead its prefix shingles."""
-    entry = F.struct("typicality", "node", "size", "largest_partner")
-    leaders = entries.groupBy("shingle").agg(F.max(entry).alias("b"))
-    offers = skew_join(entries.select("shingle", entry.alias("a")), leaders, "shingle")
-    possible = offers.where((F.col("a.node") != F.col("b.node")) & _sizes_fit())
-    return possible.groupBy(F.col("a.node").alias("a")).agg(F.max("b")["node"].alias("b"))
 
+def _with_leaders(entries: DataFrame) -> DataFrame:
+    """Each entry ``a`` meets its shingle's most typical text ``b`` outside the main label."""
+    leaders = entries.groupBy("shingle").agg(F.max(F.struct(*_ENTRY)).alias("b"))
+    return skew_join(entries.select("shingle", F.struct(*_ENTRY).alias("a")), leaders, "shingle")
 
-def _across_components(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """All candidates whose texts lie in different components.
 
-    Only texts outside a shingle's main component look for partners, so the members of that
-    component never meet each other.
-    """
-    shingles = entries.groupBy("shingle").agg(
-        F.max_by("component", "typicality").alias("main"),
-        (F.min("component") < F.max("component")).alias("mixed"),
-        F.min("size").alias("least_size"),
-        F.max("largest_partner").alias("most_room"),
-        F.ceil(F.count("*") / _TEXTS_PER_SALT).alias("salts"),
-    )
-    hopeful = skew_join(entries, shingles.where("mixed"), "shingle").where(
-        (F.col("largest_partner") >= F.col("least_size")) & (F.col("size") <= F.col("most_room"))
-    )
-    outside = (F.col("component") != F.col("main")).alias("outside")
-    side = F.struct(outside, "component").alias("side")
-    entry = F.struct(side, "node", "size", "largest_partner").alias("entry")
-    hopeful = scratch.stage(hopeful.select("shingle", "salts", entry), "hopeful")
-
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    own_salt = F.pmod(F.xxhash64("entry.node"), "salts")
-    seekers = hopeful.where("entry.side.outside").select("shingle", every_salt, "entry")
-    offered = hopeful.select("shingle", own_salt, "entry")
+def _with_all_others(entries: DataFrame) -> DataFrame:
+    """Each outsider ``a`` meets its shingle's other entries; those of the main label never meet."""
+    salts, entry = F.ceil(F.col("holders") / _TEXTS_PER_SALT), F.struct(*_ENTRY)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    seekers = entries.where("outside").select("shingle", every_salt, entry)
+    offered = entries.select("shingle", F.pmod(F.xxhash64("node"), salts), entry)
     on = ["shingle", "salt"]
     met = skew_join(seekers.toDF(*on, "a"), offered.toDF(*on, "b"), on)
-    possible = met.where((F.col("a.side") > F.col("b.side")) & _sizes_fit())
-    return possible.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    return met.where("NOT b.outside OR a.label > b.label")
 
 
-def _sizes_fit() -> Column:
-    return F.expr("a.size <= b.largest_partner AND b.size <= a.largest_partner")
+def _candidates(meetings: DataFrame) -> DataFrame:
+    possible = meetings.where(
+        "a.label != b.label AND a.size <= b.largest_partner AND b.size <= a.largest_partner"
+    )
+    pairs = possible.select("a.node", "b.node", F.array("a.label", "b.label"))
+    return pairs.toDF("a", "b", "labels").distinct()
 
 
 def _links(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates ``a`` and ``b`` whose overlaps in all fragments add up to the threshold."""
+    """The two labels of each candidate whose overlaps in all fragments add up to the threshold."""
     segments = sets.select("node", "size", F.inline("segments"))
     halves = skew_join(candidates, segments.toDF("a", "a_size", "fragment", "in_a"), "a")
     met = skew_join(halves, segments.toDF("b", "b_size", "fragment", "in_b"), ["b", "fragment"])
-    sums = met.groupBy("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes")).agg(
+    sums = met.groupBy("a", "b", "labels", (F.col("a_size") + F.col("b_size")).alias("sizes")).agg(
         F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("overlap")
     )
     union = F.col("sizes") - F.col("overlap")
     reached = F.col("overlap") * threshold.denominator >= union * threshold.numerator
-    return sums.where(reached).select("a", "b")
+    return sums.where(reached).select(F.get("labels", 0), F.get("labels", 1)).toDF("a", "b")

@@ -4,10 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from grantmill.llm import jaccard_join, queries
+from grantmill.llm import jaccard_join, queries, sql
 from grantmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sample_rows, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 def by_brute_force(rows, width=5, threshold=Fraction(4, 5)):
@@ -55,6 +55,7 @@ def test_threshold_chains_short_texts_and_odd_rows(spark):
 @pytest.mark.parametrize("width, threshold", [(1, Fraction(4, 5)), (2, Fraction(1, 2))])
 def test_many_borderline_pairs(spark, as_on_a_cluster, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard_join, "_TEXTS_PER_SALT", 8)
+    monkeypatch.setattr(jaccard_join, "_MEETINGS_PER_TEXT", 0)
     draw = random.Random(width)
     vocabulary = "abcdefghijklmnopqr"[: 18 // width**2 + 3]
     rows = [(n, " ".join(draw.choices(vocabulary, k=draw.randint(3, 18)))) for n in range(400)]
@@ -63,13 +64,15 @@ def test_many_borderline_pairs(spark, as_on_a_cluster, monkeypatch, width, thres
     assert_same_rows(groups_of(spark, rows, width, threshold), expected)
 
 
-def test_a_large_family_and_a_common_passage_are_not_paired_out(spark, monkeypatch):
+def test_large_families_and_a_common_passage_are_not_paired_out(spark, monkeypatch):
     compared, links = [], jaccard_join._links
     monkeypatch.setattr(
         jaccard_join, "_links", lambda *given: compared.append(given[0].count()) or links(*given)
     )
     original, passage = prose("family", 200), prose("passage", 70)
-    family = [(n, edited(original, [n % 200], f"own{n}")) for n in range(600)]
+    # The second version links with the first, but most of its own near copies do not.
+    versions = [original, edited(original, [20, 60, 100, 140])]
+    family = [(n, edited(versions[n % 2], [n // 2 % 200], f"own{n}")) for n in range(600)]
     others = [(n, f"{passage} {prose(n, 30)}") for n in range(600, 1200)]
     components = {row[0]: row[2] for row in groups_of(spark, family + others)}
     assert components == {n: 0 if n < 600 else n for n in range(1200)}
@@ -91,5 +94,6 @@ def test_no_documents(spark):
 
 def test_query_agrees_with_brute_force(spark, sample_dir):
     expected = by_brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"))
-    actual = queries.jaccard_join(spark, sample_dir).drop("component_size")
-    assert_same_rows(rows_of(actual), expected)
+    groups = queries.jaccard_join(spark, sample_dir)
+    assert_same_rows(rows_of(groups.drop("component_size")), expected)
+    assert_matches_sql(groups, sql.NEAR_DUPLICATE_GROUPS, sample_dir)
