@@ -43,7 +43,7 @@ class LanguageModel:
         a score of 0, and so is every text if the model has learned no language.
         """
 
-        def judge(texts: pa.Array) -> dict:
+        def guess(texts: pa.Array) -> dict:
             known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             chances = softmax(self.logits(texts) / self.temperature)
             best = np.where(known, chances.argmax(axis=1), len(self.languages))
@@ -53,7 +53,7 @@ class LanguageModel:
             }
 
         if self.languages:
-            return map_texts(rows, judge, "lang_pred string, score double")
+            return map_texts(rows, guess, "lang_pred string, score double")
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
         return rows.drop("text").withColumns(unknown)
 
@@ -78,12 +78,7 @@ def train_language_model(
     """
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = labelled.drop("text").distinct()
-    drawn = top_k_per_group(draws, ["lang"], ["draw"], texts_per_language)
-    cuts = drawn.groupBy("lang").agg(F.percentile_approx("draw", 0.8, 10**6), F.max("draw"))
-    cuts = cuts.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(cuts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    cuts = _sample_bounds(labelled.drop("text"), texts_per_language)
     if not cuts:
         return LanguageModel([], np.empty(0), np.empty(0, int), np.empty((0, 0)))
     languages, last_fitted, last_drawn = map(list, zip(*cuts))
@@ -134,6 +129,22 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct >> FEATURE_BITS, distinct & (1 << FEATURE_BITS) - 1, counts
 
 
+def _sample_bounds(draws: DataFrame, size: int) -> list[tuple[str, int, int]]:
+    """Each language with the hash that ends four fifths of its ``size`` lowest, and all of them."""
+    with workspace(draws.sparkSession, "draws") as scratch:
+        draws = scratch.stage(draws.distinct(), "draws")
+        counts = draws.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+        if len(counts) > MAX_LANGUAGES:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        if not counts:
+            return []
+        # Hashes are uniform, so only about twice as many as are needed have to be ranked.
+        texts = F.map_from_arrays(*(F.lit(list(column)) for column in zip(*counts)))[F.col("lang")]
+        low = draws.where((F.col("draw") / 2.0**64 + 0.5) * texts <= 2 * size + 50)
+        drawn = top_k_per_group(low, ["lang"], ["draw"], size).groupBy("lang")
+        return sorted(drawn.agg(F.percentile_approx("draw", 0.8, 10**6), F.max("draw")).collect())
+
+
 def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(1 << FEATURE_BITS, np.int64)
