@@ -95,21 +95,22 @@ def _merges(sets: DataFrame, count: int, threshold: Fraction, scratch: Scratch)
     """The merges that give the ``count`` texts one ``label`` per component."""
     sets = sets.where(F.size("prefix") > 0)
 
-    def connect(meetings: DataFrame) -> list[DataFrame]:
+    def connect(meetings: DataFrame) -> DataFrame:
+        """A merge that omits no text, since one without a link yet may get its first one later."""
         links = _links(_candidates(meetings), sets, threshold)
         links, found = scratch.stage_measured(links, "links", F.count("*"))
-        return contract(links, scratch, count=found) if found else []
+        steps = contract(links, scratch, count=found) if found else []
+        return follow_merges(sets.select("node"), steps)
 
     entries, merges, before = _prefix_entries(sets, threshold), [], math.inf
     meetings = F.zeroifnull(F.sum(F.when(F.col("outside"), F.col("holders"))))
     while True:
-        merged = connect(_with_leaders(entries))
-        merges += merged
-        renamed = follow_merges(sets.select("node"), merged).toDF("label", "renamed")
+        merges.append(connect(_with_leaders(entries)))
+        renamed = merges[-1].toDF("label", "renamed")
         entries = skew_join(entries, renamed, "label").withColumn("label", F.col("renamed"))
         entries, left = scratch.stage_measured(_unsettled(entries), "unsettled", meetings)
         if left <= _MEETINGS_PER_TEXT * count or left > 0.9 * before:
-            return merges + (connect(_with_all_others(entries)) if left else [])
+            return [*merges, connect(_with_all_others(entries))] if left else merges
         before = left
 
 
