@@ -30,7 +30,8 @@ def relabel_ends(links: DataFrame, merge: DataFrame) -> DataFrame:
 def follow_merges(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """Each node's ``label`` after successive merges; a node that a merge omits keeps its label.
 
-    The merges are composed from the last and smallest, so each is joined only once.
+    The merges are composed from the last and smallest, so each is joined only once. A node that one
+    merge omits must not appear in a later one.
     """
     *earlier, labels = [nodes.withColumn("label", F.col("node")), *merges]
     for merge in reversed(earlier):
