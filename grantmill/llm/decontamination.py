@@ -1,28 +1,27 @@
 """Finding benchmark items inside documents, also where they were reformatted or lightly edited.
 
-1. Each item gets the largest window size that still fits into it wherever the documents' windows
-   happen to start. All its windows of that size are fingerprinted and indexed.
-2. The documents' windows are looked up in the index, which returns every fingerprint within the
-   Hamming radius. A verbatim copy is therefore always a candidate, an edited one most of the time.
-3. Each candidate, widened to the item's full length, is compared with the item exactly.
+1. The rarest shingles of each item are indexed as its anchors: so many that all its other shingles
+   together weigh too little to reach the similarity. Every passage that reaches it has an anchor.
+2. The documents' shingles are looked up in the index. Where enough of the item's weight lies around
+   an anchor, every passage of the item's length that covers the anchor is a candidate.
+3. Each candidate is compared with the item exactly, with the result of comparing all passages.
 
 All of that happens row by row as the corpus is read. Only the leaks are shuffled.
 """
 
 import math
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantmill.llm.corpus import KEY, drop_documents, text_or_empty, with_key, workspace
-from grantmill.llm.simhash import WINDOW_SIZES, HammingBlocks, window_fingerprints
 from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import stack
 from grantmill.sources.staging import stage
 
 _LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
+_SECTION_WORDS = 123
 
 
 @dataclass(frozen=True)
@@ -31,8 +30,7 @@ class LeakSearch:
 
     Similarity is the weighted Jaccard index of the two sets of ``shingle_words``-word shingles. A
     shingle of the item weighs less the more items have it, so a template that many share counts
-    for little; one that the item lacks weighs as much as the rarest. Document windows start
-    ``max_stride`` words apart, or closer if some item is very short.
+    for little; one that the item lacks weighs as much as the rarest.
 
     The index is broadcast in parts of about ``index_rows_per_pass`` rows of 60 bytes, together with
     the shingles of a part's items, and the corpus is read once per part.
@@ -40,8 +38,6 @@ class LeakSearch:
 
     min_similarity: float = 0.5
     shingle_words: int = 3
-    hamming: HammingBlocks = HammingBlocks()
-    max_stride: int = 4
     index_rows_per_pass: int = 4_000_000
 
 
@@ -52,28 +48,25 @@ def find_leaks(
 
     The columns are the document's key, ``doc_id``, ``item_id``, ``similarity`` and ``first_word``,
     counted from 0. Words are runs of letters and digits in lower case. An item that is longer than
-    the largest window is cut into equal sections, and any of them counts. Null and empty texts, and
+    123 words is cut into equal sections, and any of them counts. Null and empty texts, and
     items shorter than a shingle, match nothing. Repeated rows of either table count once, and null
     ids are reported as they are.
     """
     with workspace(docs.sparkSession, "leaks") as scratch:
         named = _sections(benchmark).where(F.size("words") >= search.shingle_words)
-        named, lengths = scratch.stage_measured(named, "items", F.collect_set(F.size("words")))
-        stride = max(1, min(search.max_stride, min(lengths, default=0) // 3))
-        fitting = {n: max(size for size in WINDOW_SIZES if size + stride <= n + 1) for n in lengths}
-        sizes = sorted(set(fitting.values())) or WINDOW_SIZES[:1]
+        named = scratch.stage(named, "items")
         items = named.select("item", "words").distinct()
-        index = _index(items, fitting, sizes, search.hamming)
+        shingles = scratch.stage(_weighted_shingles(items, search), "shingles")
+        hashed = with_key(docs, "doc_id", _word_hashes().alias("words"))
+        index = shingles.select(F.explode("anchors").alias("shingle"), "item")
         index, index_rows = scratch.stage_measured(index, "index", F.count("*"))
-        shingles = scratch.stage(_weighted_shingles(items, search.shingle_words), "shingles")
 
-        hashed = with_key(docs, "doc_id", _word_hashes().alias("words"))
-        windows = window_fingerprints(hashed, sizes, stride)
         passes, alike = max(1, math.ceil(index_rows / search.index_rows_per_pass)), []
         for number in range(passes):
             in_pass = F.pmod("item", F.lit(passes)) == number
-            candidates = _candidates(windows, index.where(in_pass), search.hamming)
-            scored = _alike(candidates, shingles.where(in_pass), search)
+            keys, weighted = index.where(in_pass), shingles.where(in_pass)
+            candidates = _anchored(hashed, keys, weighted, search)
+            scored = _alike(candidates, weighted, search)
             alike.append(scratch.stage(scored, "alike"))
 
         found = skew_join(stack(alike), named.select("item", "item_id"), "item")
@@ -114,48 +107,68 @@ def _word_hashes() -> Column:
 def _sections(benchmark: DataFrame) -> DataFrame:
     """Each ``item_id`` with the ``words`` of its sections, and a hash of them as ``item``."""
     whole = benchmark.select("item_id", _word_hashes().alias("words")).where(F.size("words") > 0)
-    sections = F.ceil(F.size("words") / WINDOW_SIZES[-1])
+    sections = F.ceil(F.size("words") / _SECTION_WORDS)
     numbered = whole.withColumn("section", F.explode(F.sequence(F.lit(0), sections - 1)))
     start, end = (((F.col("section") + n) * F.size("words") / sections).cast("int") for n in (0, 1))
     cut = numbered.select("item_id", F.slice("words", start + 1, end - start).alias("words"))
     return cut.distinct().withColumn("item", F.xxhash64("words"))
 
 
-def _index(
-    items: DataFrame, fitting: Mapping[int, int], sizes: Sequence[int], hamming: HammingBlocks
-) -> DataFrame:
-    """The stored keys of all windows of each item that have the size ``fitting`` its length."""
-    by_length = F.lit([fitting.get(length, 0) for length in range(WINDOW_SIZES[-1] + 1)])
-    windows = window_fingerprints(items, sizes, stride=1)
-    return windows.where(F.col("window") == F.get(by_length, F.size("words"))).select(
-        F.explode(hamming.stored_keys(F.col("fingerprint"), F.col("window"))).alias("key"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        "item",
-        F.col("start").alias("item_start"),
-        F.size("words").alias("item_words"),
+def _anchored(docs: DataFrame, index: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The item-sized passages that could reach the similarity, cut off at their document's ends."""
+    last = F.greatest(F.size("words") - search.shingle_words, F.lit(0))
+    places = docs.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
+    at, reach = F.col("at"), F.size("firsts") - 1
+    places = places.withColumn("shingle", _shingle_at(at, search.shingle_words))
+    met = places.join(F.broadcast(index), "shingle").join(F.broadcast(items), "item")
+    offset = F.greatest(at - reach, F.lit(0))
+    around = F.struct(
+        *KEY,
+        *("doc_id", "item", "at", "anchors", "weights", "item_weight"),
+        reach.alias("reach"),
+        offset.alias("offset"),
+        F.slice("words", offset + 1, at + reach + search.shingle_words - offset).alias("words"),
+    )
+    # No later filter can pass a generator, so only the words around the anchor are ever copied.
+    near = met.select(F.inline(F.array(around)))
+    near = near.withColumn("shingles", _shingles(search.shingle_words))
+
+    shared = F.aggregate(
+        F.array_intersect("shingles", F.map_keys("weights")),
+        F.lit(0.0),
+        lambda total, shingle: total + F.element_at("weights", shingle),
     )
+    hopeful = near.where(_could_reach(shared, F.col("item_weight"), search))
+
+    # A passage with several anchors is left to the first of them.
+    reach, offset = F.col("reach"), F.col("offset")
+    before = F.reverse(F.slice("shingles", 1, at - offset))
+    back = F.array_position(before, F.get(F.array_intersect(before, "anchors"), 0)).cast("int")
+    starts = F.sequence(at - F.coalesce(back - 1, reach), at)
+    first_word = F.greatest("start", F.lit(0))
+    length = F.col("start") + reach + search.shingle_words - first_word
+    words = F.slice("words", first_word - offset + 1, length)
+    passage = F.struct(*KEY, "doc_id", "item", first_word.alias("first_word"), words.alias("words"))
+    return hopeful.withColumn("start", F.explode(starts)).select(F.inline(F.array(passage)))
 
 
-def _candidates(windows: DataFrame, index: DataFrame, hamming: HammingBlocks) -> DataFrame:
-    """The item-sized passages that have a window within the radius of one of an item's windows."""
-    keys = F.explode(hamming.lookup_keys(F.col("fingerprint"), F.col("window")))
-    close = hamming.is_first_match(*map(F.col, ("fingerprint", "item_fingerprint", "key")))
-    met = windows.withColumn("key", keys).join(F.broadcast(index), "key").where(close)
-    aligned = F.col("start") - F.col("item_start")
-    first_word = F.greatest(aligned, F.lit(0))
-    words = F.slice("words", first_word + 1, aligned + F.col("item_words") - first_word)
-    passage = F.struct(*KEY, "doc_id", "item", first_word.alias("first_word"), words.alias("words"))
-    # No later filter can pass a generator, so the comparison stays out of the join's condition.
-    return met.select(F.inline(F.array(passage)))
+def _could_reach(shared: Column, item_weight: Column, search: LeakSearch) -> Column:
+    """Whether sharing this weight with an item can be enough, with room for rounding."""
+    return shared >= item_weight * (search.min_similarity - 1e-6)
 
 
-def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Per item, the ``weights`` of its shingles by inverse item frequency, and their total."""
+def _weighted_shingles(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Per item, shingle ``weights`` by inverse item frequency, their total, and ``anchors``."""
+    shingle_words = search.shingle_words
     held = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle")).distinct()
     count = F.lit(items.count())
     weights = held.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
-    per_item = skew_join(held, weights, "shingle").groupBy("item")
-    weighted = per_item.agg(
+    item = Window.partitionBy("item")
+    with_lighter = F.sum("weight").over(item.orderBy("weight", "shingle"))
+    is_anchor = _could_reach(with_lighter, F.sum("weight").over(item), search)
+    marked = skew_join(held, weights, "shingle").withColumn("is_anchor", is_anchor)
+    weighted = marked.groupBy("item").agg(
+        F.collect_list(F.when(F.col("is_anchor"), F.col("shingle"))).alias("anchors"),
         F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
         F.sum("weight").alias("item_weight"),
         F.min("weight").alias("least_weight"),
@@ -193,5 +206,8 @@ def _first_words(shingle_words: int) -> Column:
 
 def _shingles(shingle_words: int) -> Column:
     """The hashes of the shingles of ``words``."""
-    firsts = _first_words(shingle_words)
-    return F.transform(firsts, lambda _, at: F.xxhash64(F.slice("words", at + 1, shingle_words)))
+    return F.transform(_first_words(shingle_words), lambda _, at: _shingle_at(at, shingle_words))
+
+
+def _shingle_at(at: Column, shingle_words: int) -> Column:
+    return F.xxhash64(*(F.get("words", at + n) for n in range(shingle_words)))

@@ -1,6 +1,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,47 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
+def by_brute_force(rows, items):
+    def shingles(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    held = [(n, len(text.split()), shingles(text.split())) for n, text in items]
+    holders = Counter(shingle for *_, own in held for shingle in own)
+
+    def weight(some):
+        return sum(math.log1p(len(items) / holders[shingle]) for shingle in some)
+
+    def similarity(own, other):
+        union = weight(own) + len(other - own) * math.log1p(len(items))
+        return round(weight(own & other) / union, 9)
+
+    for doc_id, text in rows:
+        words = text.split()
+        whole = shingles(words)
+        for item_id, size, own in held:
+            # No passage shares more with an item than its whole document does.
+            if own & whole and weight(own & whole) > 0.4 * weight(own):
+                spans = [(max(start, 0), start + size) for start in range(1 - size, len(words))]
+                best, first = min((-similarity(own, shingles(words[a:b])), a) for a, b in spans)
+                if -best >= 0.5:
+                    yield doc_id, item_id, -best, first
+
+
+def altered_quotations():
+    """Items and documents that quote them with changes, all made up for the test."""
+    draw, rows = random.Random(2), []
+    items = [(n, f"{prose(f'lead {n % 4}', 5)} {prose(f'item {n}', 15 + n)}") for n in range(50)]
+    for _, item in items:
+        words = item.split()
+        quotes = [edited(item, draw.sample(range(len(words)), count)) for count in (2, 3, 4)]
+        quotes += [" ".join(words[: len(words) * share // 100]) for share in (55, 70, 75, 80)]
+        quotes += [" ".join(words[:9] + words[11:]), " ".join(words[10:] + words[:10])]
+        for quote in quotes:
+            before, after = (prose(draw.random(), draw.choice([0, 2, 41, 80])) for _ in range(2))
+            rows.append((len(rows), f"{before} {quote} {after}"))
+    return rows, items
+
+
 def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark):
     draw, sizes = random.Random(0), [3, 11, 29, 123]
     hashes = [draw.getrandbits(64) for _ in range(130)]
@@ -79,6 +121,24 @@ def test_edits_are_weighed_exactly_and_a_shared_template_is_no_leak(spark):
     assert len(actual) >= 19
 
 
+def test_edited_and_shortened_items_are_found_as_by_brute_force(spark):
+    rows, items = altered_quotations()
+    expected = list(by_brute_force(rows, items))
+    assert len(rows) / 2 < len(expected) < len(rows)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    actual = rows_of(leaks.select("doc_id", "item_id", "similarity", "first_word"))
+    assert len(actual) == len(expected)
+    assert_same_rows(actual, expected)
+
+
+def test_several_passes_lose_no_edited_or_shortened_item(spark):
+    rows, items = altered_quotations()
+    expected = {row[:2] for row in by_brute_force(rows, items)}
+    search = LeakSearch(index_rows_per_pass=400)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), search)
+    assert set(rows_of(leaks.select("doc_id", "item_id"))) == expected
+
+
 def test_odd_items_and_empty_tables(spark):
     item = prose("leak", 20)
     docs = documents(spark, [(1, item), (1, item), (None, f"see {item}"), *ODD_ROWS])
