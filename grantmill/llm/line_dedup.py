@@ -25,14 +25,14 @@ _LINE = """id_order long, text_hash long, digest binary, place long, number long
 
 
 def repeated_runs(
-    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, block_rows: int = 4096
+    docs: DataFrame, min_chars: int = 1, min_lines: int = 1, block_rows: int = 4096
 ) -> DataFrame:
     """The key, ``first`` and ``last`` line of each maximal run of lines that also starts earlier.
 
     Lines end at ``\\n``, are numbered from 0 and must be equal to the character. Blank lines are
     passed over. Earlier means in a document with a lower ``doc_id``, nulls last, or further up in
-    the same one. A run counts if it has ``min_lines`` lines and ``min_chars`` characters, so a
-    closing brace goes only as part of a longer repeat. Null and blank texts have no runs, and
+    the same one. A run counts if it has ``min_lines`` lines and ``min_chars`` characters; by
+    default every repeated line does, however short. Null and blank texts have no runs, and
     repeated rows are one document. ``block_rows`` bounds a task's memory and changes no result.
     """
     if block_rows < 2:

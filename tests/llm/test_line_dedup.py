@@ -2,6 +2,9 @@ import os
 import random
 from collections import defaultdict
 
+import pytest
+
+import corpus_pipeline
 from grantmill.llm import queries
 from grantmill.llm.corpus import workspace
 from grantmill.llm.line_dedup import dedup_lines, delete_repeated_lines
@@ -11,7 +14,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of
 
 
-def by_brute_force(rows, min_chars=50, min_lines=1):
+def by_brute_force(rows, min_chars=1, min_lines=1):
     earlier = defaultdict(list)
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
@@ -40,7 +43,8 @@ def test_suffix_and_lcp_arrays(spark, as_on_a_cluster):
     assert list(shared) == [len(os.path.commonprefix(pair)) for pair in pairs]
 
 
-def test_first_copies_stay_and_short_lines_go_only_in_runs(spark):
+@pytest.mark.parametrize("options, brace", [({}, ""), ({"min_chars": 50}, "}\n")])
+def test_first_copies_stay_and_short_lines_are_spared_only_on_request(spark, options, brace):
     notice, other = prose("notice", 15), prose("other", 15)
     rows = [
         (2, f"mine\n{notice}\n\n}}\nalso mine\n}}\n"),
@@ -49,14 +53,25 @@ def test_first_copies_stay_and_short_lines_go_only_in_runs(spark):
         (4, f"{other} \n{other}\nend"),
         (None, f"{notice}\nno id"),
     ]
-    expected = [(2, "mine\nalso mine\n}\n"), rows[1], (4, f"{other} \nend"), (None, "no id")]
+    expected = [(2, f"mine\nalso mine\n{brace}"), rows[1], (4, f"{other} \nend"), (None, "no id")]
     docs = documents(spark, rows + ODD_ROWS)
-    kept = dedup_lines(docs)
+    kept = dedup_lines(docs, **options)
     assert kept.columns == docs.columns
     actual = rows_of(kept.select("doc_id", "text"))
     assert_same_rows(actual, expected + [row[:2] for row in ODD_ROWS])
 
 
+def test_a_short_line_of_many_documents_keeps_only_its_first_copy(spark, tmp_path):
+    rows = [(n, f"top {n}\nAll rights reserved.\nend {n}") for n in range(30)]
+    expected = [rows[0], *((n, f"top {n}\nend {n}") for n in range(1, 30))]
+    docs, folder = documents(spark, rows), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    alone = queries.line_dedup(spark, folder)
+    as_stage = corpus_pipeline.delete_later_lines(spark, docs, folder)
+    for cleaned in (alone, as_stage):
+        assert_same_rows(rows_of(cleaned.select("doc_id", "text")), expected)
+
+
 def test_tangled_runs_across_many_small_blocks(spark, as_on_a_cluster):
     draw, lines = random.Random(1), ["a", "bb", "cccc", "dddddddd", "", " "]
     rows = [(n, "\n".join(draw.choices(lines + [str(n)], k=n % 17))) for n in range(90)]
