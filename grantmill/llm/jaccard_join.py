@@ -8,6 +8,7 @@ joins for big data analytics" (2017).
 A large family of near copies has too many links to list. So the texts that share a rare shingle
 are first compared only with the most typical of them, which connects most of a family. In the end
 all candidates that are not connected yet are compared. No link is missed that would change a group.
+``near_duplicate_links`` compares all candidates instead, for those who need every link.
 """
 
 import math
@@ -51,18 +52,8 @@ def near_duplicate_groups(
 
     Null and blank texts have no shingles and link with nothing. Repeated rows are each answered.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold must lie in (0, 1]")
     with workspace(docs.sparkSession, "jaccard") as scratch:
-        texts = docs.select(text_or_empty().alias("text")).distinct()
-        texts = texts.withColumns(
-            {"address": content_address(), "node": F.monotonically_increasing_id()}
-        )
-        extent = F.array(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text"))))
-        texts, (count, total_bytes) = scratch.stage_measured(texts, "texts", extent)
-        sets = order_shingles(texts, count, total_bytes, shingle_words, threshold, scratch)
-        sets = scratch.stage(sets, "sets")
-
+        texts, sets, count = _shingle_sets(docs, shingle_words, threshold, scratch)
         labels = follow_merges(sets.select("node"), _merges(sets, count, threshold, scratch))
         described = texts.select("node", "address").join(sets.select("node", "size"), "node")
         described = described.join(labels, "node")
@@ -91,6 +82,54 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return keep_documents(docs, near_duplicate_groups(docs, **options).where(F.col("first")))
 
 
+def near_duplicate_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: Fraction = Fraction(4, 5)
+) -> DataFrame:
+    """A row per pair of distinct texts that link as in ``near_duplicate_groups``.
+
+    ``a`` and ``b`` hold the key and ``doc_id`` of each text's first document, the lower key in
+    ``a``, and the number of rows that have the text as ``copies``. ``n_links`` is the number of
+    pairs of rows that the link stands for. Copies of one text with a word also link with each
+    other, and are not listed. A family of n different near copies gives up to n (n - 1) / 2 rows.
+    """
+    with workspace(docs.sparkSession, "jaccard") as scratch:
+        texts, sets, _ = _shingle_sets(docs, shingle_words, threshold, scratch)
+        sets = sets.where(F.size("prefix") > 0)
+        entries = scratch.stage(_unsettled(_prefix_entries(sets, threshold)), "unsettled")
+        # With no main label, two texts meet in the same order under every shingle.
+        meetings = _with_all_others(entries.withColumn("outside", F.lit(True)))
+        links = _links(_candidates(meetings), sets, threshold)
+
+        rows = with_key(docs, "doc_id", content_address().alias("address"))
+        first = F.min(F.struct(*KEY, "doc_id")).withField("copies", F.count("*"))
+        firsts = rows.groupBy("address").agg(first.alias("first"))
+        named = texts.select("node", "address").join(firsts, "address").select("node", "first")
+        named = scratch.stage(named, "firsts")
+        links = skew_join(links, named.toDF("a", "one"), "a")
+        links = skew_join(links, named.toDF("b", "other"), "b").select(
+            F.least("one", "other").alias("a"),
+            F.greatest("one", "other").alias("b"),
+            (F.col("one.copies") * F.col("other.copies")).alias("n_links"),
+        )
+        return stage(links, "near-duplicate-links")
+
+
+def _shingle_sets(
+    docs: DataFrame, shingle_words: int, threshold: Fraction, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, int]:
+    """The distinct texts, each numbered as a ``node``, their ordered shingles, and their count."""
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingle_words must be positive, and threshold must lie in (0, 1]")
+    texts = docs.select(text_or_empty().alias("text")).distinct()
+    texts = texts.withColumns(
+        {"address": content_address(), "node": F.monotonically_increasing_id()}
+    )
+    extent = F.array(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text"))))
+    texts, (count, total_bytes) = scratch.stage_measured(texts, "texts", extent)
+    sets = order_shingles(texts, count, total_bytes, shingle_words, threshold, scratch)
+    return texts, scratch.stage(sets, "sets"), count
+
+
 def _merges(sets: DataFrame, count: int, threshold: Fraction, scratch: Scratch) -> list[DataFrame]:
     """The merges that give the ``count`` texts one ``label`` per component."""
     sets = sets.where(F.size("prefix") > 0)

@@ -79,6 +79,22 @@ def test_large_families_and_a_common_passage_are_not_paired_out(spark, monkeypat
     assert sum(compared) < 1200
 
 
+def test_every_link_of_a_family_is_listed_and_weighted_by_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TEXTS_PER_SALT", 4)
+    words, sizes = prose("family", 200).split(), range(64, 101, 4)
+    texts = [" ".join(words[: size + 4]) for size in sizes]
+    rows = [*enumerate(texts), (50, texts[0]), (None, texts[0]), (1, texts[1]), *ODD_ROWS]
+    copies = [3, 2, *[1] * 8]
+    expected = [
+        (a, b, copies[a], copies[a] * copies[b])
+        for a, b in combinations(range(len(sizes)), 2)
+        if 5 * sizes[a] >= 4 * sizes[b]
+    ]
+    links = jaccard_join.near_duplicate_links(documents(spark, rows))
+    columns = links.select("a.doc_id", "b.doc_id", "a.copies", "n_links")
+    assert_same_rows(rows_of(columns.toDF("a", "b", "copies", "n_links")), expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(3, 200)
     rows = [(3, text), (1, edited(text, [50])), (1, edited(text, [50])), (None, text), (4, None)]
