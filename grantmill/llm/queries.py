@@ -1,8 +1,9 @@
-"""Each operator applied to the whole tables of a corpus folder, with a row per input row."""
+"""Each operator applied to the whole tables of a corpus folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantmill.llm.conversation_trie import PrefixTrie, build_prefix_trie
 from grantmill.llm.corpus import read_table
 from grantmill.llm.decontamination import flag_contaminated
 from grantmill.llm.jaccard_join import near_duplicate_groups
@@ -10,7 +11,9 @@ from grantmill.llm.language_id import train_language_model
 from grantmill.llm.line_dedup import delete_repeated_lines
 from grantmill.llm.mixing import cycling_weights, plan_mix
 from grantmill.llm.quality import judge_quality
+from grantmill.llm.quality_classifier import train_quality_model
 from grantmill.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets
+from grantmill.llm.spelling_variants import group_spellings, word_occurrences
 from grantmill.llm.substring_dedup import remove_repeated_strings
 from grantmill.llm.toxicity import train_toxicity_model
 from grantmill.llm.url_filter import filter_urls, rule_table
@@ -120,6 +123,34 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", predicted, *matches)
 
 
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each repeated word of seven letters or more, with the far commoner form that it misspells."""
+    return group_spellings(word_occurrences(read_table(spark, tables_dir, "documents")))
+
+
+def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's chance to be good. The labels of a fifth are ``held_out``, to judge it by."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    model = train_quality_model(docs, labels.where(~held_out))
+    scored = model.score(docs.select("doc_id", held_out.alias("held_out"), "text"))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    grounds = ["n_passages", "focus_word", "focus_weight"]
+    return scored.select("doc_id", "held_out", "score", predicted, *grounds)
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct run of first turns in ``conversations``, as by ``describe_prefixes``."""
+    return describe_prefixes(build_prefix_trie(read_table(spark, tables_dir, "conversations")))
+
+
+def describe_prefixes(trie: PrefixTrie) -> DataFrame:
+    """The nodes with their savings, a token per byte, and a digest of the ids that end there."""
+    ends = F.when(F.col("n_ends") > 0, F.col("ends_sha256")).otherwise(F.sha2(F.lit(""), 256))
+    nodes = trie.nodes.join(trie.end_digests(), "branch", "left").withColumn("ends_sha256", ends)
+    return nodes.withColumnRenamed("saved_bytes", "saved_tokens").drop("branch", "n_ends")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` as text leaves this remainder; a null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
