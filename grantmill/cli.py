@@ -23,6 +23,7 @@ from grantmill.sources.parquet import write_table
 from grantmill.sources.release import Release
 from grantmill.sources.schemas import MISSING_WORDS
 from grantmill.sources.staging import remove_run_folder
+from grantmill.sources.tsv import malformed_records
 from grantmill.streaming import tables
 from grantmill.streaming.live_table import read_arrivals
 
@@ -112,6 +113,12 @@ def _reading(args: argparse.Namespace) -> dict:
     return {"missing_words": args.missing_words, "further_columns": args.further_columns}
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List every malformed record of plain tab-separated files as Parquet, and count them."""
+    findings = write_table(malformed_records(spark, args.path), args.findings_dir)
+    _print(findings.groupBy("fault").count())
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the outputs from landed tables, or finish doing so."""
     built = build_outputs(spark, args.tables_dir, args.output_dir, args.only, not args.fresh)
@@ -195,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
             action="store_true",
             help="carry any other columns of the inventor file and the lookups into the outputs",
         )
+    command(_inspect, "path", "findings_dir")
     build = command(_build, "tables_dir", "output_dir")
     build.add_argument("--only", nargs="+", choices=OUTPUTS, default=OUTPUTS, metavar="OUTPUT")
     build.add_argument("--fresh", action="store_true", help="also redo outputs that are complete")

@@ -8,13 +8,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from grantmill.operators.rows import small_frame
 from grantmill.session import run_side_by_side
-from grantmill.sources.archives import file_headers, read_records
-from grantmill.sources.files import exists, fingerprint, read_json, write_json
+from grantmill.sources.archives import files_by_header, read_records
+from grantmill.sources.files import exists, fingerprint, list_data_files, read_json, write_json
 from grantmill.sources.parquet import write_measured
 from grantmill.sources.receipts import is_made_from, read_receipt, write_receipt
 from grantmill.sources.release import table_path
 from grantmill.sources.schemas import FURTHER, MISSING_WORDS, POSITION, SOURCE_TABLES, SourceTable
 from grantmill.sources.staging import Scratch
+from grantmill.sources.tsv import read_tsv
 
 # Lists what each table must be made from for the landing to be complete.
 _MANIFEST = "_LANDING.json"
@@ -30,6 +31,9 @@ def land_release(
 ) -> DataFrame:
     """Store the 11 archives and two lookups of ``input_dir`` as 13 tables in ``tables_dir``.
 
+    Any table may also be delivered unzipped, as ``patent.tsv`` for ``patent.tsv.zip``. Spark then
+    splits the file, whereas one task has to inflate an archive. Of the two, the archive is read.
+
     A table that is complete and came from the very same file is left alone, so running the job
     again after a stop lands only what is unfinished. Any other earlier table is replaced. With
     ``required_only``, the columns that only analyses use are left out. With ``further_columns``,
@@ -86,8 +90,9 @@ def require_complete_landing(spark: SparkSession, tables_dir: str) -> None:
 
 
 def _delivered_file(spark: SparkSession, input_dir: str, table: SourceTable) -> str:
-    for path in (f"{input_dir}/{file_name}" for file_name in table.file_names):
-        if exists(spark, path):
+    unzipped = [name.removesuffix(".zip") for name in table.file_names]
+    for path in (f"{input_dir}/{name}" for name in [*table.file_names, *unzipped]):
+        if exists(spark, path) and list_data_files(spark, path):
             return path
     raise FileNotFoundError(f"{input_dir} lacks {' or '.join(table.file_names)}")
 
@@ -98,8 +103,8 @@ def _member(source: str) -> str | None:
 
 
 def _further_names(spark: SparkSession, table: SourceTable, source: str) -> list[str]:
-    headers = file_headers(spark, source, _member(source)) if table.open_ended else {}
-    names = dict.fromkeys(name for header in headers.values() for name in header)
+    headers = files_by_header(spark, source, _member(source)) if table.open_ended else {}
+    names = dict.fromkeys(name for header in headers for name in header)
     return [name for name in names if name and name not in table.schema.names]
 
 
@@ -113,17 +118,18 @@ def _land_file(
 ) -> dict:
     """Write one table, counting its rows and nulls in the same pass."""
     further_fields = [StructField(name, StringType()) for name in further]
+    schema = StructType([*table.schema, *further_fields])
+    options = {
+        "position": POSITION if table.numbered else None,
+        "optional": [*table.optional, *further],
+        "missing_words": missing_words,
+    }
     with Scratch(spark, "landing") as scratch:
-        records = read_records(
-            spark,
-            source,
-            StructType([*table.schema, *further_fields]),
-            member=_member(source),
-            position=POSITION if table.numbered else None,
-            optional=[*table.optional, *further],
-            missing_words=missing_words,
-            work_dir=scratch.new_path("blocks"),
-        )
+        if member := _member(source):
+            work_dir = scratch.new_path("blocks")
+            records = read_records(spark, source, schema, member, work_dir=work_dir, **options)
+        else:
+            records = read_tsv(spark, source, schema, **options)
         if further:
             # The names may hold any character, so the columns are addressed by their places.
             own, places = table.stored_schema.names, [f"_{n}" for n in range(len(further))]

@@ -1,10 +1,10 @@
-"""Strict, numbered reading of release files, zipped or plain.
+"""Strict, numbered reading of zipped release files.
 
 A ZIP member can only be inflated from its start, so one task per archive does just that and cuts
 the bytes into blocks of whole records, which it spools to the shared folder. Spark then deals out
 the index of those blocks, and parsing, typing and all later work run across the cluster. A task
 holds one block at a time. A table that is delivered as a folder of archives is also inflated in
-parallel. A plain file is cut in the same way, but its blocks stay where they are.
+parallel.
 """
 
 import math
@@ -21,11 +21,9 @@ from grantmill.sources.blocks import (
     cut_blocks,
     header_names,
     load_block,
-    mark_blocks,
     naming_file,
     open_bytes,
     parse_block,
-    reread_block,
     spool_blocks,
 )
 from grantmill.sources.files import list_data_files, qualified
@@ -36,7 +34,7 @@ from grantmill.sources.staging import new_folder
 BLOCK_BYTES = 4 << 20
 
 _MOST_BLOCKS_PER_TASK = 64
-_INDEX = """first_record long, records long, {}, offset long, length long,
+_INDEX = """first_record long, records long, spool string, offset long, length long,
     file_no long, block_no long"""
 
 
@@ -44,21 +42,18 @@ def read_records(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    member: str | None = None,
+    member: str,
     position: str | None = None,
     optional: Sequence[str] = (),
     missing_words: Sequence[str] = MISSING_WORDS,
     block_bytes: int = BLOCK_BYTES,
     work_dir: str | None = None,
-    keep_quoted: bool = False,
 ) -> DataFrame:
     """Read quoted, tab-separated records, binding the columns of ``schema`` by header name.
 
-    ``path`` is a file or a folder of files: ZIP archives that each hold ``member``, or plain text
-    if no member is given. If ``position`` is given, a first column of that name numbers the
-    records from 0, through the files in name order. Empty values and ``missing_words`` are null,
-    with ``keep_quoted`` only if they are not in quotes. Archives put all text in quotes, but in a
-    plain file a quote inside an unquoted value is ordinary text.
+    ``path`` is a ZIP archive that holds ``member``, or a folder of them. If ``position`` is given,
+    a first column of that name numbers the records from 0, through the archives in name order.
+    Empty values and ``missing_words`` are null.
 
     A missing member, a missing column that is not ``optional`` and a malformed record all fail
     the job with the file's name, because skipping a record would shift every later position.
@@ -70,27 +65,25 @@ def read_records(
     if not uris:
         raise FileNotFoundError(f"{path} holds no files")
     required = [name for name in schema.names if name not in optional]
-    arrow_schema, is_plain = to_arrow_schema(schema), member is None
+    arrow_schema = to_arrow_schema(schema)
     work_dir = qualified(spark, work_dir or new_folder(spark, "blocks"))
 
     def cut(file_no: int) -> Iterator[pa.RecordBatch]:
         with naming_file(uris[file_no]), open_bytes(uris[file_no], member) as stream:
-            blocks = cut_blocks(stream, required, block_bytes, loose_quotes=is_plain)
-            entries = mark_blocks(blocks) if is_plain else spool_blocks(blocks, work_dir)
+            entries = spool_blocks(cut_blocks(stream, required, block_bytes), work_dir)
             for number, entry in enumerate(entries):
                 entry |= {"file_no": file_no, "block_no": number}
                 yield pa.RecordBatch.from_pylist([entry])
 
     file_numbers = spark.range(len(uris), numPartitions=len(uris)).toDF("file_no")
-    columns = _INDEX.format("header_bytes long" if is_plain else "spool string")
-    index = _for_each_row(file_numbers, cut, columns)
+    index = _for_each_row(file_numbers, cut, _INDEX)
     index, block_count = write_measured(index, f"{work_dir}/index", F.count("*"))
     records_before = _records_before(index, len(uris)) if position else None
 
     def parse(file_no: int, **entry: int | str) -> Iterator[pa.RecordBatch]:
-        block = reread_block(uris[file_no], **entry) if is_plain else load_block(**entry)
+        block = load_block(**entry)
         with naming_file(uris[file_no]):
-            table = parse_block(block, arrow_schema, missing_words, is_plain, keep_quoted)
+            table = parse_block(block, arrow_schema, missing_words)
         if position:
             first = records_before[file_no] + block.first_record
             table = table.add_column(0, position, [first + np.arange(block.records)])
@@ -100,8 +93,13 @@ def read_records(
     return _for_each_row(_dealt_out(index, block_count), parse, StructType([*numbers, *schema]))
 
 
-def file_headers(spark: SparkSession, path: str, member: str | None = None) -> dict[str, list[str]]:
-    """The distinct headers of the files at ``path``, each under the first file that has it."""
+def files_by_header(
+    spark: SparkSession, path: str, member: str | None = None
+) -> dict[tuple[str, ...], list[str]]:
+    """The files at ``path`` in name order, grouped by their header or by that of their ``member``.
+
+    Tasks read just the start of each file.
+    """
     uris = [file.uri for file in list_data_files(spark, path)]
 
     def read_header(file_no: int) -> Iterator[pa.RecordBatch]:
@@ -112,8 +110,9 @@ def file_headers(spark: SparkSession, path: str, member: str | None = None) -> d
     tasks = min(len(uris) // 64 + 1, spark.sparkContext.defaultParallelism)
     file_numbers = spark.range(len(uris), numPartitions=tasks).toDF("file_no")
     headers = _for_each_row(file_numbers, read_header, "file_no long, header array<string>")
-    firsts = headers.groupBy("header").agg(F.min("file_no")).collect()
-    return dict(sorted((uris[file_no], header) for header, file_no in firsts))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_no")).alias("files"))
+    in_order = sorted(groups.collect(), key=lambda group: group.files)
+    return {tuple(header): [uris[file_no] for file_no in files] for header, files in in_order}
 
 
 def _records_before(index: DataFrame, files: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""What executors do to read release files: cut them into blocks, spool those, parse a block.
+"""What executors do to read archives: cut them into blocks, spool those, parse a block.
 
 This module is sent to executors by value, so it imports nothing else from the package.
 """
@@ -30,18 +30,15 @@ MAX_RECORD_BYTES = 256 << 20
 _BLOCKS_PER_SPOOL = 256
 
 _QUOTE, _LINE_FEED, _CARRIAGE_RETURN = b'"\n\r'
-_ENDS_VALUE = np.isin(np.arange(256), list(b"\t\n\r"))
 _MAY_TOUCH_QUOTE = np.isin(np.arange(256), list(b'\t\n\r"'))
 
 
 class Block(NamedTuple):
-    """The whole records from byte ``start`` up to ``end``, preceded in ``text`` by the header."""
+    """A run of whole records, preceded in ``text`` by the header."""
 
     first_record: int
     records: int
     text: bytes
-    start: int = 0
-    end: int = 0
 
 
 @contextmanager
@@ -65,17 +62,17 @@ def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 @contextmanager
 def open_bytes(uri: str, member: str | None = None) -> Iterator[BinaryIO]:
-    """Stream a plain file, or the named member of a ZIP archive."""
+    """Stream the named member of a ZIP archive, or a file, decompressed as its name suggests."""
     file_system, path = locate(uri)
-    with file_system.open_input_file(path) as file:
-        if member is None:
-            yield file
-            return
-        with zipfile.ZipFile(file) as archive:
-            if member not in archive.namelist():
-                raise ValueError(f"the archive has no member {member}")
-            with archive.open(member) as stream:
-                yield stream
+    if member is None:
+        with file_system.open_input_stream(path) as stream:
+            yield stream
+        return
+    with file_system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+        if member not in archive.namelist():
+            raise ValueError(f"the archive has no member {member}")
+        with archive.open(member) as stream:
+            yield stream
 
 
 def header_names(stream: BinaryIO) -> list[str]:
@@ -90,42 +87,20 @@ def require_columns(header: Sequence[str], required: Sequence[str]) -> None:
         raise ValueError(f"missing required column {', '.join(missing)}")
 
 
-def cut_blocks(
-    stream: BinaryIO, required: Sequence[str], block_bytes: int, loose_quotes: bool = False
-) -> Iterator[Block]:
-    """Cut a file into blocks that can be parsed independently, counting records on the way.
-
-    With ``loose_quotes``, a quote inside an unquoted value is text, as in ``3.5" disks``.
-    """
+def cut_blocks(stream: BinaryIO, required: Sequence[str], block_bytes: int) -> Iterator[Block]:
+    """Cut a member into blocks that can be parsed independently, counting records on the way."""
     header, next_record = b"", 0
-    for text, ends, end in _whole_records(stream, block_bytes, loose_quotes):
+    for text, ends in _whole_records(stream, block_bytes):
         if not header:
             header, text, ends = text[: ends[0]], text[ends[0] :], ends[1:]
             require_columns(header_names(io.BytesIO(header)), required)
         if len(ends):
-            yield Block(next_record, len(ends), header + text, end - len(text), end)
+            yield Block(next_record, len(ends), header + text)
             next_record += len(ends)
     if not header:
         require_columns([], required)
 
 
-def mark_blocks(blocks: Iterable[Block]) -> Iterator[dict]:
-    """For each block of a plain file, which needs no copy, the arguments of ``reread_block``."""
-    header_bytes = 0
-    for first_record, records, _, start, end in blocks:
-        header_bytes = header_bytes or start
-        place = {"header_bytes": header_bytes, "offset": start, "length": end - start}
-        yield {"first_record": first_record, "records": records, **place}
-
-
-def reread_block(
-    uri: str, first_record: int, records: int, header_bytes: int, offset: int, length: int
-) -> Block:
-    with open_bytes(uri) as file:
-        header = file.read_at(header_bytes, 0).removeprefix(codecs.BOM_UTF8)
-        return Block(first_record, records, header + file.read_at(length, offset))
-
-
 def spool_blocks(blocks: Iterable[Block], folder: str) -> Iterator[dict]:
     """Store blocks in ``folder``, yielding for each the arguments of ``load_block``.
 
@@ -144,20 +119,15 @@ def spool_blocks(blocks: Iterable[Block], folder: str) -> Iterator[dict]:
 
 
 def load_block(first_record: int, records: int, spool: str, offset: int, length: int) -> Block:
-    with open_bytes(spool) as file:
+    file_system, path = locate(spool)
+    with file_system.open_input_file(path) as file:
         compressed = pa.BufferReader(file.read_at(length, offset))
     return Block(first_record, records, pa.CompressedInputStream(compressed, "lz4").read())
 
 
-def parse_block(
-    block: Block,
-    schema: pa.Schema,
-    missing_words: Sequence[str],
-    loose_quotes: bool = False,
-    keep_quoted: bool = False,
-) -> pa.Table:
+def parse_block(block: Block, schema: pa.Schema, missing_words: Sequence[str]) -> pa.Table:
     """The block's records with the columns of ``schema``; those that the file lacks are null."""
-    _refuse_stray_quotes(_without_loose_quotes(block.text) if loose_quotes else block.text)
+    _refuse_stray_quotes(block.text)
     try:
         table = arrow_csv.read_csv(
             pa.BufferReader(block.text),
@@ -169,7 +139,6 @@ def parse_block(
                 include_missing_columns=True,
                 null_values=["", *missing_words],
                 strings_can_be_null=True,
-                quoted_strings_can_be_null=not keep_quoted,
             ),
         )
     except pa.ArrowInvalid as error:
@@ -179,20 +148,18 @@ def parse_block(
     return table
 
 
-def _whole_records(
-    stream: BinaryIO, block_bytes: int, loose_quotes: bool
-) -> Iterator[tuple[bytes, np.ndarray, int]]:
-    """Pieces of whole records, with each record's end in the piece and its end in the stream."""
+def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Pieces of whole records, with each record's end in the piece."""
     pending = stream.read(3).removeprefix(codecs.BOM_UTF8)
     finished = False
     while not finished:
         fresh = stream.read(max(block_bytes, len(pending)))
         finished = not fresh
         pending += fresh or b"\n"
-        ends = _record_ends(_without_loose_quotes(pending) if loose_quotes else pending)
+        ends = _record_ends(pending)
         if len(ends):
             piece, pending = pending[: ends[-1]], pending[ends[-1] :]
-            yield piece, ends, stream.tell() - len(pending)
+            yield piece, ends
         if len(pending) > MAX_RECORD_BYTES or (finished and pending.strip()):
             raise ValueError(f"malformed record: a quote is never closed in {pending[:80]!r}")
 
@@ -209,23 +176,6 @@ def _record_ends(text: bytes) -> np.ndarray:
     return line_feeds[~blank] + 1
 
 
-def _without_loose_quotes(text: bytes) -> bytes:
-    """Blank out the quotes inside unquoted values, so that the others open and close in turn.
-
-    Only a run of quotes of odd length changes anything. At the start of a value it switches between
-    inside and outside; anywhere else it leaves the text outside.
-    """
-    data = np.frombuffer(b"\n" + text, np.uint8).copy()
-    quotes = np.flatnonzero(data == _QUOTE)
-    firsts = np.flatnonzero(np.diff(quotes, prepend=-1) > 1)
-    lengths, at_start = np.diff(firsts, append=len(quotes)), _ENDS_VALUE[data[quotes[firsts] - 1]]
-    switches = np.cumsum(lengths % 2 * at_start)
-    inside_after = (switches - np.maximum.accumulate(switches * (lengths % 2) * ~at_start)) % 2
-    loose = ~at_start & (np.append(0, inside_after)[:-1] == 0)
-    data[quotes[np.repeat(loose, lengths)]] = ord(" ")
-    return data[1:].tobytes()
-
-
 def _refuse_stray_quotes(text: bytes) -> None:
     """Check what cutting took on trust: that quotes alternately open and close a value.
 

@@ -4,13 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
-from grantmill.operators.rows import no_rows
-from grantmill.sources.archives import file_headers, read_records
+from grantmill.functions.fields import raw_fields, unquoted
+from grantmill.operators.ordering import number_across_runs
+from grantmill.operators.rows import no_rows, stack
+from grantmill.sources.archives import files_by_header
 from grantmill.sources.blocks import naming_file, require_columns
 from grantmill.sources.files import replacing_writer
 from grantmill.sources.schemas import MISSING_WORDS
+from grantmill.sources.text_records import file_name, find_records
 
 _WRITE_OPTIONS = {
     "sep": "\t",
@@ -65,21 +68,87 @@ def read_tsv(
     schema: StructType,
     missing_words: Sequence[str] = MISSING_WORDS,
     position: str | None = None,
-    **options,
+    optional: Sequence[str] = (),
+    keep_quoted: bool = False,
 ) -> DataFrame:
     """Read a file or folder, binding the columns of ``schema`` by each file's own header.
 
-    Other columns are ignored, and a missing one is refused before any record is read. A folder
-    without files has no records. All else is as in ``read_records``, which takes the ``options``:
-    several tasks parse a large file, and an unclosed quote, a wrong number of fields or a value of
-    the wrong type fails with the file's name.
+    Spark splits a large file as it does any text, by ``spark.sql.files.maxPartitionBytes``, also
+    where quoted values hold line breaks. Files may be compressed with gzip or bzip2. Other columns
+    and blank lines are ignored, and a folder without files has no records.
+
+    If ``position`` is given, a first column of that name numbers the records from 0, through the
+    files in name order. That costs a shuffle of the lines. Empty values and ``missing_words`` are
+    null, with ``keep_quoted`` only if they are not in quotes.
+
+    The call itself fails, naming the file, on a missing column that is not ``optional`` and on the
+    first of the ``malformed_records``. A value of the wrong type fails when it is read.
+    """
+    groups = files_by_header(spark, path)
+    for header, uris in groups.items():
+        with naming_file(uris[0]):
+            require_columns(header, [name for name in schema.names if name not in optional])
+
+    def read_group(header: Sequence[str]) -> DataFrame:
+        sound, malformed = find_records(spark, groups[header], header, numbered=bool(position))
+        if first := malformed.orderBy("file", "line").first():
+            raise ValueError(f"{first.file}: malformed record in line {first.line}: {first.fault}")
+        return _bound(sound, header, schema, ["", *missing_words], keep_quoted)
+
+    tables = [read_group(header) for header in groups if header]
+    if not tables:
+        numbers = [F.lit(0).cast("long").alias(position)] if position else []
+        return no_rows(spark, schema).select(*numbers, "*")
+    if not position:
+        return stack(tables).select("values.*")
+    numbered = number_across_runs(stack(tables).withColumn("file", file_name()), "file", "record")
+    return numbered.select(F.col("record").alias(position), "values.*")
+
+
+def malformed_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of a file or folder that ``read_tsv`` refuses, for mending all at once.
+
+    Each has its ``file``, the ``line`` on which it starts, counted from 1, and its ``fault``: a
+    wrong number of fields, a stray or unclosed quote, or bytes that are not UTF-8.
     """
-    headers = file_headers(spark, path)
-    for uri, header in headers.items():
-        with naming_file(uri):
-            require_columns(header, schema.names)
-    if headers:
-        options |= {"position": position, "missing_words": missing_words}
-        return read_records(spark, path, schema, **options)
-    first = [F.lit(0).cast("long").alias(position)] if position else []
-    return no_rows(spark, schema).select(*first, "*")
+    none = no_rows(spark, StructType.fromDDL("file string, line long, fault string"))
+    groups = files_by_header(spark, path).items()
+    return stack([none, *(find_records(spark, uris, own).malformed for own, uris in groups if own)])
+
+
+def _bound(
+    records: DataFrame,
+    header: Sequence[str],
+    schema: StructType,
+    null_words: Sequence[str],
+    keep_quoted: bool,
+) -> DataFrame:
+    """Replace each record's ``text`` by its ``values``, a struct of ``schema``."""
+    spellings = [*null_words]
+    if not keep_quoted:
+        spellings += ['"' + word.replace('"', '""') + '"' for word in null_words]
+
+    def text_of(name: str) -> Column:
+        if name not in header:
+            return F.lit(None).cast("string")
+        field = F.get("fields", header.index(name))
+        return F.when(~field.isin(spellings), unquoted(field))
+
+    carried = records.drop("text").columns
+    texts = records.withColumn("fields", raw_fields(F.col("text"))).select(
+        *carried, *(text_of(name).alias(f"_{place}") for place, name in enumerate(schema.names))
+    )
+    typed = [_typed(F.col(f"_{place}"), field) for place, field in enumerate(schema)]
+    return texts.select(*carried, F.struct(*typed).alias("values"))
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    if field.dataType == StringType():
+        return text.alias(field.name)
+    value = text.try_cast(field.dataType)
+    if isinstance(field.dataType, FractionalType):
+        # The JVM would read "12D" as 12.
+        value = F.when(~text.rlike("[0-9.][DdFf]"), value)
+    complaint = f" in column {field.name} is no {field.dataType.simpleString()}"
+    refusal = F.concat(file_name(), F.lit(": malformed record: "), text, F.lit(complaint))
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(refusal))).alias(field.name)

@@ -78,10 +78,10 @@ def test_positions_continue_through_a_folder_of_archives(spark, tmp_path):
 
 
 def test_columns_are_bound_by_name_and_optional_ones_may_be_absent(spark, tmp_path):
-    path = tmp_path / "plain.tsv"
-    path.write_text('\ufeff"count"\textra\tid\n0\tx\t007\n2.0\ty\t8\n', encoding="utf-8")
+    text = '\ufeff"count"\textra\tid\n0\tx\t007\n2.0\ty\t8\n'
+    path = write_archive(tmp_path / "t.zip", {"t.tsv": text})
     schema = columns("id count kind", doubles="count")
-    records = read_records(spark, str(path), schema, optional=["kind"])
+    records = read_records(spark, str(path), schema, "t.tsv", optional=["kind"])
     assert rows_of(records) == [("007", 0.0, None), ("8", 2.0, None)]
 
 

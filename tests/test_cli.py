@@ -37,6 +37,15 @@ def test_exporting_the_catalogue(spark, hand_made_dir, tmp_path, capsys):
     assert "|6|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_listing_malformed_records(spark, tmp_path, capsys):
+    # This damaged file is made up for the test.
+    (tmp_path / "cpc3_id.tsv").write_text("id\tclass\n1\n2\tA01\n3\n")
+    main(["inspect", f"{tmp_path}/cpc3_id.tsv", f"{tmp_path}/findings"])
+    findings = spark.read.parquet(f"{tmp_path}/findings")
+    assert sorted(row.line for row in findings.collect()) == [2, 4]
+    assert "1 fields instead of 2" in capsys.readouterr().out
+
+
 def test_following_arrivals(spark, hand_made_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{hand_made_dir}/uspatentcitation.parquet", tmp_path / "inbox")

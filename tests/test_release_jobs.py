@@ -11,6 +11,7 @@ from grantmill.sources.schemas import MISSING_WORDS, POSITION, SOURCE_TABLES
 from tests.releases import (
     HAND_MADE,
     messy_tables,
+    quoted_text,
     records,
     write_archive,
     write_release_files,
@@ -93,6 +94,18 @@ def test_an_incomplete_delivery_fails_before_any_work(spark, tmp_path):
     assert not (tmp_path / "tables").exists()
 
 
+def test_a_table_may_be_delivered_unzipped(spark, tmp_path):
+    patents = [{**row, "abstract": 'two\nlines, 3.5"'} for row in HAND_MADE["patent"]]
+    others = {name: rows for name, rows in HAND_MADE.items() if name != "patent"}
+    input_dir = write_release_files(tmp_path / "in", others)
+    text = quoted_text(patents[0].keys(), [row.values() for row in patents])
+    (tmp_path / "in/patent.tsv").write_text(text, encoding="utf-8")
+    land_release(spark, input_dir, str(tmp_path / "tables"))
+    landed = Release(spark, str(tmp_path / "tables"))["patent"]
+    expected = [(place, row["number"], row["abstract"]) for place, row in enumerate(patents)]
+    assert_same_rows(rows_of(landed.select(POSITION, "number", "abstract")), expected)
+
+
 def test_landing_resumes_and_replaces_only_what_changed(spark, tmp_path):
     input_dir, tables_dir = write_release_files(tmp_path / "in", HAND_MADE), tmp_path / "tables"
     # This damaged archive is made up for the test.

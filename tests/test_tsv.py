@@ -46,6 +46,13 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert_same_rows(rows_of(records), [("012", 0.0), (None, 1.0), ("12.0", None)])
 
 
+def test_optional_columns_may_be_absent(spark, tmp_path):
+    path = tmp_path / "plain.tsv"
+    path.write_text('\ufeff"count"\textra\tid\n0\tx\t007\n2.0\ty\t8\n', encoding="utf-8")
+    records = read_tsv(spark, str(path), columns("id count kind", "count"), optional=["kind"])
+    assert rows_of(records) == [("007", 0.0, None), ("8", 2.0, None)]
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "good.tsv").write_text("id\tcity\n1\tOslo\n")
     (tmp_path / "poor.tsv").write_text("id\ttown\n2\tRome\n")
@@ -69,12 +76,13 @@ def test_an_unclosed_quote_loses_no_records_silently(spark, tmp_path, last):
         read_tsv(spark, str(tmp_path), columns("id name")).collect()
 
 
-def test_several_tasks_parse_one_file_with_loose_quotes(spark, tmp_path):
+def test_several_tasks_parse_one_file_with_loose_quotes(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
     spellings = {'3.5" disks': '3.5" disks', '"a\n""b""\t"': 'a\n"b"\t', 'x""y"': 'x""y"'}
     fields = list(spellings) * 300
     lines = "".join(f"{field}\t{n}\n" for n, field in enumerate(fields))
     (tmp_path / "one.tsv").write_text(f'\ufeff"name"\tid\n{lines}', encoding="utf-8")
-    records = read_tsv(spark, str(tmp_path), columns("id name"), position="at", block_bytes=500)
+    records = read_tsv(spark, str(tmp_path), columns("id name"), position="at")
     found = rows_of(records.select("*", F.spark_partition_id()))
     assert len({row[-1] for row in found}) > 1
     expected = [(n, str(n), spellings[field]) for n, field in enumerate(fields)]
