@@ -1,7 +1,6 @@
-"""A Parquet table that takes upserts at a cost that follows the change, not the table."""
+"""A Parquet table in buckets by key, of which an upsert rewrites only those that it touches."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import count
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +11,28 @@ from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import no_rows
 from grantmill.session import task_count
 from grantmill.sources.buckets import BUCKET, bucket_of, buckets_in, write_buckets
-from grantmill.sources.files import list_data_files, literally, read_json, write_json
+from grantmill.sources.files import literally, read_json, write_json
+from grantmill.sources.staging import Scratch
 
-# A bucket with more parts than this has its newest ones merged.
-MAX_PARTS = 8
+_VERSION = "_version"
 
 
 class _Commit(NamedTuple):
-    """``parts`` lists each bucket's folders, oldest first; ``retired`` those it last gave up."""
+    """``versions`` has each bucket's current version, 0 or 1, and None while it has no rows."""
 
     number: int
     batch_id: int | None
     schema: str
     key: list[str]
-    parts: list[list[int]]
-    retired: list[list[int]]
+    versions: list[int | None]
 
 
 class KeyedTable:
-    """Rows in buckets by key, each bucket a few parts of different ages, for one writer at a time.
+    """Rows by key, for one writer at a time. A key may have several rows and must not be null.
 
-    An upsert adds a part to the buckets of its keys, and counts once its marker file is there. A
-    writer that stops before that leaves the table as it was. A key may have several rows, which are
-    replaced together, and must not be null. Part folders are used in turn, so storage is bounded,
-    and a reader's files outlast the next upsert.
+    Each bucket is a plain Parquet folder. An upsert writes the next version of a bucket beside the
+    current one, and counts once its marker is written. So a writer that stops leaves the table as
+    it was, a reader's files outlast the next upsert, and at most two versions are ever stored.
 
     The first upsert fixes the number of buckets, at the session's number of shuffle partitions.
     """
@@ -45,7 +42,6 @@ class KeyedTable:
         self._folder = folder
         self._schema_text = schema
         self._schema = StructType.fromDDL(schema)
-        self._stored_schema = StructType.fromDDL(f"{schema}, _commit long")
         self._key = list(key)
 
     @classmethod
@@ -69,76 +65,59 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last commit."""
-        return self._newest(dict(enumerate(self._last().parts))).drop("_commit")
+        versions = self._last().versions
+        return self._read_buckets(versions, range(len(versions)))
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``. Only the buckets of those keys are read."""
-        parts = self._last().parts
+        versions = self._last().versions
         keys = rows.to(StructType([self._schema[name] for name in self._key]))
-        buckets = buckets_in(keys, bucket_of(self._key, len(parts)))
-        stored = self._newest({bucket: parts[bucket] for bucket in buckets}).drop("_commit")
+        stored = self._read_buckets(versions, buckets_in(keys, bucket_of(self._key, len(versions))))
         return skew_join(stored, keys.distinct(), self._key, "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows``, which are computed once, the only rows of their keys."""
-        last = self._last()
-        number, parts, retired = last.number + 1, list(last.parts), list(last.retired)
-
-        def write(stamped: DataFrame) -> dict[int, int]:
-            taken = zip(parts, last.retired)
-            free = [next(n for n in count() if n not in [*a, *b]) for a, b in taken]
-            placed = stamped.withColumn(BUCKET, bucket_of(self._key, len(parts)))
-            placed = placed.withColumn("_part", F.get(F.lit(free), F.col(BUCKET)))
-            return {bucket: free[bucket] for bucket in write_buckets(placed, self._folder, "_part")}
-
-        stamped = rows.withColumn("_commit", F.lit(number)).to(self._stored_schema)
-        for bucket, part in write(stamped).items():
-            parts[bucket] = [*parts[bucket], part]
-        full = {b: self._to_merge(b, own) for b, own in enumerate(parts) if len(own) > MAX_PARTS}
-        if full:
-            for bucket, part in write(self._newest(full)).items():
-                parts[bucket] = [*parts[bucket][: -len(full[bucket])], part]
-                retired[bucket] = full[bucket]
+        last, rows = self._last(), rows.to(self._schema)
+        if last.number < 0:
+            versions = self._write_buckets(last.versions, rows)
+        else:
+            with Scratch(self._spark, "upsert") as scratch:
+                buckets = F.collect_set(bucket_of(self._key, len(last.versions)))
+                rows, touched = scratch.stage_measured(rows, "rows", buckets)
+                stored, keys = self._read_buckets(last.versions, touched), rows.select(*self._key)
+                kept = skew_join(stored, keys.distinct(), self._key, "left_anti")
+                versions = self._write_buckets(last.versions, kept.unionByName(rows))
 
         batch_id = last.batch_id if batch_id is None else batch_id
-        commit = last._replace(number=number, batch_id=batch_id, parts=parts, retired=retired)
-        write_json(self._spark, _marker(self._folder, number), commit._asdict())
+        commit = last._replace(number=last.number + 1, batch_id=batch_id, versions=versions)
+        write_json(self._spark, _marker(self._folder, commit.number), commit._asdict())
 
     def _last(self) -> _Commit:
-        empty = [[]] * task_count(self._spark)
-        before_any = _Commit(-1, None, self._schema_text, self._key, empty, empty)
+        empty = [None] * task_count(self._spark)
+        before_any = _Commit(-1, None, self._schema_text, self._key, empty)
         return _last_commit(self._spark, self._folder) or before_any
 
-    def _to_merge(self, bucket: int, parts: list[int]) -> list[int]:
-        """The newest parts, back to one that is over four times as large as they are together."""
-        listings = (list_data_files(self._spark, self._path(bucket, part)) for part in parts)
-        sizes = [sum(file.size for file in files) for files in listings]
-        first = len(parts) - 2
-        while first and sizes[first - 1] <= 4 * sum(sizes[first:]):
-            first -= 1
-        return parts[first:]
-
-    def _newest(self, parts: Mapping[int, list[int]]) -> DataFrame:
-        """Each key's rows from the latest commit among these parts of these buckets."""
-        oldest = self._rows((bucket, own[:1]) for bucket, own in parts.items())
-        changes = self._rows((bucket, own[1:]) for bucket, own in parts.items())
-        newest = changes.groupBy(*self._key).agg(F.max("_commit").alias("_newest"))
-        versions = skew_join(oldest.union(changes), newest, self._key, "left")
-        current = versions.where(F.col("_commit") == F.coalesce("_newest", "_commit"))
-        return current.select(*self._stored_schema.names)
-
-    def _rows(self, parts: Iterable[tuple[int, list[int]]]) -> DataFrame:
-        paths = [literally(self._path(bucket, part)) for bucket, own in parts for part in own]
+    def _read_buckets(self, versions: list[int | None], buckets: Iterable[int]) -> DataFrame:
+        paths = [
+            literally(f"{self._folder}/{BUCKET}={bucket}/{_VERSION}={versions[bucket]}")
+            for bucket in buckets
+            if versions[bucket] is not None
+        ]
         if not paths:
-            return no_rows(self._spark, self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _path(self, bucket: int, part: int) -> str:
-        return f"{self._folder}/{BUCKET}={bucket}/_part={part}"
+    def _write_buckets(self, versions: list[int | None], rows: DataFrame) -> list[int | None]:
+        """Write ``rows`` as the next versions of their buckets, and return all new versions."""
+        following = [int(version == 0) for version in versions]
+        placed = rows.withColumn(BUCKET, bucket_of(self._key, len(versions)))
+        placed = placed.withColumn(_VERSION, F.get(F.lit(following), F.col(BUCKET)))
+        written = set(write_buckets(placed, self._folder, _VERSION))
+        return [following[n] if n in written else version for n, version in enumerate(versions)]
 
 
 def _marker(folder: str, number: int) -> str:
-    """Two files are used in turn, so that one that is cut off leaves the commit before it."""
+    """The marker alternates between two names, so one that is cut off leaves the commit before."""
     return f"{folder}/_COMMIT-{number % 2}.json"
 
 

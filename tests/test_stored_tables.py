@@ -9,9 +9,10 @@ from grantmill.jobs.succession import merge_master, write_key_crosswalk
 from grantmill.operators.rows import small_frame
 from grantmill.sources import keyed_table
 from grantmill.sources.buckets import Lookup
+from grantmill.sources.files import hadoop_path
 from grantmill.sources.keyed_table import KeyedTable
 from grantmill.sources.staging import Scratch, run_folder, stage
-from tests.support import assert_same_rows, file_stamps, rows_of
+from tests.support import assert_same_rows, file_stamps, initial_plan, rows_of
 
 SCHEMA = "key string, value long"
 MASTER = """pid long, patent_no string, grant_date string, title string, app_date string,
@@ -19,8 +20,7 @@ MASTER = """pid long, patent_no string, grant_date string, title string, app_dat
 
 
 @pytest.fixture
-def table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PARTS", 2)
+def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
 
 
@@ -35,22 +35,43 @@ def test_upserts_replace_whole_keys_in_bounded_space(spark, table, tmp_path):
         stored = [(key, value) for key, values in expected.items() for value in values]
         assert_same_rows(rows_of(table.read()), stored)
     assert table.has_batch(9) and not table.has_batch(10)
-    assert max(len(list(bucket.iterdir())) for bucket in tmp_path.glob("*=*")) <= 7
+    assert max(len(list(bucket.iterdir())) for bucket in tmp_path.glob("*=*")) <= 2
 
 
-def test_one_key_batches_neither_read_nor_rewrite_the_table(spark, table, tmp_path):
+def test_one_key_batches_neither_read_nor_rewrite_other_buckets(spark, table, tmp_path):
     table.upsert(spark.range(200_000).select(F.col("id").cast("string"), "id").toDF("key", "value"))
-    loaded = {path: at for path, at in file_stamps(tmp_path).items() if path.suffix == ".parquet"}
+    loaded = {bucket.name: file_stamps(bucket) for bucket in tmp_path.glob("*=*")}
     for step in range(5):
         batch = small_frame(spark, [("7", -step)], SCHEMA)
         table.upsert(batch)
         stored = table.read_keys_of(batch)
         assert rows_of(stored) == [("7", -step)]
-        assert len({file.split("/")[-3] for file in stored.inputFiles()}) == 1
-    assert len(loaded) >= 8 and loaded.items() <= file_stamps(tmp_path).items()
+        (touched,) = {file.split("/")[-3] for file in stored.inputFiles()}
+    changed = [name for name, stamps in loaded.items() if file_stamps(tmp_path / name) != stamps]
+    assert len(loaded) >= 8 and changed == [touched]
     assert table.read().count() == 200_000
 
 
+def test_reading_is_a_plain_scan_that_outlasts_the_next_upsert(spark, table):
+    table.upsert(small_frame(spark, [("a", 1), ("b", 1)], SCHEMA))
+    table.upsert(small_frame(spark, [("a", 2)], SCHEMA))
+    opened = table.read()
+    assert "Exchange" not in initial_plan(opened)
+    table.upsert(small_frame(spark, [("a", 3), ("b", 3)], SCHEMA))
+    table.upsert(small_frame(spark, [], SCHEMA), batch_id=4)
+    assert_same_rows(rows_of(opened), [("a", 2), ("b", 1)])
+    assert_same_rows(rows_of(table.read()), [("a", 3), ("b", 3)])
+    assert table.has_batch(4)
+
+
+def test_a_marker_that_is_cut_off_leaves_the_commit_before(spark, table, tmp_path):
+    for value in range(3):
+        table.upsert(small_frame(spark, [("a", value)], SCHEMA), batch_id=value)
+    file_system, marker = hadoop_path(spark, f"{tmp_path}/_COMMIT-0.json")
+    file_system.create(marker).close()
+    assert rows_of(table.read()) == [("a", 1)] and not table.has_batch(2)
+
+
 def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
     lookup = Lookup(spark.range(8000), "id", str(tmp_path / "lookup"))
     found = rows_of(lookup.around(spark.range(5, 6)))
