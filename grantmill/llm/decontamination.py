@@ -1,15 +1,18 @@
 """Finding benchmark items inside documents, also where they were reformatted or lightly edited.
 
-1. The rarest shingles of each item are indexed as its anchors: so many that all its other shingles
-   together weigh too little to reach the similarity. Every passage that reaches it has an anchor.
-2. The documents' shingles are looked up in the index. Where enough of the item's weight lies around
-   an anchor, every passage of the item's length that covers the anchor is a candidate.
-3. Each candidate is compared with the item exactly, with the result of comparing all passages.
-
-All of that happens row by row as the corpus is read. Only the leaks are shuffled.
+1. All but the commonest shingles of each item are indexed as its anchors. A passage that is like
+   the item must hold a known weight of them.
+2. The documents' shingles are looked up in the index, and the hits are summed per region: a run of
+   as many places for a passage to start as the item has shingles. Only those sums are shuffled.
+3. The words of the regions with enough weight are fetched. A passage of the item's length slides
+   over each, and running sums give its exact similarity at every start.
+
+The result is that of comparing every passage with every item. A region costs in proportion to its
+item's length, and equal regions of different documents are compared once.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,27 +21,43 @@ from pyspark.sql import functions as F
 from grantmill.llm.corpus import KEY, drop_documents, text_or_empty, with_key, workspace
 from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import stack
-from grantmill.sources.staging import stage
+from grantmill.sources.staging import Scratch, stage
+
+# Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FA\u3400-\u9FFF"
+_WORD = rf"(?:[a-z0-9]++|[[^\x00-\x7F{_UNSPACED}]&&[\p{{L}}\p{{M}}\p{{N}}]])++|[{_UNSPACED}]"
 
-_LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
-_SECTION_WORDS = 123
+# Room for rounding where weights are compared.
+_ALMOST = 1 - 1e-6
+
+# What places an item's passages: its number of shingles, and the words in each.
+_SHAPE = ["item", "span", "width"]
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """How alike a passage and an item must be, and how candidates are found.
+    """How alike a passage and an item must be, and how much is broadcast at a time.
+
+    Similarity is the weighted Jaccard index of the two sets of ``shingle_words``-word shingles; an
+    item with fewer words is one shingle. A shingle of the item weighs less the more items have it,
+    and one that the item lacks weighs as much as the rarest.
 
-    Similarity is the weighted Jaccard index of the two sets of ``shingle_words``-word shingles. A
-    shingle of the item weighs less the more items have it, so a template that many share counts
-    for little; one that the item lacks weighs as much as the rarest.
+    Shingles that over ``template_items`` items have are a template, unless the item has no rarer
+    ones. However long that is, it is no leak by itself: a passage must also hold half of
+    ``min_similarity`` of the weight of the item's own shingles.
 
-    The index is broadcast in parts of about ``index_rows_per_pass`` rows of 60 bytes, together with
-    the shingles of a part's items, and the corpus is read once per part.
+    No broadcast has more than about ``index_rows_per_pass`` rows, each of a few numbers. A larger
+    index is used in parts, and the corpus is read once per part.
     """
 
     min_similarity: float = 0.5
     shingle_words: int = 3
-    index_rows_per_pass: int = 4_000_000
+    template_items: int = 10
+    index_rows_per_pass: int = 1_000_000
+
+    def __post_init__(self) -> None:
+        if not 0 < self.min_similarity <= 1 or self.shingle_words < 1:
+            raise ValueError("min_similarity must lie in (0, 1], and shingle_words be positive")
 
 
 def find_leaks(
@@ -47,30 +66,33 @@ def find_leaks(
     """A row per document and item that it holds, for the best and then the earliest passage.
 
     The columns are the document's key, ``doc_id``, ``item_id``, ``similarity`` and ``first_word``,
-    counted from 0. Words are runs of letters and digits in lower case. An item that is longer than
-    123 words is cut into equal sections, and any of them counts. Null and empty texts, and
-    items shorter than a shingle, match nothing. Repeated rows of either table count once, and null
-    ids are reported as they are.
+    counted from 0. Words are runs of letters and digits in lower case, or single characters of
+    scripts without spaces. A passage has as many words as the whole item, unless an end of the
+    document cuts it off. Texts and items may have any length; a one-word item is held by every
+    document with that word.
+
+    Null and wordless texts and items match nothing, and an empty table gives no rows. Repeated rows
+    of either table count once, null ids are reported as they are, and other columns are ignored.
     """
+    worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
+    width = F.least(F.size("words"), F.lit(search.shingle_words))
+    shape = {"item": F.xxhash64("words"), "span": F.size("words") - width + 1, "width": width}
     with workspace(docs.sparkSession, "leaks") as scratch:
-        named = _sections(benchmark).where(F.size("words") >= search.shingle_words)
-        named = scratch.stage(named, "items")
-        items = named.select("item", "words").distinct()
-        shingles = scratch.stage(_weighted_shingles(items, search), "shingles")
-        hashed = with_key(docs, "doc_id", _word_hashes().alias("words"))
-        index = shingles.select(F.explode("anchors").alias("shingle"), "item")
-        index, index_rows = scratch.stage_measured(index, "index", F.count("*"))
-
-        passes, alike = max(1, math.ceil(index_rows / search.index_rows_per_pass)), []
+        named = worded.distinct().withColumns(shape)
+        named, widths = scratch.stage_measured(named, "items", F.collect_set("width"))
+        shingles = _weighted_shingles(named.drop("item_id").distinct(), search)
+        shingles, anchors = scratch.stage_measured(shingles, "shingles", F.count("share"))
+
+        passes, alike = max(1, math.ceil(anchors / search.index_rows_per_pass)), []
         for number in range(passes):
-            in_pass = F.pmod("item", F.lit(passes)) == number
-            keys, weighted = index.where(in_pass), shingles.where(in_pass)
-            candidates = _anchored(hashed, keys, weighted, search)
-            scored = _alike(candidates, weighted, search)
-            alike.append(scratch.stage(scored, "alike"))
+            own = shingles.where(F.pmod("item", F.lit(passes)) == number)
+            regions = _hopeful_regions(docs, own, widths or [search.shingle_words])
+            regions = scratch.stage(_with_words(regions, docs, search, scratch), "regions")
+            alike.append(skew_join(regions, _best_passages(regions, own, search), "content"))
 
         found = skew_join(stack(alike), named.select("item", "item_id"), "item")
-        best = F.min(F.struct((-F.col("similarity")).alias("negated"), "first_word"))
+        first_word = F.greatest(F.col("origin") + F.col("start"), F.lit(0)).alias("first_word")
+        best = F.min(F.struct((-F.col("similarity")).alias("negated"), first_word))
         leaks = found.groupBy(*KEY, "doc_id", "item_id").agg(
             (-best["negated"]).alias("similarity"), best["first_word"].alias("first_word")
         )
@@ -99,115 +121,120 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return drop_documents(docs, find_leaks(docs, benchmark, **options))
 
 
-def _word_hashes() -> Column:
-    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_LETTERS_AND_DIGITS), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def _sections(benchmark: DataFrame) -> DataFrame:
-    """Each ``item_id`` with the ``words`` of its sections, and a hash of them as ``item``."""
-    whole = benchmark.select("item_id", _word_hashes().alias("words")).where(F.size("words") > 0)
-    sections = F.ceil(F.size("words") / _SECTION_WORDS)
-    numbered = whole.withColumn("section", F.explode(F.sequence(F.lit(0), sections - 1)))
-    start, end = (((F.col("section") + n) * F.size("words") / sections).cast("int") for n in (0, 1))
-    cut = numbered.select("item_id", F.slice("words", start + 1, end - start).alias("words"))
-    return cut.distinct().withColumn("item", F.xxhash64("words"))
-
-
-def _anchored(docs: DataFrame, index: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The item-sized passages that could reach the similarity, cut off at their document's ends."""
-    last = F.greatest(F.size("words") - search.shingle_words, F.lit(0))
-    places = docs.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
-    at, reach = F.col("at"), F.size("firsts") - 1
-    places = places.withColumn("shingle", _shingle_at(at, search.shingle_words))
-    met = places.join(F.broadcast(index), "shingle").join(F.broadcast(items), "item")
-    offset = F.greatest(at - reach, F.lit(0))
-    around = F.struct(
-        *KEY,
-        *("doc_id", "item", "at", "anchors", "weights", "item_weight"),
-        reach.alias("reach"),
-        offset.alias("offset"),
-        F.slice("words", offset + 1, at + reach + search.shingle_words - offset).alias("words"),
-    )
-    # No later filter can pass a generator, so only the words around the anchor are ever copied.
-    near = met.select(F.inline(F.array(around)))
-    near = near.withColumn("shingles", _shingles(search.shingle_words))
-
-    shared = F.aggregate(
-        F.array_intersect("shingles", F.map_keys("weights")),
-        F.lit(0.0),
-        lambda total, shingle: total + F.element_at("weights", shingle),
-    )
-    hopeful = near.where(_could_reach(shared, F.col("item_weight"), search))
-
-    # A passage with several anchors is left to the first of them.
-    reach, offset = F.col("reach"), F.col("offset")
-    before = F.reverse(F.slice("shingles", 1, at - offset))
-    back = F.array_position(before, F.get(F.array_intersect(before, "anchors"), 0)).cast("int")
-    starts = F.sequence(at - F.coalesce(back - 1, reach), at)
-    first_word = F.greatest("start", F.lit(0))
-    length = F.col("start") + reach + search.shingle_words - first_word
-    words = F.slice("words", first_word - offset + 1, length)
-    passage = F.struct(*KEY, "doc_id", "item", first_word.alias("first_word"), words.alias("words"))
-    return hopeful.withColumn("start", F.explode(starts)).select(F.inline(F.array(passage)))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
 
 
-def _could_reach(shared: Column, item_weight: Column, search: LeakSearch) -> Column:
-    """Whether sharing this weight with an item can be enough, with room for rounding."""
-    return shared >= item_weight * (search.min_similarity - 1e-6)
+def _places(last: Column) -> Column:
+    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
 
 
-def _weighted_shingles(items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Per item, shingle ``weights`` by inverse item frequency, their total, and ``anchors``."""
-    shingle_words = search.shingle_words
-    held = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle")).distinct()
-    count = F.lit(items.count())
-    weights = held.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
-    item = Window.partitionBy("item")
-    with_lighter = F.sum("weight").over(item.orderBy("weight", "shingle"))
-    is_anchor = _could_reach(with_lighter, F.sum("weight").over(item), search)
-    marked = skew_join(held, weights, "shingle").withColumn("is_anchor", is_anchor)
-    weighted = marked.groupBy("item").agg(
-        F.collect_list(F.when(F.col("is_anchor"), F.col("shingle"))).alias("anchors"),
-        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
-        F.sum("weight").alias("item_weight"),
-        F.min("weight").alias("least_weight"),
-        F.log1p(count).alias("top_weight"),
-    )
-    return weighted.join(items.select("item", _first_words(shingle_words).alias("firsts")), "item")
+def _with_shingles(rows: DataFrame, search: LeakSearch) -> DataFrame:
+    """A row for the ``shingle`` of ``width`` words ``at`` each place of ``words``."""
+    placed = rows.withColumn("at", _places(F.size("words") - F.col("width")))
+    # A null adds nothing to a hash.
+    words = [
+        F.when(F.col("width") > n, F.get("words", F.col("at") + n))
+        for n in range(search.shingle_words)
+    ]
+    return placed.withColumn("shingle", F.xxhash64(*words))
 
 
-def _alike(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """The candidates whose ``similarity`` to their item is high enough."""
+def _weighted_shingles(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item's shingles with their ``weight``, by inverse item frequency, and its totals.
 
-    def add(sums: Column, shingle: Column) -> Column:
-        weight = F.try_element_at("weights", shingle)
-        foreign = F.when(weight.isNull(), F.col("top_weight")).otherwise(0.0)
-        return F.array(sums[0] + F.zeroifnull(weight), sums[1] + foreign)
+    ``own`` is the weight of a shingle that is no template. An anchor has a ``share``, and those in
+    a passage that is like the item add up to 1 at least.
+    """
+    letters = F.length(F.array_join(F.slice("words", F.col("at") + 1, "width"), ""))
+    held = _with_shingles(items, search).select(*_SHAPE, "shingle", letters.alias("letters"))
+    held, count = held.distinct(), F.lit(items.count())
+    holders, item = F.col("count"), Window.partitionBy("item")
+    weight = F.log1p(count / holders)
+    is_own = (holders <= search.template_items) | (holders == F.min(holders).over(item))
+    weighted = skew_join(held, held.groupBy("shingle").count(), "shingle").withColumns(
+        {"weight": weight, "own": F.when(is_own, weight), "top_weight": F.log1p(count)}
+    )
+    # Of equally heavy shingles, the shorter is likely the commoner in the corpus.
+    with_lighter = F.sum("own").over(item.orderBy("weight", "letters", "shingle"))
+    whole, own = F.sum("weight").over(item), F.sum("own").over(item)
+    own_needed = own * search.min_similarity / 2
+    needed = F.greatest(own_needed, own - whole * (1 - search.min_similarity))
+    totals = {"item_weight": whole, "own_needed": own_needed, "needed": needed}
+    marked = weighted.withColumns({**totals, "is_anchor": with_lighter > needed / 2})
+    unindexed = F.zeroifnull(F.sum(F.when(~F.col("is_anchor"), F.col("own"))).over(item))
+    share = F.when(F.col("is_anchor"), F.col("own") / (F.col("needed") - unindexed))
+    return marked.withColumn("share", share).drop("count", "letters", "needed", "is_anchor")
+
+
+def _hopeful_regions(docs: DataFrame, shingles: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The regions whose anchors weigh enough. Their passages start from ``origin`` on."""
+    at, span = F.col("at"), F.col("span")
+    places = with_key(docs, _words().alias("words")).withColumn("at", _places(F.size("words") - 1))
+    hashes = [F.xxhash64(*(F.get("words", at + n) for n in range(width))) for width in widths]
+    placed = places.select(*KEY, "at", F.explode(F.array(*hashes)).alias("shingle"))
+    index = shingles.where(F.isnotnull("share")).select("shingle", *_SHAPE, "share")
+    origins = F.sequence(at - span + 1 - F.pmod(at + 1, span), at - at % span, span)
+    hits = placed.join(F.broadcast(index), "shingle").withColumn("origin", F.explode(origins))
+    regions = hits.groupBy(*KEY, *_SHAPE, "origin").agg(F.sum("share").alias("shares"))
+    return regions.where(F.col("shares") >= _ALMOST)
+
+
+def _with_words(
+    regions: DataFrame, docs: DataFrame, search: LeakSearch, scratch: Scratch
+) -> DataFrame:
+    """Each region with its ``doc_id``, its ``words`` and a hash of its ``content``.
 
+    ``lead`` counts its places before the start of the document.
+    """
+    listed = regions.groupBy(*KEY).agg(F.collect_list(F.struct(*_SHAPE, "origin")).alias("regions"))
+    listed, count = scratch.stage_measured(listed, "hopeful", F.sum(F.size("regions")))
+    if (count or 0) <= search.index_rows_per_pass:
+        listed = F.broadcast(listed)
+    texts = skew_join(with_key(docs, "doc_id", "text"), listed, KEY)
+    each = texts.withColumn("words", _words()).select(*KEY, "doc_id", "words", F.inline("regions"))
+    lead = F.greatest(-F.col("origin"), F.lit(0))
+    length = 2 * F.col("span") + F.col("width") - 2 - lead
+    words = F.slice("words", F.col("origin") + lead + 1, length)
+    cut = each.withColumns({"lead": lead, "words": words})
+    return cut.withColumn("content", F.xxhash64("item", "lead", "words"))
+
+
+def _best_passages(regions: DataFrame, shingles: DataFrame, search: LeakSearch) -> DataFrame:
+    """For each ``content`` with a passage like its item, the best ``similarity`` and its ``start``.
+
+    An occurrence of a shingle counts for the passages that hold it and no earlier one. So it enters
+    the running sums at one start and leaves them at another.
+    """
+    distinct = regions.select("content", *_SHAPE, "lead", "words").distinct()
+    place = (F.col("at") + F.col("lead")).alias("place")
+    placed = _with_shingles(distinct, search).select("content", "item", "span", "shingle", place)
+    weights = shingles.select("item", "shingle", "weight", "own")
+    weighed = skew_join(placed, weights, ["item", "shingle"], "left").repartition("content")
+
+    earlier = F.lag("place", 1, -1).over(Window.partitionBy("content", "shingle").orderBy("place"))
+    enters, leaves = F.greatest(earlier, F.col("place") - F.col("span")) + 1, F.col("place") + 1
+    changes = weighed.withColumn("signs", F.create_map(F.lit(1), enters, F.lit(-1), leaves))
+    changes = changes.select("*", F.explode("signs").alias("sign", "start")).where("start < span")
+
+    def running(value: Column) -> Column:
+        so_far = Window.partitionBy("content").orderBy("start")
+        return F.sum(F.col("sign") * F.zeroifnull(value)).over(so_far)
+
+    sums = changes.select(
+        *("content", "item", "start"),
+        running(F.col("weight")).alias("shared"),
+        running(F.col("own")).alias("own"),
+        running(F.isnull("weight").cast("int")).alias("foreign"),
+    )
+    totals = shingles.select("item", "item_weight", "own_needed", "top_weight").distinct()
+    union = F.col("item_weight") + F.col("foreign") * F.col("top_weight")
     # Rounding hides the order in which the weights were summed.
-    similarity = F.aggregate(
-        F.array_distinct(_shingles(search.shingle_words)),
-        F.array(F.lit(0.0), "item_weight"),
-        add,
-        lambda shared_and_union: F.round(shared_and_union[0] / shared_and_union[1], 9),
+    similarity = F.round(F.col("shared") / union, 9)
+    alike = skew_join(sums, totals, "item").where(
+        (F.col("own") >= F.col("own_needed") * _ALMOST) & (similarity >= search.min_similarity)
+    )
+    best = F.min(F.struct((-similarity).alias("negated"), "start"))
+    return alike.groupBy("content").agg(
+        (-best["negated"]).alias("similarity"), best["start"].alias("start")
     )
-    # Most candidates share only common words. Each word that they lack costs a shingle at least.
-    lost = F.size(F.array_except("firsts", "words")) * F.col("least_weight") / F.col("item_weight")
-    similarity = F.when(lost < 1 - search.min_similarity + 1e-6, similarity).alias("similarity")
-    compared = candidates.join(F.broadcast(items), "item")
-    scored = compared.select(*KEY, "doc_id", "item", "first_word", similarity)
-    return scored.where(F.col("similarity") >= search.min_similarity)
-
-
-def _first_words(shingle_words: int) -> Column:
-    return F.slice("words", 1, F.greatest(F.size("words") - (shingle_words - 1), F.lit(0)))
-
-
-def _shingles(shingle_words: int) -> Column:
-    """The hashes of the shingles of ``words``."""
-    return F.transform(_first_words(shingle_words), lambda _, at: _shingle_at(at, shingle_words))
-
-
-def _shingle_at(at: Column, shingle_words: int) -> Column:
-    return F.xxhash64(*(F.get("words", at + n) for n in range(shingle_words)))

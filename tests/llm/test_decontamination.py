@@ -4,52 +4,53 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from grantmill.llm import queries
 from grantmill.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
-from grantmill.llm.simhash import HammingBlocks, window_fingerprints
 from grantmill.operators.rows import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sample_rows
 from tests.support import assert_same_rows, initial_plan, rows_of
 
-ALL_BITS = 2**64 - 1
-
 
 def benchmark(spark, rows):
     return small_frame(spark, rows, "item_id long, text string")
 
 
-def signed(bits):
-    return bits - (bits >> 63 << 64)
-
-
 def by_brute_force(rows, items):
-    def shingles(words):
-        return set(zip(words, words[1:], words[2:]))
+    def shingles(words, size):
+        return set(zip(*(words[n:] for n in range(min(size, 3)))))
 
-    held = [(n, len(text.split()), shingles(text.split())) for n, text in items]
+    held = [(n, len(words), shingles(words, len(words))) for n, t in items if (words := t.split())]
     holders = Counter(shingle for *_, own in held for shingle in own)
 
     def weight(some):
         return sum(math.log1p(len(items) / holders[shingle]) for shingle in some)
 
-    def similarity(own, other):
+    def similarity(own, telling, other):
         union = weight(own) + len(other - own) * math.log1p(len(items))
-        return round(weight(own & other) / union, 9)
-
-    for doc_id, text in rows:
-        words = text.split()
-        whole = shingles(words)
-        for item_id, size, own in held:
+        tells = weight(telling & other) >= 0.2499999 * weight(telling)
+        return round(weight(own & other) / union, 9) * tells
+
+    for item_id, size, own in held:
+        most_holders = max(10, min(holders[shingle] for shingle in own))
+        telling = {shingle for shingle in own if holders[shingle] <= most_holders}
+        for doc_id, text in rows:
+            words = text.split()
             # No passage shares more with an item than its whole document does.
-            if own & whole and weight(own & whole) > 0.4 * weight(own):
+            if weight(own & shingles(words, size)) > 0.4 * weight(own):
                 spans = [(max(start, 0), start + size) for start in range(1 - size, len(words))]
-                best, first = min((-similarity(own, shingles(words[a:b])), a) for a, b in spans)
+                best, first = min(
+                    (-similarity(own, telling, shingles(words[a:b], size)), a) for a, b in spans
+                )
                 if -best >= 0.5:
                     yield doc_id, item_id, -best, first
 
 
+def leaks_of(spark, rows, items):
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    return rows_of(leaks.select("doc_id", "item_id", "similarity", "first_word"))
+
+
 def altered_quotations():
     """Items and documents that quote them with changes, all made up for the test."""
     draw, rows = random.Random(2), []
@@ -65,35 +66,6 @@ def altered_quotations():
     return rows, items
 
 
-def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark):
-    draw, sizes = random.Random(0), [3, 11, 29, 123]
-    hashes = [draw.getrandbits(64) for _ in range(130)]
-    rows = small_frame(spark, [([signed(value) for value in hashes],)], "words array<long>")
-    windows = window_fingerprints(rows, sizes, stride=4).select("start", "window", "fingerprint")
-
-    def majority(values):
-        return sum(1 << b for b in range(64) if 2 * sum(v >> b & 1 for v in values) > len(values))
-
-    places = [(start, size) for size in sizes for start in range(0, 131 - size, 4)]
-    expected = [(at, size, signed(majority(hashes[at : at + size]))) for at, size in places]
-    assert_same_rows(rows_of(windows), expected)
-
-
-@pytest.mark.parametrize("hamming", [HammingBlocks(), HammingBlocks(3, 4), HammingBlocks(17, 6)])
-def test_fingerprints_within_the_radius_match_under_exactly_one_key(spark, hamming):
-    draw, pairs = random.Random(1), []
-    for _ in range(2000):
-        one, flips = draw.getrandbits(64), draw.sample(range(64), hamming.radius)
-        pairs.append((signed(one), signed(one ^ sum(1 << bit for bit in flips)), True))
-        pairs.append((signed(one), signed(one ^ ALL_BITS), False))
-    a, b = F.col("a"), F.col("b")
-    keys = F.array_intersect(hamming.lookup_keys(a, F.lit(7)), hamming.stored_keys(b, F.lit(7)))
-    matches = F.size(F.filter(keys, lambda key: hamming.is_first_match(a, b, key)))
-    frame = small_frame(spark, pairs, "a long, b long, close boolean")
-    outcomes = rows_of(frame.select("close", F.size(keys) > 0, matches))
-    assert set(outcomes) == {(True, True, 1), (False, False, 0)}
-
-
 def test_items_are_found_wherever_they_start_also_in_several_passes(spark, as_on_a_cluster):
     items = [(size, prose(f"item {size}", size)) for size in (13, 14, 30, 64, 400)]
     rows, expected = [], []
@@ -102,7 +74,7 @@ def test_items_are_found_wherever_they_start_also_in_several_passes(spark, as_on
             shouted = item.upper().replace(" ", ",\n")
             rows.append((len(rows), f"{prose(before, before)} {shouted} {prose(size, before)}"))
             expected.append((len(expected), size, 1.0, before))
-    search = LeakSearch(index_rows_per_pass=4000)
+    search = LeakSearch(index_rows_per_pass=200)
     leaks = find_leaks(documents(spark, rows + ODD_ROWS), benchmark(spark, items), search)
     actual = rows_of(leaks.select("doc_id", "item_id", "similarity", "first_word"))
     assert_same_rows(actual, expected)
@@ -131,6 +103,43 @@ def test_edited_and_shortened_items_are_found_as_by_brute_force(spark):
     assert_same_rows(actual, expected)
 
 
+def test_items_of_any_length_are_compared_whole(spark):
+    items = [(size, prose(f"whole {size}", size)) for size in (1, 2, 3, 123, 124, 1000)]
+    rows = []
+    for size, item in items:
+        parts = [" ".join(item.split()[:length]) for length in (1, 45, 80, size * 7 // 10, size)]
+        for quote in [*parts, edited(item, range(1, size, 12))]:
+            rows.append((len(rows), f"{prose(len(rows), 30)} {quote} {prose(-len(rows), 30)}"))
+    expected = list(by_brute_force(rows, items))
+    assert {(size, 1.0) for size, _ in items} < {row[1:3] for row in expected}
+    assert_same_rows(leaks_of(spark, rows, items), expected)
+
+
+def test_repetitive_texts_and_items_are_weighed_as_sets(spark, as_on_a_cluster):
+    draw = random.Random(3)
+
+    def babble(most):
+        return " ".join(draw.choices("aaabc", k=draw.randint(1, most)))
+
+    items = list(enumerate(sorted({babble(14) for _ in range(30)})))
+    rows = [(n, babble(40)) for n in range(60)]
+    expected = list(by_brute_force(rows, items))
+    assert 200 < len(expected) < len(rows) * len(items) * 0.8
+    assert_same_rows(leaks_of(spark, rows, items), expected)
+
+
+def test_a_long_template_is_no_leak_and_a_long_loop_is_one(spark):
+    template = prose("instructions", 130)
+    items = [(n, f"{template} {prose(n, 12)}") for n in range(20)]
+    rows = [(0, template), (1, f"{template} {prose('new', 50)}"), (2, f"{items[7][1]} " * 150)]
+    assert leaks_of(spark, rows, items) == [(2, 7, 1.0, 0)]
+
+
+def test_a_sentence_without_spaces_is_found_inside_a_longer_one(spark):
+    rows = [(0, "他问今天的天气怎么样我没有回答"), (1, "今天我们去公园")]
+    assert leaks_of(spark, rows, [(5, "今天的天气怎么样？")]) == [(0, 5, 1.0, 2)]
+
+
 def test_several_passes_lose_no_edited_or_shortened_item(spark):
     rows, items = altered_quotations()
     expected = {row[:2] for row in by_brute_force(rows, items)}
@@ -142,7 +151,7 @@ def test_several_passes_lose_no_edited_or_shortened_item(spark):
 def test_odd_items_and_empty_tables(spark):
     item = prose("leak", 20)
     docs = documents(spark, [(1, item), (1, item), (None, f"see {item}"), *ODD_ROWS])
-    items = benchmark(spark, [(None, item), (None, item), (2, None), (3, ""), (4, "one")])
+    items = benchmark(spark, [(None, item), (None, item), (2, None), (3, ""), (4, "?!")])
     assert_same_rows(rows_of(drop_contaminated(docs, items)), rows_of(documents(spark, ODD_ROWS)))
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(ODD_ROWS) + 3
     assert drop_contaminated(documents(spark, []), items).count() == 0
