@@ -11,6 +11,9 @@ from grantmill.sources.staging import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A format for the pattern that matches a text up to the end of its n-th word.
+FIRST_WORDS = rf"\A(?:\s*+{WORD}+){{%d}}+"
+
 # These two columns identify a document and order the corpus; see ``with_key``.
 KEY = ["id_order", "text_hash"]
 

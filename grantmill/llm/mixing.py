@@ -2,8 +2,10 @@
 
 Every source is a queue of its shuffled documents. A document's virtual finish time is the words
 that its queue has sent up to its end, divided by the source's target. In that order all sources
-advance in step, so every stretch of the mix has the same make-up as the whole. See Demers, Keshav
-and Shenker, "Analysis and simulation of a fair queueing algorithm" (1989).
+advance in step, so every stretch of the mix has the same make-up as the whole. The budget is spent
+at virtual time 1, and the mix is truncated there: the document that a source is sending at that
+moment is cut short. See Demers, Keshav and Shenker, "Analysis and simulation of a fair queueing
+algorithm" (1989).
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.llm.corpus import KEY, WORD, null_safe, text_or_empty, with_key, workspace
+from grantmill.llm.corpus import (
+    FIRST_WORDS,
+    KEY,
+    WORD,
+    null_safe,
+    text_or_empty,
+    with_key,
+    workspace,
+)
 from grantmill.llm.prefix_sums import with_total_before
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ordering import with_position
@@ -32,30 +42,26 @@ class Mix(NamedTuple):
 
     def usage(self) -> DataFrame:
         """Per document its ``size``, its source's size and target, and the words ``taken``."""
-        uses = self.schedule.groupBy("row").agg(F.count("*").alias("uses"))
+        uses = self.schedule.groupBy("row").agg(F.sum("words").alias("taken"))
         used = skew_join(self.sizes.join(uses, "row", "left"), self.sources, "queue")
-        return used.select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            (F.zeroifnull("uses") * F.col("size")).alias("taken"),
-            "source",
-        )
+        taken = F.zeroifnull("taken").alias("taken")
+        return used.select("doc_id", "size", "source_size", "target", taken, "source")
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The planned ``docs``, a row per use, to be read in the order of ``mix_offset``.
 
         ``mix_offset`` counts the words before a row and ``mix_epoch`` the document's earlier uses.
-        They replace any columns of those names.
+        They replace any columns of those names. The ``text`` of a source's last use ends with the
+        last word that the mix takes of it.
         """
         key = [*KEY, "queue"]
         rows = with_key(docs, null_safe("source").alias("queue"), F.struct("*").alias("doc"))
         used = rows.dropDuplicates(key).join(self.schedule, key)
-        marked = F.col("doc").withField("mix_epoch", F.col("epoch"))
-        return used.select(marked.withField("mix_offset", F.col("offset")).alias("doc")).select(
-            "doc.*"
-        )
+        start = F.regexp_substr("doc.text", F.format_string(FIRST_WORDS, "words"))
+        text = F.when(F.col("words") < F.col("size"), start).otherwise(F.col("doc.text"))
+        marked = F.col("doc").withField("text", text).withField("mix_epoch", F.col("epoch"))
+        marked = marked.withField("mix_offset", F.col("offset"))
+        return used.select(marked.alias("doc")).select("doc.*")
 
 
 def cycling_weights(cycle: Sequence[float]) -> Weighting:
@@ -76,15 +82,16 @@ def plan_mix(
     max_epochs: int = 3,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of whole documents with at most ``budget_share`` times the words of ``docs``.
+    """Plan a mix with at most ``budget_share`` times the words of ``docs``.
 
     Sources share the budget by weight. None is read more than ``max_epochs`` times, each time in a
-    new order; what it cannot supply is shared among the others. Each source ends within one of its
-    documents of its target. The plan depends on ``seed`` but
-    not on partitioning, and ties go to the lower ``doc_id``.
+    new order; what it cannot supply is shared among the others. Each source gets its target,
+    rounded down to a whole word, however long its texts are. The plan depends on ``seed`` but not
+    on partitioning, and ties go to the lower ``doc_id``.
 
     Null is a source like any other. Null and blank texts have size 0 and are never used, nor are
-    sources without a positive weight. Repeated rows count as separate documents.
+    sources without a positive weight. Repeated rows count as separate documents, other columns
+    have no effect, and an empty table gives an empty mix.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")
@@ -104,10 +111,10 @@ def plan_mix(
         ranged = timed.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
         ranged = scratch.stage(ranged, "ranged")
         queued = with_total_before(
-            ranged, "size", "offset", group=[], block=F.col("range"), order=order
+            ranged, "words", "offset", group=[], block=F.col("range"), order=order
         )
-        served = queued.where(F.col("offset") + F.col("size") <= budget)
-        schedule = stage(served.select("row", *KEY, "queue", "epoch", "offset"), "schedule")
+        served = queued.where(F.col("offset") + F.col("words") <= budget)
+        schedule = stage(served.drop("finish", "range"), "schedule")
     return Mix(sizes, sources, schedule)
 
 
@@ -130,7 +137,7 @@ def _with_targets(
 
 
 def _finish_times(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: int) -> DataFrame:
-    """Each use of a document that begins before its source's target, with its ``finish`` time."""
+    """Each use of a document that begins in time, with the ``words`` sent and their ``finish``."""
     epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     uses = sizes.where(F.col("size") > 0).drop("doc_id").withColumn("epoch", epochs)
     uses = uses.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", *KEY), 1))
@@ -145,6 +152,9 @@ def _finish_times(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: i
     )
     served = sources.where(F.col("target") > 0).select("queue", "source_size", "target")
     before = F.col("epoch") * F.col("source_size") + F.col("sent")
-    due = skew_join(sent, served, "queue").where(before < F.col("target"))
-    finish = (before + F.col("size")) / F.col("target")
-    return due.select("row", *KEY, "queue", "epoch", "size", finish.alias("finish"))
+    # A target that is a whole number may have come out a hair below it.
+    room = F.floor(F.col("target") * (1 + 1e-15)) - before
+    due = skew_join(sent, served, "queue").where(room > 0)
+    due = due.withColumn("words", F.least("size", room))
+    finish = (before + F.col("words")) / F.col("target")
+    return due.select("row", *KEY, "queue", "epoch", "size", "words", finish.alias("finish"))

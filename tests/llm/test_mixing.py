@@ -1,10 +1,13 @@
+import heapq
 import random
 from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantmill.llm import queries
+from grantmill.llm.corpus import KEY, with_key
 from grantmill.llm.mixing import cycling_weights, plan_mix
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of
@@ -27,24 +30,58 @@ def targets_by_hand(sizes):
 
 def assert_fair(usage, rows):
     """``rows`` are (doc_id, text, lang, source)."""
-    sizes, longest, taken = Counter(), Counter(), Counter()
+    sizes, cut, taken = Counter(), Counter(), Counter()
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
-        longest[source] = max(longest[source], len(words_of(text)))
     targets = targets_by_hand(sizes)
     expected = [(n, len(words_of(text)), sizes[s], targets[s], s) for n, text, _, s in rows]
     assert_same_rows([(*row[:4], row[5]) for row in usage], expected)
     for _, size, _, _, words, source in usage:
-        assert words in (0, size, 2 * size, 3 * size)
+        assert 0 <= words <= 3 * size
+        cut[source] += words not in (0, size, 2 * size, 3 * size)
         taken[source] += words
     assert sum(taken.values()) <= sum(sizes.values())
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= longest[source]
+        assert abs(taken[source] - target) < 1 and cut[source] <= 1
 
 
-def test_query_meets_the_targets(spark, sample_dir):
-    rows = sample_rows(sample_dir, "documents", "doc_id", "text", "lang", "source")
-    assert_fair(rows_of(queries.source_mix(spark, sample_dir)), rows)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_query_meets_the_targets(spark, sample_dir, scale):
+    folder = f"{sample_dir}/../{scale}"
+    rows = sample_rows(folder, "documents", "doc_id", "text", "lang", "source")
+    assert_fair(rows_of(queries.source_mix(spark, folder)), rows)
+
+
+def test_a_source_of_one_long_document_is_cut_at_its_target(spark):
+    book = " \n" + prose("book", 20_000)
+    rows = [(0, book, "en", "a"), *((n, prose(n, 500), "en", "bc"[n % 2]) for n in range(1, 81))]
+    docs = documents(spark, rows)
+    mix = plan_mix(docs, WEIGHTS)
+    assert_fair(rows_of(mix.usage()), rows)
+    texts = rows_of(mix.documents(docs).select("doc_id", "text"))
+    assert sum(len(words_of(text)) for _, text in texts) == 60_000
+    assert [text for n, text in texts if n == 0] == [" \n" + " ".join(words_of(book)[:10_000])]
+
+
+def test_the_schedule_is_that_of_a_plain_queue(spark, as_on_a_cluster):
+    rows = [(n, prose(n, 1 + n * 7 % 23), "en", "aaaabbc"[n % 7]) for n in range(200)]
+    docs, sizes = documents(spark, rows), Counter()
+    for _, text, _, source in rows:
+        sizes[source] += len(words_of(text))
+    lots = (F.shiftrightunsigned(F.xxhash64(F.lit(0), F.lit(n), *KEY), 1) for n in range(3))
+    lots = dict(rows_of(with_key(docs, "doc_id").select("doc_id", F.array(*lots))))
+
+    def queue(source, target):
+        sent, own = 0, [row[:2] for row in rows if row[3] == source]
+        for epoch in range(3):
+            for doc_id, text in sorted(own, key=lambda row: lots[row[0]][epoch]):
+                if words := words_of(text)[: int(target) - sent]:
+                    sent += len(words)
+                    yield sent / target, doc_id, epoch, " ".join(words)
+
+    served = heapq.merge(*(queue(*own) for own in targets_by_hand(sizes).items()))
+    mix = plan_mix(docs, WEIGHTS).documents(docs).orderBy("mix_offset")
+    assert rows_of(mix.select("doc_id", "mix_epoch", "text")) == [use[1:] for use in served]
 
 
 def test_small_sources_run_out_and_partitioning_changes_nothing(spark, as_on_a_cluster, configure):
