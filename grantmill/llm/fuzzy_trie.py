@@ -16,23 +16,27 @@ from grantmill.llm.batches import ranges
 
 # The least length of a term that tolerates one edit, and two.
 EDIT_LENGTHS = (5, 9)
-# A mask has a bit per prefix of a word, and must fit into 64 bits.
-MAX_TERM_LENGTH = 60
+# A mask has a bit per prefix of a word, and must fit into 64 bits. Longer terms tolerate no edit.
+LONGEST_TOLERANT = 60
 
 _WORDS_AT_ONCE = 2048
 
 
 def allowed_edits(term: str) -> int:
-    return sum(len(term) >= length for length in EDIT_LENGTHS)
+    return sum(length <= len(term) <= LONGEST_TOLERANT for length in EDIT_LENGTHS)
 
 
 class LexiconTrie:
     """A trie in arrays. Nodes are numbered level by level, so a node's children are consecutive."""
 
     def __init__(self, terms: Sequence[str]):
-        if not all(0 < len(term) <= MAX_TERM_LENGTH for term in terms):
-            raise ValueError(f"terms must have 1 to {MAX_TERM_LENGTH} characters")
-        prefixes = {"", *(term[:end] for term in terms for end in range(len(term) + 1))}
+        if not all(terms):
+            raise ValueError("terms must not be empty")
+        short = {n: term for n, term in enumerate(terms) if len(term) <= LONGEST_TOLERANT}
+        self._long = [n for n in range(len(terms)) if n not in short]
+        self._long_terms = pa.array([terms[n] for n in self._long], pa.large_string())
+
+        prefixes = {"", *(term[:end] for term in short.values() for end in range(len(term) + 1))}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         parents = np.array([nodes[prefix[:-1]] for prefix in prefixes[1:]], int)
@@ -45,7 +49,7 @@ class LexiconTrie:
         self._term, self._own_edits = np.full((2, len(nodes)), -1)
         self._most_edits = np.zeros(len(nodes), int)
         self._word_lengths = np.zeros(len(nodes), np.int64)
-        for index, term in reversed(list(enumerate(terms))):
+        for index, term in reversed(short.items()):
             edits, path = allowed_edits(term), [nodes[term[:end]] for end in range(len(term) + 1)]
             self._term[path[-1]], self._own_edits[path[-1]] = index, edits
             self._most_edits[path] = np.maximum(self._most_edits[path], edits)
@@ -58,7 +62,8 @@ class LexiconTrie:
         """
         lengths = np.minimum(pc.utf8_length(words).to_numpy(), 63)
         possible = np.flatnonzero(self._word_lengths[0] >> lengths & 1)
-        term, edits = np.full((2, len(words)), -1)
+        exact = pc.index_in(words, self._long_terms.cast(words.type)).fill_null(-1).to_numpy()
+        term, edits = np.array([*self._long, -1])[exact], np.where(exact < 0, -1, 0)
         for start in range(0, len(possible), _WORDS_AT_ONCE):
             some = possible[start : start + _WORDS_AT_ONCE]
             found = self._matches(words.take(some), lengths[some])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from grantmill.llm.batches import chunks, map_texts, run_starts
 from grantmill.llm.corpus import text_or_empty, workspace
-from grantmill.llm.fuzzy_trie import EDIT_LENGTHS, MAX_TERM_LENGTH, LexiconTrie
+from grantmill.llm.fuzzy_trie import EDIT_LENGTHS, LexiconTrie
 from grantmill.llm.word_context import QUOTED, Wording
 from grantmill.operators.joins import skew_join
 
@@ -82,8 +82,10 @@ class ToxicityModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by a ``score`` from 0 to 1 and by counts of the matches behind it.
 
-        These are ``n_terms`` and, among them, ``n_misspelled`` and ``n_quoted``. Null and empty
-        texts have no match, and score like any other text without one.
+        These are ``n_terms`` and, among them, ``n_misspelled`` and ``n_quoted``. They replace
+        columns of the same names. Null and empty texts have no match, and score like any other text
+        without one. A long text is read to its end. Every row is scored alone, also a repeated one;
+        no rows give none.
         """
         logit = sum(weight * value for weight, value in zip(self.curve, _curve_inputs()))
         measured = map_texts(rows, self.evidence, _EVIDENCE, _CHUNK_BYTES)
@@ -185,7 +187,7 @@ def _learned_terms(
     spread = F.round(F.sum("count") ** 2 / F.sum(F.col("count") ** 2)).alias("toxic")
     independent = contexts.groupBy("word", "context").count().groupBy("word").agg(spread)
     words = counts.drop("toxic").join(independent, "word", "left").fillna(0)
-    words = words.where(F.length("word").between(1, MAX_TERM_LENGTH))
+    words = words.where(F.col("word") != "")
 
     stems = [F.concat("word", F.lit(" ")), *(F.left("word", F.lit(n)) for n in STEM_LENGTHS)]
     members = words.withColumn("stem", F.explode(F.array_distinct(F.array(*stems))))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from grantmill.llm.batches import Tokens, as_bytes, encode_tokens
+from grantmill.llm.batches import Tokens, as_bytes, encode_tokens, ranges, run_starts
 
 # The words on either side that make up a word's context.
 WINDOW = 6
@@ -34,7 +34,10 @@ _EDGES = _DISGUISES + "¡¿…‘’–—"
 
 
 class Wording(NamedTuple):
-    """Plain words in lower case, and whether a quotation mark touches each on either side."""
+    """Plain words in lower case, and whether a quotation mark touches each on either side.
+
+    A mark that stands alone is an empty word with a mark before it.
+    """
 
     tokens: Tokens
     mark_before: np.ndarray
@@ -60,25 +63,43 @@ class Wording(NamedTuple):
     def intent(self, places: np.ndarray) -> np.ndarray:
         """How much the words at ``places`` are meant: 1 without any clue, far less if only quoted.
 
-        A word is quoted if an odd number of marks precede it in its text and its context has a mark
-        on both sides, so that one stray mark excuses nothing.
+        Quotation marks excuse a word, however far from it they are, unless its context outside any
+        marks addresses the reader and reports no speech, as in: you are an "idiot".
         """
         row, code, vocabulary = self.tokens
-        top = np.searchsorted(row, row[places])
-        low = np.maximum(places - WINDOW, top)
+        low = np.maximum(places - WINDOW, np.searchsorted(row, row[places]))
         high = np.minimum(places + WINDOW + 1, np.searchsorted(row, row[places], side="right"))
 
-        def near(clues: list[str]) -> np.ndarray:
+        def among(clues: list[str]) -> np.ndarray:
             is_clue = _flags(pc.is_in(vocabulary, pa.array(clues, vocabulary.type)))
-            found = np.flatnonzero(is_clue[code])
-            return np.searchsorted(found, high) > np.searchsorted(found, low)
-
-        marks = np.append(0, np.cumsum(self.mark_before.astype(np.int32) + self.mark_after))
-        earlier = marks[places] + self.mark_before[places]
-        is_open = (earlier - marks[top]) % 2 == 1
-        quoted = is_open & (marks[low] < earlier) & (earlier < marks[high])
-        plainly = np.where(near(REPORTING_WORDS), REPORTED, 1.0)
-        return np.where(quoted, QUOTED, plainly * np.where(near(ADDRESSING_WORDS), ADDRESSED, 1.0))
+            return np.flatnonzero(is_clue[code])
+
+        def near(clues: np.ndarray) -> np.ndarray:
+            return np.searchsorted(clues, high) > np.searchsorted(clues, low)
+
+        reporting, addressing = among(REPORTING_WORDS), among(ADDRESSING_WORDS)
+        quoted, plainly = self.quoted(), REPORTED ** near(reporting) * ADDRESSED ** near(addressing)
+        aimed = near(addressing[~quoted[addressing]]) & ~near(reporting[~quoted[reporting]])
+        return np.where(quoted[places] & ~aimed, QUOTED, plainly)
+
+    def quoted(self) -> np.ndarray:
+        """Whether each word lies between a mark that opens and the next of its text, which closes.
+
+        A mark before a word opens and one after a word closes. One that stands alone does the
+        opposite of the mark before it, and opens if there is none. So a stray mark excuses nothing.
+        """
+        row, code, vocabulary = self.tokens
+        marks = np.flatnonzero(np.column_stack([self.mark_before, self.mark_after]))
+        word, is_after = np.divmod(marks, 2)
+        alone = _flags(pc.equal(vocabulary.take(code[word]), ""))
+        first, number = run_starts(row[word]), np.arange(len(marks))
+        certain = np.maximum.accumulate(np.where(alone & ~first, 0, number))
+        opens = (is_after[certain] + number - certain) % 2 == 0
+        paired = np.flatnonzero(opens[:-1] & ~opens[1:] & ~first[1:])
+        start, end = word[paired], (word + is_after)[paired + 1]
+        quoted = np.zeros(len(row), bool)
+        quoted[ranges(start, end - start)] = True
+        return quoted
 
 
 def _flags(values: pa.Array) -> np.ndarray:

@@ -1,5 +1,8 @@
+import math
+import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,7 +10,8 @@ from hypothesis import strategies as st
 
 from grantmill.llm import queries
 from grantmill.llm.fuzzy_trie import LexiconTrie, allowed_edits
-from grantmill.llm.toxicity import ToxicityTraining, train_toxicity_model
+from grantmill.llm.toxicity import DEFAULT_CURVE, SEED_TERMS, ToxicityTraining, train_toxicity_model
+from grantmill.llm.word_context import ADDRESSED, QUOTED, REPORTED, Wording
 from grantmill.operators.rows import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 from tests.support import rows_of
@@ -34,6 +38,48 @@ def distance(one, other):
     return above[-1]
 
 
+PIECES = ["you", "said", "idiot", "m0ron", '"', '"you', '"so', 'idiot"', '"idiot"', *["so"] * 7]
+
+
+def intents_by_hand(text):
+    pieces, quoted, opened = text.split(), set(), None
+    for place, piece in enumerate(pieces):
+        if piece == '"' and opened is not None:
+            quoted, opened = quoted | set(range(opened, place)), None
+        elif piece.startswith('"'):
+            opened = place
+        if piece != '"' and piece.endswith('"') and opened is not None:
+            quoted, opened = quoted | set(range(opened, place + 1)), None
+    for place in range(len(pieces)):
+        around = {n: piece.strip('"') for n, piece in enumerate(pieces) if abs(n - place) <= 6}
+        outside = {word for n, word in around.items() if n not in quoted}
+        if place in quoted and ("you" not in outside or "said" in outside):
+            yield QUOTED
+        else:
+            yield REPORTED ** ("said" in around.values()) * ADDRESSED ** ("you" in around.values())
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map(" ".join), max_size=4))
+def test_context_is_judged_as_by_reading_word_by_word(texts):
+    wording = Wording.of(pa.array(texts, pa.string()))
+    intents = wording.intent(np.arange(len(wording.tokens.row)))
+    assert intents.tolist() == [intent for text in texts for intent in intents_by_hand(text)]
+
+
+def test_scores_agree_with_a_text_by_text_computation(spark):
+    draw, expected = random.Random(0), []
+    texts = [" ".join(draw.choices(PIECES, k=draw.randint(0, 25))) for _ in range(200)]
+    for text in texts:
+        words = [piece.strip('"') for piece in text.split()]
+        matches = [any(distance(w, t) <= allowed_edits(t) for t in SEED_TERMS) for w in words]
+        # Before any label, nine in ten texts with a match are toxic, and one in ten of all.
+        evidence = np.dot(matches, list(intents_by_hand(text))) * ((0.9 - 0.1) / (1 - 0.1)) ** 2
+        expected.append(1 / (1 + math.exp(-np.dot(DEFAULT_CURVE[:2], [1, math.log1p(evidence)]))))
+    model = train_toxicity_model(documents(spark, []), labels(spark, []))
+    assert scores(spark, model, texts) == pytest.approx(expected)
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(st.text("aé", min_size=1, max_size=11), max_size=8),
@@ -52,10 +98,22 @@ def test_the_longest_term_still_fits_the_automaton():
     assert edits.tolist() == [-1, 2, 1, 0, 1, 2, -1, -1]
 
 
+def test_longer_terms_are_learned_and_match_exactly(spark):
+    terms = ["x" * 60, "y" * 61, "z" * 5000]
+    rows = [(n, f"{prose(n, 20)} {terms[n % 3] * (n < 60)} {prose(-n, 5)}") for n in range(400)]
+    marks = labels(spark, [(n, int(n < 60)) for n, _ in rows])
+    model = train_toxicity_model(documents(spark, rows), marks, seed_terms=())
+    assert sorted(model.terms) == terms
+    found = scores(spark, model, [f"{prose('new', 25)} {word}" for word in [*terms, "y" * 62]])
+    assert [score >= 0.5 for score in found] == [True, True, True, False]
+
+
 def test_quotation_is_told_from_abuse_without_any_labels(spark):
     model = train_toxicity_model(documents(spark, []), labels(spark, []))
     abusive = ["You idiot, go away.", "you 1diot", "What a STUP!D imbecille!", 'a 3" moron, you']
+    abusive += ['You are an "idiot" and a "moron".', 'A 3" nail, you moron, is not "long".']
     harmless = ['The note said "you idiot" and was removed.', "Le mot « idiot » est une injure."]
+    harmless += [f'It began "{prose(1, 9)} you idiot {prose(2, 9)}," and went on.']
     harmless += ["In this paper the word moron is traced to its origin.", "Good morning.", "", None]
     found = scores(spark, model, abusive + harmless)
     assert [score >= 0.5 for score in found] == [True] * len(abusive) + [False] * len(harmless)
