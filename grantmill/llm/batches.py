@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 2048
@@ -86,6 +87,12 @@ def words(texts: pa.Array) -> Tokens:
     return encode_tokens(pc.ascii_split_whitespace(texts))
 
 
+def hash_each(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash per string."""
+    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

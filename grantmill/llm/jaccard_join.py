@@ -9,6 +9,10 @@ A large family of near copies has too many links to list. So the texts that shar
 are first compared only with the most typical of them, which connects most of a family. In the end
 all candidates that are not connected yet are compared. No link is missed that would change a group.
 ``near_duplicate_links`` compares all candidates instead, for those who need every link.
+
+Texts that fill in one template have no rare shingle, so most of them meet. Each carries the parity
+of its size in a thousand fine fragments, and wherever two parities differ, so does a shingle. That
+rules out unlike pairs where they meet, before they are shuffled or their shingles fetched.
 """
 
 import math
@@ -27,8 +31,9 @@ from grantmill.llm.corpus import (
     with_key,
     workspace,
 )
-from grantmill.llm.shingle_order import order_shingles
+from grantmill.llm.shingle_order import PARITY_WORDS, order_shingles
 from grantmill.operators.joins import skew_join
+from grantmill.operators.ranking import top_k_per_group
 from grantmill.sources.staging import Scratch, stage
 
 # The texts that share a prefix shingle are spread over tasks in parts of about this many.
@@ -38,6 +43,7 @@ _TEXTS_PER_SALT = 1024
 _MEETINGS_PER_TEXT = 256
 
 _ENTRY = ["outside", "typicality", "node", "label", "size", "largest_partner"]
+_OUTLINE = ["unshared", "parities"]
 
 
 def near_duplicate_groups(
@@ -50,7 +56,8 @@ def near_duplicate_groups(
     ``shingle_words`` words is one shingle. A component is all that links connect. It is named by
     its lowest ``doc_id``, nulls last, and ``first`` marks that document.
 
-    Null and blank texts have no shingles and link with nothing. Repeated rows are each answered.
+    Null and blank texts have no shingles and link with nothing, and long ones count in full.
+    Repeated rows are each answered, other columns are ignored, and an empty table gives no rows.
     """
     with workspace(docs.sparkSession, "jaccard") as scratch:
         texts, sets, count = _shingle_sets(docs, shingle_words, threshold, scratch)
@@ -77,9 +84,20 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each of its ``near_duplicate_groups``."""
-    return keep_documents(docs, near_duplicate_groups(docs, **options).where(F.col("first")))
+def drop_near_duplicates(
+    docs: DataFrame, originals: DataFrame | None = None, **options
+) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each of its ``near_duplicate_groups``.
+
+    Deleting repeated lines leaves of a near copy just the lines that differ, and those look like no
+    other text. So ``originals`` may give the documents as they were before, and a document must
+    then also be the first of its group among these. Its original is the row with its ``doc_id``
+    that has all its lines; without one, only its present text counts.
+    """
+    firsts = near_duplicate_groups(docs, **options).where(F.col("first"))
+    if originals is not None:
+        firsts = firsts.join(_later_originals(docs, originals, **options), KEY, "left_anti")
+    return keep_documents(docs, firsts)
 
 
 def near_duplicate_links(
@@ -95,10 +113,10 @@ def near_duplicate_links(
     with workspace(docs.sparkSession, "jaccard") as scratch:
         texts, sets, _ = _shingle_sets(docs, shingle_words, threshold, scratch)
         sets = sets.where(F.size("prefix") > 0)
-        entries = scratch.stage(_unsettled(_prefix_entries(sets, threshold)), "unsettled")
+        entries = scratch.stage(_unsettled(_prefix_entries(sets, threshold), sets), "unsettled")
         # With no main label, two texts meet in the same order under every shingle.
         meetings = _with_all_others(entries.withColumn("outside", F.lit(True)))
-        links = _links(_candidates(meetings), sets, threshold)
+        links = _links(_candidates(meetings, threshold), sets, threshold)
 
         rows = with_key(docs, "doc_id", content_address().alias("address"))
         first = F.min(F.struct(*KEY, "doc_id")).withField("copies", F.count("*"))
@@ -114,6 +132,20 @@ def near_duplicate_links(
         return stage(links, "near-duplicate-links")
 
 
+def _later_originals(docs: DataFrame, originals: DataFrame, **options) -> DataFrame:
+    """The keys of the ``docs`` whose original is a near duplicate of an earlier one's."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    present = with_key(docs, "doc_id", lines.alias("lines")).distinct()
+    present = present.select("doc_id", "lines", F.struct(*KEY).alias("present"))
+    matched = skew_join(originals.select("doc_id", "text"), present, "doc_id")
+    matched = matched.where(F.size(F.array_except("lines", lines)) == 0).drop("lines")
+    with workspace(docs.sparkSession, "originals") as scratch:
+        matched = scratch.stage(matched, "texts")
+        later = near_duplicate_groups(matched, **options).where(~F.col("first"))
+        keys = with_key(matched, "present").join(later, KEY, "left_semi").select("present.*")
+        return stage(keys, "later-originals")
+
+
 def _shingle_sets(
     docs: DataFrame, shingle_words: int, threshold: Fraction, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame, int]:
@@ -121,9 +153,8 @@ def _shingle_sets(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold must lie in (0, 1]")
     texts = docs.select(text_or_empty().alias("text")).distinct()
-    texts = texts.withColumns(
-        {"address": content_address(), "node": F.monotonically_increasing_id()}
-    )
+    numbers = {"run": F.spark_partition_id(), "node": F.monotonically_increasing_id()}
+    texts = texts.withColumns({"address": content_address(), **numbers})
     extent = F.array(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text"))))
     texts, (count, total_bytes) = scratch.stage_measured(texts, "texts", extent)
     sets = order_shingles(texts, count, total_bytes, shingle_words, threshold, scratch)
@@ -136,7 +167,7 @@ def _merges(sets: DataFrame, count: int, threshold: Fraction, scratch: Scratch)
 
     def connect(meetings: DataFrame) -> DataFrame:
         """A merge that omits no text, since one without a link yet may get its first one later."""
-        links = _links(_candidates(meetings), sets, threshold)
+        links = _links(_candidates(meetings, threshold), sets, threshold)
         links, found = scratch.stage_measured(links, "links", F.count("*"))
         steps = contract(links, scratch, count=found) if found else []
         return follow_merges(sets.select("node"), steps)
@@ -147,15 +178,21 @@ def _merges(sets: DataFrame, count: int, threshold: Fraction, scratch: Scratch)
         merges.append(connect(_with_leaders(entries)))
         renamed = merges[-1].toDF("label", "renamed")
         entries = skew_join(entries, renamed, "label").withColumn("label", F.col("renamed"))
-        entries, left = scratch.stage_measured(_unsettled(entries), "unsettled", meetings)
+        entries, left = scratch.stage_measured(_unsettled(entries, sets), "unsettled", meetings)
+        if not left:
+            return merges
         if left <= _MEETINGS_PER_TEXT * count or left > 0.9 * before:
-            return [*merges, connect(_with_all_others(entries))] if left else merges
+            return [*merges, connect(_with_all_others(entries))]
         before = left
 
 
 def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row per prefix ``shingle``, with the size of the ``largest_partner`` that it can find."""
-    entries = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    """A row per prefix ``shingle``, with the size of the ``largest_partner`` that it can find.
+
+    These rows are too many to carry their texts' parities. The unsettled ones get them later.
+    """
+    entries = sets.withColumn("parities", F.lit(None).cast("array<long>"))
+    entries = entries.select("*", F.posexplode("prefix").alias("place", "shingle"))
     # If this is the first shingle that two texts share, they share at most the rest.
     rest = F.col("size") - F.col("unshared") - F.col("place")
     both_sizes = rest * (threshold.numerator + threshold.denominator) / threshold.numerator
@@ -163,32 +200,42 @@ def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return entries.withColumns({"largest_partner": F.floor(both_sizes) - F.col("size"), **alone})
 
 
-def _unsettled(entries: DataFrame) -> DataFrame:
-    """The entries that could still link two labels, and if they are ``outside`` the main one."""
-    bounds = [F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")]
-    labels = entries.groupBy("shingle", "label").agg(F.count("*").alias("holders"), *bounds)
+def _unsettled(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """The entries that could still link two labels, and if they are ``outside`` the main one.
+
+    Of shingles with the very same holders, as along a shared passage, the first does for all.
+    """
+    labels = entries.groupBy("shingle", "label").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("holder_hash"),
+        F.min("size").alias("size"),
+        F.max("largest_partner").alias("largest_partner"),
+    )
     shingles = labels.groupBy("shingle").agg(
         F.max(F.struct("holders", "label"))["label"].alias("main"),
         (F.count("*") > 1).alias("mixed"),
         F.min("size").alias("least_size"),
         F.max("largest_partner").alias("most_room"),
         F.sum("holders").alias("holders"),
+        F.bit_xor("holder_hash").alias("holder_hash"),
     )
-    mixed = skew_join(entries.select("shingle", *_ENTRY), shingles.where("mixed"), "shingle")
+    firsts = top_k_per_group(shingles.where("mixed"), ["holder_hash"], [F.desc("most_room")], 1)
+    mixed = skew_join(entries.select("shingle", *_ENTRY), firsts, "shingle")
     hopeful = mixed.where("largest_partner >= least_size AND size <= most_room")
     marked = hopeful.withColumn("outside", F.col("label") != F.col("main"))
-    return marked.select("shingle", *_ENTRY, "holders")
+    return marked.select("shingle", *_ENTRY, "holders").join(sets.select("node", *_OUTLINE), "node")
 
 
 def _with_leaders(entries: DataFrame) -> DataFrame:
     """Each entry ``a`` meets its shingle's most typical text ``b`` outside the main label."""
-    leaders = entries.groupBy("shingle").agg(F.max(F.struct(*_ENTRY)).alias("b"))
-    return skew_join(entries.select("shingle", F.struct(*_ENTRY).alias("a")), leaders, "shingle")
+    entry = F.struct(*_ENTRY, *_OUTLINE)
+    leaders = entries.groupBy("shingle").agg(F.max(entry).alias("b"))
+    return skew_join(entries.select("shingle", entry.alias("a")), leaders, "shingle")
 
 
 def _with_all_others(entries: DataFrame) -> DataFrame:
     """Each outsider ``a`` meets its shingle's other entries; those of the main label never meet."""
-    salts, entry = F.ceil(F.col("holders") / _TEXTS_PER_SALT), F.struct(*_ENTRY)
+    salts, entry = F.ceil(F.col("holders") / _TEXTS_PER_SALT), F.struct(*_ENTRY, *_OUTLINE)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     seekers = entries.where("outside").select("shingle", every_salt, entry)
     offered = entries.select("shingle", F.pmod(F.xxhash64("node"), salts), entry)
@@ -197,10 +244,14 @@ def _with_all_others(entries: DataFrame) -> DataFrame:
     return met.where("NOT b.outside OR a.label > b.label")
 
 
-def _candidates(meetings: DataFrame) -> DataFrame:
+def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct pairs that neither their sizes nor their parities rule out."""
+    unlike = (F.expr(f"bit_count(a.parities[{n}] ^ b.parities[{n}])") for n in range(PARITY_WORDS))
+    differing = F.expr("a.unshared + b.unshared") + F.zeroifnull(sum(unlike))
+    most = (1 - threshold) / (1 + threshold)
     possible = meetings.where(
         "a.label != b.label AND a.size <= b.largest_partner AND b.size <= a.largest_partner"
-    )
+    ).where(differing * most.denominator <= F.expr("a.size + b.size") * most.numerator)
     pairs = possible.select("a.node", "b.node", F.array("a.label", "b.label"))
     return pairs.toDF("a", "b", "labels").distinct()
 

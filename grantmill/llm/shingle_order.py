@@ -12,11 +12,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from grantmill.llm.batches import as_lists, chunks, ranges, run_starts, words
+from grantmill.llm.batches import as_lists, chunks, hash_each, ranges, run_starts, words
+from grantmill.operators.ordering import number_across_runs
 from grantmill.session import task_count
 from grantmill.sources.staging import Scratch
 
@@ -24,10 +24,13 @@ from grantmill.sources.staging import Scratch
 _BLOCK_BYTES = 4 << 20
 _RANGE_BYTES = 16 << 20
 
+# A text's shingles are also counted in 64 times so many fine fragments, by their hash.
+PARITY_WORDS = 16
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_PACKET = "block long, range long, keys array<int>, counts array<int>"
+_PACKET = "block int, range int, keys array<int>, counts array<int>"
 _ORDERED = """node long, size long, unshared long, typicality double, prefix array<long>,
-    segments array<struct<fragment: long, shingles: array<long>>>"""
+    parities array<long>, segments array<struct<fragment: long, shingles: array<long>>>"""
 
 
 def order_shingles(
@@ -38,16 +41,19 @@ def order_shingles(
     threshold: Fraction,
     scratch: Scratch,
 ) -> DataFrame:
-    """A row for each of ``count`` texts, which are numbered in runs by ``node``.
+    """A row for each of ``count`` texts, whose ``node`` is consecutive within each ``run``.
 
     ``size`` counts its distinct shingles, and ``unshared`` those that it alone has. ``typicality``
     is their mean log frequency. If enough are shared to reach ``threshold``, ``segments`` has them
     by fragment, and ``prefix`` has the rarest in order, as many as a similar text cannot all lack.
-    Each fragment of the order spans frequencies up to four times its lowest.
+    Each fragment of the order spans frequencies up to four times its lowest. ``parities`` has a bit
+    per fine fragment, set if an odd number of the shared shingles fall into it.
     """
     tasks = task_count(texts.sparkSession)
     per_block = max(1, count // max(tasks, total_bytes // _BLOCK_BYTES))
-    blocks = texts.select("node", F.expr(f"node div {per_block}").alias("block"), "text")
+    placed = number_across_runs(texts.withColumn("place", F.col("node")), "run", "place")
+    block = F.expr(f"place div {per_block}").cast("int")
+    blocks = placed.select("node", block.alias("block"), "text")
     # Counting goes by the range and the next 32 bits. A rare clash there only shifts the order.
     range_bits = math.ceil(math.log2(max(tasks, total_bytes / _RANGE_BYTES, 2)))
     unused_bits = np.uint64(32 - range_bits)
@@ -64,19 +70,21 @@ def order_shingles(
         frequency = _look_up((hashes >> unused_bits).view(np.int64), answers)
         return _ordered(block["node"], row, hashes.view(np.int64), frequency, threshold)
 
-    asked = blocks.mapInArrow(ask, _PACKET)
-    answers = scratch.stage(asked.groupBy("range").applyInArrow(_answer, _PACKET), "frequencies")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(arrange, _ORDERED)
+    def dealt_in_turn(rows: DataFrame, key: str) -> GroupedData:
+        """By hash, some tasks would get several times their share of these few, large groups."""
+        return rows.repartitionById(tasks, key).groupBy(key)
+
+    asked = dealt_in_turn(blocks.mapInArrow(ask, _PACKET), "range")
+    answers = dealt_in_turn(scratch.stage(asked.applyInArrow(_answer, _PACKET), "counts"), "block")
+    return dealt_in_turn(blocks, "block").cogroup(answers).applyInArrow(arrange, _ORDERED)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and 64-bit hash of each text's distinct shingles; fewer words make one shingle."""
     row, code, vocabulary = words(pc.ascii_lower(texts))
-    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     # Zeros after each text keep its shingles from reaching into the next.
     padded = np.zeros(len(code) + (len(texts) + 1) * shingle_words, np.uint64)
-    padded[np.arange(len(code)) + row * shingle_words] = word_hashes[code]
+    padded[np.arange(len(code)) + row * shingle_words] = hash_each(vocabulary)[code]
     rolled = np.zeros(len(padded) - shingle_words, np.uint64)
     for step in range(shingle_words):
         rolled += padded[step : step + len(rolled)]
@@ -99,8 +107,8 @@ def _packets(block: int, keys: np.ndarray) -> pa.RecordBatch:
     lengths = np.diff(first, append=len(keys))
     return pa.record_batch(
         {
-            "block": np.full(len(first), block),
-            "range": keys[first] >> 32,
+            "block": np.full(len(first), block, np.int32),
+            "range": (keys[first] >> 32).astype(np.int32),
             "keys": as_lists(keys.astype(np.int32), lengths),
             "counts": as_lists(counts.astype(np.int32), lengths),
         }
@@ -127,7 +135,7 @@ def _look_up(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     if not len(answers):
         return np.ones(len(keys), np.int32)
     high = np.repeat(answers["range"].to_numpy(), pc.list_value_length(answers["keys"]).to_numpy())
-    known = high << 32 | pc.list_flatten(answers["keys"]).to_numpy().view(np.uint32)
+    known = np.int64(high) << 32 | pc.list_flatten(answers["keys"]).to_numpy().view(np.uint32)
     found = pc.list_flatten(answers["counts"]).take(pc.index_in(keys, pa.array(known)))
     return found.fill_null(1).to_numpy()
 
@@ -156,6 +164,9 @@ def _ordered(
     first = np.flatnonzero(run_starts(row) | run_starts(fragment))
     parts = [fragment[first], as_lists(shingles, np.diff(first, append=len(row)))]
     segments = pa.StructArray.from_arrays(parts, ["fragment", "shingles"])
+    cell = row * PARITY_WORDS + (shingles >> 54) % PARITY_WORDS
+    parities = np.zeros(len(nodes) * PARITY_WORDS, np.int64)
+    np.bitwise_xor.at(parities, cell, 1 << (shingles >> 48) % 64)
     return pa.table(
         {
             "node": nodes,
@@ -163,6 +174,7 @@ def _ordered(
             "unshared": unshared,
             "typicality": typicality,
             "prefix": as_lists(shingles[in_prefix], per_text(row[in_prefix])),
+            "parities": as_lists(parities, np.full(len(nodes), PARITY_WORDS)),
             "segments": as_lists(segments, per_text(row[first])),
         }
     )

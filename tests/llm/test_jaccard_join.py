@@ -64,11 +64,29 @@ def test_many_borderline_pairs(spark, as_on_a_cluster, monkeypatch, width, thres
     assert_same_rows(groups_of(spark, rows, width, threshold), expected)
 
 
-def test_large_families_and_a_common_passage_are_not_paired_out(spark, monkeypatch):
-    compared, links = [], jaccard_join._links
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose shingles are fetched, pass by pass."""
+    counts, links = [], jaccard_join._links
     monkeypatch.setattr(
-        jaccard_join, "_links", lambda *given: compared.append(given[0].count()) or links(*given)
+        jaccard_join, "_links", lambda *given: counts.append(given[0].count()) or links(*given)
     )
+    return counts
+
+
+def test_texts_that_fill_in_one_template_are_not_paired_out(spark, compared):
+    draw, template, slots = random.Random(0), prose("template", 200), range(4, 200, 8)
+    choices = [{slot for slot in slots if draw.random() < 0.5} for _ in range(280)]
+    # Texts link if they differ in up to four slots.
+    choices += [choices[n] ^ set(draw.sample(slots[:-1], 4 + n % 2)) for n in range(20)]
+    rows = [(n, edited(template, own)) for n, own in enumerate(choices)]
+    expected = by_brute_force(rows)
+    assert 200 < len({row[2] for row in expected}) <= 290
+    assert_same_rows(groups_of(spark, rows), expected)
+    assert sum(compared) < 8 * len(rows)
+
+
+def test_large_families_and_a_common_passage_are_not_paired_out(spark, compared):
     original, passage = prose("family", 200), prose("passage", 70)
     # The second version links with the first, but most of its own near copies do not.
     versions = [original, edited(original, [20, 60, 100, 140])]
