@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.llm.conversation_trie import PrefixTrie, build_prefix_trie
-from grantmill.llm.corpus import read_table
+from grantmill.llm.corpus import read_table, workspace
 from grantmill.llm.decontamination import flag_contaminated
 from grantmill.llm.jaccard_join import near_duplicate_groups
 from grantmill.llm.language_id import train_language_model
@@ -14,10 +14,10 @@ from grantmill.llm.quality import judge_quality
 from grantmill.llm.quality_classifier import train_quality_model
 from grantmill.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets
 from grantmill.llm.spelling_variants import group_spellings, word_occurrences
-from grantmill.llm.substring_dedup import remove_repeated_strings
+from grantmill.llm.substring_dedup import count_passage_words, remove_repeated_strings
 from grantmill.llm.toxicity import train_toxicity_model
 from grantmill.llm.url_filter import filter_urls, rule_table
-from grantmill.sources.staging import new_folder
+from grantmill.sources.staging import new_folder, stage
 
 URL_RULES = (
     ("block", "net", "/"),
@@ -75,14 +75,23 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each document loses with the 400-byte strings that repeat, and a digest of the rest."""
-    return remove_repeated_strings(read_table(spark, tables_dir, "documents")).select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    """What each document loses with the 400-byte strings that repeat, and the remaining ``text``.
+
+    ``n_passage_words`` counts the words of that text in passages of over 50 words that still
+    repeat, being under 400 bytes. ``has_repeats`` marks documents with repeats of either kind.
+    Where a cut went through a character, ``text`` has U+FFFD; ``kept_sha256`` is of the bare bytes.
+    """
+    with workspace(spark, "remains"):
+        remains = remove_repeated_strings(read_table(spark, tables_dir, "documents")).select(
+            "doc_id",
+            "n_bytes",
+            (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+            F.size("spans").cast("long").alias("n_spans"),
+            F.sha2("kept", 256).alias("kept_sha256"),
+            F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        )
+        counted = count_passage_words(stage(remains, "remains"))
+    return counted.withColumn("has_repeats", F.col("n_removed") + F.col("n_passage_words") > 0)
 
 
 def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,17 +12,19 @@ strings lie in pieces with the same core; ``substring_pieces`` has the details.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantmill.llm.batches import chunks
-from grantmill.llm.corpus import KEY, text_or_empty, with_key, workspace
+from grantmill.llm.batches import chunks, hash_each, map_texts, words
+from grantmill.llm.corpus import KEY, text_or_empty, whole_rows, with_key, workspace
 from grantmill.llm.substring_pieces import SYMBOL_BYTES, Pieces
 from grantmill.operators.joins import skew_join
 from grantmill.sources.staging import Scratch, stage
 
 _PIECE = ["core", "content"]
+_WORD_BYTES = 4
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400, pieces_per_core: int = 500) -> DataFrame:
@@ -30,8 +32,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, pieces_per_core: int =
 
     The spans are the maximal runs of UTF-8 bytes that are covered by a string of ``min_bytes``
     which also starts elsewhere, in any document and perhaps overlapping. The first copy is no
-    exception. No match crosses documents. Null and short texts have no spans; repeated rows are
-    copies.
+    exception. No match crosses documents. Null and short texts have no spans, and long ones are
+    searched to their end. Repeated rows are copies, other columns are ignored, and an empty table
+    gives no rows.
 
     A core with more than ``pieces_per_core`` distinct pieces is not sent to one task. Its pieces
     are treated as texts and cut again with longer cores, in the end as long as the string itself.
@@ -69,6 +72,39 @@ def remove_repeated_strings(docs: DataFrame, **options) -> DataFrame:
     return marked.mapInArrow(without_spans, marked.schema).withColumnRenamed("text", "kept")
 
 
+def count_passage_words(
+    docs: DataFrame, min_words: int = 51, pieces_per_core: int = 500
+) -> DataFrame:
+    """Add ``n_passage_words``: the words in a run of ``min_words`` that also starts elsewhere.
+
+    A passage of short words can be long to a reader and still have few bytes. This is the search of
+    ``repeated_spans``, with the same rules for odd rows, on texts whose words are each spelled as a
+    hash of four bytes. Words are runs of anything but ASCII white space. A column of that name is
+    replaced.
+    """
+    window = min_words * _WORD_BYTES
+    if window < 2 * SYMBOL_BYTES:
+        raise ValueError(f"min_words must reach {2 * SYMBOL_BYTES // _WORD_BYTES}")
+
+    def respell(texts: pa.Array) -> dict:
+        row, code, vocabulary = words(texts)
+        hashes = hash_each(vocabulary).astype(f"u{_WORD_BYTES}")[code]
+        each = np.split(hashes, np.searchsorted(row, np.arange(1, len(texts))))
+        return {"text": pa.array([own.tobytes() for own in each], pa.binary())}
+
+    def add(total: Column, span: Column) -> Column:
+        return total + F.floor(span["end"] / _WORD_BYTES) - F.ceil(span["start"] / _WORD_BYTES)
+
+    texts = map_texts(with_key(docs, "text", F.lit(1).alias("copies")), respell, "text binary")
+    with workspace(docs.sparkSession, "passages") as scratch:
+        pieces = Pieces(window, choices=window * 3 // 4)
+        spans = _merged(_covered(texts, pieces, pieces_per_core, scratch))
+        count = F.aggregate("spans", F.lit(0).cast("long"), add)
+        counts = stage(spans.select(*KEY, count.alias("count")), "passage-words")
+    counted = F.col("doc").withField("n_passage_words", F.zeroifnull("count")).alias("doc")
+    return skew_join(whole_rows(docs), counts, KEY, "left").select(counted).select("doc.*")
+
+
 def _covered(texts: DataFrame, pieces: Pieces, per_core: int, scratch: Scratch) -> DataFrame:
     """Stretches of ``texts`` that together are exactly what their repeated windows cover."""
     place = ["start", "length", "anchor"]

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantmill.llm import queries
-from grantmill.llm.substring_dedup import remove_repeated_strings
+from grantmill.llm.substring_dedup import count_passage_words, remove_repeated_strings
 from grantmill.llm.suffix_sorting import common_prefixes, suffix_array
-from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
+from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of
 
 
@@ -75,10 +75,34 @@ def test_no_documents(spark):
     assert_exact(spark, [], 400)
 
 
+def passage_words(texts, length):
+    runs = [[*zip(*(words[n:] for n in range(length)))] for words in map(words_of, texts)]
+    counts = Counter(hash(run) for own in runs for run in own)
+    starts = [[at for at, run in enumerate(own) if counts[hash(run)] > 1] for own in runs]
+    return [len({at + n for at in own for n in range(length)}) for own in starts]
+
+
+def test_passages_are_measured_in_words_however_short_those_are(spark):
+    enough, too_few = prose("passage", 51, "ab"), prose("shorter", 50)
+    rows = [(n, f"{prose(n, n)} {enough} {prose(-n, 9)} {too_few}") for n in range(1, 4)]
+    rows += [(4, enough.replace(" ", "\n")), (5, "la " * 52), (6, "lo " * 51), *ODD_ROWS]
+    docs = documents(spark, rows)
+    counted = count_passage_words(docs)
+    assert counted.columns == [*docs.columns, "n_passage_words"]
+    expected = list(zip([row[0] for row in rows], passage_words([row[1] for row in rows], 51)))
+    assert expected[2:6] == [(3, 51), (4, 51), (5, 52), (6, 0)]
+    assert_same_rows(rows_of(counted.select("doc_id", "n_passage_words")), expected)
+    assert count_passage_words(documents(spark, [])).count() == 0
+
+
 def test_query_agrees_with_brute_force(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    remains = list(by_brute_force(rows, 400))
+    texts = [kept.decode(errors="replace") for *_, kept in remains]
+    counts = passage_words(texts, 51)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_brute_force(rows, 400)
+        + (text, words, bool(spans or words))
+        for (doc_id, size, spans, kept), text, words in zip(remains, texts, counts)
     ]
     assert_same_rows(rows_of(queries.substring_dedup(spark, sample_dir)), expected)
