@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from grantmill.llm.batches import chunks
-from grantmill.llm.corpus import KEY, WORD, whole_rows, with_key, workspace
+from grantmill.llm.corpus import FIRST_WORDS, KEY, whole_rows, with_key, workspace
 from grantmill.llm.prefix_doubling import earlier_matches, lcp_array, suffix_array
 from grantmill.operators.joins import skew_join
 from grantmill.sources.staging import Scratch, stage
@@ -32,8 +32,9 @@ def repeated_runs(
     Lines end at ``\\n``, are numbered from 0 and must be equal to the character. Blank lines are
     passed over. Earlier means in a document with a lower ``doc_id``, nulls last, or further up in
     the same one. A run counts if it has ``min_lines`` lines and ``min_chars`` characters; by
-    default every repeated line does, however short. Null and blank texts have no runs, and
-    repeated rows are one document. ``block_rows`` bounds a task's memory and changes no result.
+    default every repeated line does, however short. Null and blank texts have no runs, and a text
+    may have any number of lines. Repeated rows are one document, other columns are ignored, and an
+    empty table has no runs. ``block_rows`` bounds a task's memory and changes no result.
     """
     if block_rows < 2:
         raise ValueError("block_rows must be at least 2")
@@ -82,12 +83,21 @@ def delete_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     return marked.select("doc", F.coalesce("runs", F.array()).alias("runs"), text.alias("text"))
 
 
-def dedup_lines(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without their ``repeated_runs``. A document that loses all its words is dropped."""
-    cleaned = delete_repeated_lines(docs, **options)
+def dedup_lines(docs: DataFrame, min_words: int = 1, **options) -> DataFrame:
+    """``docs`` without their ``repeated_runs``.
+
+    A document is dropped if that costs it all its words, or takes it below ``min_words``.
+    """
+
+    def survives(text: Column) -> Column:
+        def falls_below(words: int) -> Column:
+            return ~text.rlike(FIRST_WORDS % words) & F.col("doc.text").rlike(FIRST_WORDS % words)
+
+        return (F.size("runs") == 0) | ~(falls_below(1) | falls_below(min_words))
+
     # As a generator the test is not moved below the rebuilding, which would then be done twice.
-    survives = F.filter(F.array("text"), lambda text: (F.size("runs") == 0) | text.rlike(WORD))
-    kept = cleaned.select("doc", F.explode(survives).alias("text"))
+    text = F.explode(F.filter(F.array("text"), survives)).alias("text")
+    kept = delete_repeated_lines(docs, **options).select("doc", text)
     return kept.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 

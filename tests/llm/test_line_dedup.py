@@ -72,6 +72,12 @@ def test_a_short_line_of_many_documents_keeps_only_its_first_copy(spark, tmp_pat
         assert_same_rows(rows_of(cleaned.select("doc_id", "text")), expected)
 
 
+def test_a_text_of_very_many_lines(spark):
+    lines = [f"line {n if n % 10 > 1 else n % 500}" for n in range(60_000)]
+    kept = dedup_lines(documents(spark, [(1, "\n".join(lines))]))
+    assert rows_of(kept.select("text")) == [("\n".join(dict.fromkeys(lines)),)]
+
+
 def test_tangled_runs_across_many_small_blocks(spark, as_on_a_cluster):
     draw, lines = random.Random(1), ["a", "bb", "cccc", "dddddddd", "", " "]
     rows = [(n, "\n".join(draw.choices(lines + [str(n)], k=n % 17))) for n in range(90)]
