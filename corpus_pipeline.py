@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder,
 which also holds ``labels`` and ``benchmark``. All but the last return the columns that they got.
+
+Every stage reads whole texts, however long, passes further columns on whatever their names, and
+returns an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,43 +15,60 @@ from grantmill.llm.decontamination import drop_contaminated
 from grantmill.llm.jaccard_join import drop_near_duplicates
 from grantmill.llm.line_dedup import dedup_lines
 from grantmill.llm.mixing import cycling_weights, plan_mix
-from grantmill.llm.quality import drop_low_quality
+from grantmill.llm.quality import MIN_WORDS, drop_low_quality
 from grantmill.llm.queries import SOURCE_WEIGHTS
 from grantmill.sources.staging import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null, empty and very short texts."""
+    """Drop what the quality rules reject, which includes null, empty and very short texts.
+
+    A text that ties with a cutoff stays. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def delete_later_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and documents that had nothing else.
+    """Delete later copies of runs of lines, and documents that are then too short to keep.
 
-    ``n_chars``, if there is such a column, is brought up to date.
+    The first copy is the one with the lowest ``doc_id``, nulls last, and on a tie the lower hash of
+    the text. Null and empty texts pass unchanged. Repeated rows count as one, and all stay.
     """
-    kept = dedup_lines(docs)
-    if "n_chars" not in docs.columns:
-        return kept
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _with_current_length(dedup_lines(docs, MIN_WORDS))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each group of near duplicates, and a repeated row once."""
-    return drop_near_duplicates(docs)
+    """Keep the lowest ``doc_id`` of each group of near duplicates, and a repeated row once.
+
+    Documents are compared as they are now, and as they were before they lost their shared lines.
+    Null and empty texts are like no other. Null ids come last, and ties go by a hash of the text.
+    """
+    return drop_near_duplicates(docs, originals=read_table(spark, sf_dir, "documents"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item, also at just the least similarity.
+
+    Null and empty texts hold none. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per use of a document, with ``mix_epoch`` and the ``mix_offset`` that orders the mix.
 
-    The mix has as many words as ``docs``. Texts without a word are not used.
+    The mix has as many words as ``docs``, less under one per source, whose last use is cut at its
+    target. Texts without a word are not used, and null is a source like any other. Repeated rows
+    are separate documents, and ties go to the lower ``doc_id``.
     """
-    return plan_mix(docs, cycling_weights(SOURCE_WEIGHTS)).documents(docs)
+    return _with_current_length(plan_mix(docs, cycling_weights(SOURCE_WEIGHTS)).documents(docs))
+
+
+def _with_current_length(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars`` up to date, if there is such a column."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [
