@@ -40,7 +40,9 @@ class LanguageModel:
         """Replace ``text`` by the likeliest language ``lang_pred`` and its probability ``score``.
 
         Ties go to the first language by name. A text that is null or has no letter is ``und`` with
-        a score of 0, and so is every text if the model has learned no language.
+        a score of 0, and so is every text if the model has learned no language. A long text is read
+        to its end. Every row is judged alone, also a repeated one; no rows give none. The two
+        columns replace any of the same names.
         """
 
         def guess(texts: pa.Array) -> dict:

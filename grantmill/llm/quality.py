@@ -63,7 +63,8 @@ def judge_quality(
     ``base_failed`` marks texts under ``MIN_WORDS`` words, null and empty ones too, and texts with
     more than ``MAX_REPEAT_PERCENT`` of repeated words. ``broken_rules`` names the cutoffs that a
     text exceeds; a tie passes. ``kept`` means neither. ``risk_bound`` is the stratum's proven
-    limit.
+    limit. Long texts are counted to their end, other columns are ignored, and an empty table gives
+    no rows.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; nulls are ignored. Copies
     and repeated rows are one piece of evidence. Null is a stratum of its own. A stratum with too

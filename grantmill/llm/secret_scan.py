@@ -135,8 +135,9 @@ def find_secrets(
 
     ``versions`` has a ``text`` for each path, or each path and revision. A span has a ``kind`` and
     covers a whole match in code points, from a 0-based ``start`` to an exclusive ``end``. Spans of
-    different kinds may overlap. Null and empty texts have none. Every row is answered, also if it
-    is repeated or its path is null.
+    different kinds may overlap. Null and empty texts have none, and long ones are scanned to their
+    end. Every row is answered, also if it is repeated or its path is null. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not rules or {"blob", "spans"} & set(path):
         raise ValueError("there must be a rule, and no path column may be named blob or spans")

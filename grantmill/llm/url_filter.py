@@ -35,6 +35,7 @@ def filter_urls(
     the URL's path starts with its own. The longest wins; on a tie, block. Without one, ``rule`` is
     null and the verdict is ``default``. A null path is empty. Rules without a host or a known
     verdict, or whose path does not start with ``/``, fit nothing. Repeated pages are each answered.
+    URLs may have any length, other columns are ignored, and no pages give no rows.
 
     Every rule that could fit some page is a key of the universe, and a Bloom filter cascade tells
     exactly which of these are listed. It travels with the tasks, so it is built for about

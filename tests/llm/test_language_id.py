@@ -1,5 +1,8 @@
+import math
+import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -7,20 +10,68 @@ import pytest
 
 from grantmill.llm import queries
 from grantmill.llm.ftrl import Ftrl, fit_temperature, softmax
-from grantmill.llm.language_id import ngram_counts, train_language_model
+from grantmill.llm.language_id import ngram_counts, tf_idf, train_language_model
+from grantmill.operators.rows import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 from tests.support import assert_same_rows, rows_of
 
 ALPHABETS = {"el": "αβγδεζηθ", "ru": "абвгдежз", "zh": "的一是不了人我在"}
 
 
+def ngrams_of(text):
+    padded = f" {text.lower()} ".replace("\n", " ")
+    return Counter(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+
+
 def test_ngrams_are_counted_within_each_text():
     texts = ["Abab\nab", "", "😀é😀é"]
     row, _, count = ngram_counts(pa.array(texts))
     for number, text in enumerate(texts):
-        padded = f" {text.lower()} ".replace("\n", " ")
-        grams = [padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)]
-        assert sorted(count[row == number]) == sorted(Counter(grams).values())
+        assert sorted(count[row == number]) == sorted(ngrams_of(text).values())
+
+
+def test_vectors_are_tf_idf_over_all_texts_and_ties_go_to_the_first_language(spark):
+    texts = ["abab ab", "ba", "abc cab", "cc c"]
+    docs = documents(spark, list(zip(range(4), texts, ["sv", "de", "en", "sv"])))
+    # So high a penalty leaves no weight, and all languages tie.
+    model = train_language_model(docs, learner=Ftrl(l1=1e9, epochs=1))
+    assert set(rows_of(model.predict(docs.select("text")))) == {("de", 0.333333)}
+
+    holders = Counter(gram for text in texts for gram in ngrams_of(text))
+    idf = {gram: 1 + math.log((1 + len(texts)) / (1 + count)) for gram, count in holders.items()}
+    row, _, values = tf_idf(pa.array(texts), model.idf)
+    for number, text in enumerate(texts):
+        raw = sorted((1 + math.log(count)) * idf[gram] for gram, count in ngrams_of(text).items())
+        assert sorted(values[row == number]) == pytest.approx(raw / np.linalg.norm(raw), rel=1e-5)
+
+
+def test_training_agrees_with_a_weight_by_weight_computation(spark):
+    draw, ftrl = random.Random(0), Ftrl(l1=0.3, l2=0.5, epochs=2, shards=3)
+    examples = [(n, n % 2, draw.sample(range(12), 2), [draw.random(), 0.5]) for n in range(60)]
+
+    def weight(z, n):
+        pull = math.copysign(max(abs(z) - ftrl.l1, 0), -z)
+        return pull / ((ftrl.damping + math.sqrt(n)) / ftrl.rate + ftrl.l2)
+
+    def one_pass(state, shard):
+        state = dict(state)
+        for _, label, features, values in examples[shard :: ftrl.shards]:
+            pairs = list(zip(features, values))
+            odds = [math.exp(sum(x * weight(*state[f, c]) for f, x in pairs)) for c in (0, 1)]
+            for (f, x), c in product(pairs, (0, 1)):
+                (z, n), slope = state[f, c], x * (odds[c] / sum(odds) - (c == label))
+                sigma = (math.sqrt(n + slope**2) - math.sqrt(n)) / ftrl.rate
+                state[f, c] = z + slope - sigma * weight(z, n), n + slope**2
+        return state
+
+    state = dict.fromkeys(product(range(12), (0, 1)), (0, 0))
+    for _ in range(ftrl.epochs):
+        reached = [one_pass(state, shard) for shard in range(ftrl.shards)]
+        state = {cell: np.mean([own[cell] for own in reached], axis=0) for cell in state}
+    expected = [weight(*sums) for sums in state.values()]
+    schema = "draw long, label int, features array<int>, values array<double>"
+    fitted = ftrl.fit(small_frame(spark, examples, schema), 12, 2)
+    assert 0 in expected and fitted.ravel() == pytest.approx(expected)
 
 
 def test_the_temperature_undoes_overconfidence():

@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from grantmill.operators.rows import small_frame
 from grantmill.sources.staging import stage
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
 ITEM, NOTICE, ORIGINAL = prose("item", 30), prose("notice", 20), prose("original", 200)
@@ -49,6 +49,33 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert texts[1][0] == ROWS[0][1] and texts[2] == (prose(2, 80), len(prose(2, 80)))
 
 
+def test_near_copies_of_many_lines_leave_no_scraps(spark, tmp_path):
+    lines = [prose(f"line {n}", 70) for n in range(6)]
+    near_copy = [*lines[:3], edited(lines[3], [30]), *lines[4:]]
+    excerpts = [f"{lines[0]}\n{prose('remark', words)}" for words in (10, 60)]
+    rows = list(enumerate(["\n".join(lines), "\n".join(near_copy), *excerpts]))
+    mix = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
+    assert_same_rows(rows_of(mix.select("doc_id", "text")), [rows[0], (3, prose("remark", 60))])
+
+
+def test_another_text_under_the_same_id_is_not_taken_for_the_original(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, [(1, ORIGINAL), (2, ORIGINAL)])
+    docs = documents(spark, [(1, ORIGINAL), (2, prose(2, 80))])
+    assert corpus_pipeline.keep_one_per_group(spark, docs, folder).count() == 2
+
+
+def test_the_mix_takes_odd_rows(spark, tmp_path):
+    docs = documents(spark, ODD_ROWS)
+    mix = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert mix.dtypes[:-2] == docs.dtypes
+    # The two small sources are used three times, and the one long text makes up the rest.
+    short = [row[:2] for row in ODD_ROWS if words_of(row[1]) and row[0] != 9006] * 3
+    rest = 30_000 - sum(len(words_of(text)) for _, text in short) * 2 // 3
+    uses = [*short, (9006, " ".join(words_of(ODD_ROWS[5][1])[:rest]))]
+    expected = [(*use, len(use[1]), "words") for use in uses]
+    assert_same_rows(rows_of(mix.select("doc_id", "text", "n_chars", "words")), expected)
+
+
 @pytest.mark.parametrize("rows, mixed", [(ROWS[:7], [1, 2, 3]), ([], [])])
 def test_a_whole_run(spark, tmp_path, rows, mixed):
     mix = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))

@@ -2,16 +2,20 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from grantmill.llm import queries
 from grantmill.llm.quality import (
+    RULES,
+    SLACKS,
     RiskLimit,
     binomial_upper_bound,
     certify_cutoffs,
     drop_low_quality,
     judge_quality,
+    propose_cutoffs,
 )
 from grantmill.operators.rows import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, words_of
@@ -53,6 +57,40 @@ def test_the_binomial_bound_is_exact(events, trials):
     assert tail == pytest.approx(0.05)
 
 
+def test_cutoffs_are_those_that_trying_every_candidate_gives(spark):
+    draw, rows = random.Random(0), []
+    for stratum, size in {"large": 1500, "small": 300, "tiny": 20}.items():
+        for good in draw.choices([True, False], [4, 1], k=size):
+            counts = {name: 0 for name, _ in RULES.values()} | {"n_words": 100, "n_lines": 9}
+            for name in ("n_symbols", "n_capitals"):
+                counts[name] = int(draw.expovariate(0.02 if good else 0.004)) % 997
+            rows.append({"stratum": stratum, "good": good, "word_chars": 997, **counts})
+
+    def breaks(row, rule, cutoff):
+        return row[RULES[rule][0]] / row[RULES[rule][1]] > cutoff
+
+    proposal, grid = {}, [cell / 200 for cell in range(201)]
+    for rule in RULES:
+        gains = [sum(1 - 6 * r["good"] for r in rows if breaks(r, rule, at)) for at in grid]
+        if best := [at for at, gain in zip(grid, gains) if gain == max(gains) > 0]:
+            proposal[rule] = best[len(best) // 2]
+
+    proven = {}
+    for stratum in ("large", "small", "tiny"):
+        own = [row for row in rows if row["good"] and row["stratum"] == stratum]
+        for slack in SLACKS:
+            cutoffs = [(rule, at + slack * (1 - at)) for rule, at in proposal.items()]
+            lost, n = sum(any(breaks(row, *cutoff) for cutoff in cutoffs) for row in own), len(own)
+            if sum(math.comb(n, k) * 0.03**k * 0.97 ** (n - k) for k in range(lost + 1)) > 0.05 / 3:
+                break
+            proven[stratum] = slack
+
+    examples = spark.createDataFrame(pa.Table.from_pylist(rows))
+    assert propose_cutoffs(examples) == proposal and len(proposal) == len(proven) == 2
+    certified = certify_cutoffs(examples.where("good"), proposal, RiskLimit(0.03))
+    assert dict(rows_of(certified.drop("risk_bound"))) == proven
+
+
 def test_no_stratum_out_of_many_exceeds_the_limit(spark):
     # Shares are uniform, so the true false rejection of a cutoff is one minus the cutoff.
     holdout = spark.range(300 * 400, numPartitions=4).select(
