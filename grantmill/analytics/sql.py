@@ -178,3 +178,51 @@ SELECT patent_no, count(*) FILTER (it AND NOT art) AS cite_patent_only,
        count(*) FILTER (it AND art) AS cite_both, count(*) FILTER (NOT it) AS cite_references_only,
        (cite_patent_only - cite_both) / nullif(count(it), 0) AS disruption
 FROM dated LEFT JOIN follower USING (patent_no) GROUP BY patent_no"""
+
+INVENTION_HOTSPOTS = f"""{FACTS},
+site AS (
+    SELECT id AS site, radians(latitude) AS north, radians(longitude) AS east FROM place
+    WHERE id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY latitude, longitude) = 1),
+near AS MATERIALIZED (
+    SELECT x.site, y.site AS other FROM site x, site y
+    WHERE 2 * 6371 * asin(sqrt(least(1, sin((x.north - y.north) / 2) ** 2
+        + cos(x.north) * cos(y.north) * sin((x.east - y.east) / 2) ** 2))) <= 50),
+held AS MATERIALIZED (
+    SELECT DISTINCT class, patent_no, site FROM patent_inventor
+    JOIN site ON site = location_id JOIN in_subsection ON patent_no = {repaired("patent_id")}),
+located AS (SELECT class, count(DISTINCT patent_no) AS located FROM held GROUP BY class),
+dense AS MATERIALIZED (
+    SELECT spot.class, spot.site FROM (SELECT DISTINCT class, site FROM held) spot
+    JOIN located USING (class) JOIN near USING (site)
+    JOIN held ON held.class = spot.class AND held.site = other
+    GROUP BY spot.class, spot.site, located
+    HAVING count(DISTINCT patent_no) >= 5 AND 100 * count(DISTINCT patent_no) >= located),
+chained AS (
+    SELECT class, site, site AS start FROM dense
+    UNION SELECT dense.class, dense.site, start FROM chained JOIN near USING (site)
+    JOIN dense ON dense.class = chained.class AND dense.site = other)
+SELECT class, hotspot, count(DISTINCT site) AS sites, count(DISTINCT patent_no) AS patents
+FROM (SELECT class, site, min(start) AS hotspot FROM chained GROUP BY ALL)
+JOIN held USING (class, site) GROUP BY ALL"""
+
+WORDING_MATCHES = f"""{FACTS},
+worded AS (
+    SELECT patent_no, grant_date, count(*) OVER () AS n,
+           regexp_extract_all(concat_ws(' ', title, abstract), '[A-Za-z0-9]+') AS words
+    FROM one_patent WHERE grant_date <> ''),
+weighted AS (
+    SELECT patent_no, grant_date, word,
+           count(*) * ln(n / count(*) OVER (PARTITION BY word)) AS weight
+    FROM (SELECT * EXCLUDE words, lower(unnest(words)) AS word FROM worded)
+    GROUP BY patent_no, grant_date, word, n),
+unit AS (
+    SELECT *, weight / sqrt(sum(weight ** 2) OVER (PARTITION BY patent_no)) AS part
+    FROM weighted WHERE weight > 0),
+cosine AS (
+    SELECT x.patent_no, y.patent_no AS prior_no, sum(x.part * y.part) AS similarity
+    FROM unit x JOIN unit y USING (word) WHERE y.grant_date < x.grant_date GROUP BY ALL)
+SELECT patent_no,
+       row_number() OVER (PARTITION BY patent_no ORDER BY similarity DESC, prior_no) AS position,
+       prior_no, similarity
+FROM cosine"""

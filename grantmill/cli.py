@@ -6,8 +6,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantmill.analytics import disruption, estimates, mobility, owners, patents, technology
-from grantmill.graph import citations, class_networks, inventors
+from grantmill.analytics import (
+    disruption,
+    estimates,
+    hotspots,
+    mobility,
+    owners,
+    patents,
+    prior_art,
+    technology,
+)
+from grantmill.graph import citations, class_networks, inventors, thickets
 from grantmill.graph.export import export_graph
 from grantmill.jobs.build import build_outputs, rebuild_release
 from grantmill.jobs.catalogue import export_newest_first, export_patent_texts
@@ -47,9 +56,12 @@ REPORTS = {
         disruption.patent_disruption,
         patents.cocited_patents_top5,
         patents.similar_patents_by_references,
+        prior_art.prior_art_search,
         owners.assignee_portfolio,
         owners.assignee_next_classes,
+        thickets.patent_thickets,
         mobility.inventor_moves,
+        hotspots.invention_hotspots,
         estimates.class_inventors_approx,
         estimates.citation_percentiles_approx,
         estimates.most_cited_approx,
@@ -58,6 +70,7 @@ REPORTS = {
         citations.assignee_citation_flows,
         citations.citation_pagerank,
         citations.prior_art_generations,
+        citations.citation_main_path,
         citations.citation_communities,
         class_networks.class_cooccurrence,
         class_networks.class_proximity,

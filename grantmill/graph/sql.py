@@ -96,3 +96,63 @@ SELECT kind, node_key, row_number() OVER (ORDER BY kind, node_key) - 1 AS node_i
        (SELECT count(*) FROM link WHERE link.kind = node.kind AND link.node_key = node.node_key)
            AS in_edges
 FROM node"""
+
+
+def _chains(name: str, start: str, end: str) -> str:
+    """Per patent, the chains that reach it along backward citations from their ``start`` side."""
+    return f"""
+{name}_by_length(patent_no, chains) AS (
+    SELECT DISTINCT {start}, 1::DOUBLE FROM backward
+    WHERE {start} NOT IN (SELECT {end} FROM backward)
+    UNION ALL
+    SELECT {end}, sum(chains) FROM {name}_by_length JOIN backward ON {start} = patent_no
+    GROUP BY ALL),
+{name} AS (SELECT patent_no AS {start}, sum(chains) AS {name} FROM {name}_by_length GROUP BY ALL)"""
+
+
+def _heaviest_from(start: str, end: str) -> str:
+    return f"""
+best_from_{start} AS MATERIALIZED (
+    SELECT {start}, min({end}) AS {end}
+    FROM (FROM weighed QUALIFY chains >= max(chains) OVER (PARTITION BY {start}) * (1 - 1e-9))
+    GROUP BY ALL),
+path_from_{start} AS (
+    FROM heaviest
+    UNION ALL SELECT step.citing, step.cited
+    FROM path_from_{start} so_far JOIN best_from_{start} step ON step.{start} = so_far.{end})"""
+
+
+CITATION_MAIN_PATH = f"""{FACTS},
+backward AS MATERIALIZED (
+    SELECT citing, cited
+    FROM edge JOIN one_patent x ON x.patent_no = citing JOIN one_patent y ON y.patent_no = cited
+    WHERE y.grant_date <> '' AND y.grant_date < x.grant_date),
+{_chains("above", "citing", "cited")},
+{_chains("below", "cited", "citing")},
+weighed AS MATERIALIZED (
+    SELECT citing, cited, above * below AS chains
+    FROM backward JOIN above USING (citing) JOIN below USING (cited)),
+heaviest AS (
+    SELECT citing, cited FROM weighed QUALIFY chains >= max(chains) OVER () * (1 - 1e-9)
+    ORDER BY citing, cited LIMIT 1),
+{_heaviest_from("citing", "cited")},
+{_heaviest_from("cited", "citing")}
+SELECT citing AS citing_no, cited AS cited_no,
+       chains / (SELECT sum(chains) FROM weighed WHERE citing NOT IN (SELECT cited FROM backward))
+           AS share,
+       (citing, cited) IN (FROM path_from_citing UNION FROM path_from_cited) AS on_main_path
+FROM weighed"""
+
+PATENT_THICKETS = f"""{FACTS},
+held AS (SELECT * FROM owned JOIN in_subsection USING (patent_no)),
+cites AS (
+    SELECT x.class, x.assignee_id AS a, y.assignee_id AS b
+    FROM edge JOIN held x ON x.patent_no = citing JOIN held y ON y.patent_no = cited
+    WHERE x.class = y.class AND a <> b),
+rival AS (SELECT class, a, b FROM cites INTERSECT SELECT class, b, a FROM cites),
+triples AS (
+    SELECT x.class, x.a, count(*) AS triples
+    FROM rival x JOIN rival y ON y.class = x.class AND y.a = x.a AND x.b < y.b
+    JOIN rival z ON z.class = x.class AND z.a = x.b AND z.b = y.b GROUP BY ALL)
+SELECT class, a AS assignee_id, count(*) AS rivals, coalesce(min(triples), 0) AS triples
+FROM rival LEFT JOIN triples USING (class, a) GROUP BY class, a"""
