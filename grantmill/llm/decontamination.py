@@ -23,9 +23,11 @@ from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import stack
 from grantmill.sources.staging import Scratch, stage
 
-# Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
-_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FA\u3400-\u9FFF"
-_WORD = rf"(?:[a-z0-9]++|[[^\x00-\x7F{_UNSPACED}]&&[\p{{L}}\p{{M}}\p{{N}}]])++|[{_UNSPACED}]"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
+# A character of a script that puts no spaces between words: Thai, Lao, Burmese, Khmer, kana or Han.
+# The one range that spans them all is tried first, which is much faster.
+_UNSPACED = r"[\u0E00-\u9FFF](?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FA\u3400-\u9FFF])"
 
 # Room for rounding where weights are compared.
 _ALMOST = 1 - 1e-6
@@ -122,7 +124,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
+    spaced = F.regexp_replace(F.lower(text_or_empty()), _UNSPACED, " $0 ")
+    return F.regexp_extract_all(spaced, F.lit(_WORD), 0)
 
 
 def _places(last: Column) -> Column:
