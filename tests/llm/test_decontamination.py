@@ -136,6 +136,7 @@ def test_a_long_template_is_no_leak_and_a_long_loop_is_one(spark):
 
 
 def test_a_sentence_without_spaces_is_found_inside_a_longer_one(spark):
+    # These sentences are made up for the test.
     rows = [(0, "他问今天的天气怎么样我没有回答"), (1, "今天我们去公园")]
     assert leaks_of(spark, rows, [(5, "今天的天气怎么样？")]) == [(0, 5, 1.0, 2)]
 
