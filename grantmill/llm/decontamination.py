@@ -27,7 +27,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # A character of a script that puts no spaces between words: Thai, Lao, Burmese, Khmer, kana or Han.
 # The one range that spans them all is tried first, which is much faster.
-_UNSPACED = r"[\u0E00-\u9FFF](?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FA\u3400-\u9FFF])"
+_UNSPACED = (
+    r"[\u0E00-\u9FFF](?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FA\u3400-\u9FFF])"
+)
 
 # Room for rounding where weights are compared.
 _ALMOST = 1 - 1e-6
