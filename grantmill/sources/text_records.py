@@ -9,8 +9,8 @@ Here every split is read on its own:
 2. Chaining one row per split tells the state that each split, and so each line, starts in.
 3. The lines of a record that has several are put together, also across splits.
 
-Nearly all lines are sound records as they stand. Unless records are to be numbered, such lines skip
-these steps and go from the scan to the caller without a shuffle. If one of them turns out to lie
+Nearly all lines are evidently sound records as they stand. They skip these steps, and go from the
+scan to the caller without a shuffle; numbering them takes one join. If one of them turns out to lie
 inside a quoted value, its file is read again without that shortcut.
 """
 
@@ -26,10 +26,12 @@ from grantmill.sources.blocks import MAX_RECORD_BYTES
 from grantmill.sources.files import literally
 from grantmill.sources.staging import Scratch, stage, stage_measured
 
-_FILE = "_metadata.file_path"
 _SPLIT = ["file", "split"]
 _RECORD = ["file", "record"]
 
+# Evident lines get their numbers from a table with a row per so many lines.
+_STRETCH_LINES = 256
+
 
 class Records(NamedTuple):
     """The records after the headers, without blank lines.
@@ -53,24 +55,32 @@ def find_records(
 
     No record of more than ``max_record_bytes`` is put together; it counts as malformed.
     """
-    files = spark.read.text([literally(uri) for uri in uris], lineSep="\n")
+    lines = spark.read.text([literally(uri) for uri in uris], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
+        _is_evident(F.col("value"), header).alias("evident"),
+        F.lit(0).alias("stretch"),
+    )
+    if numbered:
+        stretch = F.expr(f"place div {_STRETCH_LINES}")
+        lines = stage(_with_place(lines).withColumn("stretch", stretch), "lines")
 
-    def assembled(lines: DataFrame) -> DataFrame:
-        return _assembled(lines, len(header), max_record_bytes)
+    def traced(some_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return _traced(some_lines, len(header), max_record_bytes)
 
-    if numbered:
-        return _sorted_out(assembled(_lines(files)))
+    placed, records = traced(_doubtful_lines(_with_place(lines)))
+    evident = lines.where("evident").withColumn("text", without_line_end("text"))
+    if misjudged := records.where("has_gap").select("file").distinct().collect():
+        is_misjudged = F.col("file").isin([row.file for row in misjudged])
+        _, again = traced(_with_place(lines.where(is_misjudged)))
+        records = records.where(~is_misjudged).unionByName(again)
+        evident = evident.where(~is_misjudged)
 
-    records = assembled(_doubtful_lines(_lines(files), _is_evident(F.col("text"), header)))
-    misjudged = [row.file for row in records.where("has_gap").select("file").distinct().collect()]
-    if misjudged:
-        again = assembled(_lines(files.where(F.col(_FILE).isin(misjudged))))
-        records = records.where(~F.col("file").isin(misjudged)).unionByName(again)
-        files = files.where(~F.col(_FILE).isin(misjudged))
-    evident = files.where(_is_evident(F.col("value"), header))
-    evident = evident.select(F.col(_FILE).alias("file"), without_line_end("value").alias("text"))
-    sound, malformed = _sorted_out(records)
-    return Records(evident.unionByName(sound.drop("record")), malformed)
+    evident = _numbered(evident, placed) if numbered else evident.select("file", "text")
+    others = records.where(F.isnull("fault") & (F.col("record") > 0)).select(*evident.columns)
+    malformed = records.where(F.isnotnull("fault")).withColumn("file", file_name())
+    return Records(evident.union(others), malformed.select("file", "line", "fault"))
 
 
 def file_name() -> Column:
@@ -78,17 +88,14 @@ def file_name() -> Column:
     return F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """Every line, with a ``place`` that is consecutive within its ``split``.
+def _with_place(lines: DataFrame) -> DataFrame:
+    """Give each line a ``place`` that is consecutive within its ``split``, unless it has one.
 
-    Spark sizes splits by the cores that it has at the time, so these hold for one query only.
+    Spark sizes splits by the cores that it has at the time, so places hold for one query only.
     """
-    return files.select(
-        F.col(_FILE).alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
-    )
+    if "place" in lines.columns:
+        return lines
+    return lines.withColumn("place", F.monotonically_increasing_id())
 
 
 def _is_evident(line: Column, header: Sequence[str]) -> Column:
@@ -98,16 +105,21 @@ def _is_evident(line: Column, header: Sequence[str]) -> Column:
     return (text != "") & ~like_header & record_fault(text, len(header)).isNull()
 
 
-def _doubtful_lines(lines: DataFrame, is_evident: Column) -> DataFrame:
-    """The lines that are not evident, and without their text each split's first and last others."""
-    doubtful = lines.withColumn("text", F.when(~is_evident, F.col("text")))
-    groups = doubtful.groupBy(*_SPLIT, "text", F.when(F.isnotnull("text"), F.col("place")))
+def _doubtful_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not evident, and without text the first and last others of a stretch."""
+    is_doubtful = ~F.col("evident")
+    doubtful = lines.withColumn("text", F.when(is_doubtful, F.col("text")))
+    groups = doubtful.groupBy(*_SPLIT, "stretch", "text", F.when(is_doubtful, F.col("place")))
     ends = groups.agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
-    return ends.select(*_SPLIT, F.explode("places").alias("place"), "text")
+    return ends.select(*_SPLIT, "stretch", F.explode("places").alias("place"), "text")
+
 
+def _traced(lines: DataFrame, fields: int, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The lines as ``_placed``, and their records.
 
-def _assembled(lines: DataFrame, fields: int, max_bytes: int) -> DataFrame:
-    """Per ``record`` its first ``line``, ``text`` and ``fault``, and whether it ``has_gap``."""
+    Each ``record`` has its first ``line``, its ``text`` and ``fault``, and whether it ``has_gap``:
+    a line that was taken for evident.
+    """
     is_part = F.col("starts_inside") | F.col("ends_inside")
     with Scratch(lines.sparkSession, "lines") as scratch:
         lines = scratch.stage(_with_effect(lines), "lines")
@@ -121,13 +133,14 @@ def _assembled(lines: DataFrame, fields: int, max_bytes: int) -> DataFrame:
         record_fault(text, fields).alias("fault"),
         F.lit(False).alias("has_gap"),
     )
-    if not any_parts:
-        return records
-    return records.unionByName(stage(_joined(placed.where(is_part), fields, max_bytes), "records"))
+    if any_parts:
+        joined = stage(_joined(placed.where(is_part), fields, max_bytes), "records")
+        records = records.unionByName(joined)
+    return placed, records
 
 
 def _with_effect(lines: DataFrame) -> DataFrame:
-    """Add what each line does to the state, and whether it is ``filled``.
+    """Add what each line does to the state, and whether it is ``blank``.
 
     Doubled quotes do nothing. Of the others, one at the start of a value flips the state. Any other
     closes a value or is ordinary text, as in ``3.5" disks``, and so settles the state as outside.
@@ -138,7 +151,7 @@ def _with_effect(lines: DataFrame) -> DataFrame:
     effect = {
         "settles": F.col("marks").contains('"'),
         "flips": occurrences(F.substring_index("marks", '"', -1), "\n") % 2 == 1,
-        "filled": F.coalesce(without_line_end("text") != "", F.lit(False)),
+        "blank": without_line_end("text").eqNullSafe(""),
     }
     return marked.withColumns(effect).drop("marks")
 
@@ -160,43 +173,51 @@ def _ends_inside(starts_inside: Column) -> Column:
     return F.col("flips") != (starts_inside & ~F.col("settles"))
 
 
+def _is_skipped(split_starts_inside: Column) -> Column:
+    return F.col("blank") | _starts_inside(split_starts_inside)
+
+
 def _placed(lines: DataFrame) -> DataFrame:
-    """Each line's number, that of its ``record``, and if it starts and ends inside quotes."""
+    """Each line's number, that of its ``record``, and if it starts and ends inside quotes.
+
+    A line is ``skipped`` if it begins no record. No evident line is, so leaving those out changes
+    no number.
+    """
     in_split = Window.partitionBy(*_SPLIT).orderBy("place")
     lines = _with_earlier_effect(lines, in_split)
-    starts_inside = _starts_inside(F.col("open"))
-    begun = F.count_if(F.col("filled") & ~starts_inside).over(in_split)
+    starts_inside, skipped = _starts_inside(F.col("open")), _is_skipped(F.col("open"))
+    line = F.col("place") + F.col("line_shift")
+    record = line - 1 - F.col("skipped_before") - F.count_if(skipped).over(in_split)
     return lines.join(_split_starts(lines), _SPLIT).select(
-        "file",
-        (F.col("records_before") + begun - 1).alias("record"),
-        (F.col("place") + F.col("line_shift")).alias("line"),
+        *_SPLIT,
+        "stretch",
+        "place",
+        "text",
+        line.alias("line"),
+        record.alias("record"),
+        skipped.alias("skipped"),
         starts_inside.alias("starts_inside"),
         _ends_inside(starts_inside).alias("ends_inside"),
-        "text",
     )
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
     """Per split, whether a quote is ``open`` at its start, and what precedes it in its file."""
-
-    def records_if(is_open: bool) -> Column:
-        return F.count_if(F.col("filled") & ~_starts_inside(F.lit(is_open)))
-
     splits = lines.groupBy(*_SPLIT).agg(
         F.bool_or("settles").alias("settles"),
         F.max_by(_ends_inside(F.col("flipped")), "place").alias("flips"),
-        records_if(True).alias("records_if_open"),
-        records_if(False).alias("records_if_closed"),
+        F.count_if(_is_skipped(F.lit(True))).alias("skipped_if_open"),
+        F.count_if(_is_skipped(F.lit(False))).alias("skipped_if_closed"),
         F.min("place").alias("first"),
         (F.max("place") - F.min("place") + 1).alias("lines"),
     )
     in_file = Window.partitionBy("file").orderBy("split")
     is_open = F.col("flipped")
-    records = F.when(is_open, F.col("records_if_open")).otherwise(F.col("records_if_closed"))
+    skipped = F.when(is_open, F.col("skipped_if_open")).otherwise(F.col("skipped_if_closed"))
     return _with_earlier_effect(splits, in_file).select(
         *_SPLIT,
         is_open.alias("open"),
-        (F.sum(records).over(in_file) - records).alias("records_before"),
+        (F.sum(skipped).over(in_file) - skipped).alias("skipped_before"),
         (F.sum("lines").over(in_file) - F.col("lines") - F.col("first") + 1).alias("line_shift"),
     )
 
@@ -209,7 +230,7 @@ def _joined(parts: DataFrame, fields: int, max_bytes: int) -> DataFrame:
     extents = parts.groupBy(*_RECORD).agg(
         F.min("line").alias("line"),
         fault.alias("fault"),
-        (F.max("line") - F.min("line") >= F.count("text")).alias("has_gap"),
+        (F.bool_and("starts_inside") | F.bool_or(F.isnull("text"))).alias("has_gap"),
     )
     whole = extents.where(F.isnull("fault") & ~F.col("has_gap")).select(*_RECORD)
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
@@ -219,8 +240,13 @@ def _joined(parts: DataFrame, fields: int, max_bytes: int) -> DataFrame:
     return records.withColumn("fault", F.coalesce("fault", record_fault(F.col("text"), fields)))
 
 
-def _sorted_out(records: DataFrame) -> Records:
-    return Records(
-        records.where(F.isnull("fault") & (F.col("record") > 0)).select(*_RECORD, "text"),
-        records.where(F.isnotnull("fault")).select(file_name().alias("file"), "line", "fault"),
+def _numbered(evident: DataFrame, placed: DataFrame) -> DataFrame:
+    """Count each evident line on from the start of its stretch, passing over the skipped lines."""
+    place, skipped = F.col("place"), F.col("skipped")
+    stretches = placed.groupBy(*_SPLIT, "stretch").agg(
+        F.min_by(F.col("record") + skipped.cast("int") - place, place).alias("shift"),
+        F.collect_list(F.when(skipped, place)).alias("skips"),
     )
+    record = place + F.col("shift") - F.size(F.filter("skips", lambda skip: skip < place))
+    numbered = evident.join(stretches, [*_SPLIT, "stretch"])
+    return numbered.select("file", record.alias("record"), "text")

@@ -78,8 +78,8 @@ def read_tsv(
     and blank lines are ignored, and a folder without files has no records.
 
     If ``position`` is given, a first column of that name numbers the records from 0, through the
-    files in name order. That costs a shuffle of the lines. Empty values and ``missing_words`` are
-    null, with ``keep_quoted`` only if they are not in quotes.
+    files in name order. For that the lines are first copied to the shared folder. Empty values and
+    ``missing_words`` are null, with ``keep_quoted`` only if they are not in quotes.
 
     The call itself fails, naming the file, on a missing column that is not ``optional`` and on the
     first of the ``malformed_records``. A value of the wrong type fails when it is read.

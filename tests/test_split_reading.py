@@ -61,10 +61,12 @@ def test_a_large_file_is_read_in_splits_without_a_shuffle_or_python(spark, tmp_p
     (tmp_path / "large.tsv").write_text("\n".join(["x\ty", *lines]))
     records = read_tsv(spark, str(tmp_path), SCHEMA)
     assert not re.search("Exchange|Python|Arrow", initial_plan(records))
+    numbered = read_tsv(spark, str(tmp_path), SCHEMA, position="at")
 
     # The splits may have moved by the time that the records are read, as when executors are lost.
     configure({SPLIT_BYTES: "50k"})
     assert_same_rows(rows_of(records), rows)
+    assert sorted(rows_of(numbered)) == [(place, *row) for place, row in enumerate(rows)]
     per_task = rows_of(records.groupBy(F.spark_partition_id()).count())
     assert max(count for _, count in per_task) < len(rows) / 15
 
@@ -73,8 +75,10 @@ def test_a_value_over_many_splits_may_hold_lines_that_look_like_records(spark, t
     configure({SPLIT_BYTES: "2k"})
     table = "\n".join(f"{n}\tcell" for n in range(1500))
     (tmp_path / "nested.tsv").write_text(f'x\ty\nbefore\t1\ntable\t"{table}"\nafter\t2\n')
+    (tmp_path / "one.tsv").write_text('x\ty\nc\t5\nd\t"\ne\t6\n"\nf\t7\n')
     (tmp_path / "other.tsv").write_text('x\ty\nplain\t3\n"a\nb"\t4\n')
     expected = [("before", "1"), ("table", table), ("after", "2"), ("plain", "3"), ("a\nb", "4")]
+    expected += [("c", "5"), ("d", "\ne\t6\n"), ("f", "7")]
     assert_same_rows(rows_of(read_tsv(spark, str(tmp_path), SCHEMA)), expected)
 
 
