@@ -67,7 +67,8 @@ def land_release(
             write_receipt(spark, target, made_from[name], counts)
         return [(name, column, counts["rows"], nulls) for column, nulls in counts["nulls"].items()]
 
-    lines = [line for lines in run_side_by_side(spark, land, tables) for line in lines]
+    landed = run_side_by_side(spark, land, tables, at_once=len(tables))
+    lines = [line for lines in landed for line in lines]
     schema = "table_name string, column_name string, row_count long, null_count long"
     return small_frame(spark, lines, schema)
 
