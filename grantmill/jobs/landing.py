@@ -8,14 +8,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from grantmill.operators.rows import small_frame
 from grantmill.session import run_side_by_side
-from grantmill.sources.archives import files_by_header, read_records
+from grantmill.sources.archives import archives_by_header, read_records
 from grantmill.sources.files import exists, fingerprint, list_data_files, read_json, write_json
 from grantmill.sources.parquet import write_measured
 from grantmill.sources.receipts import is_made_from, read_receipt, write_receipt
 from grantmill.sources.release import table_path
 from grantmill.sources.schemas import FURTHER, MISSING_WORDS, POSITION, SOURCE_TABLES, SourceTable
 from grantmill.sources.staging import Scratch
-from grantmill.sources.tsv import read_tsv
+from grantmill.sources.tsv import files_by_header, read_tsv
 
 # Lists what each table must be made from for the landing to be complete.
 _MANIFEST = "_LANDING.json"
@@ -104,7 +104,12 @@ def _member(source: str) -> str | None:
 
 
 def _further_names(spark: SparkSession, table: SourceTable, source: str) -> list[str]:
-    headers = files_by_header(spark, source, _member(source)) if table.open_ended else {}
+    if not table.open_ended:
+        return []
+    if member := _member(source):
+        headers = archives_by_header(spark, source, member)
+    else:
+        headers = files_by_header(spark, source)
     names = dict.fromkeys(name for header in headers for name in header)
     return [name for name in names if name and name not in table.schema.names]
 

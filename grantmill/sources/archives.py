@@ -93,12 +93,12 @@ def read_records(
     return _for_each_row(_dealt_out(index, block_count), parse, StructType([*numbers, *schema]))
 
 
-def files_by_header(
-    spark: SparkSession, path: str, member: str | None = None
+def archives_by_header(
+    spark: SparkSession, path: str, member: str
 ) -> dict[tuple[str, ...], list[str]]:
-    """The files at ``path`` in name order, grouped by their header or by that of their ``member``.
+    """The archives at ``path`` in name order, grouped by the header of their ``member``.
 
-    Tasks read just the start of each file.
+    Tasks read just the start of each member.
     """
     uris = [file.uri for file in list_data_files(spark, path)]
 

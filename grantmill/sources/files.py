@@ -1,11 +1,14 @@
 """Listings and small metadata files on whatever file system Spark reads and writes."""
 
 import hashlib
+import io
 import json
 import re
-from collections.abc import Iterable
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from typing import Any, BinaryIO, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What Spark and this library put into an output folder.
@@ -18,6 +21,19 @@ class DataFile(NamedTuple):
     modified: int
 
 
+class _JavaStream(io.RawIOBase):
+    def __init__(self, stream: Any):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``path`` under the session's configuration."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -63,6 +79,18 @@ def list_data_files(spark: SparkSession, path: str) -> list[DataFile]:
     return sorted(found)
 
 
+@contextmanager
+def open_start(spark: SparkSession, uri: str) -> Iterator[BinaryIO]:
+    """A stream for a look at the start of a file, decompressed as Spark's text source would."""
+    _, location = hadoop_path(spark, uri)
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    try:
+        with closing(codecs.createInputStream(spark._jsc.hadoopConfiguration(), location)) as data:
+            yield io.BufferedReader(_JavaStream(data))
+    except Py4JJavaError as error:
+        raise OSError(f"{uri}: {error.java_exception}") from error
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str], *options: Any) -> str:
     """A digest that changes when a file below ``paths`` or one of the ``options`` changes."""
     listings = [list_data_files(spark, path) for path in sorted(set(paths))]

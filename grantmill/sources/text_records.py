@@ -11,7 +11,8 @@ Here every split is read on its own:
 
 Nearly all lines are evidently sound records as they stand. They skip these steps, and go from the
 scan to the caller without a shuffle; numbering them takes one join. If one of them turns out to lie
-inside a quoted value, its file is read again without that shortcut.
+inside a quoted value, its file is traced again, and only the stretches of lines around such values
+lose that shortcut.
 """
 
 from collections.abc import Sequence
@@ -27,6 +28,7 @@ from grantmill.sources.files import literally
 from grantmill.sources.staging import Scratch, stage, stage_measured
 
 _SPLIT = ["file", "split"]
+_STRETCH = [*_SPLIT, "stretch"]
 _RECORD = ["file", "record"]
 
 # Evident lines get their numbers from a table with a row per so many lines.
@@ -63,21 +65,24 @@ def find_records(
         F.lit(0).alias("stretch"),
     )
     if numbered:
-        stretch = F.expr(f"place div {_STRETCH_LINES}")
-        lines = stage(_with_place(lines).withColumn("stretch", stretch), "lines")
+        lines = _in_stretches(lines)
 
-    def traced(some_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return _traced(some_lines, len(header), max_record_bytes)
+    def sort_out(some_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        doubtful = _doubtful_lines(_with_place(some_lines))
+        placed, traced = _traced(doubtful, len(header), max_record_bytes)
+        plain = some_lines.where("evident").withColumn("text", without_line_end("text"))
+        return _numbered(plain, placed) if numbered else plain.select("file", "text"), traced
 
-    placed, records = traced(_doubtful_lines(_with_place(lines)))
-    evident = lines.where("evident").withColumn("text", without_line_end("text"))
+    evident, records = sort_out(lines)
     if misjudged := records.where("has_gap").select("file").distinct().collect():
         is_misjudged = F.col("file").isin([row.file for row in misjudged])
-        _, again = traced(_with_place(lines.where(is_misjudged)))
-        records = records.where(~is_misjudged).unionByName(again)
-        evident = evident.where(~is_misjudged)
+        again = lines.where(is_misjudged)
+        mended = sort_out(_doubting_quoted_lines(again if numbered else _in_stretches(again)))
+        evident, records = (
+            first.where(~is_misjudged).unionByName(second)
+            for first, second in zip((evident, records), mended)
+        )
 
-    evident = _numbered(evident, placed) if numbered else evident.select("file", "text")
     others = records.where(F.isnull("fault") & (F.col("record") > 0)).select(*evident.columns)
     malformed = records.where(F.isnotnull("fault")).withColumn("file", file_name())
     return Records(evident.union(others), malformed.select("file", "line", "fault"))
@@ -98,6 +103,12 @@ def _with_place(lines: DataFrame) -> DataFrame:
     return lines.withColumn("place", F.monotonically_increasing_id())
 
 
+def _in_stretches(lines: DataFrame) -> DataFrame:
+    """A copy of the lines in the shared folder, where ``place`` and ``stretch`` hold for good."""
+    stretch = F.expr(f"place div {_STRETCH_LINES}")
+    return stage(_with_place(lines).withColumn("stretch", stretch), "lines")
+
+
 def _is_evident(line: Column, header: Sequence[str]) -> Column:
     """Whether a line that starts outside quotes is a sound record, and cannot be the header."""
     text = without_line_end(line)
@@ -109,9 +120,38 @@ def _doubtful_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not evident, and without text the first and last others of a stretch."""
     is_doubtful = ~F.col("evident")
     doubtful = lines.withColumn("text", F.when(is_doubtful, F.col("text")))
-    groups = doubtful.groupBy(*_SPLIT, "stretch", "text", F.when(is_doubtful, F.col("place")))
+    groups = doubtful.groupBy(*_STRETCH, "text", F.when(is_doubtful, F.col("place")))
     ends = groups.agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
-    return ends.select(*_SPLIT, "stretch", F.explode("places").alias("place"), "text")
+    return ends.select(*_STRETCH, F.explode("places").alias("place"), "text")
+
+
+def _doubting_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Make no line ``evident`` in the stretches where one that is lies inside a quoted value."""
+    telling = _doubtful_lines(lines).join(_first_settling(lines), [*_STRETCH, "place"], "full")
+    telling = _with_effect(telling).withColumn("settles", F.coalesce("closes", "settles"))
+    step = F.col("place") - F.lag("place").over(Window.partitionBy(*_SPLIT).orderBy("place"))
+    at_gap = F.col("starts_inside") & (F.isnull("text") | (step > 1))
+    with Scratch(lines.sparkSession, "lines") as scratch:
+        gaps = _placed(scratch.stage(telling, "lines")).withColumn("gap", at_gap).where("gap")
+        gaps = stage(gaps.select(*_STRETCH, "gap").distinct(), "gaps")
+    marked = lines.join(gaps, _STRETCH, "left")
+    return marked.withColumn("evident", F.col("evident") & F.isnull("gap")).drop("gap")
+
+
+def _first_settling(lines: DataFrame) -> DataFrame:
+    """For each run of evident lines in a stretch, the ``place`` that ``closes`` any open quote.
+
+    An evident line never opens one. So this line alone tells what the whole run does to the state.
+    """
+    place, evident = F.col("place"), F.col("evident")
+    stretches = _with_effect(lines).groupBy(*_STRETCH)
+    stretches = stretches.agg(
+        F.array_prepend(F.collect_list(F.when(~evident, place)), -1).alias("breaks"),
+        F.collect_list(F.when(evident & F.col("settles"), place)).alias("settling"),
+    )
+    firsts = F.transform("breaks", lambda at: F.array_min(F.filter("settling", lambda p: p > at)))
+    places = F.explode(F.array_distinct(F.array_compact(firsts)))
+    return stretches.select(*_STRETCH, places.alias("place"), F.lit(True).alias("closes"))
 
 
 def _traced(lines: DataFrame, fields: int, max_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -189,8 +229,7 @@ def _placed(lines: DataFrame) -> DataFrame:
     line = F.col("place") + F.col("line_shift")
     record = line - 1 - F.col("skipped_before") - F.count_if(skipped).over(in_split)
     return lines.join(_split_starts(lines), _SPLIT).select(
-        *_SPLIT,
-        "stretch",
+        *_STRETCH,
         "place",
         "text",
         line.alias("line"),
@@ -243,10 +282,10 @@ def _joined(parts: DataFrame, fields: int, max_bytes: int) -> DataFrame:
 def _numbered(evident: DataFrame, placed: DataFrame) -> DataFrame:
     """Count each evident line on from the start of its stretch, passing over the skipped lines."""
     place, skipped = F.col("place"), F.col("skipped")
-    stretches = placed.groupBy(*_SPLIT, "stretch").agg(
+    stretches = placed.groupBy(*_STRETCH).agg(
         F.min_by(F.col("record") + skipped.cast("int") - place, place).alias("shift"),
         F.collect_list(F.when(skipped, place)).alias("skips"),
     )
     record = place + F.col("shift") - F.size(F.filter("skips", lambda skip: skip < place))
-    numbered = evident.join(stretches, [*_SPLIT, "stretch"])
+    numbered = evident.join(stretches, _STRETCH)
     return numbered.select("file", record.alias("record"), "text")

@@ -9,9 +9,9 @@ from pyspark.sql.types import FractionalType, StringType, StructField, StructTyp
 from grantmill.functions.fields import raw_fields, unquoted
 from grantmill.operators.ordering import number_across_runs
 from grantmill.operators.rows import no_rows, stack
-from grantmill.sources.archives import files_by_header
-from grantmill.sources.blocks import naming_file, require_columns
-from grantmill.sources.files import replacing_writer
+from grantmill.session import run_side_by_side
+from grantmill.sources.blocks import header_names, naming_file, require_columns
+from grantmill.sources.files import list_data_files, open_start, replacing_writer
 from grantmill.sources.schemas import MISSING_WORDS
 from grantmill.sources.text_records import file_name, find_records
 
@@ -33,6 +33,9 @@ _WRITE_OPTIONS = {
 # Part files are numbered with five digits, so beyond this their names no longer sort in order.
 _MAX_ORDERED_FILES = 100_000
 
+# Reading a header is mostly waiting for the store.
+_HEADERS_AT_ONCE = 32
+
 
 def write_tsv(rows: DataFrame, folder: str, quote_empty: bool = False) -> None:
     """Write UTF-8 files that each have a header, in place of an earlier export in ``folder``.
@@ -74,8 +77,8 @@ def read_tsv(
     """Read a file or folder, binding the columns of ``schema`` by each file's own header.
 
     Spark splits a large file as it does any text, by ``spark.sql.files.maxPartitionBytes``, also
-    where quoted values hold line breaks. Files may be compressed with gzip or bzip2. Other columns
-    and blank lines are ignored, and a folder without files has no records.
+    where quoted values hold line breaks. Any file system and compression that Spark reads will do.
+    Other columns and blank lines are ignored, and a folder without files has no records.
 
     If ``position`` is given, a first column of that name numbers the records from 0, through the
     files in name order. For that the lines are first copied to the shared folder. Empty values and
@@ -116,6 +119,19 @@ def malformed_records(spark: SparkSession, path: str) -> DataFrame:
     return stack([none, *(find_records(spark, uris, own).malformed for own, uris in groups if own)])
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files at ``path`` in name order, grouped by their header. Only their starts are read."""
+
+    def header_of(uri: str) -> tuple[str, ...]:
+        with naming_file(uri), open_start(spark, uri) as stream:
+            return tuple(header_names(stream))
+
+    uris, groups = [file.uri for file in list_data_files(spark, path)], {}
+    for uri, header in zip(uris, run_side_by_side(spark, header_of, uris, _HEADERS_AT_ONCE)):
+        groups.setdefault(header, []).append(uri)
+    return groups
+
+
 def _bound(
     records: DataFrame,
     header: Sequence[str],

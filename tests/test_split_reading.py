@@ -6,10 +6,12 @@ import gzip
 import io
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from grantmill.sources import text_records
 from grantmill.sources.schemas import columns
 from grantmill.sources.text_records import find_records
 from grantmill.sources.tsv import malformed_records, read_tsv
@@ -82,6 +84,54 @@ def test_a_value_over_many_splits_may_hold_lines_that_look_like_records(spark, t
     assert_same_rows(rows_of(read_tsv(spark, str(tmp_path), SCHEMA)), expected)
 
 
+@pytest.mark.parametrize("position", [None, "at"])
+def test_only_the_lines_around_a_nested_table_are_traced(
+    spark, tmp_path, configure, monkeypatch, position
+):
+    configure({SPLIT_BYTES: "100k"})
+    traced, trace = [], text_records._traced
+    monkeypatch.setattr(
+        text_records, "_traced", lambda *given: traced.append(given[0].count()) or trace(*given)
+    )
+    # The last line of the second value closes it, though it reads as a record with a loose quote.
+    nested = {9_000: "a\n1\tb\nc", 20_000: "a\n1\tb", 30_000: "a" + "\n1\tb" * 600, 39_999: "a\nb"}
+    rows = [(str(n), nested.get(n, "plain")) for n in range(40_000)]
+    (tmp_path / "large.tsv").write_text("x\ty\n" + "".join(f'{x}\t"{y}"\n' for x, y in rows))
+    records = read_tsv(spark, str(tmp_path), SCHEMA, position=position)
+    assert len(traced) == 2 and sum(traced) < len(rows) / 10
+    if position:
+        rows = [(place, *row) for place, row in enumerate(rows)]
+    else:
+        assert "Exchange hashpartitioning" not in initial_plan(records)
+    assert_same_rows(rows_of(records), rows)
+
+
+def test_nested_tables_are_found_wherever_stretches_and_splits_end(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({SPLIT_BYTES: "3k"})
+    monkeypatch.setattr(text_records, "_STRETCH_LINES", 5)
+    text = random_file(7, ["a", "a", '"', "\n", "\t", "\na\tb", "\na\tb\n"], records=3000)
+    (tmp_path / "nested.tsv").write_bytes(text.encode())
+    expected = [(place, *record) for place, record in enumerate(read_in_one_go(text))]
+    assert_same_rows(rows_of(read_tsv(spark, str(tmp_path), SCHEMA, (), "at")), expected)
+
+
+def test_files_need_only_be_readable_for_spark(spark, tmp_path):
+    (tmp_path / "1.tsv.deflate").write_bytes(zlib.compress(b'y\tx\n"a\nb"\t1\n'))
+    (tmp_path / "2.tsv").write_text(f"{'wide' * 9000}\tx\ty\n\t2\tc\n")
+    mount = "fs.viewfs.mounttable.mounted.link./release"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    records = read_tsv(spark, "viewfs://mounted/release", SCHEMA)
+    assert_same_rows(rows_of(records), [("1", "a\nb"), ("2", "c")])
+
+
+def test_a_damaged_compressed_file_is_named(spark, tmp_path):
+    (tmp_path / "broken.tsv.gz").write_text("x\ty\nnot\tcompressed\n")
+    with pytest.raises(OSError, match="broken.tsv.gz"):
+        read_tsv(spark, str(tmp_path), SCHEMA)
+
+
 def test_every_malformed_record_is_listed_with_its_line(spark, tmp_path, configure):
     configure({SPLIT_BYTES: "1k"})
     lines = [b"x\ty", *[b"sound\trecord"] * 999]
