@@ -6,6 +6,7 @@
 3. The open nodes of many blocks meet in a wider block, until one block spans everything.
 
 A node hands on only its tallies, so no task sees all members or all children of a popular node.
+Nor does one see all turns of a very long conversation; see ``trie_bands``.
 """
 
 import hashlib
@@ -14,17 +15,26 @@ from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.llm.batches import CHUNK_ROWS
 from grantmill.llm.corpus import workspace
-from grantmill.llm.trie_forest import DIGEST_BYTES, FOREST, grow_forest
+from grantmill.llm.trie_bands import (
+    cut_into_bands,
+    gather_paths,
+    in_whole_trie,
+    later_bands,
+    short_digest,
+    with_deeper_tallies,
+)
+from grantmill.llm.trie_forest import FOREST, grow_forest
+from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ordering import with_position
 from grantmill.operators.rows import distinct_known, stack, without_nulls
 from grantmill.session import task_count
-from grantmill.sources.staging import Scratch, stage
+from grantmill.sources.staging import Scratch, Store, stage
 
 # The most blocks whose open nodes meet in one block of the next level.
 _FAN_IN = 256
@@ -46,7 +56,8 @@ class PrefixTrie(NamedTuple):
     - ``branch``: a key for the unbranched stretch that it lies on. Members end only at its bottom.
 
     ``ends`` has each ``conv_id``, the ``branch`` that it ends on, and its ``position`` in a walk
-    of the trie. Processing conversations in that order reuses every shared prefix.
+    of the trie. Processing conversations in that order reuses every shared prefix of up to
+    ``band_turns`` turns; those that share more go by ``conv_id``.
     """
 
     nodes: DataFrame
@@ -66,7 +77,10 @@ class PrefixTrie(NamedTuple):
 
 
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, block_rows: int = 8192
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    block_rows: int = 8192,
+    band_turns: int = 256,
 ) -> PrefixTrie:
     """The trie of ``turns``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -75,40 +89,54 @@ def build_prefix_trie(
     Rows without a ``conv_id`` and other columns are ignored. A ``conv_id`` that is only in
     ``conversations`` has no turns, and ends at the root. With no conversation there is no root.
 
-    A conversation is one row of 20 bytes per turn, and a task holds up to ``block_rows`` of them.
-    That changes no result.
+    Conversations may have any length. A row holds up to ``band_turns`` turns of 20 bytes each, and
+    a task up to ``block_rows`` rows. Neither changes the nodes.
     """
-    if block_rows < 2:
-        raise ValueError("block_rows must be at least 2")
+    if block_rows < 2 or band_turns < 1:
+        raise ValueError("block_rows must be at least 2, and band_turns at least 1")
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    spoken = steps = without_nulls(turns, "conv_id").select(conv_id, _step().alias("step"))
+    if conversations is not None:
+        steps = steps.unionByName(distinct_known(conversations, conv_id), allowMissingColumns=True)
+
     with workspace(turns.sparkSession, "trie") as scratch:
-        ranked = with_position(_paths(turns, conversations), ["path", "conv_id"], "rank")
-        branches = stage(_with_parents(_close_all(ranked, block_rows, scratch)), "branches")
-    branch = F.unhex(F.sha2("path", 256)).substr(1, DIGEST_BYTES).alias("branch")
-    ends = ranked.select("conv_id", branch, F.col("rank").alias("position"))
-    return PrefixTrie(_nodes(branches), ends)
+        long = group_count(spoken, ["conv_id"], "turns").where(F.col("turns") >= band_turns)
+        long, any_long = scratch.stage_measured(long.drop("turns"), "long", F.count("*"))
+        if not any_long:
+            return _trie_of(gather_paths(steps, "conv_id"), block_rows, scratch, stage)
 
+        def slices_of(bands: DataFrame) -> DataFrame:
+            return _trie_of(later_bands(bands), block_rows, scratch, scratch.stage).nodes
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each ``conv_id`` with its ``path`` and the ``sizes`` of its texts."""
-    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+        bands = cut_into_bands(skew_join(spoken, long, "conv_id"), band_turns, scratch)
+        bands = scratch.stage(with_deeper_tallies(bands, slices_of(bands)), "bands")
+        deep = stage(in_whole_trie(slices_of(bands), bands), "nodes")
+
+        short = gather_paths(skew_join(steps, long, "conv_id", "left_anti"), "conv_id")
+        paths = short.unionByName(bands.where("above = 0"), allowMissingColumns=True)
+        nodes, ends = _trie_of(paths.drop("above", "entry"), block_rows, scratch, stage)
+        return PrefixTrie(nodes.unionByName(deep), ends)
+
+
+def _step() -> Column:
+    """A row's ``turn``, the ``digest`` of its role and text, and the ``size`` of that text."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256))
-    step = F.struct(
-        "turn", digest.substr(1, DIGEST_BYTES).alias("digest"), F.octet_length(text).alias("size")
-    )
-    steps = without_nulls(turns, "conv_id").select(conv_id, step.alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(distinct_known(conversations, conv_id), allowMissingColumns=True)
-    listed = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    path = F.unhex(F.array_join(F.transform("steps.digest", lambda digest: F.hex(digest)), ""))
-    return listed.select("conv_id", path.alias("path"), F.col("steps.size").alias("sizes"))
+    digest = short_digest(F.concat_ws(":", F.octet_length(role), role, text))
+    return F.struct("turn", digest.alias("digest"), F.octet_length(text).alias("size"))
+
+
+def _trie_of(paths: DataFrame, block_rows: int, scratch: Scratch, store: Store) -> PrefixTrie:
+    ranked = with_position(paths, ["path", "conv_id"], "rank", store)
+    branches = store(_with_parents(_close_all(ranked.drop("end"), block_rows, scratch)), "branches")
+    ends = ranked.select("conv_id", "end", "rank").toDF("conv_id", "branch", "position")
+    return PrefixTrie(_nodes(branches), ends)
 
 
 def _close_all(ranked: DataFrame, block_rows: int, scratch: Scratch) -> list[DataFrame]:
     """The branches that close on each level of blocks, from the narrowest up."""
     count = ranked.count()
     width = min(block_rows, max(2, count // task_count(ranked.sparkSession)))
-    entries, closed = ranked.withColumns({"n_convs": F.lit(1), "n_ends": F.lit(1)}), []
+    entries, closed = ranked, []
     while True:
         blocks = entries.withColumn("block", F.expr(f"rank div {width}"))
         if width < count:

@@ -75,6 +75,24 @@ def test_no_task_gets_all_members_or_children_of_a_popular_node(spark, monkeypat
     assert_same_rows(rows_of(nodes), by_brute_force(conversations))
 
 
+def test_no_row_holds_more_than_a_band_of_a_long_conversation(spark, monkeypatch):
+    def refusing_long_paths(block):
+        if max(map(len, block["sizes"].to_pylist())) > 3 + 1:
+            raise MemoryError
+        return grow_forest(block)
+
+    monkeypatch.setattr(conversation_trie, "grow_forest", refusing_long_paths)
+    draw, turns = random.Random(8), [("user", "hi"), ("bot", "héllo")]
+    grown = [[], turns[:1] * 40, turns * 20]
+    # Each one leaves an earlier one at any depth, so bands start, end and branch in every way.
+    for _ in range(300):
+        grown.append(draw.choice(grown)[: draw.randint(0, 40)])
+        grown[-1] += draw.choices(turns, k=draw.choice([0, 0, 1, 3, 8]))
+    conversations = dict(zip(draw.sample(range(-50, 2000), len(grown)), grown))
+    nodes = queries.describe_prefixes(trie_of(spark, conversations, band_turns=3))
+    assert_same_rows(rows_of(nodes), by_brute_force(conversations))
+
+
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     long = prose("long", 30_000)
     rows = [
@@ -83,12 +101,14 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
         *[(5, 0, "user", "twice"), (5, 0, "user", "twice")],
         *[(6, 0, "user", "x"), (6, 0, "user", "y"), (7, 3, "user", "y"), (7, 3, "user", "x")],
         *((8, turn, "bot", "on") for turn in range(1200)),
+        *[(9, None, "bot", "on")] * 512,
     ]
     conversations = {
         **dict.fromkeys([1, 2], [("", ""), ("user", long)]),
         **{3: [("a", "b:c")], 4: [("a:b", "c")], 5: [("user", "twice")] * 2},
         **dict.fromkeys([6, 7], [("user", "x"), ("user", "y")]),
         8: [("bot", "on")] * 1200,
+        9: [("bot", "on")] * 512,
     }
     clashing = dict.fromkeys(["path", "rank", "step", "depth", "block"], F.lit("other"))
     trie = build_prefix_trie(small_frame(spark, rows, TURNS).withColumns(clashing))
