@@ -95,11 +95,13 @@ def build_prefix_trie(
     if block_rows < 2 or band_turns < 1:
         raise ValueError("block_rows must be at least 2, and band_turns at least 1")
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    spoken = steps = without_nulls(turns, "conv_id").select(conv_id, _step().alias("step"))
+    steps = without_nulls(turns, "conv_id").select(conv_id, _step().alias("step"))
     if conversations is not None:
         steps = steps.unionByName(distinct_known(conversations, conv_id), allowMissingColumns=True)
 
     with workspace(turns.sparkSession, "trie") as scratch:
+        steps = scratch.stage(steps, "steps")
+        spoken = without_nulls(steps, "step")
         long = group_count(spoken, ["conv_id"], "turns").where(F.col("turns") >= band_turns)
         long, any_long = scratch.stage_measured(long.drop("turns"), "long", F.count("*"))
         if not any_long:
