@@ -30,9 +30,9 @@ from grantmill.quality import audits, checks
 from grantmill.session import get_session
 from grantmill.sources.parquet import write_table
 from grantmill.sources.release import Release
-from grantmill.sources.schemas import MISSING_WORDS
+from grantmill.sources.schemas import MISSING_WORDS, SOURCE_TABLES
 from grantmill.sources.staging import remove_run_folder
-from grantmill.sources.tsv import malformed_records
+from grantmill.sources.tsv import malformed_records, mistyped_values
 from grantmill.streaming import tables
 from grantmill.streaming.live_table import read_arrivals
 
@@ -132,6 +132,12 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(findings.groupBy("fault").count())
 
 
+def _typecheck(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List every mistyped value in the plain files of a source table as Parquet, and count them."""
+    found = mistyped_values(spark, args.path, SOURCE_TABLES[args.name].schema)
+    _print(write_table(found, args.findings_dir).groupBy("column").count())
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the outputs from landed tables, or finish doing so."""
     built = build_outputs(spark, args.tables_dir, args.output_dir, args.only, not args.fresh)
@@ -216,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
             help="carry any other columns of the inventor file and the lookups into the outputs",
         )
     command(_inspect, "path", "findings_dir")
+    command(_typecheck, "path", "findings_dir", names=list(SOURCE_TABLES))
     build = command(_build, "tables_dir", "output_dir")
     build.add_argument("--only", nargs="+", choices=OUTPUTS, default=OUTPUTS, metavar="OUTPUT")
     build.add_argument("--fresh", action="store_true", help="also redo outputs that are complete")

@@ -25,7 +25,7 @@ def without_line_end(line: Column | str) -> Column:
 def record_fault(text: Column, fields: int) -> Column:
     """Why ``text`` is not a record of so many ``fields``; null if it is one."""
     is_sound = F.when(
-        _is_bare(text) & ~text.contains("\r"), occurrences(text, "\t") == fields - 1
+        ~text.contains('"') & ~text.contains("\r"), occurrences(text, "\t") == fields - 1
     ).otherwise(text.rlike(rf"\A{_FIELD}(?:\t{_FIELD}){{{fields - 1}}}+\z"))
     miscounted = F.format_string(f"%d fields instead of {fields}", F.size(raw_fields(text)))
     return (
@@ -38,14 +38,10 @@ def record_fault(text: Column, fields: int) -> Column:
 
 def raw_fields(text: Column) -> Column:
     """The fields of a sound record as they are written, quotes included."""
-    matched = F.regexp_extract_all(F.concat(text, F.lit("\t")), F.lit(rf"({_FIELD})\t"), 1)
-    return F.when(_is_bare(text), F.split(text, "\t")).otherwise(matched)
+    return F.regexp_extract_all(F.concat(text, F.lit("\t")), F.lit(rf"({_FIELD})\t"), 1)
 
 
 def unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _is_bare(text: Column) -> Column:
-    return ~text.contains('"')
+    # Cutting bytes spares counting the characters.
+    inner = field.cast("binary").substr(F.lit(2), F.octet_length(field) - 2).cast("string")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -12,7 +12,8 @@ Here every split is read on its own:
 Nearly all lines are evidently sound records as they stand. They skip these steps, and go from the
 scan to the caller without a shuffle; numbering them takes one join. If one of them turns out to lie
 inside a quoted value, its file is traced again, and only the stretches of lines around such values
-lose that shortcut.
+lose that shortcut. Files in which only the header is in doubt need no tracing at all, and their
+lines are not checked a second time when they are read.
 """
 
 from collections.abc import Sequence
@@ -20,13 +21,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantmill.functions.fields import occurrences, record_fault, without_line_end
 from grantmill.operators.joins import skew_join
+from grantmill.operators.rows import no_rows
 from grantmill.sources.blocks import MAX_RECORD_BYTES
 from grantmill.sources.files import literally
 from grantmill.sources.staging import Scratch, stage, stage_measured
 
+MALFORMED = StructType().add("file", "string").add("line", "long").add("fault", "string")
+
 _SPLIT = ["file", "split"]
 _STRETCH = [*_SPLIT, "stretch"]
 _RECORD = ["file", "record"]
@@ -67,21 +72,29 @@ def find_records(
     if numbered:
         lines = _in_stretches(lines)
 
-    def sort_out(some_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        doubtful = _doubtful_lines(_with_place(some_lines))
+    def sort_out(some_lines: DataFrame, doubtful: DataFrame) -> tuple[DataFrame, DataFrame]:
         placed, traced = _traced(doubtful, len(header), max_record_bytes)
         plain = some_lines.where("evident").withColumn("text", without_line_end("text"))
         return _numbered(plain, placed) if numbered else plain.select("file", "text"), traced
 
-    evident, records = sort_out(lines)
-    if misjudged := records.where("has_gap").select("file").distinct().collect():
-        is_misjudged = F.col("file").isin([row.file for row in misjudged])
-        again = lines.where(is_misjudged)
-        mended = sort_out(_doubting_quoted_lines(again if numbered else _in_stretches(again)))
-        evident, records = (
-            first.where(~is_misjudged).unionByName(second)
-            for first, second in zip((evident, records), mended)
+    with Scratch(spark, "lines") as scratch:
+        doubtful, is_regular = scratch.stage_measured(
+            _with_effect(_doubtful_lines(lines)), "lines", _only_headers(len(uris), len(header))
         )
+        if is_regular and not numbered:
+            texts = lines.select("file", without_line_end("text").alias("text"))
+            return Records(texts.where(_is_data(F.col("text"), header)), no_rows(spark, MALFORMED))
+
+        evident, records = sort_out(lines, doubtful)
+        if misjudged := records.where("has_gap").select("file").distinct().collect():
+            is_misjudged = F.col("file").isin([row.file for row in misjudged])
+            again = lines.where(is_misjudged)
+            again = _doubting_quoted_lines(again if numbered else _in_stretches(again))
+            mended = sort_out(again, scratch.stage(_with_effect(_doubtful_lines(again)), "lines"))
+            evident, records = (
+                first.where(~is_misjudged).unionByName(second)
+                for first, second in zip((evident, records), mended)
+            )
 
     others = records.where(F.isnull("fault") & (F.col("record") > 0)).select(*evident.columns)
     malformed = records.where(F.isnotnull("fault")).withColumn("file", file_name())
@@ -112,14 +125,28 @@ def _in_stretches(lines: DataFrame) -> DataFrame:
 def _is_evident(line: Column, header: Sequence[str]) -> Column:
     """Whether a line that starts outside quotes is a sound record, and cannot be the header."""
     text = without_line_end(line)
-    like_header = F.replace(text, F.lit('"')) == "\t".join(header).replace('"', "")
-    return (text != "") & ~like_header & record_fault(text, len(header)).isNull()
+    return _is_data(text, header) & record_fault(text, len(header)).isNull()
+
+
+def _is_data(text: Column, header: Sequence[str]) -> Column:
+    """Whether a line is neither blank nor a spelling of the header."""
+    start = header[0].partition('"')[0]
+    starts_alike = text.startswith(start) | text.startswith(f'"{start}')
+    reads_alike = F.replace(text, F.lit('"')) == "\t".join(header).replace('"', "")
+    return (text != "") & ~(starts_alike & reads_alike)
+
+
+def _only_headers(files: int, fields: int) -> Column:
+    """Whether the doubtful lines that are not blank are just one sound header for each file."""
+    text = without_line_end("text")
+    is_faulty = (text != "") & record_fault(text, fields).isNotNull()
+    return (F.count_if(text != "") == files) & (F.count_if(is_faulty) == 0)
 
 
 def _doubtful_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not evident, and without text the first and last others of a stretch."""
     is_doubtful = ~F.col("evident")
-    doubtful = lines.withColumn("text", F.when(is_doubtful, F.col("text")))
+    doubtful = _with_place(lines).withColumn("text", F.when(is_doubtful, F.col("text")))
     groups = doubtful.groupBy(*_STRETCH, "text", F.when(is_doubtful, F.col("place")))
     ends = groups.agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
     return ends.select(*_STRETCH, F.explode("places").alias("place"), "text")
@@ -155,15 +182,13 @@ def _first_settling(lines: DataFrame) -> DataFrame:
 
 
 def _traced(lines: DataFrame, fields: int, max_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The lines as ``_placed``, and their records.
+    """The stored doubtful ``lines`` as ``_placed``, and their records.
 
     Each ``record`` has its first ``line``, its ``text`` and ``fault``, and whether it ``has_gap``:
     a line that was taken for evident.
     """
     is_part = F.col("starts_inside") | F.col("ends_inside")
-    with Scratch(lines.sparkSession, "lines") as scratch:
-        lines = scratch.stage(_with_effect(lines), "lines")
-        placed, any_parts = stage_measured(_placed(lines), "lines", F.bool_or(is_part))
+    placed, any_parts = stage_measured(_placed(lines), "lines", F.bool_or(is_part))
 
     text = without_line_end("text")
     records = placed.where(~is_part & (text != "")).select(

@@ -13,7 +13,7 @@ from grantmill.session import run_side_by_side
 from grantmill.sources.blocks import header_names, naming_file, require_columns
 from grantmill.sources.files import list_data_files, open_start, replacing_writer
 from grantmill.sources.schemas import MISSING_WORDS
-from grantmill.sources.text_records import file_name, find_records
+from grantmill.sources.text_records import MALFORMED, file_name, find_records
 
 _WRITE_OPTIONS = {
     "sep": "\t",
@@ -85,7 +85,7 @@ def read_tsv(
     ``missing_words`` are null, with ``keep_quoted`` only if they are not in quotes.
 
     The call itself fails, naming the file, on a missing column that is not ``optional`` and on the
-    first of the ``malformed_records``. A value of the wrong type fails when it is read.
+    first of the ``malformed_records``. Each of the ``mistyped_values`` fails when it is read.
     """
     groups = files_by_header(spark, path)
     for header, uris in groups.items():
@@ -96,7 +96,9 @@ def read_tsv(
         sound, malformed = find_records(spark, groups[header], header, numbered=bool(position))
         if first := malformed.orderBy("file", "line").first():
             raise ValueError(f"{first.file}: malformed record in line {first.line}: {first.fault}")
-        return _bound(sound, header, schema, ["", *missing_words], keep_quoted)
+        texts = _bound(sound, header, schema.names, missing_words, keep_quoted)
+        typed = [_typed(F.col(f"_{place}"), field) for place, field in enumerate(schema)]
+        return texts.select(*sound.drop("text").columns, F.struct(*typed).alias("values"))
 
     tables = [read_group(header) for header in groups if header]
     if not tables:
@@ -114,11 +116,33 @@ def malformed_records(spark: SparkSession, path: str) -> DataFrame:
     Each has its ``file``, the ``line`` on which it starts, counted from 1, and its ``fault``: a
     wrong number of fields, a stray or unclosed quote, or bytes that are not UTF-8.
     """
-    none = no_rows(spark, StructType.fromDDL("file string, line long, fault string"))
-    groups = files_by_header(spark, path).items()
+    groups, none = files_by_header(spark, path).items(), no_rows(spark, MALFORMED)
     return stack([none, *(find_records(spark, uris, own).malformed for own, uris in groups if own)])
 
 
+def mistyped_values(
+    spark: SparkSession, path: str, schema: StructType, missing_words: Sequence[str] = MISSING_WORDS
+) -> DataFrame:
+    """Every value that ``read_tsv`` cannot give the type that its column has in ``schema``.
+
+    Each has its ``file``, the number of its ``record`` there, counted from 1 after the header, its
+    ``column`` and the ``value``. Malformed records are counted but not looked into, and columns
+    that a file lacks are passed over. To be numbered, the lines are copied to the shared folder.
+    """
+    columns = "file string, record long, column string, value string"
+    findings = [no_rows(spark, StructType.fromDDL(columns))]
+    for header, uris in files_by_header(spark, path).items():
+        fields = [one for one in schema if one.name in header and one.dataType != StringType()]
+        if not fields:
+            continue
+        sound = find_records(spark, uris, header, numbered=True).sound
+        texts = _bound(sound, header, [field.name for field in fields], missing_words)
+        values = [_mistyped(F.col(f"_{place}"), field) for place, field in enumerate(fields)]
+        each = F.inline(F.array_compact(F.array(*values)))
+        findings.append(texts.select(file_name().alias("file"), "record", each))
+    return stack(findings)
+
+
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files at ``path`` in name order, grouped by their header. Only their starts are read."""
 
@@ -135,14 +159,14 @@ def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], lis
 def _bound(
     records: DataFrame,
     header: Sequence[str],
-    schema: StructType,
-    null_words: Sequence[str],
-    keep_quoted: bool,
+    names: Sequence[str],
+    missing_words: Sequence[str],
+    keep_quoted: bool = False,
 ) -> DataFrame:
-    """Replace each record's ``text`` by its ``values``, a struct of ``schema``."""
-    spellings = [*null_words]
+    """Replace each record's ``text`` by its values under ``names``, as ``_0``, ``_1`` and so on."""
+    spellings = ["", *missing_words]
     if not keep_quoted:
-        spellings += ['"' + word.replace('"', '""') + '"' for word in null_words]
+        spellings += ['"' + word.replace('"', '""') + '"' for word in spellings]
 
     def text_of(name: str) -> Column:
         if name not in header:
@@ -150,21 +174,34 @@ def _bound(
         field = F.get("fields", header.index(name))
         return F.when(~field.isin(spellings), unquoted(field))
 
-    carried = records.drop("text").columns
-    texts = records.withColumn("fields", raw_fields(F.col("text"))).select(
-        *carried, *(text_of(name).alias(f"_{place}") for place, name in enumerate(schema.names))
+    # Cutting at every tab is much faster, and right unless a value holds one.
+    cut = records.withColumn("pieces", F.split("text", "\t"))
+    is_right = F.size("pieces") == len(header)
+    fields = F.when(is_right, F.col("pieces")).otherwise(raw_fields(F.col("text")))
+    return cut.withColumn("fields", fields).select(
+        *records.drop("text").columns,
+        *(text_of(name).alias(f"_{place}") for place, name in enumerate(names)),
     )
-    typed = [_typed(F.col(f"_{place}"), field) for place, field in enumerate(schema)]
-    return texts.select(*carried, F.struct(*typed).alias("values"))
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    if field.dataType == StringType():
-        return text.alias(field.name)
+def _converted(text: Column, field: StructField) -> Column:
+    """``text`` in the type of ``field``; null if it spells no such value."""
     value = text.try_cast(field.dataType)
     if isinstance(field.dataType, FractionalType):
         # The JVM would read "12D" as 12.
-        value = F.when(~text.rlike("[0-9.][DdFf]"), value)
+        return F.when(~text.rlike("[0-9.][DdFf]"), value)
+    return value
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    if field.dataType == StringType():
+        return text.alias(field.name)
     complaint = f" in column {field.name} is no {field.dataType.simpleString()}"
     refusal = F.concat(file_name(), F.lit(": malformed record: "), text, F.lit(complaint))
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(refusal))).alias(field.name)
+    value = F.coalesce(_converted(text, field), F.raise_error(refusal))
+    return F.when(text.isNotNull(), value).alias(field.name)
+
+
+def _mistyped(text: Column, field: StructField) -> Column:
+    finding = F.struct(F.lit(field.name).alias("column"), text.alias("value"))
+    return F.when(text.isNotNull() & _converted(text, field).isNull(), finding)

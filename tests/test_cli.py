@@ -46,6 +46,15 @@ def test_listing_malformed_records(spark, tmp_path, capsys):
     assert "1 fields instead of 2" in capsys.readouterr().out
 
 
+def test_listing_mistyped_values(spark, tmp_path, capsys):
+    # This damaged file is made up for the test.
+    (tmp_path / "rawinventor.tsv").write_text("sequence\tpatent_id\n0\t1\nfirst\t2\nNA\t3\n")
+    main(["typecheck", "rawinventor", f"{tmp_path}/rawinventor.tsv", f"{tmp_path}/findings"])
+    findings = spark.read.parquet(f"{tmp_path}/findings")
+    assert rows_of(findings.drop("file")) == [(2, "sequence", "first")]
+    assert "|sequence|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_following_arrivals(spark, hand_made_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{hand_made_dir}/uspatentcitation.parquet", tmp_path / "inbox")

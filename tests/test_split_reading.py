@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from grantmill.sources import text_records
 from grantmill.sources.schemas import columns
 from grantmill.sources.text_records import find_records
-from grantmill.sources.tsv import malformed_records, read_tsv
+from grantmill.sources.tsv import malformed_records, mistyped_values, read_tsv
 from tests.support import assert_same_rows, initial_plan, rows_of
 
 SCHEMA = columns("x y")
@@ -73,6 +73,27 @@ def test_a_large_file_is_read_in_splits_without_a_shuffle_or_python(spark, tmp_p
     assert max(count for _, count in per_task) < len(rows) / 15
 
 
+def test_files_of_one_line_records_are_neither_traced_nor_checked_twice(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({SPLIT_BYTES: "700"})
+    monkeypatch.delattr(text_records, "_traced")
+    lines = ['"a\tb"\t"é""😀"', '3.5" disks\t', "", 'x\t"y "\r', '""\t"\t"', "\r", "xx\ty"] * 60
+    texts = ["\n".join([header, *lines]) for header in ("x\ty", '\n"x"\t"y"\r')]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.tsv").write_bytes(text.encode("utf-8" if number else "utf-8-sig"))
+    records = read_tsv(spark, str(tmp_path), SCHEMA, ())
+    assert not re.search("RLIKE|Union|Exchange", initial_plan(records))
+    assert_same_rows(rows_of(records), [row for text in texts for row in read_in_one_go(text)])
+
+
+def test_a_record_that_reads_like_the_header_is_kept(spark, tmp_path):
+    (tmp_path / "1.tsv").write_text('x\ty\n1\t2\n"x"\ty\nx"\ty\n')
+    (tmp_path / "2.tsv").write_text("x\ty\n")
+    expected = [("1", "2"), ("x", "y"), ('x"', "y")]
+    assert_same_rows(rows_of(read_tsv(spark, str(tmp_path), SCHEMA)), expected)
+
+
 def test_a_value_over_many_splits_may_hold_lines_that_look_like_records(spark, tmp_path, configure):
     configure({SPLIT_BYTES: "2k"})
     table = "\n".join(f"{n}\tcell" for n in range(1500))
@@ -175,6 +196,25 @@ def test_a_number_with_a_letter_is_refused(spark, tmp_path):
         read_tsv(spark, str(tmp_path), columns("x y", doubles="y")).collect()
 
 
+def test_every_mistyped_value_is_listed_with_its_record(spark, tmp_path, configure):
+    configure({SPLIT_BYTES: "1k"})
+    records = ["text\t1.5\t7"] * 600
+    records[:4] = ['"two\nlines"\t12D\tseven', "torn", '\n\t"NA"\t', 'text\t"1e3"\t"-7"']
+    records[499] = 'text\t"1,5"\t7'
+    (tmp_path / "a b.tsv").write_text("\n".join(["x\ty\tz", *records]))
+    (tmp_path / "narrow.tsv").write_text("z\n1\n1.5\n")
+    (tmp_path / "untyped.tsv").write_text("x\ntext\n")
+    (tmp_path / "empty.tsv").touch()
+    schema = columns("x y z", doubles="y", longs="z")
+    found = rows_of(mistyped_values(spark, str(tmp_path), schema))
+    assert sorted((file.rpartition("/")[2], *rest) for file, *rest in found) == [
+        ("a b.tsv", 1, "y", "12D"),
+        ("a b.tsv", 1, "z", "seven"),
+        ("a b.tsv", 500, "y", "1,5"),
+        ("narrow.tsv", 2, "z", "1.5"),
+    ]
+
+
 def test_positions_run_through_compressed_files_with_different_headers(spark, tmp_path):
     (tmp_path / "1.tsv.gz").write_bytes(gzip.compress(b'file\ttext\n"a\nb"\t1\n'))
     (tmp_path / "2.tsv.bz2").write_bytes(bz2.compress(b"text\tfile\n2\tc\n3\td\n"))
