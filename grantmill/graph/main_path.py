@@ -14,19 +14,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantmill.operators.joins import skew_join
-from grantmill.operators.rows import stack
+from grantmill.operators.rows import no_rows, stack
+from grantmill.session import run_side_by_side
+from grantmill.sources.files import exists, literally
+from grantmill.sources.parquet import write_table
 from grantmill.sources.staging import Scratch, stage_measured
 
 BLOCK_NODES = 8192
 
+# Blocks follow one another, so those of a large graph are widened, up to a bound, to keep them few.
+_FEW_BLOCKS, _MOST_WIDENING = 16, 64
+
 # Shares that differ by less than this part of the higher one are tied.
 TIE = 1e-9
 
 # Counts are held as logarithms. Those within this range of each other can be added as doubles.
 _LOG_RANGE = 500
 
+# The main path is first sought among the edges within this range of its next one.
+_FIRST_LOG_BAND = 8
+
+_ARCS = "source long, target long, chains double"
+_COUNTS = "node long, chains double"
+
 
 def weigh_by_chains(edges: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """Add to each distinct edge the ``share`` of all chains that use it, and ``on_main_path``.
@@ -35,24 +48,29 @@ def weigh_by_chains(edges: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFra
     with the edge of highest share, and each end keeps taking the continuing edge of highest share.
     Of tied edges, the one with the lowest value in the column ``name`` wins.
 
-    A task works on ``block_nodes`` consecutive nodes. That changes no result.
+    A task works on a block of consecutive nodes: ``block_nodes`` of them, or in a large graph up to
+    64 times as many. That changes no result.
     """
     with Scratch(edges.sparkSession, "chains") as scratch:
-        edges = scratch.stage(edges, "edges")
-        counts = _chain_counts(_arcs(edges).select("source", "target"), block_nodes, scratch)
-        above = counts.select(F.bitwise_not("node"), "chains").toDF("later", "above")
-        below = counts.toDF("earlier", "below")
-        weighed = skew_join(skew_join(edges, below, "earlier"), above, "later")
-        weighed = weighed.select(*edges.columns, (F.col("above") + F.col("below")).alias("chains"))
+        edges, last = scratch.stage_measured(edges, "edges", F.zeroifnull(F.max("later")))
+        counts = _chain_counts(_arcs(edges), last + 1, block_nodes, scratch)
+        above = counts.where("node < 0").select(F.bitwise_not("node"), "chains")
+        below = counts.where("node >= 0")
+        weighed = skew_join(edges, above.toDF("later", "above"), "later", "left")
+        weighed = skew_join(weighed, below.toDF("earlier", "below"), "earlier", "left").select(
+            *edges.columns,
+            (F.zeroifnull("above") + F.zeroifnull("below")).alias("chains"),
+            F.isnull("above").alias("opens"),
+        )
         weighed, most = stage_measured(weighed, "chains", F.zeroifnull(F.max("chains")))
         path = _main_path(weighed, most, block_nodes, scratch)
 
     relative = F.exp(F.col("chains") - most)
-    reached = weighed.select(F.col("earlier").alias("later")).distinct()
-    (total,) = skew_join(weighed, reached, "later", "left_anti").agg(F.sum(relative)).first()
+    (total,) = weighed.where("opens").agg(F.sum(relative)).first()
     place = F.array_position(F.lit(path).cast("array<long>"), F.col("earlier")).cast("int")
     on_path = (place > 0) & F.get(F.lit(path).cast("array<long>"), place).eqNullSafe(F.col("later"))
-    return weighed.withColumns({"share": relative / total, "on_main_path": on_path}).drop("chains")
+    marked = weighed.withColumns({"share": relative / total, "on_main_path": on_path})
+    return marked.drop("chains", "opens")
 
 
 def _arcs(edges: DataFrame) -> DataFrame:
@@ -62,72 +80,86 @@ def _arcs(edges: DataFrame) -> DataFrame:
     return edges.select("*", F.inline(F.array(*arcs)))
 
 
-def _chain_counts(arcs: DataFrame, block_nodes: int, scratch: Scratch) -> DataFrame:
-    """For each ``node``, the logarithm of the ``chains`` of arcs that reach it from a start.
+def _chain_counts(arcs: DataFrame, nodes: int, block_nodes: int, scratch: Scratch) -> DataFrame:
+    """For each ``node`` that an arc reaches, the logarithm of its ``chains`` from a start.
 
-    In each pass, every block settles the nodes whose sources are settled or in the block, and their
-    arcs turn into known amounts. So there are no more passes than blocks, or than edges in a chain.
+    Each turn settles one block of either way, and its outgoing arcs carry the counts on to the
+    folders of later turns. So an arc is handled in one turn only, however many turns there are.
     Arcs between blocks are added up first, and no task sees all arcs of a hub.
     """
+    width = min(max(math.ceil(nodes / _FEW_BLOCKS), block_nodes), _MOST_WIDENING * block_nodes)
+    turns = math.ceil(nodes / width)
+    spark, folder = arcs.sparkSession, scratch.new_path("arcs")
 
-    def block(node: str) -> Column:
-        return F.floor(F.col(node) / block_nodes)
+    def turn_of(node: str) -> Column:
+        return F.pmod(F.floor(F.col(node) / width), turns)
+
+    def put(rows: DataFrame, node: str, kind: Column) -> None:
+        placed = rows.withColumns({"turn": turn_of(node), "kind": kind})
+        placed.write.mode("append").partitionBy("turn", "kind").parquet(folder)
+
+    def take(turn: int, kind: str) -> list[DataFrame]:
+        path = f"{folder}/turn={turn}/kind={kind}"
+        return [spark.read.schema(_ARCS).parquet(literally(path))] if exists(spark, path) else []
 
     def settle(rows: pa.Table) -> pa.Table:
-        columns = rows.sort_by("target").select(["source", "target", "chains"]).to_pydict()
-        counts, waiting = {}, {None}
-        for source, target, chains in zip(*columns.values()):
-            if chains is None and source in waiting:
-                waiting.add(target)
-            else:
-                arriving = counts[source] if chains is None else chains
-                counts[target] = np.logaddexp(counts.get(target, -math.inf), arriving)
-        nodes = [node for node in counts if node not in waiting]
-        chains = pa.array([counts[node] for node in nodes], pa.float64())
-        return pa.table({"node": pa.array(nodes, pa.int64()), "chains": chains})
-
-    starts = arcs.select("source").distinct().subtract(arcs.select("target").distinct())
-    starts = starts.toDF("target").withColumn("chains", F.lit(0.0))
-    pending, settled = arcs.unionByName(starts, allowMissingColumns=True), []
-    while True:
-        near_source = F.when(block("source") == block("target"), F.col("source"))
-        rows = _added_up(pending.withColumn("source", near_source))
-        blocks = rows.withColumn("block", block("target")).groupBy("block")
-        known = scratch.stage(blocks.applyInArrow(settle, "node long, chains double"), "counts")
-        settled.append(known)
-
-        rest = skew_join(pending, known.toDF("target", "known"), "target", "left_anti")
-        rest = skew_join(rest, known.toDF("source", "known"), "source", "left").select(
-            F.when(F.isnull("known"), F.col("source")).alias("source"),
-            "target",
-            F.coalesce("chains", "known").alias("chains"),
-        )
-        pending, left = scratch.stage_measured(_added_up(rest), "pending", F.count("*"))
-        if not left:
-            return stack(settled)
+        counts = {}
+        for batch in rows.sort_by("target").to_batches(block_nodes):
+            columns = batch.select(["source", "target", "chains"]).to_pydict()
+            for source, target, chains in zip(*columns.values()):
+                arriving = counts.get(source, 0.0) if chains is None else chains
+                known = counts.get(target)
+                counts[target] = arriving if known is None else np.logaddexp(known, arriving)
+        chains = pa.array(counts.values(), pa.float64())
+        return pa.table({"node": pa.array(counts.keys(), pa.int64()), "chains": chains})
+
+    inside = F.when(turn_of("source") == turn_of("target"), "inner").otherwise("leaving")
+    put(arcs.select("source", "target"), "source", inside)
+    counts_folder = scratch.new_path("counts")
+    for turn in range(turns):
+        incoming = [*take(turn, "inner"), *map(_added_up, take(turn, "arriving"))]
+        rows = stack([no_rows(spark, StructType.fromDDL(_ARCS)), *incoming])
+        ways = rows.withColumn("way", (F.col("target") < 0).cast("int")).repartitionById(2, "way")
+        known = ways.groupBy("way").applyInArrow(settle, _COUNTS)
+        known = write_table(known, f"{counts_folder}/{turn}")
+        for leaving in take(turn, "leaving"):
+            sent = leaving.drop("chains").join(
+                F.broadcast(known.withColumnRenamed("node", "source")), "source", "left"
+            )
+            put(_added_up(sent.fillna(0.0, ["chains"])), "target", F.lit("arriving"))
+    return spark.read.schema(_COUNTS).parquet(f"{literally(counts_folder)}/*")
 
 
 def _added_up(arcs: DataFrame) -> DataFrame:
+    """The ``chains`` that arcs bring to each ``target``, as arcs without a source."""
     base = F.floor(F.col("chains") / _LOG_RANGE) * _LOG_RANGE
-    sums = arcs.groupBy("source", "target", base.alias("base")).agg(
+    sums = arcs.groupBy("target", base.alias("base")).agg(
         F.log(F.sum(F.exp(F.col("chains") - base))).alias("above_base")
     )
-    return sums.select("source", "target", (F.col("base") + F.col("above_base")).alias("chains"))
+    source = F.lit(None).cast("long").alias("source")
+    return sums.select(source, "target", (F.col("base") + F.col("above_base")).alias("chains"))
 
 
 def _main_path(weighed: DataFrame, most: float, block_nodes: int, scratch: Scratch) -> list[int]:
-    """The nodes of the main path in ascending order. Its steps are fetched a block at a time."""
+    """The nodes of the main path in ascending order. Its steps are fetched a block at a time.
+
+    Few edges are heavy, so only their steps are worked out. Where the path goes on by a lighter
+    edge, the search is taken up there with a band of twice the width.
+    """
     margin = math.log1p(-TIE)
     first = weighed.where(F.col("chains") >= most + margin).orderBy("name").first()
     if first is None:
         return []
-    arcs = _arcs(weighed)
-    tops = arcs.groupBy("source").agg(F.max("chains").alias("top"))
-    tied = skew_join(arcs, tops, "source").where(F.col("chains") >= F.col("top") + margin)
-    steps = tied.groupBy("source").agg(F.min_by("target", "name").alias("target"))
-    steps = scratch.stage(steps.orderBy("source"), "steps")
 
-    def follow(node: int) -> list[int]:
+    def best_steps(arcs: DataFrame, least: float) -> DataFrame:
+        heavy = arcs.where(F.col("chains") >= least + margin)
+        tops = heavy.groupBy("source").agg(F.max("chains").alias("top"))
+        tied = skew_join(heavy, tops.where(F.col("top") >= least), "source")
+        tied = tied.where(F.col("chains") >= F.col("top") + margin)
+        steps = tied.groupBy("source").agg(F.min_by("target", "name").alias("target"))
+        return scratch.stage(steps.orderBy("source"), "steps")
+
+    def walk(steps: DataFrame, node: int) -> list[int]:
         nodes, fetched_to, ahead = [], -math.inf, {}
         while node is not None:
             if node > fetched_to:
@@ -137,4 +169,13 @@ def _main_path(weighed: DataFrame, most: float, block_nodes: int, scratch: Scrat
             node = ahead.get(node)
         return nodes
 
-    return [~node for node in reversed(follow(~first.earlier))] + follow(first.later)
+    def follow(node: int) -> list[int]:
+        nodes, band, arcs, source = [node], _FIRST_LOG_BAND, _arcs(weighed), F.col("source")
+        while (top := arcs.where(source == nodes[-1]).agg(F.max("chains")).first()[0]) is not None:
+            onward = arcs.where((source >= nodes[-1]) & ((source < 0) == (node < 0)))
+            nodes += walk(best_steps(onward, top - band), nodes[-1])[1:]
+            band *= 2
+        return nodes
+
+    down, up = run_side_by_side(weighed.sparkSession, follow, [~first.earlier, first.later])
+    return [~node for node in reversed(down)] + up

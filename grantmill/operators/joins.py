@@ -13,8 +13,9 @@ def skew_join(
 
     Adaptive execution splits an oversized partition only if both inputs come straight from a
     shuffle and no later step relies on the join's partitioning. A join beside an aggregation on
-    the same key fails that test and quietly leaves the hot key in one task. Joining on the key's
-    hash as well gives the join a partitioning of its own, so it always qualifies.
+    the same key fails that test and quietly leaves the hot key in one task. Joining on a flag
+    from the key's hash as well gives the join a partitioning of its own, so it always qualifies.
+    The flag is almost never set, and so takes next to no room in a compressed shuffle.
 
     Spark still broadcasts a side that it finds small enough. In left, semi and anti joins only
     ``left`` can be split, so it should be the side with many rows per key.
@@ -23,9 +24,9 @@ def skew_join(
     for key in keys:
         if left.schema[key].dataType != right.schema[key].dataType:
             raise TypeError(f"the key {key} must have the same type on both sides")
-    key_hash = F.hash(*keys)
-    joined = left.withColumn("_key_hash", key_hash).join(
-        right.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
+    flag = F.hash(*keys) == 0
+    joined = left.withColumn("_key_hash", flag).join(
+        right.withColumn("_key_hash", flag), [*keys, "_key_hash"], how
     )
     return joined.drop("_key_hash")
 

@@ -77,6 +77,21 @@ def final_plan(frame):
     return initial_plan(frame).split("== Initial Plan ==")[0]
 
 
+def shuffled(frame, metric="shuffleRecordsWritten"):
+    """Run ``frame``, and return the metric of each of its shuffles, the last one first."""
+
+    def below(plan):
+        leaves = plan.collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().endswith("QueryStage"):
+                if leaf.plan().nodeName() == "Exchange":
+                    yield leaf.plan().metrics().apply(metric).value()
+                yield from below(leaf.plan())
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _tuples(table):
     columns = [column.to_pylist() for column in table.columns]
     return [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in zip(*columns)]

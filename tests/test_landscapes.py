@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from grantmill.analytics import sql as analytics_sql
@@ -16,6 +17,7 @@ from grantmill.graph.thickets import patent_thickets
 from grantmill.operators.cosine_search import CosineSearch
 from grantmill.operators.nearby import points_within
 from grantmill.operators.rows import small_frame
+from grantmill.sources.staging import Scratch
 from tests.releases import records, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -39,6 +41,24 @@ def test_more_chains_than_a_double_can_count(spark):
     assert_same_rows(rows_of(weighed), expected)
 
 
+def test_edges_are_not_stored_again_for_every_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("grantmill.sources.staging.run_folder", lambda spark: str(tmp_path))
+    monkeypatch.setattr(Scratch, "__exit__", lambda *given: None)
+    edges = [(node, node - step, 3 * node + step) for node in range(3, 320) for step in (1, 2, 3)]
+    weigh_by_chains(small_frame(spark, edges, "later long, earlier long, name long"), 40)
+    stored = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet"))
+    assert len(edges) < stored < 7 * len(edges)
+
+
+def test_the_main_path_goes_on_over_ever_lighter_edges(spark, monkeypatch):
+    monkeypatch.setattr("grantmill.graph.main_path._FIRST_LOG_BAND", 0.5)
+    # A binary tree, in which each edge has half the share of the one above it.
+    edges = [(node, node // 2, node) for node in range(1, 64)]
+    weighed = weigh_by_chains(small_frame(spark, edges, "later long, earlier long, name long"))
+    path = weighed.where("on_main_path").select("later", "share")
+    assert_same_rows(rows_of(path), [(2**depth, 0.5**depth) for depth in range(6)])
+
+
 def test_thickets(agrees_with_sql):
     agrees_with_sql(patent_thickets, graph_sql.PATENT_THICKETS)
 

@@ -16,7 +16,7 @@ from grantmill.plans.database import OUTPUTS, Database
 from grantmill.sources.parquet import write_measured
 from grantmill.sources.release import Release
 from grantmill.sources.staging import Scratch
-from tests.support import assert_same_rows, final_plan, initial_plan, rows_of
+from tests.support import assert_same_rows, final_plan, initial_plan, rows_of, shuffled
 
 
 @pytest.fixture
@@ -87,6 +87,14 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, as_on_a_clust
     assert final_plan(summed).count("skew=true") == 2
 
 
+def test_a_splittable_join_shuffles_hardly_more_than_a_plain_one(spark, as_on_a_cluster):
+    left = spark.range(40_000, numPartitions=2).select(F.col("id").cast("string").alias("key"))
+    right = spark.range(10).select(F.col("id").cast("string").alias("key"))
+    joins = left.join(right, "key"), skew_join(left, right, "key")
+    plain, splittable = (sum(shuffled(joined, "shuffleBytesWritten")) for joined in joins)
+    assert 0 < splittable < 1.2 * plain
+
+
 def test_giant_groups_are_not_paired_up(spark):
     # Pairing the members of these two groups would take billions of rows.
     size = 60_000
