@@ -1,6 +1,6 @@
 """Technology classes of the Cooperative Patent Classification (CPC), and reports per class."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.ranking import top_k_per_group
-from grantmill.operators.rows import distinct_known
+from grantmill.operators.rows import distinct_known, stack, without_nulls
 from grantmill.plans.patents import by_patent
 from grantmill.sources.release import further
 
@@ -71,11 +71,42 @@ def count_per_class(weighted: DataFrame, links: DataFrame, linked: str) -> DataF
     return per_class.agg(F.sum("weight").alias("cnts"))
 
 
+def class_lists(listed: Mapping[Level, DataFrame], numbers: DataFrame) -> DataFrame:
+    """Those of ``numbers`` that are ``listed``, with their ``classes`` at all levels in one array.
+
+    The lookups bound its length.
+    """
+    rows = stack(
+        own.select("patent_no", F.lit(level.value).alias("level"), "class_id", "class")
+        for level, own in listed.items()
+    )
+    entries = F.collect_list(F.struct("level", "class_id", "class")).alias("classes")
+    return rows.groupBy("patent_no").agg(entries).join(numbers, "patent_no")
+
+
+def once_per_class(rows: DataFrame) -> DataFrame:
+    """Each row once for each ``level``, ``class_id`` and ``class`` among its ``classes``."""
+    return rows.select("*", F.inline("classes")).drop("classes")
+
+
+def at_level(rows: DataFrame, level: Level) -> DataFrame:
+    return rows.where(F.col("level") == level.value).drop("level")
+
+
+def count_per_level(lists: DataFrame, weight: Column, links: DataFrame, linked: str) -> DataFrame:
+    """``count_per_class`` for each ``level`` of the ``class_lists``, moving the links only once."""
+    weighted = lists.select("patent_no", "classes", weight.alias("weight"))
+    met = once_per_class(skew_join(without_nulls(links, linked), weighted, "patent_no"))
+    groups = without_nulls(met, "class_id").groupBy("level", "class_id", "class", linked)
+    return groups.agg(F.sum("weight").alias("cnts"))
+
+
 def label_counts(
     counts: DataFrame, parties: DataFrame, source_id: str, labels: Sequence[str]
 ) -> DataFrame:
     """Swap the source's id for a party's key and names, once counting has shrunk hot parties."""
-    return skew_join(counts, parties, source_id).select("class_id", "class", *labels, "cnts")
+    class_columns = counts.drop(source_id, "cnts").columns
+    return skew_join(counts, parties, source_id).select(*class_columns, *labels, "cnts")
 
 
 def class_leaders(

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from functools import partial, wraps
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.joins import skew_join
@@ -17,6 +17,9 @@ from grantmill.sources.release import further
 from grantmill.sources.schemas import FURTHER
 from grantmill.sources.staging import Store, stage
 
+_OWNER_LABELS = ("asg_id", "assignee")
+_INVENTOR_LABELS = ("inv_id", "name_first", "name_last")
+
 
 def _shared(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Mark a step that several outputs read. It is stored once, whichever thread asks first."""
@@ -41,6 +44,7 @@ class Database:
     ``tables`` maps source table names to frames, like ``sources.release.Release``. By default every
     method plans its rows straight from those tables, which suits a single output. To build
     many outputs, pass a ``store`` such as ``Scratch.stage``, and shared steps are computed once.
+    Reports per class are then also made for both levels together.
     Methods without a docstring hand the right tables to a function that has one.
     """
 
@@ -137,6 +141,11 @@ class Database:
     def listed_classes(self, level: Level) -> DataFrame:
         return classes.listed_classes(self.class_triples(), self._tables[level.lookup], level)
 
+    @_shared
+    def class_lists(self) -> DataFrame:
+        listed = {level: self.listed_classes(level) for level in Level}
+        return classes.class_lists(listed, self.filed_numbers())
+
     def patent_classes(self, level: Level) -> DataFrame:
         """Each master record's classes, once however many applications the patent has."""
         filed = self.filings().select("patent_no").distinct()
@@ -181,23 +190,34 @@ class Database:
     @_shared
     def weighted_classes(self, level: Level) -> DataFrame:
         """Each number's classes, weighted by its number of master rows."""
-        master_rows = F.col("records") * F.col("filings")
-        return classes.weighted_classes(
-            self.listed_classes(level), self.filed_numbers(), master_rows
-        )
+        listed = self.listed_classes(level)
+        return classes.weighted_classes(listed, self.filed_numbers(), _master_rows())
 
     @_shared
+    def owner_counts_by_level(self) -> DataFrame:
+        links = self.owner_links()
+        counts = classes.count_per_level(self.class_lists(), _master_rows(), links, "asg_str")
+        return classes.label_counts(counts, self.organizations(), "asg_str", _OWNER_LABELS)
+
     def owner_counts(self, level: Level) -> DataFrame:
+        if self._store is not None:
+            return classes.at_level(self.owner_counts_by_level(), level)
         weighted = self.weighted_classes(level)
         counts = classes.count_per_class(weighted, self.owner_links(), "asg_str")
-        return classes.label_counts(counts, self.organizations(), "asg_str", ["asg_id", "assignee"])
+        return classes.label_counts(counts, self.organizations(), "asg_str", _OWNER_LABELS)
 
     @_shared
+    def inventor_counts_by_level(self) -> DataFrame:
+        links = self.inventor_links()
+        counts = classes.count_per_level(self.class_lists(), _master_rows(), links, "inv_str")
+        return classes.label_counts(counts, self.inventors(), "inv_str", _INVENTOR_LABELS)
+
     def inventor_counts(self, level: Level) -> DataFrame:
+        if self._store is not None:
+            return classes.at_level(self.inventor_counts_by_level(), level)
         weighted = self.weighted_classes(level)
         counts = classes.count_per_class(weighted, self.inventor_links(), "inv_str")
-        labels = ["inv_id", "name_first", "name_last"]
-        return classes.label_counts(counts, self.inventors(), "inv_str", labels)
+        return classes.label_counts(counts, self.inventors(), "inv_str", _INVENTOR_LABELS)
 
     def country_weights(self, level: Level) -> DataFrame:
         """Each number's classes, weighted as the country counts define it.
@@ -205,11 +225,17 @@ class Database:
         Those counts pair class members with patent addresses. Both have a row per application,
         so a patent with n applications counts n * n times.
         """
-        row_pairs = F.col("records") * F.col("filings") * F.col("filings")
-        return classes.weighted_classes(self.listed_classes(level), self.filed_numbers(), row_pairs)
+        listed = self.listed_classes(level)
+        return classes.weighted_classes(listed, self.filed_numbers(), _row_pairs())
 
     @_shared
+    def country_counts_by_level(self) -> DataFrame:
+        addresses = self.first_inventor_addresses()
+        return classes.count_per_level(self.class_lists(), _row_pairs(), addresses, COUNTRY)
+
     def country_counts(self, level: Level) -> DataFrame:
+        if self._store is not None:
+            return classes.at_level(self.country_counts_by_level(), level)
         return classes.count_per_class(
             self.country_weights(level), self.first_inventor_addresses(), COUNTRY
         )
@@ -228,6 +254,14 @@ class Database:
         return skew_join(rows, keys, "patent_no").select(*rows.columns, "pid")
 
 
+def _master_rows() -> Column:
+    return F.col("records") * F.col("filings")
+
+
+def _row_pairs() -> Column:
+    return _master_rows() * F.col("filings")
+
+
 _OUTPUTS_PER_LEVEL = {
     "patent_cpc{}": Database.patent_classes,
     "cpc{}_patent_info": Database.class_patents,

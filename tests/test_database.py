@@ -79,3 +79,17 @@ def test_shared_steps_are_stored_once_and_only_when_needed(spark, hand_made_dir)
     for name in ("assignee", "patn_citation", "patent_utility", "patent_cpc") * 2:
         database.output(name)
     assert stored == ["citation_counts", "master", "class_triples", "filed_records"]
+
+
+def test_a_full_build_counts_each_link_table_once_for_both_levels(spark, hand_made_dir):
+    counting = []
+
+    def store(rows, label):
+        counting.append("cnts" in rows.columns)
+        return rows
+
+    database = Database(Release(spark, hand_made_dir), store)
+    outputs = {name: database.output(name) for name in OUTPUTS if name.endswith("cnts")}
+    assert (len(outputs), sum(counting)) == (6, 3)
+    for name in outputs.keys() & WORKED_OUT_BY_HAND.keys():
+        assert_same_rows(rows_of(outputs[name]), WORKED_OUT_BY_HAND[name])
