@@ -155,9 +155,18 @@ class Database:
         return rows.select("pid", number, "class", "class_id", *further(rows))
 
     @_shared
+    def classified_master(self) -> DataFrame:
+        """The master rows with their ``classes``, so that a title is moved and stored only once."""
+        lists = self.class_lists().select("patent_no", "classes")
+        return skew_join(self.master(), lists, "patent_no")
+
     def class_members(self, level: Level) -> DataFrame:
         """Each master row once per class."""
-        return skew_join(self.master(), self.listed_classes(level), "patent_no").select(
+        if self._store is None:
+            members = skew_join(self.master(), self.listed_classes(level), "patent_no")
+        else:
+            members = classes.at_level(classes.once_per_class(self.classified_master()), level)
+        return members.select(
             "pid",
             "app_date",
             "grant_date",

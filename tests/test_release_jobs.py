@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grantmill.jobs.build import build_outputs, rebuild_release
 from grantmill.jobs.landing import land_release
-from grantmill.plans.database import OUTPUTS
+from grantmill.plans.database import OUTPUTS, Database
 from grantmill.sources.release import Release
 from grantmill.sources.schemas import MISSING_WORDS, POSITION, SOURCE_TABLES
 from tests.releases import (
@@ -181,3 +181,12 @@ def test_empty_outputs_still_have_headers(spark, empty_dir, tmp_path):
 def test_unknown_outputs_are_refused(spark, hand_made_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown outputs: patents"):
         build_outputs(spark, hand_made_dir, str(tmp_path), ["inventor", "patents"])
+
+
+def test_titles_are_not_stored_once_per_class(spark, hand_made_dir):
+    stored = []
+    database = Database(Release(spark, hand_made_dir), lambda rows, _: stored.append(rows) or rows)
+    for name in ("cpc3_patent_info", "cpc4_patent_info"):
+        database.output(name)
+    titles = sum(rows.count() for rows in stored if "title" in rows.columns)
+    assert 0 < titles <= 2 * database.master().count()
