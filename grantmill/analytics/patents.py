@@ -1,5 +1,6 @@
 """Reports per patent."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,8 @@ from grantmill.plans.patents import by_patent
 from grantmill.sources.release import Release
 from grantmill.sources.staging import stage
 
+_CITATIONS_PER_TASK = 500_000
+
 
 def patent_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per patent with its owners, inventors, groups and citations, for a patent page."""
@@ -90,17 +93,24 @@ def similar_patents_by_references(
 
 
 def _breadth(release: Release, own_end: str, other_end: str, name: str) -> DataFrame:
-    """Each citation gives one end a vote for every subsection of its other end."""
+    """Each citation gives one end a vote for every subsection of its other end.
+
+    Repeats are dropped and votes tallied in ranges of citations whose size does not depend on the
+    table's. A range keeps an ordinary patent's citations together, while a hub fills several.
+    """
+    citations = release["uspatentcitation"]
     classes = facts.subsections(release["cpc_current"]).toDF(other_end, "class")
-    # Marking one class per patent lets the same pass count patents as well as votes.
-    lowest = classes.groupBy(other_end).agg(F.min("class").alias("lowest"))
-    marked = classes.join(lowest, other_end).select(
-        other_end, "class", (F.col("class") == F.col("lowest")).alias("marked")
-    )
+    lists = classes.groupBy(other_end).agg(F.sort_array(F.collect_list("class")).alias("classes"))
+    cores = citations.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(citations.count() / _CITATIONS_PER_TASK), cores)
+    # Counting the first class of each list lets the same pass count patents as well as votes.
     votes = (
-        skew_join(facts.citation_edges(release["uspatentcitation"]), marked, other_end)
+        skew_join(facts.proper_citations(citations), lists, other_end)
+        .repartitionByRange(ranges, own_end, other_end)
+        .distinct()
+        .select(own_end, F.posexplode("classes").alias("place", "class"))
         .groupBy(F.col(own_end).alias("patent_no"), "class")
-        .agg(F.count("*").alias("votes"), F.count_if("marked").alias("voters"))
+        .agg(F.count("*").alias("votes"), F.count_if(F.col("place") == 0).alias("voters"))
     )
     concentration = F.sum(F.col("votes") ** 2) / F.sum("votes") ** 2
     return votes.groupBy("patent_no").agg(

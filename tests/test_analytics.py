@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -5,7 +6,8 @@ from pyspark.sql import functions as F
 
 from grantmill.analytics import disruption, estimates, mobility, owners, patents, sql, technology
 from grantmill.plans.sql import PATN_CITATION
-from tests.support import assert_matches_sql, rows_of, sql_rows
+from tests.releases import records, write_tables
+from tests.support import assert_matches_sql, initial_plan, rows_of, sql_rows
 
 STATED_IN_SQL = {
     technology.class_overview: sql.CLASS_OVERVIEW,
@@ -88,3 +90,19 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     reported = dict(rows_of(estimates.frequent_values(values, "value", share=0.005, error=0.001)))
     assert len(exact) > 50_000, "the values must far outnumber the sketch's 3,000 counters"
     assert_frequent(reported, exact, share=0.005, error=0.001)
+
+
+def test_more_citations_are_tallied_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(patents, "_CITATIONS_PER_TASK", 10, raising=False)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    # Made up: one patent makes half of the citations, and each is listed twice.
+    cited = [(str(100 + n % 2 * n), str(n)) for n in range(5 * tasks)] * 2
+    classes = [(str(n), f"A0{n % kinds}") for n in range(4 * tasks) for kinds in (2, 3)]
+    tables = {
+        "uspatentcitation": records("patent_id citation_id", *cited),
+        "cpc_current": records("patent_id subsection_id", *classes),
+    }
+    folder = write_tables(tmp_path, tables)
+    scores = patents.patent_originality(spark, folder)
+    assert re.search(rf"rangepartitioning\(citing.*, {tasks}\)", initial_plan(scores))
+    assert_matches_sql(scores, sql.PATENT_ORIGINALITY, folder)
