@@ -53,11 +53,16 @@ def _followers(patents: DataFrame, edges: DataFrame, years: int, scratch: Scratc
     pairs = skew_join(edges, ends.toDF("cited", "cited_year", "earlier"), "cited")
     pairs = pairs.where((F.col("grant_year") - F.col("cited_year")).between(1, years))
     pairs = skew_join(pairs, ends.drop("grant_year").toDF("patent_no", "later"), "patent_no")
-    pairs = scratch.stage(pairs.select("earlier", "later"), "pairs")
-
     shorter, longer = (pick("earlier", "later")["patent_no"] for pick in (F.least, F.greatest))
-    asked = skew_join(pairs.withColumn("patent_no", shorter), edges, "patent_no")
-    common = skew_join(asked.withColumn("patent_no", longer), edges, ["patent_no", "cited"], "semi")
-    patent = F.col("earlier.patent_no").alias("patent_no")
-    both = common.groupBy(patent).agg(F.count_distinct("later").alias("both"))
-    return pairs.groupBy(patent).agg(F.count("*").alias("citing")).join(both, "patent_no", "left")
+    pairs = pairs.select(shorter, longer, F.col("earlier") < F.col("later"))
+    pairs = scratch.stage(pairs.toDF("shorter", "longer", "cites_shorter"), "pairs")
+
+    lists = edges.select("patent_no", "cited")
+    asked = skew_join(pairs, lists.toDF("shorter", "cited"), "shorter")
+    common = skew_join(asked, lists.toDF("longer", "cited"), ["longer", "cited"], "semi")
+    patent = F.when(F.col("cites_shorter"), F.col("shorter")).otherwise(F.col("longer"))
+    citing, both = (
+        group_count(rows.select(patent.alias("patent_no")), ["patent_no"], name)
+        for name, rows in (("citing", pairs), ("both", common.drop("cited").distinct()))
+    )
+    return citing.join(both, "patent_no", "left")

@@ -17,7 +17,7 @@ from grantmill.operators.counting import group_count
 from grantmill.operators.joins import skew_join
 from grantmill.operators.rows import no_rows
 from grantmill.session import task_count
-from grantmill.sources.staging import Scratch
+from grantmill.sources.staging import Scratch, Store
 
 GIANT_SIZE = 2048
 
@@ -62,25 +62,33 @@ class Giants:
         lesser, greater = (pick("tag", "their_tag")["kind"] for pick in (F.least, F.greatest))
         asked = skew_join(met.withColumn("kind", lesser), self.kind_groups, "kind")
         shared = skew_join(asked.withColumn("kind", greater), self.kind_groups, ["kind", "group"])
-        common = group_count(shared, met.columns, "giants")
+        common = self.stage(group_count(shared, met.columns, "giants"))
         return skew_join(sent, common, met.columns, "left").fillna(0, ["giants"])
 
 
-def send_lists(readers: DataFrame, partners: DataFrame) -> DataFrame:
+def send_lists(readers: DataFrame, partners: DataFrame, store: Store) -> DataFrame:
     """Each row of ``readers`` with the items of its group among ``partners``, in short lists.
 
-    The items of a list agree in all other columns of ``partners``, which come along.
+    The items of a list agree in all other columns of ``partners``, which come along. The few large
+    groups and busy items go in ``store``, so that Spark can broadcast them without a shuffle.
     """
-    slices = with_slices(partners).drop("size", "slices")
+    sliced = with_slices(partners, store=store)
+    slices = sliced.drop("size", "slices")
     lists = slices.groupBy(*slices.drop("item").columns)
     lists = lists.agg(F.collect_list("item").alias("partners"))
     busy = group_count(readers, ["item"], "groups").where(F.col("groups") > _GROUPS_PER_SALT)
     salt = F.pmod(F.xxhash64("group"), F.ceil(F.col("groups") / _GROUPS_PER_SALT))
-    salted = skew_join(readers, busy, "item", "left").withColumn("salt", salt)
-    per_slice = skew_join(salted, slices.select("group", "slice").distinct(), "group")
+    salted = skew_join(readers, store(busy, "busy"), "item", "left").withColumn("salt", salt)
+    sizes = skew_join(salted, store(_slice_counts(sliced), "slices"), "group", "left")
+    each_slice = F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))
+    per_slice = sizes.withColumn("slice", each_slice).drop("slices")
     return skew_join(per_slice, lists, ["group", "slice"])
 
 
+def _slice_counts(sliced: DataFrame) -> DataFrame:
+    return sliced.where(F.isnotnull("size")).select("group", "slices").distinct()
+
+
 def fold_lists(
     sent: DataFrame, value: str, fold: Callable[[SimpleNamespace], list], *names: str
 ) -> DataFrame:

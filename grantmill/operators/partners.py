@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from grantmill.operators.joins import skew_join
 from grantmill.operators.member_lists import GIANT_SIZE, Giants, fold_lists, send_lists
 from grantmill.operators.ranking import top_k_per_group
-from grantmill.sources.staging import Scratch, stage
+from grantmill.sources.staging import Scratch, Store, stage, unstaged
 
 
 def top_partners(members: DataFrame, k: int, giant_size: int = GIANT_SIZE) -> DataFrame:
@@ -37,7 +37,8 @@ def top_partners(members: DataFrame, k: int, giant_size: int = GIANT_SIZE) -> Da
 
     with Scratch(members.sparkSession, "partners") as scratch:
         giants = Giants(scratch.stage(members.toDF("group", "item"), "all"), giant_size, scratch)
-        sent = send_lists(giants.ordinary, giants.ordinary.withColumnRenamed("tag", "their_tag"))
+        partners = giants.ordinary.withColumnRenamed("tag", "their_tag")
+        sent = send_lists(giants.ordinary, partners, scratch.stage)
         near = fold_lists(giants.with_common(sent), "giants", leading, "tally", "giants")
         near = giants.stage(near.where("a != b"))
 
@@ -48,7 +49,8 @@ def top_partners(members: DataFrame, k: int, giant_size: int = GIANT_SIZE) -> Da
         readers = skew_join(giants.kind_groups, seekers.select("kind").distinct(), "kind")
         stand_ins = top_k_per_group(giants.kinds, ["kind"], ["item"], k + 1)
         partners = skew_join(giants.kind_groups, stand_ins, "kind").select("group", "item")
-        sent = send_lists(readers.toDF("item", "group"), partners).withColumn("giants", F.lit(0))
+        sent = send_lists(readers.toDF("item", "group"), partners, unstaged)
+        sent = sent.withColumn("giants", F.lit(0))
         per_kind = best(fold_lists(sent, "giants", leading, "tally", "giants"), k + 1)
         far = skew_join(seekers, per_kind.withColumnRenamed("a", "kind"), "kind").where("item != b")
         return stage(best(near.union(far.select("item", "b", F.lit(0), "shared")), k), "partners")
@@ -67,9 +69,9 @@ def count_later_partners(members: DataFrame, span: int, giant_size: int = GIANT_
         first = np.flatnonzero(~pairs.complete | (np.diff(pairs.a, prepend=-1) > 0))
         return [pairs.a[first], b[first], np.add.reduceat(pairs.value, first)]
 
-    def later(weighted: DataFrame) -> DataFrame:
+    def later(weighted: DataFrame, store: Store = unstaged) -> DataFrame:
         partners = weighted.withColumnsRenamed({"time": "their_time", "tag": "their_tag"})
-        sent = send_lists(weighted.drop("weight"), partners)
+        sent = send_lists(weighted.drop("weight"), partners, store)
         return sent.where((F.col("their_time") - F.col("time")).between(1, span))
 
     def summed(sent: DataFrame) -> DataFrame:
@@ -79,8 +81,8 @@ def count_later_partners(members: DataFrame, span: int, giant_size: int = GIANT_
     with Scratch(members.sparkSession, "partners") as scratch:
         members = scratch.stage(members.toDF("group", "item", "time"), "all")
         giants = Giants(members, giant_size, scratch)
-        sent = giants.with_common(later(giants.ordinary.withColumn("weight", F.lit(1))))
-        near = summed(sent.where(F.col("giants") == 0))
+        sent = later(giants.ordinary.withColumn("weight", F.lit(1)), scratch.stage)
+        near = summed(giants.with_common(sent).where(F.col("giants") == 0))
 
         # One item stands in for all of its kind and time, and weighs as much as they do.
         timed = giants.stage(giants.kinds.join(members.select("item", "time").distinct(), "item"))

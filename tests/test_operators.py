@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from grantmill.operators.cooccurrence import count_shared_groups
 from grantmill.operators.counting import group_count
 from grantmill.operators.joins import join_keeping_keys, join_with_suffixes, skew_join
+from grantmill.operators.member_lists import send_lists
 from grantmill.operators.ordering import with_position
 from grantmill.operators.partners import count_later_partners, top_partners
 from grantmill.operators.ranking import latest_per_key, top_k_per_group
 from grantmill.operators.rows import fill_nulls, small_frame
 from grantmill.operators.similarity import similar_sets
-from tests.support import assert_same_rows, rows_of
+from grantmill.sources.staging import Scratch
+from tests.support import assert_same_rows, rows_of, shuffled
 
 
 def random_groups(seed, sizes, items):
@@ -163,3 +165,15 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     ]
     assert expected
     assert_same_rows(rows_of(similar_sets(as_members(spark, groups), threshold, 3)), expected)
+
+
+def test_members_are_shuffled_only_to_meet_their_lists(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    size = 20_000
+    rows = spark.range(size, numPartitions=4).selectExpr("xxhash64(id div 4)", "xxhash64(id)")
+    with Scratch(spark, "test") as scratch:
+        members = scratch.stage(rows.toDF("group", "item"), "members")
+        sent = send_lists(members, members, scratch.stage)
+        # Each list is gathered and then sent; each reader moves once.
+        assert sorted(shuffled(sent)) == [size // 4, size // 4, size]
+        assert sent.where("size(partners) = 4 and array_contains(partners, item)").count() == size
