assignee_next_classes: sum the scores where their owner is

Symptom: assignee_next_classes shuffled 447 MB for 12 MB of input, and spilled.
Evidence: Once the links between classes outgrew the broadcast threshold, holdings were dealt out by class, and 33 million partial scores (360 MB) were shuffled back to their owners.
Fix: Count the links and broadcast them if there are at most a million, which covers every pair among a thousand classes; more are joined as before. Tasks get about 500 owners each, so their number grows with the data. recommend_assignee_classes shares the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1777 -> 2011 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.14 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 218 MB; at 6 GB of input CPU 12649 -> 10068 s, shuffle 3.95 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.85 GB, longest task 73 -> 13 s, peak JVM execution memory of a task 2080 -> 604 MB; with hot keys, at 1 GB of input CPU 2330 -> 2136 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.14 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -1,5 +1,7 @@
 """Reports per owner."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,13 @@ from grantmill.plans import facts
 from grantmill.plans.classes import LIST_LENGTH
 from grantmill.session import task_count
 from grantmill.sources.release import Release
-from grantmill.sources.staging import stage
+from grantmill.sources.staging import stage, stage_measured
+
+# Enough for every pair among a thousand classes, however many patents there are.
+MAX_BROADCAST_LINKS = 1_000_000
+
+# A task holds a score for each of its owners and each class that is linked to theirs.
+_OWNERS_PER_TASK = 500
 
 
 def assignee_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,20 +61,29 @@ def assignee_next_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_suggestions(neighbour_scores(holdings, links))
 
 
-def neighbour_scores(holdings: DataFrame, links: DataFrame) -> DataFrame:
+def neighbour_scores(
+    holdings: DataFrame, links: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LINKS
+) -> DataFrame:
     """Score each class that an owner lacks by its links from the classes that the owner holds.
 
     ``holdings`` has a ``weight`` per ``assignee_id`` and ``class``, and ``links`` a ``strength``
     from class ``a`` to class ``b``. An owner has at most a row per class, however large it is.
-    The links are staged so that Spark knows their size: if it broadcasts them, the scores are
-    summed and ranked where the holdings are, without another shuffle.
+
+    The scores far outnumber both inputs. So the links are counted, and up to
+    ``max_broadcast_links`` they are broadcast: the scores are then summed and ranked where their
+    owner is, and never shuffled. How more links are joined is left to Spark.
     """
-    spark = holdings.sparkSession
+    links, link_count = stage_measured(links.select("a", "b", "strength"), "links", F.count("*"))
     # A link from each class to itself reveals, in the same pass, which classes are already held.
-    links = stage(links.select("a", "b", "strength"), "links")
     loops = links.select(F.col("b").alias("a"), "b", F.lit(0).alias("strength")).distinct()
-    by_owner = holdings.repartition(task_count(spark), "assignee_id")
-    reached = skew_join(by_owner.withColumnRenamed("class", "a"), links.unionByName(loops), "a")
+    links = links.unionByName(loops)
+    if link_count <= max_broadcast_links:
+        links = F.broadcast(links)
+
+    holdings, owners = stage_measured(holdings, "holdings", F.approx_count_distinct("assignee_id"))
+    tasks = max(task_count(holdings.sparkSession), math.ceil(owners / _OWNERS_PER_TASK))
+    by_owner = holdings.repartition(tasks, "assignee_id")
+    reached = skew_join(by_owner.withColumnRenamed("class", "a"), links, "a")
     scores = reached.groupBy("assignee_id", F.col("b").alias("class")).agg(
         F.sum(F.col("weight") * F.col("strength")).alias("score"),
         F.bool_or(F.col("a") == F.col("b")).alias("held"),

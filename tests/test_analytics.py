@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from grantmill.analytics import disruption, estimates, mobility, owners, patents, sql, technology
 from grantmill.plans.sql import PATN_CITATION
 from tests.releases import records, write_tables
-from tests.support import assert_matches_sql, initial_plan, rows_of, sql_rows
+from tests.support import assert_matches_sql, initial_plan, rows_of, shuffled, sql_rows
 
 STATED_IN_SQL = {
     technology.class_overview: sql.CLASS_OVERVIEW,
@@ -106,3 +107,33 @@ def test_more_citations_are_tallied_by_more_tasks(spark, tmp_path, monkeypatch):
     scores = patents.patent_originality(spark, folder)
     assert re.search(rf"rangepartitioning\(citing.*, {tasks}\)", initial_plan(scores))
     assert_matches_sql(scores, sql.PATENT_ORIGINALITY, folder)
+
+
+def test_scores_are_summed_where_their_owner_is(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(owners, "_OWNERS_PER_TASK", 2, raising=False)
+    owner_count = 8 * max(spark.sparkContext.defaultParallelism, 8)
+    # Made up: each owner holds one group, and one patent links all 40 groups.
+    classes = [(patent, f"G{n}") for n in range(40) for patent in ("all", str(n))]
+    held = [(str(n % 40), f"owner {n}") for n in range(owner_count)]
+    tables = {
+        "cpc_current": records("patent_id group_id", *classes),
+        "patent_assignee": records("patent_id assignee_id", *held),
+    }
+    folder = write_tables(tmp_path, tables)
+    suggestions = owners.assignee_next_classes(spark, folder)
+    score_count = 39 * owner_count
+    assert sum(shuffled(suggestions)) < score_count / 4
+    tasks = re.search(r"hashpartitioning\(assignee_id#\d+, (\d+)\)", initial_plan(suggestions))
+    assert int(tasks[1]) > owner_count / 4
+    assert_matches_sql(suggestions, sql.ASSIGNEE_NEXT_CLASSES, folder)
+
+
+@pytest.mark.parametrize("bound", [0, 10_000])
+def test_only_few_links_are_broadcast_and_dirty_rows_score_alike_either_way(
+    spark, messy_dir, as_on_a_cluster, monkeypatch, bound
+):
+    scores = partial(owners.neighbour_scores, max_broadcast_links=bound)
+    monkeypatch.setattr(owners, "neighbour_scores", scores)
+    suggestions = owners.assignee_next_classes(spark, messy_dir)
+    assert ("Broadcast" in initial_plan(suggestions)) == (bound > 0)
+    assert_matches_sql(suggestions, sql.ASSIGNEE_NEXT_CLASSES, messy_dir)
