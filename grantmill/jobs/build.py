@@ -1,16 +1,19 @@
 """Build all outputs of the research database as tab-separated text."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.jobs.landing import land_release, require_complete_landing
 from grantmill.operators.rows import small_frame
+from grantmill.plans.classes import Level
 from grantmill.plans.database import OUTPUTS, Database
 from grantmill.plans.exports import output_path
-from grantmill.session import run_side_by_side
+from grantmill.session import run_side_by_side, unsorted_writes
 from grantmill.sources.files import fingerprint
+from grantmill.sources.parquet import write_partitioned
 from grantmill.sources.receipts import read_receipt, write_receipt
 from grantmill.sources.release import Release
 from grantmill.sources.schemas import MISSING_WORDS
@@ -40,8 +43,8 @@ def build_outputs(
     release = Release(spark, tables_dir, further_columns=True)
     made_from = fingerprint(spark, map(release.path, release))
 
-    with Scratch(spark, "build") as scratch:
-        database = Database(release, store=scratch.stage)
+    with Scratch(spark, "build") as scratch, unsorted_writes(spark, len(Level)):
+        database = Database(release, store=partial(_store_step, scratch))
 
         def build(name: str) -> tuple:
             folder = output_path(output_dir, name)
@@ -78,6 +81,13 @@ def rebuild_release(
         return build_outputs(spark, tables_dir, output_dir, names, resume=False).drop("reused")
 
 
+def _store_step(scratch: Scratch, rows: DataFrame, label: str) -> DataFrame:
+    """Store a shared step. Class levels are kept apart, since each output reads only one."""
+    if "level" in rows.columns:
+        return write_partitioned(rows, scratch.new_path(label), "level")
+    return scratch.stage(rows, label)
+
+
 def _write_counting(rows: DataFrame, folder: str) -> dict:
     observation = Observation()
     write_tsv(rows.observe(observation, F.count("*").alias("rows")), folder)

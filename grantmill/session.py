@@ -1,7 +1,8 @@
 """Session defaults and helpers for using the whole cluster."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +42,19 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Within the block, tasks write a table of so many ``partitions`` without sorting its rows."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    # A task falls back to sorting as soon as it has this many files open.
+    spark.conf.set(key, max(int(before), partitions + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """Number of tasks for a step whose work is far larger than its input bytes suggest."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literally(path))
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Like ``write_table``, with a folder per value of ``column``, so that filters skip files."""
+    replacing_writer(rows, path).partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literally(path)).select(*rows.columns)
+
+
 def write_measured(rows: DataFrame, path: str, total: Column) -> tuple[DataFrame, Any]:
     """Like ``write_table``, and evaluate the aggregate ``total`` in the same pass."""
     observation = Observation()

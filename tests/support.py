@@ -92,6 +92,13 @@ def shuffled(frame, metric="shuffleRecordsWritten"):
     return list(below(frame._jdf.queryExecution().executedPlan().executedPlan()))
 
 
+def scanned_rows(frame):
+    """Run ``frame``, which must need no shuffle, and return how many rows it read from files."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def _tuples(table):
     columns = [column.to_pylist() for column in table.columns]
     return [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in zip(*columns)]

@@ -23,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     file_stamps,
     rows_of,
+    scanned_rows,
     sql_rows,
     sql_table,
     text_files,
@@ -190,3 +191,20 @@ def test_titles_are_not_stored_once_per_class(spark, hand_made_dir):
         database.output(name)
     titles = sum(rows.count() for rows in stored if "title" in rows.columns)
     assert 0 < titles <= 2 * database.master().count()
+
+
+def test_counts_per_class_read_only_their_own_level(spark, messy_dir, tmp_path, monkeypatch):
+    plan, scanned = Database.output, {}
+
+    def watched(database, name):
+        scanned[name] = scanned_rows(plan(database, name))
+        return plan(database, name)
+
+    monkeypatch.setattr(Database, "output", watched)
+    writers = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    names = [name for name in OUTPUTS if name.endswith("cnts")]
+    summary = build_outputs(spark, messy_dir, str(tmp_path), names)
+
+    assert_built(summary, tmp_path, messy_dir)
+    assert scanned == dict(rows_of(summary.select("output_name", "row_count")))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == writers
