@@ -119,6 +119,8 @@ class Database:
         return self._per_master_row(self.first_inventor_addresses())
 
     def newest_grants(self) -> DataFrame:
+        if self._store is not None:
+            return locations.newest_grants(self.filed_records())
         return locations.newest_grants(self.records(), self.filings())
 
     def latest_sightings(self) -> DataFrame:
@@ -146,11 +148,21 @@ class Database:
         listed = {level: self.listed_classes(level) for level in Level}
         return classes.class_lists(listed, self.filed_numbers())
 
+    @_shared
+    def classified_records(self) -> DataFrame:
+        """The keys of each master record with its ``classes``. Only filed numbers have a list."""
+        lists = self.class_lists().select("patent_no", "classes")
+        return skew_join(self.records().select("pid", "patent_no"), lists, "patent_no")
+
     def patent_classes(self, level: Level) -> DataFrame:
         """Each master record's classes, once however many applications the patent has."""
-        filed = self.filings().select("patent_no").distinct()
-        filed_classes = self.listed_classes(level).join(filed, "patent_no")
-        rows = skew_join(self.records().select("pid", "patent_no"), filed_classes, "patent_no")
+        # The lists of classes do not carry a lookup's further columns.
+        if self._store is None or further(self._tables[level.lookup]):
+            filed = self.filings().select("patent_no").distinct()
+            filed_classes = self.listed_classes(level).join(filed, "patent_no")
+            rows = skew_join(self.records().select("pid", "patent_no"), filed_classes, "patent_no")
+        else:
+            rows = classes.at_level(classes.once_per_class(self.classified_records()), level)
         number = F.col("patent_no").alias("patent_number")
         return rows.select("pid", number, "class", "class_id", *further(rows))
 

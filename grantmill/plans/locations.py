@@ -30,10 +30,15 @@ def first_inventor_addresses(mentions: DataFrame, rawlocation: DataFrame) -> Dat
     return located.select("patent_no", *parts)
 
 
-def newest_grants(records: DataFrame, filing_dates: DataFrame) -> DataFrame:
-    """One row per number in the master table: its most recently granted record."""
+def newest_grants(records: DataFrame, filing_dates: DataFrame | None = None) -> DataFrame:
+    """One row per number in the master table: its most recently granted record.
+
+    Leave out ``filing_dates`` if all ``records`` are known to have an application.
+    """
     grants = records.select("patent_no", "pid", "grant_date").fillna({"grant_date": "0"})
     newest = latest_per_key(grants, "patent_no", "grant_date", ["pid"])
+    if filing_dates is None:
+        return newest
     return newest.join(distinct_known(filing_dates, "patent_no"), "patent_no")
 
 

@@ -3,6 +3,8 @@ import pytest
 from grantmill.plans import exports, sql, steps
 from grantmill.plans.database import OUTPUTS, Database
 from grantmill.sources.release import Release
+from grantmill.sources.staging import stage
+from tests.releases import messy_tables, write_tables
 from tests.support import assert_exported, assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 WORKED_OUT_BY_HAND = {
@@ -93,3 +95,15 @@ def test_a_full_build_counts_each_link_table_once_for_both_levels(spark, hand_ma
     assert (len(outputs), sum(counting)) == (6, 3)
     for name in outputs.keys() & WORKED_OUT_BY_HAND.keys():
         assert_same_rows(rows_of(outputs[name]), WORKED_OUT_BY_HAND[name])
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_full_build_reuses_what_it_knows_of_applications(spark, tmp_path, copies):
+    tables = {name: rows * copies for name, rows in messy_tables().items()}
+    release = Release(spark, write_tables(tmp_path, tables))
+    database = Database(release, stage)
+    for name in ("patent_cpc3", "patent_cpc4", "inventor_lastknown_location"):
+        output, alone = database.output(name), Database(release).output(name)
+        assert output.dtypes == alone.dtypes
+        assert_same_rows(rows_of(output), rows_of(alone))
+        assert not [file for file in output.inputFiles() if "application.parquet" in file]
