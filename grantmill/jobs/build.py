@@ -16,9 +16,9 @@ from grantmill.sources.files import fingerprint
 from grantmill.sources.parquet import write_partitioned
 from grantmill.sources.receipts import read_receipt, write_receipt
 from grantmill.sources.release import Release
-from grantmill.sources.schemas import MISSING_WORDS
+from grantmill.sources.schemas import MISSING_WORDS, columns
 from grantmill.sources.staging import Scratch
-from grantmill.sources.tsv import write_tsv
+from grantmill.sources.tsv import read_tsv, write_tsv
 
 
 def build_outputs(
@@ -31,8 +31,9 @@ def build_outputs(
     """Write the named outputs from landed tables, computing their shared steps once.
 
     With ``resume``, an output that is complete and was built from these very tables is left
-    untouched. Half-written outputs and those of another release are always replaced. Further
-    columns that were landed go into ``inventor``, ``patent_cpc3`` and ``patent_cpc4``.
+    untouched, and if ``patn_citation`` is one, the citations are not counted again. Half-written
+    outputs and those of another release are always replaced. Further columns that were landed go
+    into ``inventor``, ``patent_cpc3`` and ``patent_cpc4``.
 
     Returns ``output_name``, ``header``, ``row_count`` and ``reused`` for each output.
     """
@@ -43,8 +44,12 @@ def build_outputs(
     release = Release(spark, tables_dir, further_columns=True)
     made_from = fingerprint(spark, map(release.path, release))
 
+    counts_folder, finished_counts = output_path(output_dir, "patn_citation"), None
+    if resume and read_receipt(spark, counts_folder, made_from):
+        finished_counts = partial(_read_citation_counts, spark, counts_folder)
+
     with Scratch(spark, "build") as scratch, unsorted_writes(spark, len(Level)):
-        database = Database(release, store=partial(_store_step, scratch))
+        database = Database(release, partial(_store_step, scratch), finished_counts)
 
         def build(name: str) -> tuple:
             folder = output_path(output_dir, name)
@@ -81,6 +86,12 @@ def rebuild_release(
         return build_outputs(spark, tables_dir, output_dir, names, resume=False).drop("reused")
 
 
+def _read_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a written ``patn_citation``. Null is never counted, so an empty key is ``''``."""
+    counts = read_tsv(spark, folder, columns("patent_no counts", longs="counts"), missing_words=())
+    return counts.fillna({"patent_no": ""})
+
+
 def _store_step(scratch: Scratch, rows: DataFrame, label: str) -> DataFrame:
     """Store a shared step. Class levels are kept apart, since each output reads only one."""
     if "level" in rows.columns:

@@ -44,13 +44,20 @@ class Database:
     ``tables`` maps source table names to frames, like ``sources.release.Release``. By default every
     method plans its rows straight from those tables, which suits a single output. To build
     many outputs, pass a ``store`` such as ``Scratch.stage``, and shared steps are computed once.
-    Reports per class are then also made for both levels together.
+    Reports per class are then also made for both levels together. If the citations of these tables
+    have been counted already, ``finished_counts`` fetches those counts for the master table.
     Methods without a docstring hand the right tables to a function that has one.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], store: Store | None = None):
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        store: Store | None = None,
+        finished_counts: Callable[[], DataFrame] | None = None,
+    ):
         self._tables = tables
         self._store = store
+        self._finished_counts = finished_counts
         self._stored: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, Lock] = {}
 
@@ -85,7 +92,8 @@ class Database:
 
     @_shared
     def master(self) -> DataFrame:
-        return patents.master_table(self.records(), self.filings(), self.citation_counts())
+        counts = self._finished_counts() if self._finished_counts else self.citation_counts()
+        return patents.master_table(self.records(), self.filings(), counts)
 
     def organizations(self) -> DataFrame:
         return parties.organizations(self._tables["assignee"])

@@ -208,3 +208,35 @@ def test_counts_per_class_read_only_their_own_level(spark, messy_dir, tmp_path,
     assert_built(summary, tmp_path, messy_dir)
     assert scanned == dict(rows_of(summary.select("output_name", "row_count")))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == writers
+
+
+@pytest.mark.parametrize("cited", [True, False])
+def test_a_resumed_build_does_not_count_citations_again(spark, tmp_path, monkeypatch, cited):
+    # These corrupted numbers are made up for the test.
+    numbers = [None, "", " ", "NA", "7", "7.0", "007", "a\tb", "a\nb", "a\rb", "a\r\nb", "a\r"]
+    numbers += ['"', '""', 'a"b', "a\\", "#1", "\ufeff1", "\0", "é", "patent_no"]
+    patents = [(number, "utility") for number in numbers]
+    citations = [("1", number) for place, number in enumerate(numbers) for _ in range(place + 1)]
+    tables = {
+        "patent": records("number type", *patents),
+        "application": records("patent_id", *[(number,) for number in numbers * 2]),
+        "uspatentcitation": records("patent_id citation_id", *citations) if cited else [],
+    }
+    tables_dir, output_dir = write_tables(tmp_path / "tables", tables), str(tmp_path / "out")
+    build_outputs(spark, tables_dir, output_dir, ["patn_citation"])
+
+    monkeypatch.delattr("grantmill.plans.patents.citation_counts")
+    summary = build_outputs(spark, tables_dir, output_dir, ["patn_citation", "patent_utility"])
+    assert_built(summary, output_dir, tables_dir)
+
+
+def test_damaged_or_foreign_citation_counts_are_not_used(spark, hand_made_dir, messy_dir, tmp_path):
+    def assert_master_is_right(tables_dir):
+        summary = build_outputs(spark, tables_dir, str(tmp_path), ["patent_utility"])
+        assert_built(summary, tmp_path, tables_dir)
+
+    build_outputs(spark, hand_made_dir, str(tmp_path), ["patn_citation"])
+    assert_master_is_right(messy_dir)
+    for file in tmp_path.glob("patn_citation.tsv/part-*"):
+        file.write_text("patent_no\tcounts\n")
+    assert_master_is_right(hand_made_dir)
